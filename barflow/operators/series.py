@@ -82,7 +82,7 @@ class Series:
         """
         rows = self.own(rows)
         local = {
-            name: fold.of_rows(_over(self._partition, self.order, fold.span))
+            name: fold.of_rows(_over(_ordered(self._partition, self.order, fold.span), fold.span))
             for name, fold in folds.items()
         }
         if not self.is_cut:
@@ -110,8 +110,12 @@ class Series:
         )
         carried = {}
         for name, fold in folds.items():
-            span = Span.EARLIER if fold.span is Span.SO_FAR else fold.span
-            carried[name] = fold.of_parts(_over(self.keys, [SEGMENT], span), F.col(name))
+            segments = _ordered(self.keys, [SEGMENT], fold.span)
+            if fold.span is Span.WHOLE:
+                carried[name] = fold.of_parts(_over(segments, Span.WHOLE), F.col(name))
+            else:
+                previous = F.lag(name).over(segments)
+                carried[name] = fold.of_parts(_over(segments, Span.SO_FAR), previous)
         return parts.withColumns(carried).select(
             *self._partition, F.struct(*folds).alias("_carried")
         )
@@ -169,14 +173,13 @@ class Series:
         return (F.col(_HOME) > 0) & (until.isNull() | (position < until))
 
 
-def _over(partition: Sequence[str], order: Sequence[str], span: Span) -> Scope:
-    window = _frame(Window.partitionBy(*partition), order, span)
-    return lambda aggregate: aggregate.over(window)
-
-
-def _frame(window: WindowSpec, order: Sequence[str], span: Span) -> WindowSpec:
+def _ordered(partition: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
     # Spark extends a frame with a fixed start row by row, but recomputes one with a fixed end for
     # every row. The later rows are therefore taken as the earlier ones of the reversed order.
-    ordered = window.orderBy(*(F.desc(name) if span is Span.LATER else name for name in order))
+    direction = F.desc if span is Span.LATER else F.asc
+    return Window.partitionBy(*partition).orderBy(*map(direction, order))
+
+
+def _over(window: WindowSpec, span: Span) -> Scope:
     end = {Span.SO_FAR: Window.currentRow, Span.WHOLE: Window.unboundedFollowing}.get(span, -1)
-    return ordered.rowsBetween(Window.unboundedPreceding, end)
+    return lambda aggregate: aggregate.over(window.rowsBetween(Window.unboundedPreceding, end))
