@@ -15,6 +15,7 @@ from barflow.operators.folds import Span
 from barflow.operators.recurrence import Closes, run_along
 from barflow.operators.series import Series
 from barflow.schemas import BOOLEAN, DOUBLE, LONG, SERIES_ORDER, schema_of
+from barflow.session import checkpointed
 
 
 def swings(bars: DataFrame, reversal: float = 0.05) -> DataFrame:
@@ -23,8 +24,9 @@ def swings(bars: DataFrame, reversal: float = 0.05) -> DataFrame:
     Only finite positive closes count, and every series begins in an up swing.
     """
     series = Series(bars.where(is_price(F.col("close"))))
+    turns = run_along(series, TurningPoints(reversal))
     linked = series.running(
-        run_along(series, TurningPoints(reversal)),
+        checkpointed(turns) if series.is_cut else turns,
         swing=folds.total(F.lit(1), Span.EARLIER),
         previous=folds.greatest(F.struct(*SERIES_ORDER, "turn"), Span.EARLIER),
     )

@@ -1,5 +1,7 @@
 """Finding the little stored history that a batch needs, so that the rest is never shuffled."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def lookback(stored: DataFrame, batch: DataFrame, count: int = TAIL_ROWS) -> Dat
     return latest_rows(history.where(F.col("date") < F.col("batch_start")), count)
 
 
+def since(bars: DataFrame, start: datetime, history: int) -> DataFrame:
+    """The bars from ``start`` on, and of each ticker the last ``history`` bars before them."""
+    earlier = latest_rows(bars.where(F.col("date") < start), history).drop("recency")
+    return earlier.unionByName(bars.where(F.col("date") >= start))
+
+
 def cells_in_reach(stored: DataFrame, changes: DataFrame, reach: int) -> DataFrame:
     """The cells that matter when rows are added, replaced or removed in the cells of ``changes``.
 

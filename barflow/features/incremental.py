@@ -5,24 +5,39 @@ from pyspark.sql import functions as F
 
 from barflow.features.history import CELL, cells_in_reach
 from barflow.features.trend import STANDARD, FeatureSpec, add_features, with_features
-from barflow.functions.dates import with_period
+from barflow.functions.dates import in_months, months_of, with_period
 from barflow.functions.numbers import finite
-from barflow.operators.keys import overlay
+from barflow.operators.columns import stacked
 from barflow.operators.series import Series
 from barflow.operators.skew import lookup_join
-from barflow.schemas import BAR_KEY
+from barflow.schemas import BAR_KEY, SERIES_ORDER
 from barflow.session import checkpointed
 
 _COMPARED = ("daily_return", "trend_label", "ma10", "ma20", "volatility_10d")
 _RELATIVE_TOLERANCE = 1e-9
 
 
-def _nearby_closes(stored: DataFrame, batch: DataFrame, reach: int, only_feeding: bool) -> DataFrame:
-    """The stored closes in the cells around the batch."""
-    stored = with_period(stored) if "month" not in stored.columns else stored
-    cells = cells_in_reach(stored, with_period(batch), reach)
-    cells = checkpointed((cells.where("feeds") if only_feeding else cells).select(*CELL))
-    return lookup_join(stored, cells, CELL, "left_semi").select(*BAR_KEY, "close")
+def merged_features(stored: DataFrame, batch: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Features over both inputs, a batch row replacing the stored row of its key.
+
+    ``rows_since_batch`` is 0 for a batch row. For a stored row it is the distance to the nearest
+    batch row before it, or null if that lies beyond the reach of the windows. Replacements are
+    settled inside the sort that the windows need anyway, so there is no join.
+    """
+    rows = stacked(stored, batch.withColumn("is_new", F.lit(True))).fillna(False, "is_new")
+    # Every other row may turn out to be replaced.
+    series = Series(rows, order=(*SERIES_ORDER, "is_new"), before=2 * spec.lookback + 1, after=1)
+    window, key = series.window, F.struct(*SERIES_ORDER)
+    current = (
+        series.rows.withColumn("is_replaced", F.lead(key).over(window).eqNullSafe(key))
+        .where(~F.col("is_replaced"))
+        .withColumn("place", F.row_number().over(window))
+    )
+    distance = F.col("place") - F.max(F.when(F.col("is_new"), F.col("place"))).over(window)
+    features = add_features(current, window, spec).withColumn(
+        "rows_since_batch", F.when(distance <= spec.lookback, distance)
+    )
+    return with_period(series.finish(features)).drop("is_new", "is_replaced", "place")
 
 
 def batch_features(batch: DataFrame, stored: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -31,35 +46,42 @@ def batch_features(batch: DataFrame, stored: DataFrame, spec: FeatureSpec = STAN
     A batch row replaces the stored row of its key and may be of any age. The batch has one row per
     key and is read several times, so pass a stored or checkpointed one.
     """
-    history = _nearby_closes(stored, batch, spec.lookback, only_feeding=True)
-    merged = overlay(history, batch.withColumn("is_new", F.lit(True)))
-    return with_features(merged, spec).where("is_new").drop("is_new")
+    stored = _by_month(stored)
+    cells = cells_in_reach(stored, with_period(batch), spec.lookback).where("feeds")
+    merged = merged_features(checkpointed(_closes_in(stored, cells)), batch, spec)
+    return merged.where(F.col("rows_since_batch") == 0).drop("rows_since_batch")
 
 
 def pending_repairs(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows whose windows ``batch`` reaches, with ``old_`` and ``new_`` features.
 
-    ``rows_since_batch`` is the distance to the nearest batch row before. This is a dry run of a
-    merge: it shows which published figures late and corrected bars are about to move.
+    This is a dry run of a merge: it shows which published figures late and corrected bars are
+    about to move.
     """
-    reach = STANDARD.lookback
-    before = with_features(_nearby_closes(stored, batch, reach, only_feeding=False)).select(
+    stored = _by_month(stored)
+    nearby = _closes_in(stored, cells_in_reach(stored, with_period(batch), STANDARD.lookback))
+    before = with_features(checkpointed(nearby)).select(
         *BAR_KEY, "close", *(F.col(name).alias(f"old_{name}") for name in _COMPARED)
     )
-    merged = overlay(before, batch.select(*BAR_KEY, "close", F.lit(True).alias("is_new")))
-
-    series = Series(merged, before=reach)
-    place = F.row_number().over(series.window)
-    distance = place - F.max(F.when(F.col("is_new"), place)).over(series.window)
-    after = add_features(series.rows, series.window).withColumn("rows_since_batch", distance)
     pairs = [(F.col(f"old_{name}"), F.col(name).alias(f"new_{name}")) for name in _COMPARED]
     return (
-        series.finish(after)
-        .where(F.col("rows_since_batch").between(1, reach))
+        merged_features(before, batch.select(*BAR_KEY, "close"))
+        .where(F.col("rows_since_batch") > 0)
         .select(*BAR_KEY, "rows_since_batch", *(column for pair in pairs for column in pair))
     )
 
 
+def _by_month(stored: DataFrame) -> DataFrame:
+    """Keep the month columns of a table that is stored by them, since they prune its folders."""
+    return stored if "month" in stored.columns else with_period(stored)
+
+
+def _closes_in(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    cells = checkpointed(cells.select(*CELL))
+    nearby = lookup_join(stored.where(in_months(months_of(cells))), cells, CELL, "left_semi")
+    return nearby.select(*BAR_KEY, "close")
+
+
 def cold_start_errors(bars: DataFrame) -> DataFrame:
     """Per file, how many features would be wrong had it been loaded without its history."""
     warm = with_features(bars).select(

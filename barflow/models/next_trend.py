@@ -7,6 +7,7 @@ weighted counts. That is the same fit as over the bars, at a cost that does not
 
 from collections.abc import Sequence
 from datetime import datetime
+from math import prod
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,23 +15,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.features.history import since
 from barflow.features.trend import add_returns
 from barflow.functions import trends
-from barflow.functions.numbers import is_finite
+from barflow.functions.numbers import finite
 from barflow.functions.trends import LABELS, NEUTRAL
 from barflow.operators.series import Series
 from barflow.schemas import BAR_KEY
 from barflow.session import checkpointed
 
-# The upper edges of each feature's bins. Bin 0 is for a missing or non-finite value.
+# The upper edges of each feature's bins. One more bin lies above them, and bin 0 is for a value
+# that is missing or not finite.
 _BIN_EDGES = {
-    "move": (-2.0, -0.5, -0.1, -1e-12, 0.0, 0.1, 0.5, 2.0),
+    "daily_return": (-2.0, -0.5, -0.1, -1e-12, 0.0, 0.1, 0.5, 2.0),
     "volatility": (0.05, 0.25, 0.5, 1.0, 2.0, 4.0),
     "neutral_share": (0.05, 0.15, 0.3, 0.6),
     "average_gap": (-0.01, 0.01),
     "close": (0.0,),
 }
 
+# A state is a number whose digits, in these bases, are the features' bins.
+_BASES = [len(edges) + 2 for edges in _BIN_EDGES.values()]
+_PLACE_VALUES = [prod(_BASES[:digit]) for digit in range(len(_BASES))]
+STATE_COUNT = prod(_BASES)
+
 # The share of each prediction that is spread evenly, so that no label is ever ruled out.
 _DOUBT = 1e-4
 
@@ -38,50 +46,52 @@ _DOUBT = 1e-4
 class Windows(NamedTuple):
     """The lengths, in rows, of the short and the long window behind a state."""
 
-    short: int = 10
-    long: int = 20
+    short: int
+    long: int
+
 
+STANDARD_WINDOWS = Windows(10, 20)
 
-def trend_examples(bars: DataFrame, windows: Sequence[Windows] = (Windows(),)) -> DataFrame:
+
+def trend_examples(bars: DataFrame, windows: Sequence[Windows]) -> DataFrame:
     """Each bar that has a next one, with that bar's ``actual_label`` and ``outcome_date``.
 
-    ``states`` describes the bar once per entry of ``windows``, from it and earlier bars only.
+    A bar appears once per ``variant``, an index into ``windows``. Its ``state`` draws on it and on
+    earlier bars only.
     """
-    series = Series(bars, before=max(max(lengths) for lengths in windows), after=1)
+    series = Series(bars, before=max(map(max, windows)), after=1)
     window = series.window
     rows = add_returns(series.rows, window).withColumns(
         {
-            "measures": F.array(*(_measures(window, lengths) for lengths in windows)),
+            "variants": F.array(*(_windowed_features(window, lengths) for lengths in windows)),
             "actual_label": F.lead("trend_label").over(window),
             "outcome_date": F.lead("date").over(window),
         }
     )
-    examples = series.finish(rows).where(F.isnotnull("outcome_date"))
-    states = F.array(*(_binned(F.col("measures")[index]) for index in range(len(windows))))
-    return examples.select(*BAR_KEY, states.alias("states"), "actual_label", "outcome_date")
-
-
-def with_model_inputs(rows: DataFrame) -> DataFrame:
-    """Add ``features``, one indicator per bin of the ``state``, and the numeric ``label``."""
-    indicators = [
-        (F.col("state")[name] == index).cast("double")
-        for name, edges in _BIN_EDGES.items()
-        for index in range(len(edges) + 2)
-    ]
-    label = (F.array_position(F.lit(list(LABELS)), F.col("actual_label")) - 1).cast("double")
-    # Declaring the classes gives the model all three, even if the training rows lack one.
-    classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
-    return rows.select(
-        "*",
-        array_to_vector(F.array(*indicators)).alias("features"),
-        label.alias("label", metadata=classes),
+    state = sum(_bin_of(name) * value for name, value in zip(_BIN_EDGES, _PLACE_VALUES))
+    return (
+        series.finish(rows)
+        .where(F.isnotnull("outcome_date"))
+        .select("*", F.posexplode("variants").alias("variant", "windowed"))
+        .select("*", "windowed.*")
+        .select(*BAR_KEY, "variant", state.alias("state"), "actual_label", "outcome_date")
     )
 
 
 def state_counts(examples: DataFrame, *further_keys: str) -> DataFrame:
-    """Model inputs with one row per ``state``, label and further key, weighted by its examples."""
-    counts = examples.groupBy("state", "actual_label", *further_keys)
-    return checkpointed(with_model_inputs(counts.agg(F.count("*").cast("double").alias("weight"))))
+    """Model inputs with one row per state, label and further key, weighted by its examples."""
+    label = (F.array_position(F.lit(list(LABELS)), F.col("actual_label")) - 1).cast("double")
+    # Declaring the classes gives the model all three, even if the training rows lack one.
+    classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
+    counts = examples.groupBy("state", "actual_label", *further_keys).count()
+    return checkpointed(
+        counts.select(
+            *further_keys,
+            _indicators().alias("features"),
+            label.alias("label", metadata=classes),
+            F.col("count").cast("double").alias("weight"),
+        )
+    )
 
 
 def logistic_learner(penalty: float = 1e-3) -> LogisticRegression:
@@ -97,46 +107,57 @@ def label_probabilities() -> Column:
     return F.transform(predicted, lambda chance: chance * (1 - _DOUBT) + _DOUBT / len(LABELS))
 
 
-def predict_next_trend(bars: DataFrame, split: datetime, model_path: str) -> DataFrame:
+def predict_next_trend(
+    bars: DataFrame, split: datetime, model_path: str, windows: Windows = STANDARD_WINDOWS
+) -> DataFrame:
     """Train on outcomes before ``split``, save the model, and score the bars from ``split`` on.
 
     With nothing to train on there is no model, and all labels are equally likely.
     """
-    examples = trend_examples(bars).withColumn("state", F.col("states")[0])
-    training = state_counts(examples.where(F.col("outcome_date") < split))
-    later = examples.where(F.col("date") >= split)
+    training = state_counts(trend_examples(bars.where(F.col("date") < split), [windows]))
+    states = bars.sparkSession.range(STATE_COUNT, numPartitions=1).toDF("state")
     if training.isEmpty():
-        scored = later.withColumn("chances", F.array_repeat(F.lit(1 / len(LABELS)), len(LABELS)))
+        chances = F.array_repeat(F.lit(1 / len(LABELS)), len(LABELS))
     else:
         logistic_learner().fit(training).save(model_path)
-        scored = LogisticRegressionModel.load(model_path).transform(with_model_inputs(later))
-        scored = scored.withColumn("chances", label_probabilities())
+        model = LogisticRegressionModel.load(model_path)
+        states = model.transform(states.withColumn("features", _indicators()))
+        chances = label_probabilities()
 
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.select(
-        *BAR_KEY,
-        "actual_label",
+    predictions = states.withColumn("chances", chances).select(
+        "state",
         F.element_at(F.lit(list(LABELS)), likeliest).alias("predicted_label"),
         *(F.col("chances")[at].alias(f"p_{label.lower()}") for at, label in enumerate(LABELS)),
     )
+    return (
+        trend_examples(since(bars, split, max(windows)), [windows])
+        .where(F.col("date") >= split)
+        .join(F.broadcast(predictions), "state")
+        .select(*BAR_KEY, "actual_label", *predictions.columns[1:])
+    )
 
 
-def _measures(window: WindowSpec, lengths: Windows) -> Column:
+def _windowed_features(window: WindowSpec, lengths: Windows) -> Column:
     is_neutral = (F.col("trend_label") == NEUTRAL).cast("int")
     short, long = (trends.moving_average(window, rows) for rows in lengths)
-    values = {
-        "move": F.col("daily_return"),
-        "volatility": trends.volatility(window, lengths.short),
-        "neutral_share": F.avg(is_neutral).over(trends.trailing(window, lengths.long)),
-        "average_gap": trends.percent_change(short, long),
-        "close": F.col("close"),
-    }
-    return F.struct(*(value.alias(name) for name, value in values.items()))
-
-
-def _binned(measures: Column) -> Column:
-    def bin_of(name: str) -> Column:
-        above = sum((measures[name] > edge).cast("int") for edge in _BIN_EDGES[name])
-        return F.when(is_finite(measures[name]), 1 + above).otherwise(0).alias(name)
-
-    return F.struct(*map(bin_of, _BIN_EDGES))
+    return F.struct(
+        trends.volatility(window, lengths.short).alias("volatility"),
+        F.avg(is_neutral).over(trends.trailing(window, lengths.long)).alias("neutral_share"),
+        (F.try_divide(short, long) * 100 - 100).alias("average_gap"),
+    )
+
+
+def _bin_of(name: str) -> Column:
+    edges = _BIN_EDGES[name]
+    cases = F.when(finite(name).isNull(), 0)
+    for number, edge in enumerate(edges, start=1):
+        cases = cases.when(F.col(name) <= edge, number)
+    return cases.otherwise(len(edges) + 1)
+
+
+def _indicators() -> Column:
+    """A ``state`` as a vector with one indicator per bin of each feature."""
+    digits = [F.floor(F.col("state") / value) % base for value, base in zip(_PLACE_VALUES, _BASES)]
+    flags = [digit == number for digit, base in zip(digits, _BASES) for number in range(base)]
+    return array_to_vector(F.array(*flags).cast("array<double>"))

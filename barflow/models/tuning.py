@@ -75,9 +75,7 @@ def tune(
     bars are read once, into counts per month and state; every fit then works on those counts.
     """
     examples = with_period(trend_examples(bars, windows), "outcome_date")
-    counts = state_counts(
-        examples.select("*", F.posexplode("states").alias("variant", "state")), "variant", *PERIOD
-    )
+    counts = state_counts(examples, "variant", *PERIOD)
 
     def validate(variant: int, choice: ModelChoice, month: Month) -> DataFrame:
         rows = counts.where(F.col("variant") == variant)

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.features.history import since
 from barflow.features.trend import STANDARD, add_features
 from barflow.functions.numbers import finite, is_finite
 from barflow.functions.trends import trailing
@@ -51,14 +52,9 @@ def forecast_volatility(bars: DataFrame, split: datetime, model_path: str) -> Da
 
     With nothing to train on there is no model, and the forecast is the current volatility.
     """
-    examples = checkpointed(volatility_examples(bars)).withColumns(
-        {
-            "features": array_to_vector(F.col("inputs")),
-            "label": F.log1p(_capped(F.col("actual_volatility"), _MAX_VOLATILITY)),
-        }
-    )
-    training = examples.where(F.col("outcome_date") < split)
-    later = examples.where(F.col("date") >= split)
+    earlier = _model_inputs(bars.where(F.col("date") < split))
+    training = checkpointed(earlier.select("features", "label"))
+    later = _model_inputs(since(bars, split, max(_MEMORIES))).where(F.col("date") >= split)
     if training.isEmpty():
         scored = later.withColumn("prediction", F.col("inputs")[0])
     else:
@@ -69,5 +65,11 @@ def forecast_volatility(bars: DataFrame, split: datetime, model_path: str) -> Da
     return scored.select(*BAR_KEY, "actual_volatility", forecast.alias("predicted_volatility"))
 
 
+def _model_inputs(bars: DataFrame) -> DataFrame:
+    label = F.log1p(_capped(F.col("actual_volatility"), _MAX_VOLATILITY))
+    features = array_to_vector(F.col("inputs"))
+    return volatility_examples(bars).withColumns({"features": features, "label": label})
+
+
 def _capped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).otherwise(value)

@@ -37,15 +37,6 @@ def deduplicate(bars: DataFrame) -> DataFrame:
     return winning_bars(bars).drop("deliveries")
 
 
-def overlay(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Both sets of rows, a batch row replacing the stored row of its key.
-
-    A column that only one side has is null on the other.
-    """
-    kept = stored.join(batch.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
-
-
 def key_checks(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per key of ``batch``, its ``row_count`` and one flag for each way of breaking the key."""
     stored_keys = stored.select(*BAR_KEY, F.lit(True).alias("is_stored"))

@@ -78,7 +78,8 @@ class Series:
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, aggregated along the whole series rather than the segment.
 
-        ``rows`` derive from :attr:`rows` and may have been filtered. Borrowed rows are dropped.
+        ``rows`` derive from :attr:`rows` and may have been filtered. Borrowed rows are dropped,
+        and the rows of cut keys are computed twice.
         """
         rows = self.own(rows)
         local = {

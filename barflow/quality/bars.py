@@ -11,7 +11,9 @@ from barflow.functions.dates import MICROS_PER_DAY, utc_day
 from barflow.functions.numbers import finite, is_finite, is_price
 from barflow.operators.keys import has_key
 from barflow.operators.series import Series
+from barflow.operators.skew import lookup_join
 from barflow.schemas import BAR_KEY, PRICES
+from barflow.session import checkpointed
 
 # After a flat run, any move at all would be an outlier.
 _MIN_VOLATILITY = 1e-6
@@ -37,10 +39,16 @@ def defect_counts(batch: DataFrame) -> DataFrame:
 
 
 def duplicates_across_files(bars: DataFrame) -> DataFrame:
-    """The bars that several files hold, and whether those files disagree on a number."""
+    """The bars that several files hold, and whether those files disagree on a number.
+
+    Duplicates are rare, so they are found from the keys alone before any values are shuffled.
+    """
+    bar = ["ticker", "date"]
+    repeated = checkpointed(bars.groupBy(bar).count().where(F.col("count") > 1).select(bar))
     numbers = F.struct(*PRICES, "volume")
     return (
-        bars.groupBy("ticker", "date")
+        lookup_join(bars, repeated, bar, "left_semi")
+        .groupBy(bar)
         .agg(
             F.count("*").alias("file_count"),
             F.min("source_file").alias("first_file"),
@@ -49,7 +57,6 @@ def duplicates_across_files(bars: DataFrame) -> DataFrame:
             F.max(finite("close")).alias("max_close"),
             (F.min(numbers) < F.max(numbers)).alias("conflicting"),
         )
-        .where(F.col("file_count") > 1)
     )
 
 

@@ -17,6 +17,9 @@ from barflow.session import checkpointed
 from barflow.sources import csv_format, paths
 from barflow.sources.lake import CHUNK_COLUMN, CSV_SUFFIX, Lake, file_name_of
 
+# A longer name might not fit a file system's 255 bytes once escaped, and is stored as its digest.
+_MAX_NAME_LENGTH = 140
+
 
 def month_chunk_name() -> Column:
     """``YYYY-MM.csv`` for a row's month."""
@@ -60,7 +63,10 @@ def _has_chunks(lake: Lake) -> bool:
 
 def _named(bars: DataFrame, name: Column) -> DataFrame:
     # URL-encoding keeps folder names in ASCII, whatever the locale of the machines.
-    return conform(bars, CHUNK_ROW).withColumn(CHUNK_COLUMN, F.url_encode(name))
+    encoded = F.url_encode(name)
+    digest = F.concat(F.md5(name), F.lit(CSV_SUFFIX))
+    folder = F.when(F.length(encoded) > _MAX_NAME_LENGTH, digest).otherwise(encoded)
+    return conform(bars, CHUNK_ROW).withColumn(CHUNK_COLUMN, folder)
 
 
 def _published(lake: Lake) -> DataFrame:

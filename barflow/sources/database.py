@@ -2,8 +2,9 @@
 
 import math
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,8 +19,8 @@ from barflow.session import checkpointed, is_single_process
 # The SQLSTATE codes for "no such table" of Derby, PostgreSQL, and MySQL and H2.
 _NO_SUCH_TABLE = ("42X05", "42P01", "42S02")
 
-# Text columns that dashboards filter on must not be large objects.
-_COLUMN_TYPES = "ticker VARCHAR(2048), trend_label VARCHAR(16), source_file VARCHAR(4096)"
+# Key columns must not be large objects, which some databases cannot compare.
+_COLUMN_TYPES = "ticker VARCHAR(2048), source_file VARCHAR(4096)"
 
 # Up to this many tickers are sent to the database as a filter.
 _MAX_PUSHED_TICKERS = 100
@@ -64,32 +65,47 @@ class DatabaseTable:
         return True
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent. Columns that ``rows`` lacks are null."""
+        """Add the rows whose key is not stored yet, creating the table if it is absent.
+
+        Each task commits on its own, so a failed load may leave some rows; running it again adds
+        just the rest. Columns that ``rows`` lacks are null. The rows are read twice.
+        """
         rows = conform(rows, FEATURE_ROW)
-        writable = self._swap_doubles(rows, _DERBY_STAND_INS)
+        if self.exists():
+            first, last = _date_range(rows)
+            stored = self._scan(first, last).where(F.col("date").between(first, last))
+            rows = rows.join(stored.select(*BAR_KEY), list(BAR_KEY), "left_anti")
         options = self._options(createTableColumnTypes=_COLUMN_TYPES, batchsize="10000")
-        writable.write.format("jdbc").options(**options).mode("append").save()
+        writer = self._swap_doubles(rows, _DERBY_STAND_INS).write
+        writer.format("jdbc").options(**options).mode("append").save()
+
+    def read(self, columns: Sequence[str] = tuple(FEATURE_ROW.names)) -> DataFrame:
+        """One row per key, fetched as ranges of dates in parallel. An absent table has none.
 
-    def read(self) -> DataFrame:
-        """All rows, fetched as ranges of dates in parallel. An absent table has none."""
+        A task whose executor is lost just after its commit is run again, which stores its rows a
+        second time. Such copies are left out. ``columns`` must include the key.
+        """
         if not self.exists():
-            return no_rows(self.spark, FEATURE_ROW)
-        bounds = [aggregate("date").cast("string") for aggregate in (F.min, F.max)]
-        first, last = self._reader().load().agg(*bounds).first()
-        ranges = {"partitionColumn": "date", "lowerBound": first, "upperBound": last} if first else {}
-        rows = conform(self._reader(**ranges).load(), FEATURE_ROW)
-        return self._swap_doubles(rows, [pair[::-1] for pair in _DERBY_STAND_INS])
+            return no_rows(self.spark, FEATURE_ROW).select(*columns)
+        return self._scan(*_date_range(self._reader().load())).select(*columns).distinct()
 
     def lookback(self, batch: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
         """The latest ``count`` stored closes of each ticker in ``batch``, with their ``recency``."""
         tickers = checkpointed(batch.select("ticker").dropna().distinct())
-        history = self.read().select(*BAR_KEY, "close")
+        history = self.read([*BAR_KEY, "close"])
         few = [row.ticker for row in tickers.take(_MAX_PUSHED_TICKERS + 1)]
         if len(few) <= _MAX_PUSHED_TICKERS:
             history = history.where(F.col("ticker").isin(few))
         # Databases may ignore case or trailing spaces, so the join decides even after that filter.
         return latest_rows(lookup_join(history, tickers, ["ticker"], "left_semi"), count)
 
+    def _scan(self, first: datetime, last: datetime) -> DataFrame:
+        """The whole table, shared out so that the dates from ``first`` to ``last`` spread evenly."""
+        lower, upper = (bound.isoformat(" ") for bound in (first, last))
+        rows = self._reader(partitionColumn="date", lowerBound=lower, upperBound=upper).load()
+        restoring = [(stand_in, value) for value, stand_in in _DERBY_STAND_INS]
+        return self._swap_doubles(conform(rows, FEATURE_ROW), restoring)
+
     def _options(self, **further: str) -> dict[str, str]:
         connection = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
         return {**connection, **further, **self.options}
@@ -97,7 +113,7 @@ class DatabaseTable:
     def _reader(self, **further: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(fetchsize="10000", **further))
 
-    def _swap_doubles(self, rows: DataFrame, swaps) -> DataFrame:
+    def _swap_doubles(self, rows: DataFrame, swaps: Sequence[tuple[float, float]]) -> DataFrame:
         if not self.url.startswith("jdbc:derby:"):
             return rows
 
@@ -108,6 +124,13 @@ class DatabaseTable:
         return rows.withColumns({name: swapped(F.col(name)) for name in doubles})
 
 
+def _date_range(rows: DataFrame) -> tuple[datetime, datetime]:
+    """The first and last date of ``rows``; the epoch twice if there are none."""
+    micros = rows.agg(F.unix_micros(F.min("date")), F.unix_micros(F.max("date"))).first()
+    first, last = (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=n or 0) for n in micros)
+    return first, last
+
+
 def _sql_state(error: Py4JJavaError) -> str | None:
     cause = error.java_exception
     while cause is not None and "getSQLState" not in dir(cause):

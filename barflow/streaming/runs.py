@@ -12,7 +12,7 @@ MAX_FILES_PER_BATCH = 10_000
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # No row is ever too late, so state only grows. RocksDB keeps it on disk instead of on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,7 +23,9 @@ _STATE_SETTINGS = {
 def catch_up(stream: DataFrame, checkpoint: str, sink: Callable[..., DataStreamWriter]) -> None:
     """Write all that ``stream`` has beyond ``checkpoint``, then stop. ``sink`` sets up the writer."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    with overridden(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    with overridden(spark, settings):
         query = sink(writer).start()
     try:
         query.awaitTermination()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.features.history import CELL, cells_in_reach
+from barflow.features.incremental import merged_features
 from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
-from barflow.operators.columns import conform, no_rows
-from barflow.operators.keys import overlay
+from barflow.operators.columns import conform, no_rows, stacked
 from barflow.operators.skew import lookup_join
-from barflow.schemas import PERIOD, STORED_BAR
+from barflow.schemas import FEATURE_ROW, PERIOD, STORED_BAR
 from barflow.session import checkpointed
 from barflow.warehouse.table import Table
 
@@ -84,9 +84,9 @@ class FeatureTable:
         nearby = surviving.where(in_months(Month(year, month) for year, month, _ in months))
         nearby = lookup_join(nearby, cells.drop("feeds"), CELL, "left")
         inputs = nearby.where(F.isnotnull("is_stale")).select(*STORED_BAR.names, "is_stale")
-        recomputed = with_features(overlay(inputs, bars.withColumn("is_stale", F.lit(True))))
+        merged = merged_features(inputs, bars.withColumn("is_stale", F.lit(True)))
         copied = nearby.where(in_months(stale) & ~F.col("is_stale").eqNullSafe(True))
-        self.write_months(recomputed.where("is_stale").unionByName(copied).drop("is_stale"))
+        self.write_months(stacked(merged.where("is_stale"), copied).select(FEATURE_ROW.names))
 
         # These go last: while their rows are there, a restarted merge still finds what to repair.
         for month in emptied:

@@ -86,7 +86,7 @@ def database_append_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_lookback_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 20 closes of each incoming ticker, fetched from a relational warehouse."""
     table = _new_database_table(spark)
-    table.append(with_features(stored_bars(spark, data_dir)))
+    table.append(stored_bars(spark, data_dir))
     history = table.lookback(read_table(spark, data_dir, "incoming_bars"))
     return history.select("ticker", "date", "close", "recency")
 

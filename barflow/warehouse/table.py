@@ -1,6 +1,8 @@
 """An external Parquet table in the session's catalog."""
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,11 @@ class Table:
     ):
         self.spark, self.name, self.location, self.schema = spark, name, location, schema
         self._partition_by, self._sort_by = list(partition_by), list(sort_by)
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            self._check_location()
+            self._add_missing_columns()
+        else:
             self._register()
-        self._add_missing_columns()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -97,6 +101,13 @@ class Table:
         if self._partition_by and paths.is_occupied(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _check_location(self) -> None:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        registered = json.loads(described)["location"]
+        wanted = paths.qualified(self.spark, self.location)
+        if wanted not in (paths.qualified(self.spark, at) for at in (registered, unquote(registered))):
+            raise ValueError(f"{self.name} already names the table at {registered}")
+
     def _add_missing_columns(self) -> None:
         present = self._columns()
         missing = StructType([field for field in self.schema if field.name not in present])
