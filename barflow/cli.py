@@ -3,9 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from barflow.functions.dates import Month
+from barflow.functions.trends import LABELS
 from barflow.plans import batches, ingest
 from barflow.plans.scheduled import RAW, run_once
 from barflow.plans.transform import transform_pending
@@ -66,13 +69,16 @@ def _roll_back(options: argparse.Namespace) -> None:
     print(f"Files rolled back: {batches.roll_back_unrecorded(_warehouse(options)).count()}")
 
 
+def _read(options: argparse.Namespace) -> None:
+    """Read rows of the feature table by date, month or trend label."""
+    features = _warehouse(options).features
+    rows = features.read(options.start, options.end, options.month, options.label)
+    _deliver(rows, options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[options.name](create_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(named_queries()[options.name](create_session(), options.data), options.output)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -89,7 +95,14 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(create_session(), options.warehouse, options.database)
 
 
-def _print_months(months: Sequence) -> None:
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _print_months(months: Sequence[Month]) -> None:
     print(f"Months ingested: {', '.join(map(str, months)) or 'none'}")
 
 
@@ -105,13 +118,14 @@ def _month_limit(text: str) -> int | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, lake, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, lake, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="the vendor's CSV or Parquet history")
     source.add_argument("--months", type=_month_limit, default=1, help="how many to take, or 'all'")
     source.add_argument("--date-format", action="append", default=[], help="a pattern beside ISO")
     lake.add_argument("--lake", required=True, help=f"the folder whose {RAW}/ holds the CSV files")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the tables")
     warehouse.add_argument("--database", help="the name of the warehouse in Spark SQL")
+    output.add_argument("--output", help="a new folder for all rows as Parquet; else some are shown")
 
     parser = argparse.ArgumentParser(prog="barflow", description="Price-bar jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -129,9 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", _transform, lake, warehouse)
     command("watch", _watch, lake, warehouse).add_argument("--checkpoint", required=True)
     command("roll-back", _roll_back, warehouse)
-    query = command("query", _query)
+    read = command("read", _read, warehouse, output)
+    read.add_argument("--start", type=datetime.fromisoformat, help="the first instant, in UTC")
+    read.add_argument("--end", type=datetime.fromisoformat, help="the first instant to leave out")
+    read.add_argument("--month", type=Month.parse, help="as YYYY-MM")
+    read.add_argument("--label", choices=LABELS)
+    query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
     command("list", _list)
     return parser

@@ -24,7 +24,7 @@ OK = "ok"
 # A file gets the first status that applies to any of its lines.
 STATUSES = ("bad_header", "no_ticker", "bad_date", "bad_number", OK)
 
-_NUMBER_PARSERS = {**dict.fromkeys(PRICES, parse_double), "volume": parse_whole_number}
+NUMBER_PARSERS = {**dict.fromkeys(PRICES, parse_double), "volume": parse_whole_number}
 
 # A column gets the first type that fits all of its values.
 _TYPE_PARSERS = {"bigint": parse_integer, "double": parse_double, "timestamp": parse_timestamp}
@@ -53,10 +53,10 @@ def parse_lines(blocks: DataFrame) -> DataFrame:
     A block without data lines gives one row with ``is_line`` false, so that its header is checked.
     """
     fields = _bind_fields(blocks)
-    numbers = {name: parse(F.col(f"{name}_text")) for name, parse in _NUMBER_PARSERS.items()}
+    numbers = {name: parse(F.col(f"{name}_text")) for name, parse in NUMBER_PARSERS.items()}
     lines = fields.withColumns({"date": parse_timestamp(F.col("date_text")), **numbers})
 
-    unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in _NUMBER_PARSERS]
+    unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in NUMBER_PARSERS]
     faults = [
         ~F.col("is_good_header"),
         F.isnull("ticker") & (F.col("is_line") | ~F.col("has_ticker_column")),

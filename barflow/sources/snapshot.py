@@ -1,11 +1,12 @@
 """The vendor's whole price history: reading it, and landing one write-once copy of it."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.operators.columns import conform
+from barflow.operators.columns import conform, normalize_columns
 from barflow.schemas import SOURCE_ROW
 from barflow.sources import csv_format, paths
+from barflow.sources.raw_files import NUMBER_PARSERS
 
 
 def read_source(spark: SparkSession, location: str, **csv_options: str) -> DataFrame:
@@ -19,10 +20,14 @@ def read_source(spark: SparkSession, location: str, **csv_options: str) -> DataF
         return conform(spark.read.parquet(location), SOURCE_ROW)
 
     options = {**csv_format.FOREIGN_READ_OPTIONS, "enforceSchema": "false", **csv_options}
-    as_text = spark.read.options(**options).csv(location)
-    known = conform(as_text, SOURCE_ROW).schema
-    in_file_order = StructType([known[name.lower()] for name in as_text.columns])
-    return conform(spark.read.options(**options).schema(in_file_order).csv(location), SOURCE_ROW)
+    rows = normalize_columns(spark.read.options(**options).csv(location), SOURCE_ROW)
+    numbers = {name: _number_or_error(name) for name in NUMBER_PARSERS if name in rows.columns}
+    return conform(rows.withColumns(numbers), SOURCE_ROW)
+
+
+def _number_or_error(name: str) -> Column:
+    error = F.raise_error(F.format_string(f"The source has '%s' as a {name}", name))
+    return F.when(F.isnotnull(name), F.coalesce(NUMBER_PARSERS[name](F.col(name)), error))
 
 
 def is_landed(spark: SparkSession, location: str) -> bool:

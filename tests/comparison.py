@@ -6,7 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barflow.features.trend import with_features
+from barflow.schemas import FEATURE_ROW
 from barflow.sources.dataset import TABLES, table_path
+from barflow.warehouse.catalog import Warehouse
+from tests.builders import frame
 
 TOLERANCE = 1e-9
 
@@ -32,6 +36,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_equals_one_pass(warehouse: Warehouse, bars: list[dict]) -> None:
+    """Fail unless the feature table is what one pass over ``bars`` gives."""
+    expected = with_features(frame(warehouse.spark, bars)).select(FEATURE_ROW.names)
+    assert_same_rows(warehouse.features.read(), expected)
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     in_utc = pa.timestamp("us", "UTC")

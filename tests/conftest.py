@@ -12,17 +12,20 @@ from barflow.sources.lake import Lake
 from barflow.warehouse.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
 
+# Tests run thousands of tiny jobs, which suits the quick compiler better than the optimising one.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A small session in a zone far from UTC, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = create_session(
         "local[2]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
