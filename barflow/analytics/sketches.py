@@ -68,6 +68,7 @@ def volume_leaders(bars: DataFrame, min_share: float = 0.001) -> DataFrame:
     traded = with_period(bars.where(F.col("volume") > 0))
     tickers = traded.groupBy(*PERIOD, "ticker").agg(F.sum("volume").alias("estimated_volume"))
     # One row per calendar month.
-    months = F.broadcast(traded.groupBy(*PERIOD).agg(F.sum("volume").alias("month_volume")))
+    months = tickers.groupBy(*PERIOD).agg(F.sum("estimated_volume").alias("month_volume"))
     needed = F.col("month_volume") * F.lit(min_share).cast("decimal(13,12)")
-    return tickers.join(months, list(PERIOD)).where(F.col("estimated_volume") >= needed)
+    shares = tickers.join(F.broadcast(months), list(PERIOD))
+    return shares.where(F.col("estimated_volume") >= needed)

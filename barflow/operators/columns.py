@@ -2,9 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def normalize_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -23,14 +23,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     refused = {name for name in present if name not in schema.names or present.count(name) > 1}
     if refused:
         raise ValueError(f"Unknown or repeated columns: {', '.join(sorted(refused))}")
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        )
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def fitted(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in types else F.lit(None)
+        # Even a needless cast keeps filters on the column from reaching the source.
+        fits = types.get(field.name) == field.dataType
+        return value if fits else value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(fitted, schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

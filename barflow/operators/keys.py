@@ -18,8 +18,7 @@ def version(bars: DataFrame) -> Column:
 
     Nulls rank lowest and NaN highest, so the winner never depends on the order of the input.
     """
-    arrival = ["arrived_at"] if "arrived_at" in bars.columns else []
-    return F.struct(*arrival, *BAR_VALUES)
+    return F.struct(*(name for name in ("arrived_at", *BAR_VALUES) if name in bars.columns))
 
 
 def winning_bars(bars: DataFrame) -> DataFrame:

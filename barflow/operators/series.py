@@ -53,7 +53,7 @@ class Series:
         load = KeyLoad.measure(rows, keys)
         self.is_cut = load.is_skewed
         if self.is_cut:
-            self._cuts = self._choose_cuts(rows, load.task_rows, before, after)
+            self._cuts = self._choose_cuts(rows, load.piece_rows, before, after)
             self.rows = self._place(rows)
             self._partition = [*keys, SEGMENT]
         else:
@@ -121,20 +121,20 @@ class Series:
             *self._partition, F.struct(*folds).alias("_carried")
         )
 
-    def _choose_cuts(self, rows: DataFrame, task_rows: int, before: int, after: int) -> DataFrame:
+    def _choose_cuts(self, rows: DataFrame, piece_rows: int, before: int, after: int) -> DataFrame:
         """Per long key, the sorted positions at which segments begin and borrowing starts and ends.
 
         As in range partitioning, positions come from marks drawn at random, and the draw affects
         only the balance of the work. Marks are real rows, so going back ``before`` marks from a cut
-        is certain to cover at least ``before`` rows. There is about one cut per ``task_rows`` rows,
+        is certain to cover at least ``before`` rows. There is about one cut per ``piece_rows`` rows,
         which ``skew.MAX_SHARES`` bounds.
         """
         wanted = max(_MIN_MARKS, _MARKS_PER_BORROWED_ROW * (before + after))
-        stride = max(min(wanted, task_rows), before, after)
+        stride = max(min(wanted, piece_rows), before, after)
         along = Window.partitionBy(*self.keys).orderBy("at")
         marks = (
             rows.select(*self.keys, F.struct(*self.order).alias("at"))
-            .sample(fraction=min(1.0, stride / task_rows), seed=0)
+            .sample(fraction=min(1.0, stride / piece_rows), seed=0)
             .withColumns(
                 {
                     "passed": F.row_number().over(along) - 1,

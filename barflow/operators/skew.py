@@ -16,6 +16,7 @@ BROADCAST_BYTES_SETTING = "spark.barflow.broadcastBytes"
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 TASKS_PER_CORE = 4
+PIECES_PER_TASK = 4
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A task's share is never less than this fraction of the input. That bounds the number of hot keys
@@ -32,8 +33,9 @@ def rows_per_task(spark: SparkSession, total_rows: int) -> int:
 
 
 class KeyLoad(NamedTuple):
-    """The rows of the largest key, beside the rows that one task should take."""
+    """The rows of all keys and of the largest, beside the rows that one task should take."""
 
+    total: int
     largest: int
     task_rows: int
 
@@ -42,13 +44,18 @@ class KeyLoad(NamedTuple):
         """Count rows per key, in one pre-aggregated pass over the key columns."""
         counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
         total, largest = counts.agg(F.sum("size"), F.max("size")).first()
-        return cls(largest or 0, rows_per_task(rows.sparkSession, total or 0))
+        return cls(total or 0, largest or 0, rows_per_task(rows.sparkSession, total or 0))
 
     @property
     def is_skewed(self) -> bool:
         """Whether some key is too large for one task."""
         return self.largest > self.task_rows
 
+    @property
+    def piece_rows(self) -> int:
+        """The size to cut hot keys to. Pieces are placed by hash, so several must fit one task."""
+        return max(self.task_rows // PIECES_PER_TASK, ceil(self.total / MAX_SHARES))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of numbers, text and numeric arrays measures small enough to broadcast."""
@@ -102,6 +109,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 100
         )
         .where(F.col("_left_tile") * F.col("_right_tile") > 1)
     )
+    # A broadcast join would leave the rows where they are, however many matches they have.
+    if crowded.isEmpty():
+        return left.join(right.hint("merge"), key)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup_join(side, crowded, [key], "left").fillna(1, subset=[own, other])
@@ -109,6 +119,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 100
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     tile = ["_left_tile", "_right_tile"]
-    # A broadcast join would leave the rows where they are, and the tiles with them.
     shuffled = tiled(right, *reversed(tile)).hint("merge")
     return tiled(left, *tile).join(shuffled, [key, *tile]).drop(*tile)

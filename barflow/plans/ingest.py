@@ -24,7 +24,10 @@ from barflow.warehouse.ledger import UNCHANGED, Ledger, compare_checksums
 def dated_bars(source: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The source rows with a valid date, as instants with their UTC month. Empty text is null."""
     cleaned = {name: F.nullif(name, F.lit("")) for name in ("ticker", "name")}
-    bars = source.withColumns({"date": parse_timestamp(F.col("date"), date_formats), **cleaned})
+    # Spark would copy the parsing into every filter on the date or month. It cannot move a filter
+    # below a generator, so this way each text is parsed once.
+    instant = F.explode(F.array(parse_timestamp(F.col("date"), date_formats)))
+    bars = source.withColumns(cleaned).withColumn("date", instant)
     return with_period(bars.where(F.isnotnull("date")))
 
 

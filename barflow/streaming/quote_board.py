@@ -1,13 +1,13 @@
 """A live board with each ticker's latest close and features."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from barflow.features.history import latest_rows, with_tail_features
 from barflow.operators.columns import conform
 from barflow.operators.keys import deduplicate
-from barflow.schemas import FEATURE_ROW, INCOMING_BAR, INT, schema_of
+from barflow.schemas import FEATURE_ROW, INCOMING_BAR, INT, PRICES, SERIES_ORDER, schema_of
 from barflow.session import checkpointed
 from barflow.streaming.runs import for_each_batch
 from barflow.warehouse.catalog import Warehouse
@@ -24,8 +24,8 @@ QUOTE_COLUMNS = (
     "volatility_10d",
 )
 
-_SHARDS = 8
-_TAIL_BAR = StructType([field for field in INCOMING_BAR if field.name != "ticker"])
+# Volume and name only decide between versions with the same close, so the board does without them.
+_TAIL_BAR = StructType([INCOMING_BAR[name] for name in (*SERIES_ORDER, "arrived_at", *PRICES)])
 _QUOTE = StructType([FEATURE_ROW[name] for name in ("ticker", *QUOTE_COLUMNS)])
 _BOARD_ROW = schema_of(_QUOTE, tail=ArrayType(_TAIL_BAR), shard=INT)
 
@@ -33,11 +33,13 @@ _BOARD_ROW = schema_of(_QUOTE, tail=ArrayType(_TAIL_BAR), shard=INT)
 class QuoteBoard:
     """The table ``latest_quotes``: one row per ticker, which also holds its last 20 bars.
 
-    Bars are added or replaced but never removed, so an older one cannot matter again. The work of
-    an update thus follows the batch, not the history, and applying a batch twice changes nothing.
+    Bars are added or replaced but never removed, so an older one cannot matter again: an update
+    never reads the history, and applying a batch twice changes nothing. It rewrites only the
+    ``shards`` that the batch's tickers hash to; their number must stay the same for a board's life.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, shards: int = 8):
+        self._shards = shards
         self.table = warehouse.table("latest_quotes", _BOARD_ROW, ["shard"], ["ticker"])
 
     def read(self) -> DataFrame:
@@ -54,7 +56,8 @@ class QuoteBoard:
 
     def update(self, batch: DataFrame) -> None:
         """Upsert the row of each ticker in ``batch``. Rows without a date or ticker are ignored."""
-        offered = checkpointed(latest_rows(deduplicate(batch)).drop("recency"))
+        winners = deduplicate(batch.select("ticker", *_TAIL_BAR.names))
+        offered = checkpointed(latest_rows(winners).drop("recency"))
         held = self.table.read().join(offered, "ticker", "left_semi")
         candidates = held.select("ticker", F.inline("tail")).unionByName(offered)
         tails = with_tail_features(latest_rows(deduplicate(candidates.repartition("ticker"))))
@@ -62,9 +65,5 @@ class QuoteBoard:
             F.min_by(F.struct(*QUOTE_COLUMNS), "recency").alias("quote"),
             F.sort_array(F.collect_list(F.struct(*_TAIL_BAR.names))).alias("tail"),
         )
-        rows = board.select("ticker", "quote.*", "tail", _shard().alias("shard"))
-        self.table.upsert(checkpointed(rows), ["ticker"])
-
-
-def _shard() -> Column:
-    return F.pmod(F.hash("ticker"), F.lit(_SHARDS))
+        shard = F.pmod(F.xxhash64("ticker"), F.lit(self._shards)).alias("shard")
+        self.table.upsert(checkpointed(board.select("ticker", "quote.*", "tail", shard)), ["ticker"])

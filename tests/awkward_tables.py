@@ -45,7 +45,7 @@ BAD_DATES = (
 
 HANDMADE_FILES = {
     "empty.csv": "",
-    "blank.csv": "﻿\r\n\n",
+    "blank.csv": "\ufeff\r\n\n",
     "page.csv": "<html>Too many requests</html>\n",
     "notes.txt": "Date,Close,ticker\n2023-07-03,1,TXT\n",
     "UPPER_1.CSV": "Date,Close\n2023-07-03,1\n",
@@ -54,7 +54,7 @@ HANDMADE_FILES = {
     "_hidden.csv": "Date,Close,ticker\n2023-07-03,1,ACME\n",
     "_nameless.csv": "Date,Close\n2023-07-03,1\n",
     "_desk/.dot.csv": "Date,Close,ticker\n2023-07-04,2,ACME\n",
-    "a/b/c/d/^G SPC+%41_1.csv": '﻿\r\nCLOSE,"date"\r\n\r\n 1e2 ,2023-07-03\r\n.5,2023-07-05',
+    "a/b/c/d/^G SPC+%41_1.csv": '\ufeff\r\nCLOSE,"date"\r\n\r\n 1e2 ,2023-07-03\r\n.5,2023-07-05',
     "a/X_1.csv": 'Date,Close,Volume,name\n2023-07-03,NaN,100.0,"a,""b"""\n2023-07-05,"",1e2,x,y\n',
     "b/X_1.csv": 'Date,Close,Volume,name\n2023-07-03,NaN,100.0,"a,""b"""\n2023-07-05,"",1e2,x,y\n',
     "SHORT_1.csv": "Date,Open,Close\n2023-07-03\n2023-07-03,-Infinity\n2023-07-03,+4.,5\n",

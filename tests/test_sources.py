@@ -4,6 +4,7 @@ import csv
 import hashlib
 import math
 import uuid
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -51,6 +52,18 @@ def test_a_damaged_source_lands_nothing_and_can_be_landed_once_repaired(spark, t
     assert [row.close for row in read_snapshot(spark, location).collect()] == [1]
 
 
+def test_any_text_survives_a_snapshot_and_a_chunk(spark, lake, tmp_path):
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\x00", "\x85", "\u2028", "\ufeff", "😀"]
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(pieces, repeat=length)]
+    source = frame(spark, [dict.fromkeys(["date", "ticker", "name"], t) for t in texts], SOURCE_ROW)
+    land_snapshot(source, str(tmp_path / "snapshot"))
+    assert_same_rows(read_snapshot(spark, str(tmp_path / "snapshot")), source)
+
+    bars = source.withColumn("date", F.lit(utc(2020, 1, 1)))
+    chunks.publish_missing(lake, with_period(bars), chunks.month_chunk_name())
+    assert_same_rows(read_raw(lake.blocks(lake.parts())).bars.drop("source_file"), bars)
+
+
 def test_half_a_snapshot_is_never_taken_for_a_whole_one(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(RuntimeError):
@@ -101,7 +114,7 @@ def test_each_file_gets_the_first_status_that_applies(lake):
 @pytest.mark.parametrize("ending", ["", "\n"])
 def test_byte_ranges_of_any_size_yield_every_line_once(spark, tmp_path, ending):
     body = f"1,é\r\n\n22,long line\n3{ending}".encode()
-    content = "﻿\n\r\nA,B\r\n".encode() + body
+    content = "\ufeff\n\r\nA,B\r\n".encode() + body
     (tmp_path / "a.csv").write_bytes(content)
     store = ObjectStore.at(spark, str(tmp_path))
     for step in range(1, len(content) + 1):
