@@ -69,6 +69,11 @@ def _roll_back(options: argparse.Namespace) -> None:
     print(f"Files rolled back: {batches.roll_back_unrecorded(_warehouse(options)).count()}")
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Check all stored features against their closes, and recompute the stale ones."""
+    print(f"Rows repaired: {batches.repair_stale_features(_warehouse(options))}")
+
+
 def _read(options: argparse.Namespace) -> None:
     """Read rows of the feature table by date, month or trend label."""
     features = _warehouse(options).features
@@ -143,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", _transform, lake, warehouse)
     command("watch", _watch, lake, warehouse).add_argument("--checkpoint", required=True)
     command("roll-back", _roll_back, warehouse)
+    command("repair", _repair, warehouse)
     read = command("read", _read, warehouse, output)
     read.add_argument("--start", type=datetime.fromisoformat, help="the first instant, in UTC")
     read.add_argument("--end", type=datetime.fromisoformat, help="the first instant to leave out")

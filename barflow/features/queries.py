@@ -6,6 +6,7 @@ from barflow.features.calendar_spans import calendar_features
 from barflow.features.exponential import exponential_averages
 from barflow.features.history import lookback
 from barflow.features.incremental import batch_features, cold_start_errors, pending_repairs
+from barflow.features.splits import split_adjusted
 from barflow.features.trend import FeatureSpec, with_features
 from barflow.operators.keys import deduplicate
 from barflow.schemas import BAR_KEY, FEATURE_ROW
@@ -37,6 +38,11 @@ def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame
     return exponential_averages(stored_bars(spark, data_dir))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes with unadjusted share splits found and undone, so that trends run through them."""
+    return split_adjusted(stored_bars(spark, data_dir))
+
+
 def lookback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 stored closes that precede each ticker's first incoming bar."""
     history = lookback(

@@ -29,6 +29,23 @@ WINDOW short AS (PARTITION BY ticker ORDER BY epoch_us(date) RANGE 10 * 86400000
     long AS (PARTITION BY ticker ORDER BY epoch_us(date) RANGE 20 * 86400000000 - 1 PRECEDING)
 """
 
+SPLIT_ADJUSTED_CLOSES = f"""
+SELECT {KEY}, close, split_ratio, close / coalesce(
+    product(split_ratio) OVER (series ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1
+) AS adjusted_close
+FROM (
+    SELECT *, [
+        ratio FOR ratio IN [2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10]
+        IF is_steady AND abs(step / ratio - 1) <= 0.08
+    ][1] AS split_ratio
+    FROM (
+        SELECT *, lag(close) OVER series / close AS step,
+            abs(lag(close) OVER series / lag(close, 2) OVER series - 1) <= 0.08
+                AND abs(lead(close) OVER series / close - 1) <= 0.08 AS is_steady
+        FROM stored_bars WHERE isfinite(close) AND close > 0 {SERIES}))
+{SERIES}
+"""
+
 LOOKBACK_ROWS = f"""
 SELECT ticker, (row_number() OVER (PARTITION BY ticker {NEWEST_FIRST}))::INT AS recency,
     date, close, source_file, batch_start

@@ -19,14 +19,19 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains(_QUOTE), quote_aware).otherwise(F.split(line, ","))
+    """The comma-separated fields of a line, without their quoting."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    unquoted = F.transform(as_written, _unquoted)
+    return F.when(line.contains(_QUOTE), unquoted).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
+def field_at(fields: Column, index: Column) -> Column:
+    """The field at an index from 0; null if it is empty or the line has none there."""
+    return F.nullif(F.get(fields, index), F.lit(""))
+
+
+def _unquoted(field: Column) -> Column:
     length = F.length(field)
     is_quoted = field.startswith(_QUOTE) & field.endswith(_QUOTE) & (length > 1)
-    unquoted = F.replace(field.substr(F.lit(2), length - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
-    return F.when(~field.isin("", _QUOTE * 2), F.when(is_quoted, unquoted).otherwise(field))
+    inner = F.replace(field.substr(F.lit(2), length - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
+    return F.when(is_quoted, inner).otherwise(field)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barflow.features.incremental import batch_features
 from barflow.operators.keys import ALREADY_STORED, NULL_KEY, deduplicate, has_key, key_checks
 from barflow.operators.skew import lookup_join
-from barflow.schemas import STORED_BAR
+from barflow.quality.feature_audit import stale_rows
+from barflow.schemas import BAR_KEY, STORED_BAR
 from barflow.session import checkpointed
 from barflow.warehouse.catalog import Warehouse
 
@@ -57,6 +58,17 @@ def roll_back_unrecorded(warehouse: Warehouse) -> DataFrame:
     return unrecorded
 
 
+def repair_stale_features(warehouse: Warehouse) -> int:
+    """Recompute the stored rows whose features are not those of one pass, and return how many."""
+    stored = warehouse.features.read()
+    bars = stored.select(STORED_BAR.names)
+    stale = checkpointed(bars.join(stale_rows(stored), list(BAR_KEY), "left_semi"))
+    count = stale.count()
+    if count:
+        warehouse.features.merge(stale)
+    return count
+
+
 def with_row_counts(files: DataFrame, rows: DataFrame, file_column: str, name: str) -> DataFrame:
     """Add the column ``name``: how many of ``rows`` came from each file, 0 if none did."""
     counts = rows.groupBy(F.col("source_file").alias(file_column)).agg(F.count("*").alias(name))

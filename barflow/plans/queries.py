@@ -7,6 +7,7 @@ from barflow.functions.dates import in_months, utc_day
 from barflow.functions.numbers import finite
 from barflow.plans import batches, ingest, transform
 from barflow.plans.scheduled import run_once
+from barflow.quality.feature_audit import stale_rows
 from barflow.schemas import PERIOD
 from barflow.sources.chunks import month_chunk_name, read_chunks
 from barflow.sources.dataset import table_path
@@ -129,6 +130,13 @@ def append_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.with_row_counts(verdicts, rows, "source_file", "table_rows")
 
 
+def stale_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the incoming files, then find the stored features that their late bars left stale."""
+    space = Workspace(spark, data_dir).restore("stored_bars")
+    batches.append_batch(space.warehouse, space.table("incoming_bars"))
+    return stale_rows(space.warehouse.features.read())
+
+
 def merge_incoming_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new, late and corrected bars, and return the repaired feature table."""
     space = Workspace(spark, data_dir).restore("stored_bars")

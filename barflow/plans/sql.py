@@ -11,7 +11,9 @@ from barflow.sql import (
     REFRESH,
     SECOND_RUN,
     STORED_COLUMNS,
+    STORED_FEATURES,
     feature_table_of,
+    features_of,
     raw_bars_of,
     verdicts_of,
     winners_of,
@@ -92,7 +94,7 @@ bars AS (
 {feature_table_of("bars")}
 """
 
-APPEND_INCOMING_FILES = f"""
+_AFTER_APPENDING = f"""
 WITH files AS (
     SELECT source_file, count(*) AS input_rows,
         CASE WHEN bool_or(date IS NULL OR ticker IS NULL) THEN 'null_key'
@@ -100,14 +102,34 @@ WITH files AS (
     FROM incoming_bars LEFT JOIN (SELECT {KEY}, true AS is_stored FROM stored_bars) USING ({KEY})
     GROUP BY source_file),
 bars AS (
-    SELECT source_file FROM stored_bars
-    UNION ALL SELECT source_file FROM {BATCH} JOIN files USING (source_file)
+    SELECT {STORED_COLUMNS} FROM stored_bars
+    UNION ALL SELECT {STORED_COLUMNS} FROM {BATCH} JOIN files USING (source_file)
     WHERE status = 'appended')
+"""
+
+APPEND_INCOMING_FILES = f"""
+{_AFTER_APPENDING}
 SELECT source_file, status, input_rows,
     (SELECT count(*) FROM bars WHERE bars.source_file = files.source_file) AS table_rows
 FROM files
 """
 
+
+def _if_stale(name: str) -> str:
+    return f"""if(if(isfinite(was.{name}) AND isfinite(due.{name}),
+        abs(was.{name} - due.{name}) > 1e-9 * (1 + abs(due.{name})),
+        was.{name} IS DISTINCT FROM due.{name}), '{name}', NULL)"""
+
+
+STALE_FEATURE_AUDIT = f"""
+{_AFTER_APPENDING}
+SELECT {KEY}, concat_ws(',', {_if_stale("prev_close")}, {_if_stale("daily_return")},
+    if(was.trend_label <> due.trend_label, 'trend_label', NULL),
+    {_if_stale("ma10")}, {_if_stale("ma20")}, {_if_stale("volatility_10d")}) AS stale_columns
+FROM {STORED_FEATURES} AS was JOIN {features_of("bars")} AS due USING ({KEY})
+WHERE stale_columns <> ''
+"""
+
 MERGE_INCOMING_BARS = feature_table_of(MERGED_BARS)
 
 PIECEWISE_LOAD = feature_table_of("stored_bars")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.keys import key_violations, winning_bars
 from barflow.plans.ingest import dated_bars, month_checksums
-from barflow.quality import bars, reconciliation
+from barflow.quality import bars, deliveries, reconciliation
 from barflow.schemas import INCOMING_BAR
 from barflow.sources.dataset import read_table, stored_bars
 from barflow.sources.lake import archive_checksums
@@ -30,6 +30,17 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_violations(incoming, stored_bars(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's incoming bars were, to decide how long a month must stay open."""
+    return deliveries.lateness(read_table(spark, data_dir, "incoming_bars"))
+
+
+def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming tickers without history, and the stored ticker that each may be a misspelling of."""
+    incoming = read_table(spark, data_dir, "incoming_bars")
+    return deliveries.unknown_tickers(incoming, stored_bars(spark, data_dir))
+
+
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars loaded from more than one file. The key allows them, and they distort the windows."""
     return bars.duplicates_across_files(stored_bars(spark, data_dir))

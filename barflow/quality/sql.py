@@ -47,6 +47,27 @@ UNION ALL
 SELECT {KEY}, 'already_stored', row_count FROM keys SEMI JOIN stored_bars USING ({KEY})
 """
 
+DELIVERY_LATENESS = f"""
+SELECT timezone('UTC', arrived_at)::DATE AS arrival_day, count(*) AS bar_count,
+    count(*) FILTER (delay > 1) AS over_1d, count(*) FILTER (delay > 7) AS over_7d,
+    count(*) FILTER (delay > 31) AS over_31d, count(*) FILTER (delay > 366) AS over_366d,
+    max(delay) AS max_delay_days
+FROM (
+    SELECT arrived_at, (epoch_us(arrived_at) - epoch_us(date)) / 86400e6 AS delay
+    FROM incoming_bars WHERE date IS NOT NULL AND ticker IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY arrived_at) = 1)
+GROUP BY ALL
+"""
+
+UNKNOWN_TICKERS = """
+SELECT ticker, count(*) AS row_count, (
+    SELECT if(count(DISTINCT known.ticker) = 1, min(known.ticker), NULL) FROM stored_bars AS known
+    WHERE upper(trim(known.ticker, ' ')) = upper(trim(incoming_bars.ticker, ' '))
+) AS likely_ticker
+FROM incoming_bars WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM stored_bars)
+GROUP BY ticker
+"""
+
 CROSS_FILE_DUPLICATES = """
 SELECT ticker, date, count(*) AS file_count, min(source_file) AS first_file,
     max(source_file) AS last_file, min(close) FILTER (isfinite(close)) AS min_close,

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.csv_text import field_value, split_fields, split_lines, split_records
+from barflow.functions.csv_text import field_at, split_fields, split_lines, split_records
 from barflow.functions.dates import parse_timestamp
 from barflow.functions.numbers import parse_double, parse_integer, parse_whole_number
 from barflow.operators.skew import lookup_join
@@ -87,7 +87,7 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     cells = (
         _with_lines(blocks.withColumn("columns", _header_columns()))
         .select("file_name", "fields", F.posexplode("columns").alias("index", "column_name"))
-        .withColumn("value", field_value(F.get("fields", F.col("index"))))
+        .withColumn("value", field_at(F.col("fields"), F.col("index")))
     )
     filled = F.count(value)
     fitting = [
@@ -102,8 +102,7 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
 
 def _header_columns() -> Column:
     """The header's fields as written but unquoted; null for a file without a header."""
-    fields = split_fields(F.get(split_lines(F.col("header")), 0))
-    return F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
+    return split_fields(F.get(split_lines(F.col("header")), 0))
 
 
 def _with_lines(blocks: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def _bind_fields(blocks: DataFrame) -> DataFrame:
             **{f"{name}_at": (F.array_position(names, name) - 1).cast("int") for name in BAR.names},
         }
     )
-    text = {name: field_value(F.get("fields", F.col(f"{name}_at"))) for name in BAR.names}
+    text = {name: field_at(F.col("fields"), F.col(f"{name}_at")) for name in BAR.names}
     ticker = F.when(F.col("has_ticker_column"), text.pop("ticker")).otherwise(F.col("named_ticker"))
     return _with_lines(headers).select(
         "file_name",

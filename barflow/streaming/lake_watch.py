@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.plans.transform import load_files, record_files
-from barflow.session import checkpointed
+from barflow.session import checkpointed, overridden
 from barflow.sources import paths
 from barflow.sources.lake import CSV_SUFFIX, Lake, file_name_of
 from barflow.streaming.runs import for_each_batch
@@ -17,6 +17,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 # The file source would otherwise ignore files that are dated a week before the newest.
 _ANY_AGE = "36500d"
 
+# By default Spark puts at most 32 files into a task, even if it only wants their names.
+_NAME_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def load_arrivals(
     lake: Lake,
@@ -39,7 +42,7 @@ def load_arrivals(
         if not parts.isEmpty():
             record_files(warehouse, load_files(lake, warehouse, parts), at)
 
-    with paths.batched_listing(lake.spark):
+    with paths.batched_listing(lake.spark), overridden(lake.spark, _NAME_SCAN_SETTINGS):
         for_each_batch(_arriving_names(lake, max_files_per_batch), checkpoint, load)
     if not batches:
         load(None)

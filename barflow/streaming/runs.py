@@ -21,10 +21,15 @@ _STATE_DEFAULTS = {
 
 
 def catch_up(stream: DataFrame, checkpoint: str, sink: Callable[..., DataStreamWriter]) -> None:
-    """Write all that ``stream`` has beyond ``checkpoint``, then stop. ``sink`` sets up the writer."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    """Write all that ``stream`` has beyond ``checkpoint``, then stop. ``sink`` sets the writer up.
+
+    A checkpoint keeps the number of state partitions of its first run: the session's
+    ``spark.sql.shuffle.partitions`` if that is set, and otherwise one per core.
+    """
     spark = stream.sparkSession
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {key: spark.conf.get(key, value) for key, value in (_STATE_DEFAULTS | cores).items()}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     with overridden(spark, settings):
         query = sink(writer).start()
     try:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions import trends
-from barflow.functions.csv_text import field_value, split_fields, split_records
+from barflow.functions.csv_text import split_fields, split_records
 from barflow.functions.dates import Month, parse_timestamp, period_key, utc_week_start, with_period
 from barflow.functions.fingerprints import fingerprint
 from barflow.functions.numbers import parse_double, parse_whole_number
@@ -72,12 +72,11 @@ def test_volumes_are_whole_64_bit_numbers_in_any_spelling(spark):
 
 def test_fields_are_split_at_commas_outside_quotes(spark):
     expected = {
-        "a,,b,": ["a", None, "b", None],
-        '"a,b","",""""," c "': ["a,b", None, '"', " c "],
+        "a,,b,": ["a", "", "b", ""],
+        '"a,b","",""""," c "': ["a,b", "", '"', " c "],
         '"' + 'x""' * 20_000 + '"': ['x"' * 20_000],
     }
-    fields = applied(spark, lambda line: F.transform(split_fields(line), field_value), expected)
-    assert fields == expected
+    assert applied(spark, split_fields, expected) == expected
 
 
 def test_records_may_hold_quoted_line_breaks(spark):

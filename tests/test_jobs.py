@@ -148,6 +148,14 @@ def test_appending_continues_history_and_leaves_stored_files_untouched(spark, wa
     assert_equals_one_pass(warehouse, bars)
 
 
+def test_features_left_stale_by_a_late_append_are_repaired(spark, warehouse):
+    bars = daily_bars(range(1, 61))
+    warehouse.features.merge(frame(spark, bars[31:]))
+    batches.append_batch(warehouse, frame(spark, bars[:31], INCOMING_BAR))
+    assert [batches.repair_stale_features(warehouse) for _ in range(2)] == [19, 0]
+    assert_equals_one_pass(warehouse, bars)
+
+
 def test_a_second_roll_back_changes_nothing(spark, lake, warehouse):
     recorded = daily_bars([1, 2], start=utc(2020, 2, 1))
     upload(lake, {"A_2020-02.csv": as_csv(recorded)})
