@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.features.trend import STANDARD, add_features
 from barflow.operators.ranking import top_rows
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import fits_broadcast, lookup_join
 from barflow.schemas import PERIOD, SERIES_ORDER
 from barflow.session import checkpointed
 
@@ -51,6 +51,10 @@ def cells_in_reach(stored: DataFrame, changes: DataFrame, reach: int) -> DataFra
 
     Only row counts per cell are shuffled, and a ticker has no more cells than there are months.
     """
+    tickers = changes.select("ticker").distinct()
+    # Other tickers drop out in the end anyway. Dropping them early pays if it takes no shuffle.
+    if fits_broadcast(tickers):
+        stored = stored.join(F.broadcast(tickers), "ticker", "left_semi")
     census = (
         stored.select(*CELL, F.lit(1).alias("size"), F.lit(False).alias("changed"))
         .unionByName(changes.select(*CELL, F.lit(0).alias("size"), F.lit(True).alias("changed")))

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Hubs themselves, and so nodes that are linked to no other, have no row.
     """
     links = links.toDF("node", "hub").where(F.col("node") != F.col("hub"))
-    edges = checkpointed(links.distinct().mapInArrow(_contract_batches, links.schema).distinct())
+    # A retried task may batch its links differently, so nothing is shuffled before the checkpoint.
+    edges = checkpointed(links.distinct().mapInArrow(_contract_batches, links.schema))
     while not _are_stars(edges):
         edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges

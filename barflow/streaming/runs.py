@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barflow.session import overridden
@@ -50,11 +51,12 @@ def for_each_batch(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame
 def replay(rows: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[DataFrame]:
     """Deliver all of ``rows`` to the folder ``inbox`` in pieces, yielding its stream after each.
 
-    A job that is run on every yielded stream stops midway and resumes from its checkpoint. Rows
-    are dealt out at random, so they arrive late and out of order, and corrections overtake the
-    rows that they correct.
+    A job that is run on every yielded stream stops midway and resumes from its checkpoint. Each
+    row's hash picks its delivery, so rows arrive late and out of order, and corrections overtake
+    the rows that they correct.
     """
     reader = rows.sparkSession.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
+    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    for number in range(deliveries):
+        rows.where(delivery == number).write.mode("append").parquet(inbox)
         yield reader.schema(rows.schema).parquet(inbox)

@@ -67,26 +67,23 @@ class FeatureTable:
             self.write_months(with_features(bars))
             return
 
-        changes = with_period(bars).select(*CELL)
-        surviving = stored
+        changes, surviving = with_period(bars).select(*CELL), stored
         if replacing is not None:
-            removed = lookup_join(stored, replacing, ["source_file"], "left_semi")
-            changes = changes.unionByName(removed.select(*CELL))
-            surviving = lookup_join(stored, replacing, ["source_file"], "left_anti")
-
-        cells = checkpointed(cells_in_reach(stored, changes, STANDARD.lookback))
-        months = cells.groupBy(*PERIOD).agg(F.max("is_stale")).collect()
-        stale = [Month(year, month) for year, month, is_stale in months if is_stale]
+            removed, surviving = _split_off_files(stored, replacing)
+            changes = changes.unionByName(removed)
+        cells = checkpointed(cells_in_reach(stored, changes, STANDARD.lookback).drop("feeds"))
+        needed, stale = _months_to_read_and_rewrite(cells)
         if not stale:
             return
         emptied = [] if replacing is None else _months_without_rows(stale, bars, surviving)
 
-        nearby = surviving.where(in_months(Month(year, month) for year, month, _ in months))
-        nearby = lookup_join(nearby, cells.drop("feeds"), CELL, "left")
-        inputs = nearby.where(F.isnotnull("is_stale")).select(*STORED_BAR.names, "is_stale")
-        merged = merged_features(inputs, bars.withColumn("is_stale", F.lit(True)))
-        copied = nearby.where(in_months(stale) & ~F.col("is_stale").eqNullSafe(True))
-        self.write_months(stacked(merged.where("is_stale"), copied).select(FEATURE_ROW.names))
+        nearby = lookup_join(surviving.where(in_months(needed)), cells, CELL)
+        recomputed = merged_features(
+            nearby.select(*STORED_BAR.names, "is_stale"), bars.withColumn("is_stale", F.lit(True))
+        )
+        stale_cells = cells.where("is_stale")
+        kept = lookup_join(stored.where(in_months(stale)), stale_cells, CELL, "left_anti")
+        self.write_months(recomputed.where("is_stale").select(FEATURE_ROW.names).unionByName(kept))
 
         # These go last: while their rows are there, a restarted merge still finds what to repair.
         for month in emptied:
@@ -97,6 +94,21 @@ class FeatureTable:
         self.merge(no_rows(files.sparkSession, STORED_BAR), replacing=files)
 
 
+def _split_off_files(stored: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells in which ``files`` have stored rows, and the stored rows of all other files."""
+    their_rows = lookup_join(stored, files, ["source_file"], "left_semi")
+    found = checkpointed(their_rows.select(*CELL, "source_file").distinct())
+    # Most files of a load are new. The few that are stored already can usually be broadcast.
+    stored_files = found.select("source_file").distinct()
+    return found.select(*CELL), lookup_join(stored, stored_files, ["source_file"], "left_anti")
+
+
+def _months_to_read_and_rewrite(cells: DataFrame) -> tuple[list[Month], list[Month]]:
+    rows = cells.groupBy(*PERIOD).agg(F.max("is_stale")).collect()
+    is_stale = {Month(year, month): flag for year, month, flag in rows}
+    return list(is_stale), [month for month in is_stale if is_stale[month]]
+
+
 def _months_without_rows(months: list[Month], bars: DataFrame, surviving: DataFrame) -> list[Month]:
     candidates = set(months) - set(months_of(with_period(bars)))
     if candidates:
