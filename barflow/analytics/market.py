@@ -54,7 +54,7 @@ def with_market_return(rows: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def breadth(bars: DataFrame) -> DataFrame:
-    """Per day, the rising, falling and neutral tickers, the median return and the running balance."""
+    """Each day's rising, falling and neutral tickers, median return and running balance."""
     returns = checkpointed(day_returns(bars))
     sides = {"advancers": UPTREND, "decliners": DOWNTREND, "neutral": NEUTRAL}
     counts = returns.groupBy("day").agg(

@@ -40,7 +40,7 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
 
 
 def volatility_ranking(bars: DataFrame, bands: int = 5) -> DataFrame:
-    """Per month, every ticker's ``place`` by mean volatility, riskiest first, and its risk ``band``.
+    """Per month, every ticker's ``place`` by mean volatility, riskiest first, and its ``band``.
 
     Means are compared at six decimals, so that the order of summation cannot change a place.
     """

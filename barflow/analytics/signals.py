@@ -51,7 +51,7 @@ def crossovers(bars: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
 
 
 def crossover_outcomes(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
-    """Per month, signal and horizon, the mean return after crossovers and how often they were right."""
+    """Per month, signal and horizon, the mean return after crossovers and their hit rate."""
     later_closes = F.create_map(
         *(part for rows in horizons for part in (F.lit(rows), F.col(f"close_after_{rows}")))
     )

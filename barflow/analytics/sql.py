@@ -18,7 +18,8 @@ SELECT period, trend_label, count(*) AS bar_count,
     count(DISTINCT ticker) AS ticker_count,
     avg(daily_return) FILTER (isfinite(daily_return)) AS mean_return,
     sum(volume)::BIGINT AS total_volume
-FROM (SELECT *, unnest([{PERIOD_KEY}, printf('%04d', year), 'all']) AS period FROM {STORED_FEATURES})
+FROM (
+    SELECT *, unnest([{PERIOD_KEY}, printf('%04d', year), 'all']) AS period FROM {STORED_FEATURES})
 GROUP BY period, trend_label
 """
 
@@ -54,7 +55,7 @@ SELECT *, (sum(advancers - decliners) OVER (ORDER BY day))::BIGINT AS advance_de
 
 DAILY_TOP_MOVERS = f"""
 SELECT day, side,
-    (row_number() OVER (PARTITION BY day, side ORDER BY abs(day_return) DESC, ticker))::INT AS place,
+    (row_number() OVER (PARTITION BY day, side ORDER BY -abs(day_return), ticker))::INT AS place,
     ticker, close, day_return
 FROM (SELECT *, if(day_return > 0, 'gainer', 'loser') AS side FROM {DAY_RETURNS})
 WHERE abs(day_return) > 0.1
@@ -118,7 +119,8 @@ GROUP BY ticker, from_label, to_label
 MAX_DRAWDOWN = f"""
 WITH falls AS (
     SELECT *, (peak - close) / peak * 100 AS drawdown FROM (
-        SELECT ticker, date, close, row_number() OVER series AS place, max(close) OVER series AS peak
+        SELECT ticker, date, close, row_number() OVER series AS place,
+            max(close) OVER series AS peak
         FROM stored_bars WHERE isfinite(close) AND close > 0 {SERIES})),
 troughs AS (
     SELECT * FROM falls
@@ -148,7 +150,8 @@ QUALIFY estimated_volume::HUGEINT * 1000 >= month_volume
 """
 
 TICKER_IDENTITY_GROUPS = """
-WITH RECURSIVE listings AS (SELECT DISTINCT ticker, name FROM stored_bars WHERE trim(name, ' ') <> ''),
+WITH RECURSIVE
+listings AS (SELECT DISTINCT ticker, name FROM stored_bars WHERE trim(name, ' ') <> ''),
 reachable(ticker, other) AS (
     SELECT DISTINCT ticker, ticker FROM stored_bars
     UNION

@@ -37,6 +37,7 @@ def _run(options: argparse.Namespace) -> None:
         limit=options.months,
         database=options.database,
         date_formats=options.date_format,
+        multiline=not options.single_line,
     )
     _print_months(report.months)
     _print_verdicts(report.files)
@@ -45,7 +46,7 @@ def _run(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Publish months of the source to the lake and record them."""
     lake, ledger = _lake(options), _warehouse(options).month_ledger
-    source = read_source(lake.spark, options.source)
+    source = read_source(lake.spark, options.source, multiline=not options.single_line)
     bars = ingest.dated_bars(source, options.date_format).dropna(subset="ticker")
     if options.revisions:
         statuses = ingest.ingest_revisions(bars, lake, ledger)
@@ -127,10 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", required=True, help="the vendor's CSV or Parquet history")
     source.add_argument("--months", type=_month_limit, default=1, help="how many to take, or 'all'")
     source.add_argument("--date-format", action="append", default=[], help="a pattern beside ISO")
+    source.add_argument(
+        "--single-line", action="store_true", help="no field spans lines, so tasks can share a file"
+    )
     lake.add_argument("--lake", required=True, help=f"the folder whose {RAW}/ holds the CSV files")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the tables")
     warehouse.add_argument("--database", help="the name of the warehouse in Spark SQL")
-    output.add_argument("--output", help="a new folder for all rows as Parquet; else some are shown")
+    output.add_argument("--output", help="a new folder to write the rows to, as Parquet")
 
     parser = argparse.ArgumentParser(prog="barflow", description="Price-bar jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -1 +1 @@
-"""Models of trend and risk. Whatever predicts is trained on earlier bars and scored on later ones."""
+"""Models of trend and risk. Those that predict learn from earlier bars and score later ones."""

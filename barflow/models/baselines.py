@@ -1,6 +1,6 @@
 """Models simple enough to be fitted by aggregation, against which the others are measured."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,9 @@ from barflow.functions.dates import with_period
 from barflow.functions.trends import LABELS, NEUTRAL
 from barflow.schemas import PERIOD
 
+# How often each label was followed by each label.
+StepCounts = Mapping[tuple[str, str], Column]
+
 
 def walk_forward_accuracy(bars: DataFrame) -> DataFrame:
     """Per month, how well earlier months' label transitions predict the next label.
@@ -20,41 +23,38 @@ def walk_forward_accuracy(bars: DataFrame) -> DataFrame:
     frequent label. Both need only nine counts per month, so all months are tested in one pass.
     """
     steps = list(product(LABELS, LABELS))
-    counts = (
-        with_period(label_steps(bars))
-        .groupBy(*PERIOD)
-        .agg(
-            *(
-                F.count_if((F.col("from_label") == old) & (F.col("to_label") == new)).alias(old + new)
-                for old, new in steps
-            )
-        )
-    )
+    is_step = [(F.col("from_label") == old) & (F.col("to_label") == new) for old, new in steps]
     # One row per calendar month.
     earlier = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumns(
-        {f"seen{old}{new}": F.sum(old + new).over(earlier) for old, new in steps}
-    )
-    train = {old: {new: F.col(f"seen{old}{new}") for new in LABELS} for old in LABELS}
-    test = {old: {new: F.col(old + new) for new in LABELS} for old in LABELS}
-    all_train, all_test = (
-        {new: sum(table[old][new] for old in LABELS) for new in LABELS} for table in (train, test)
+    months = (
+        with_period(label_steps(bars))
+        .groupBy(*PERIOD)
+        .agg(F.array(*map(F.count_if, is_step)).alias("own"))
     )
-    test_count = sum(all_test.values())
-    return counts.select(
+    test = {step: F.col("own")[index] for index, step in enumerate(steps)}
+    months = months.withColumn("seen", F.array(*(F.sum(n).over(earlier) for n in test.values())))
+    train = {step: F.col("seen")[index] for index, step in enumerate(steps)}
+
+    test_count = sum(test.values())
+    return months.select(
         *PERIOD,
-        sum(all_train.values()).alias("train_count"),
+        sum(train.values()).alias("train_count"),
         test_count.alias("test_count"),
-        (sum(_hits(train[old], test[old]) for old in LABELS) / test_count).alias("accuracy"),
-        (_hits(all_train, all_test) / test_count).alias("baseline_accuracy"),
+        (sum(_hits(train, test, after=[old]) for old in LABELS) / test_count).alias("accuracy"),
+        (_hits(train, test, after=LABELS) / test_count).alias("baseline_accuracy"),
     ).where(F.col("train_count") > 0)
 
 
-def _hits(train: Mapping[str, Column], test: Mapping[str, Column]) -> Column:
-    """The test count of the label seen most in training: the first of equals, or Neutral if none."""
-    most = F.greatest(*train.values())
-    by_majority = (F.when(train[label] == most, test[label]) for label in sorted(LABELS))
-    return F.coalesce(F.when(most == 0, test[NEUTRAL]), *by_majority)
+def _hits(train: StepCounts, test: StepCounts, after: Sequence[str]) -> Column:
+    """How many test steps from the labels ``after`` lead to the label that training saw most.
+
+    Ties go to the alphabetically first label, and without any training step the guess is Neutral.
+    """
+    seen = {new: sum(train[old, new] for old in after) for new in LABELS}
+    actual = {new: sum(test[old, new] for old in after) for new in LABELS}
+    most = F.greatest(*seen.values())
+    by_majority = (F.when(seen[label] == most, actual[label]) for label in sorted(LABELS))
+    return F.coalesce(F.when(most == 0, actual[NEUTRAL]), *by_majority)
 
 
 def momentum_lines(bars: DataFrame, min_pairs: int = 20) -> DataFrame:

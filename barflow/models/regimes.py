@@ -77,7 +77,7 @@ class RegimeModel(NamedTuple):
 
     @classmethod
     def estimate(cls, statistics: np.ndarray) -> "RegimeModel":
-        """The model that best explains the summed statistics, with one count of every transition."""
+        """The model that best explains the summed statistics, lightly smoothed."""
         steps = statistics[1:5].reshape(2, 2) + 1
         bars, squares = statistics[5:].reshape(2, 2)
         variances = np.maximum((squares + _PRIOR_VARIANCES) / (bars + 1), _MIN_VARIANCE)
@@ -104,14 +104,15 @@ def label_regimes(bars: DataFrame) -> DataFrame:
             offsets = np.concatenate([[0], in_block.sum(axis=0).cumsum()])
             yield batch.append_column("p_turbulent", pa.ListArray.from_arrays(offsets, turbulent))
 
-    scored = blocks.mapInArrow(with_chances, schema_of(blocks.schema, p_turbulent=ArrayType(DOUBLE)))
+    schema = schema_of(blocks.schema, p_turbulent=ArrayType(DOUBLE))
+    scored = blocks.mapInArrow(with_chances, schema)
     per_bar = F.inline(F.arrays_zip(*SERIES_ORDER, "daily_return", "p_turbulent"))
     regime = F.when(F.col("p_turbulent") > 0.5, TURBULENT).otherwise(CALM).alias("regime")
     return scored.select("ticker", per_bar).select(*BAR_KEY, "daily_return", regime, "p_turbulent")
 
 
 def return_blocks(bars: DataFrame) -> DataFrame:
-    """Consecutive bars as arrays of at most ``BLOCK_ROWS``, with their ticker's ``typical_move``."""
+    """Runs of up to ``BLOCK_ROWS`` bars as arrays, with their ticker's ``typical_move``."""
     series = Series(bars, before=1)
     rows = series.running(add_returns(series.rows, series.window), place=folds.total(F.lit(1)))
     packed = (*SERIES_ORDER, "daily_return")
@@ -131,8 +132,10 @@ def return_blocks(bars: DataFrame) -> DataFrame:
     return checkpointed(scaled.select("ticker", *packed, "typical_move"))
 
 
-def fit_regimes(blocks: DataFrame, max_iterations: int = 30, tolerance: float = 1e-4) -> RegimeModel:
-    """Baum-Welch over all blocks, until the log likelihood per bar gains less than ``tolerance``."""
+def fit_regimes(
+    blocks: DataFrame, max_iterations: int = 30, tolerance: float = 1e-4
+) -> RegimeModel:
+    """Baum-Welch, repeated until the log likelihood per bar gains less than ``tolerance``."""
     model, previous = FIRST_GUESS, -np.inf
     for _ in range(max_iterations):
         statistics = _expected_statistics(blocks, model)

@@ -32,7 +32,8 @@ SELECT ticker, count(*) AS pair_count,
     avg(y) - slope * avg(x) AS intercept,
     intercept + slope * last(y ORDER BY day) AS next_return
 FROM (
-    SELECT ticker, day, lag(day_return) OVER (PARTITION BY ticker ORDER BY day) AS x, day_return AS y
+    SELECT ticker, day, day_return AS y,
+        lag(day_return) OVER (PARTITION BY ticker ORDER BY day) AS x
     FROM {DAY_RETURNS})
 WHERE x IS NOT NULL GROUP BY ticker HAVING pair_count >= 20
 """

@@ -44,7 +44,7 @@ LEADERBOARD = schema_of(
 
 
 class ModelChoice(NamedTuple):
-    """A kind of model with its one setting: logistic penalty, tree depth or naive_bayes smoothing."""
+    """A model with its one setting: logistic penalty, tree depth or naive_bayes smoothing."""
 
     model: str
     setting: float

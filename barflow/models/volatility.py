@@ -28,7 +28,7 @@ _MAX_MOVE, _MAX_VOLATILITY, _TYPICAL_MOVE = 10.0, 25.0, 1.0
 
 
 def volatility_examples(bars: DataFrame) -> DataFrame:
-    """The bars whose ``actual_volatility`` ten bars on is finite, with ``inputs`` from their past."""
+    """The bars with a finite ``actual_volatility`` ten bars on, and ``inputs`` from their past."""
     series = Series(bars, before=max(_MEMORIES), after=HORIZON)
     window = series.window
     move = _capped(F.abs(finite("daily_return")), _MAX_MOVE)

@@ -1,4 +1,4 @@
-"""Calculations that carry a state from each close to the next, which no window function can express.
+"""Calculations that carry a state from close to close, which no window function can express.
 
 A ticker's closes are handed to Python one segment at a time. For a series that is cut, a first pass
 condenses every segment to a small digest of what it does to any state. Chaining the digests tells
@@ -47,6 +47,7 @@ class Recurrence(Protocol):
 
 def run_along(series: Series, recurrence: Recurrence) -> DataFrame:
     """The rows of a per-ticker series that have a result: key, segment, close and that result."""
+    schema = schema_of(_CLOSE, recurrence.result_columns)
     rows = series.rows.withColumn("date", F.unix_micros("date")).select(_CLOSE.names)
     if series.is_cut:
         entries = _entry_states(series.of_cut_keys(rows), recurrence)
@@ -56,9 +57,9 @@ def run_along(series: Series, recurrence: Recurrence) -> DataFrame:
         segment, closes = _in_order(segment)
         state = segment["entry"][0].as_py() if "entry" in segment.column_names else None
         indices, results = recurrence.run(state, closes)
-        return pa.table([*segment.select(_CLOSE.names).take(indices).columns, *results], schema.names)
+        chosen = segment.select(_CLOSE.names).take(indices)
+        return pa.table([*chosen.columns, *results], schema.names)
 
-    schema = schema_of(_CLOSE, recurrence.result_columns)
     results = rows.groupBy(_PLACE.names).applyInArrow(run, schema)
     return results.withColumn("date", F.timestamp_micros("date"))
 

@@ -126,8 +126,8 @@ class Series:
 
         As in range partitioning, positions come from marks drawn at random, and the draw affects
         only the balance of the work. Marks are real rows, so going back ``before`` marks from a cut
-        is certain to cover at least ``before`` rows. There is about one cut per ``piece_rows`` rows,
-        which ``skew.MAX_SHARES`` bounds.
+        is certain to cover at least ``before`` rows. There is about one cut per ``piece_rows``
+        rows, which ``skew.MAX_SHARES`` bounds.
         """
         wanted = max(_MIN_MARKS, _MARKS_PER_BORROWED_ROW * (before + after))
         stride = max(min(wanted, piece_rows), before, after)

@@ -1 +1 @@
-"""The batch jobs. Each writes its data first and its ledger last, so a rerun finishes a failed run."""
+"""The batch jobs. Each writes its ledger after its data, so a rerun finishes a failed run."""

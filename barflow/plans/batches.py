@@ -15,7 +15,7 @@ APPENDED = "appended"
 
 
 def merge_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Upsert the winning row of each key and repair later features. Keyless rows are quarantined."""
+    """Upsert each key's winning row and repair later features. Keyless rows are quarantined."""
     warehouse.rejected_bars.add(batch.where(~has_key()))
     warehouse.features.merge(checkpointed(deduplicate(batch).select(STORED_BAR.names)))
 

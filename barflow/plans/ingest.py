@@ -1,19 +1,12 @@
 """From the vendor's history to monthly chunks in the lake."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import (
-    Month,
-    in_months,
-    month_number,
-    months_of,
-    parse_timestamp,
-    with_period,
-)
+from barflow.functions.dates import Month, in_months, months_of, parse_timestamp, with_period
 from barflow.functions.fingerprints import fingerprint
 from barflow.schemas import BAR, PERIOD
 from barflow.sources import chunks
@@ -31,26 +24,16 @@ def dated_bars(source: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
     return with_period(bars.where(F.isnotnull("date")))
 
 
-def is_loadable(date_formats: Sequence[str] = ()) -> Column:
-    """Whether a source row has the valid date and non-empty ticker that the warehouse needs."""
-    has_ticker = F.isnotnull("ticker") & (F.col("ticker") != "")
-    return has_ticker & parse_timestamp(F.col("date"), date_formats).isNotNull()
-
-
 def high_water_mark(recorded: DataFrame) -> Month | None:
     """The latest month in a month ledger, whenever it was processed; None if it is empty."""
     latest = recorded.agg(F.max(F.struct(*PERIOD))).first()[0]
     return Month(*latest) if latest else None
 
 
-def is_after(mark: Month | None) -> Column:
-    """Whether a row's month lies strictly after ``mark``. Without a mark, every month does."""
-    return month_number() > mark.number if mark else F.lit(True)
-
-
-def due_months(bars: DataFrame, recorded: DataFrame, limit: int | None = 1) -> list[Month]:
-    """The earliest ``limit`` months (None: all) that have bars and follow the ledger's latest."""
-    return months_of(bars.where(is_after(high_water_mark(recorded))))[:limit]
+def due_months(offered: Iterable[Month], recorded: DataFrame, limit: int | None = 1) -> list[Month]:
+    """The earliest ``limit`` (None: all) of the offered months that follow the ledger's latest."""
+    mark = high_water_mark(recorded)
+    return sorted(month for month in offered if mark is None or month > mark)[:limit]
 
 
 def month_checksums(bars: DataFrame) -> DataFrame:
@@ -82,7 +65,7 @@ def ingest_months(
     Months at or before the ledger's latest are never revisited. A month that an interrupted run
     published but did not record is recorded without being written again.
     """
-    months = due_months(bars, ledger.read(), limit)
+    months = due_months(months_of(bars), ledger.read(), limit)
     publish_months(bars, lake, months)
     record_months(lake, ledger, months, at)
     return months

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import in_months, utc_day
+from barflow.functions.dates import in_months, months_of, utc_day
 from barflow.functions.numbers import finite
 from barflow.plans import batches, ingest, transform
 from barflow.plans.scheduled import run_once
@@ -78,7 +78,7 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop an ingest with its third month published but unrecorded, and rerun."""
     space = Workspace(spark, data_dir)
     bars, lake, ledger = space.download(), space.lake, space.warehouse.month_ledger
-    published = ingest.due_months(bars, ledger.read(), limit=3)
+    published = ingest.due_months(months_of(bars), ledger.read(), limit=3)
     ingest.publish_months(bars, lake, published)
     ingest.record_months(lake, ledger, published[:2], RUN_TIME)
 

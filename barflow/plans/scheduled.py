@@ -7,14 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.dates import Month
-from barflow.plans.ingest import dated_bars, ingest_months, is_loadable
+from barflow.plans import ingest
 from barflow.plans.transform import transform_pending
+from barflow.sources import snapshot
 from barflow.sources.lake import Lake
-from barflow.sources.snapshot import is_landed, land_snapshot, read_snapshot, read_source
 from barflow.warehouse.catalog import Warehouse
 
 # The folders of a lake.
-SNAPSHOT, QUARANTINE, RAW = "snapshot", "quarantine", "raw"
+SNAPSHOT, RAW = "snapshot", "raw"
 
 
 class RunReport(NamedTuple):
@@ -29,27 +29,31 @@ def run_once(
     source: str,
     lake_root: str,
     warehouse_root: str,
+    *,
     limit: int | None = 1,
     at: datetime | None = None,
     database: str | None = None,
     date_formats: Sequence[str] = (),
+    multiline: bool = True,
 ) -> RunReport:
     """Land the source once, ingest its next ``limit`` months (None: all), and load pending files.
 
-    Source rows without a valid date or a ticker are set aside in the lake's quarantine folder,
-    since one of them would have its whole month rejected. Every step skips what is already done:
-    a failed run is simply run again, and a run that is caught up changes nothing.
+    Only the first run reads the whole source; later ones read just their months of the snapshot.
+    Rows without a valid date or a ticker stay in the snapshot's quarantine folder, since one of
+    them would have its whole month rejected. Every step skips what is already done: a failed run
+    is simply run again, and a run that is caught up changes nothing.
     """
     warehouse = Warehouse(spark, warehouse_root, database)
     warehouse.set_up()
 
     landing = f"{lake_root}/{SNAPSHOT}"
-    if not is_landed(spark, landing):
-        land_snapshot(read_source(spark, source), landing)
-    snapshot = read_snapshot(spark, landing)
-    land_snapshot(snapshot.where(~is_loadable(date_formats)), f"{lake_root}/{QUARANTINE}")
-
-    lake = Lake(spark, f"{lake_root}/{RAW}")
-    bars = dated_bars(snapshot, date_formats).dropna(subset="ticker")
-    months = ingest_months(bars, lake, warehouse.month_ledger, limit, at)
+    if not snapshot.is_landed(spark, landing):
+        history = snapshot.read_source(spark, source, multiline)
+        snapshot.land_by_month(history, landing, date_formats)
+
+    lake, ledger = Lake(spark, f"{lake_root}/{RAW}"), warehouse.month_ledger
+    months = ingest.due_months(snapshot.landed_months(spark, landing), ledger.read(), limit)
+    bars = ingest.dated_bars(snapshot.read_snapshot(spark, landing, months))
+    ingest.publish_months(bars, lake, months)
+    ingest.record_months(lake, ledger, months, at)
     return RunReport(months, transform_pending(lake, warehouse, at))

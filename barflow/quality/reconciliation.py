@@ -67,7 +67,8 @@ def file_lineage(lake: DataFrame, ledger: DataFrame, bars: DataFrame) -> DataFra
 def download_differences(history: DataFrame, refresh: DataFrame) -> DataFrame:
     """The distinct bars that two downloads hold a different number of times, with both counts."""
     both = stacked(
-        history.withColumn("is_refresh", F.lit(False)), refresh.withColumn("is_refresh", F.lit(True))
+        history.withColumn("is_refresh", F.lit(False)),
+        refresh.withColumn("is_refresh", F.lit(True)),
     )
     return (
         both.groupBy(BAR.names)
@@ -80,9 +81,9 @@ def download_differences(history: DataFrame, refresh: DataFrame) -> DataFrame:
 
 
 def source_against_warehouse(source: DataFrame, stored: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For the source's tickers and the ledger's months, how many bars match, differ or are one-sided.
+    """Per source ticker and recorded month, how many bars match, differ or lie on one side only.
 
-    A bar is a ticker and an instant. Where a side holds it several times, its greatest close counts.
+    A bar is a ticker and an instant. Where a side repeats it, its greatest close counts.
     """
     source = source.dropna(subset="ticker")
     tickers = checkpointed(source.select("ticker").distinct())

@@ -20,7 +20,8 @@ BAR_QUALITY_REPORT = """
 SELECT source_file, count(*) AS row_count, count(*) FILTER (null_key) AS null_keys,
     count(*) FILTER (missing) AS missing_values, count(*) FILTER (bad_price) AS bad_prices,
     count(*) FILTER (bad_range) AS bad_ranges, count(*) FILTER (volume < 0) AS negative_volumes,
-    count(*) FILTER (NOT (null_key OR missing OR bad_price OR bad_range OR volume < 0)) AS clean_rows
+    count(*) FILTER (NOT (null_key OR missing OR bad_price OR bad_range OR volume < 0))
+        AS clean_rows
 FROM (
     SELECT source_file, volume, [open, high, low, close] AS prices,
         date IS NULL OR ticker IS NULL AS null_key,
@@ -94,13 +95,17 @@ WHERE isfinite(daily_return) AND isfinite(prior_volatility) AND prior_volatility
     AND round(abs(score), 6) > 5
 """
 
-PARSE_SOURCE_DATES = rf"""
+_SLASHED_AS_ISO = r"regexp_replace(date_text, '^ *(\d\d)/(\d\d)/(\d{4}) *$', '\3-\1-\2')"
+
+PARSE_SOURCE_DATES = f"""
 SELECT date_text, form, date, {YEAR_AND_MONTH}, {PERIOD_KEY} AS period, row_count FROM (
     SELECT *, {instant_of("date_text")} AS iso,
-        {instant_of(r"regexp_replace(date_text, '^ *(\d\d)/(\d\d)/(\d{4}) *$', '\3-\1-\2')")} AS date,
+        {instant_of(_SLASHED_AS_ISO)} AS date,
         CASE WHEN iso IS NOT NULL THEN 'iso' WHEN date IS NOT NULL THEN 'slashed' ELSE 'invalid' END
             AS form
-    FROM (SELECT coalesce(date, '') AS date_text, count(*) AS row_count FROM source_history GROUP BY 1))
+    FROM (
+        SELECT coalesce(date, '') AS date_text, count(*) AS row_count
+        FROM source_history GROUP BY ALL))
 """
 
 SOURCE_SNAPSHOT_DIFF = f"""

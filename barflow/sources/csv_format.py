@@ -6,18 +6,14 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
 }
 
+TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 # Quoted fields may hold line breaks, so one task reads a file; the cap keeps those files small.
 ROWS_PER_FILE = 1_000_000
 
-WRITE_OPTIONS = {
-    **_DIALECT,
-    "lineSep": "\n",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "maxRecordsPerFile": str(ROWS_PER_FILE),
-}
+WRITE_OPTIONS = {**_DIALECT, **TIME_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
 
 # For files of any origin: the line ending is detected.
 FOREIGN_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}

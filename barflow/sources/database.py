@@ -14,7 +14,8 @@ from barflow.features.history import TAIL_ROWS, latest_rows
 from barflow.operators.columns import conform, no_rows
 from barflow.operators.skew import lookup_join
 from barflow.schemas import BAR_KEY, DOUBLE, FEATURE_ROW
-from barflow.session import checkpointed, is_single_process
+from barflow.session import checkpointed, is_single_process, shared_folder
+from barflow.sources import paths
 
 # The SQLSTATE codes for "no such table" of Derby, PostgreSQL, and MySQL and H2.
 _NO_SUCH_TABLE = ("42X05", "42P01", "42S02")
@@ -33,11 +34,12 @@ _DERBY_STAND_INS = (
 )
 
 
-def embedded_database(spark: SparkSession, name: str) -> str:
-    """The JDBC URL of an in-memory Derby database, which only this process can see."""
-    if not is_single_process(spark):
-        raise ValueError("Executors cannot share an embedded database; give the URL of a server")
-    return f"jdbc:derby:memory:{name};create=true"
+def embedded_database(spark: SparkSession) -> str:
+    """The JDBC URL of this application's own Derby database, which no other process can open."""
+    scheme, _, folder = paths.qualified(spark, shared_folder(spark)).partition(":")
+    if scheme != "file" or not is_single_process(spark):
+        raise ValueError("An embedded database needs one process and a local disk; name a server")
+    return f"jdbc:derby:{folder}/derby-{spark.sparkContext.applicationId};create=true"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class DatabaseTable:
         return self._scan(*_date_range(self._reader().load())).select(*columns).distinct()
 
     def lookback(self, batch: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
-        """The latest ``count`` stored closes of each ticker in ``batch``, with their ``recency``."""
+        """The latest ``count`` stored closes of each ticker in ``batch``, by ``recency``."""
         tickers = checkpointed(batch.select("ticker").dropna().distinct())
         history = self.read([*BAR_KEY, "close"])
         few = [row.ticker for row in tickers.take(_MAX_PUSHED_TICKERS + 1)]
@@ -100,7 +102,7 @@ class DatabaseTable:
         return latest_rows(lookup_join(history, tickers, ["ticker"], "left_semi"), count)
 
     def _scan(self, first: datetime, last: datetime) -> DataFrame:
-        """The whole table, shared out so that the dates from ``first`` to ``last`` spread evenly."""
+        """The whole table, with the dates from ``first`` to ``last`` spread evenly over tasks."""
         lower, upper = (bound.isoformat(" ") for bound in (first, last))
         rows = self._reader(partitionColumn="date", lowerBound=lower, upperBound=upper).load()
         restoring = [(stand_in, value) for value, stand_in in _DERBY_STAND_INS]

@@ -51,7 +51,7 @@ class Lake:
         self._store = ObjectStore.at(spark, root)
 
     def top_level(self) -> DataFrame:
-        """The ``path`` and ``size_bytes`` of what lies directly in the root; folders have no size."""
+        """The ``path`` and ``size_bytes`` of the root's own entries; folders have no size."""
         # A table made from an RDD has an unknown size. One made from a literal would count as tiny,
         # and the planner would broadcast whatever is read from the lake on the strength of it.
         root = self.spark.sparkContext.parallelize([("", None)], 1)
@@ -64,7 +64,8 @@ class Lake:
             spread = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
             entries = self._descend(spread, recursive=level == _PARALLEL_LEVELS)
         is_csv = F.col("size_bytes").isNotNull() & F.col("path").endswith(CSV_SUFFIX)
-        return checkpointed(entries.where(is_csv).withColumn("file_name", file_name_of(F.col("path"))))
+        file_name = file_name_of(F.col("path"))
+        return checkpointed(entries.where(is_csv).withColumn("file_name", file_name))
 
     def with_digests(self, parts: DataFrame) -> DataFrame:
         """The given parts with the MD5 ``digest`` of their bytes."""
@@ -88,8 +89,8 @@ class Lake:
         """
         store = self._store
 
-        def read(path: str, file_name: str, is_chunk: bool, start: int, end: int) -> Iterator[tuple]:
-            yield file_name, is_chunk, *store.read_lines(path, start, end)
+        def read(path: str, name: str, is_chunk: bool, start: int, end: int) -> Iterator[tuple]:
+            yield name, is_chunk, *store.read_lines(path, start, end)
 
         is_chunk = F.col("path") != F.col("file_name")
         size = F.greatest("size_bytes", F.lit(1))
@@ -126,7 +127,7 @@ class Lake:
 
 
 def manifest_of(parts: DataFrame) -> DataFrame:
-    """Parts with digests, summed up per file. A single object's checksum is the MD5 of its bytes."""
+    """Parts with digests, summed up per file. A file of one part has that part's MD5."""
     checksum = F.when(F.count("*") == 1, F.first("digest")).otherwise(fingerprint("digest"))
     return parts.groupBy("file_name").agg(
         F.sum("size_bytes").alias("size_bytes"), checksum.alias("checksum")
@@ -152,8 +153,10 @@ def _balanced(work: DataFrame, size_bytes: Column) -> DataFrame:
     return work.repartition(tasks, *work.columns)
 
 
-def _flat_map(work: DataFrame, act: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
-    """Call ``act`` with the values of each row, passing its results on in batches of bounded size."""
+def _flat_map(
+    work: DataFrame, act: Callable[..., Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    """Call ``act`` with the values of each row, and pass its results on in bounded batches."""
     row_type = pa.struct(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

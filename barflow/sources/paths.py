@@ -36,6 +36,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return len(file_system.globStatus(path) or ()) > 0
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern, which must match only a few."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import in_months, period_key, with_period
+from barflow.functions.dates import in_months, months_of, period_key, with_period
 from barflow.plans.ingest import due_months
 from barflow.schemas import CHUNK_ROW
 from barflow.session import checkpointed
@@ -36,7 +36,7 @@ def export_ticker_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the next due month into one named chunk per ticker, and describe each chunk."""
     space = Workspace(spark, data_dir)
     bars = space.download().dropna(subset="ticker")
-    due = bars.where(in_months(due_months(bars, space.table("month_ledger"))))
+    due = bars.where(in_months(due_months(months_of(bars), space.table("month_ledger"))))
     name = chunks.ticker_chunk_name()
     chunks.publish_missing(space.lake, due, name)
     return (
@@ -62,7 +62,7 @@ def lake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the lake's valid files as one typed table, each with the file that it is from."""
+    """The lines of the lake's valid files as one typed table, each with its source file."""
     lake = Workspace(spark, data_dir).restore("lake_files").lake
     bars = raw_files.read_raw(lake.blocks(lake.parts())).bars
     return with_period(bars).select(*CHUNK_ROW.names, "source_file")

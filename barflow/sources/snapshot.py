@@ -1,35 +1,36 @@
 """The vendor's whole price history: reading it, and landing one write-once copy of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.columns import conform, normalize_columns
+from barflow.functions.dates import Month, parse_timestamp, period_key, with_period
+from barflow.operators.columns import conform, no_rows, normalize_columns
 from barflow.schemas import SOURCE_ROW
 from barflow.sources import csv_format, paths
 from barflow.sources.raw_files import NUMBER_PARSERS
 
+# In a snapshot by month, the period of the rows that cannot be loaded.
+QUARANTINE = "quarantine"
+
 
-def read_source(spark: SparkSession, location: str, **csv_options: str) -> DataFrame:
+def read_source(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """The vendor's history, with dates as text: Parquet if named ``*.parquet``, else headered CSV.
 
     Columns bind by name in any case and order. A missing source, an unknown column or a malformed
-    number is an error. Pass ``multiLine="false"`` to let many tasks share one huge CSV file that
-    has no line breaks inside its fields.
+    number is an error. If no field holds a line break, turn ``multiline`` off so that many tasks
+    can share one huge file.
     """
     if location.rstrip("/").endswith(".parquet"):
         return conform(spark.read.parquet(location), SOURCE_ROW)
 
-    options = {**csv_format.FOREIGN_READ_OPTIONS, "enforceSchema": "false", **csv_options}
+    options = {**csv_format.FOREIGN_READ_OPTIONS, "enforceSchema": False, "multiLine": multiline}
     rows = normalize_columns(spark.read.options(**options).csv(location), SOURCE_ROW)
     numbers = {name: _number_or_error(name) for name in NUMBER_PARSERS if name in rows.columns}
     return conform(rows.withColumns(numbers), SOURCE_ROW)
 
 
-def _number_or_error(name: str) -> Column:
-    error = F.raise_error(F.format_string(f"The source has '%s' as a {name}", name))
-    return F.when(F.isnotnull(name), F.coalesce(NUMBER_PARSERS[name](F.col(name)), error))
-
-
 def is_landed(spark: SparkSession, location: str) -> bool:
     """Whether a whole snapshot lies at ``location``. Part of one is an error, never a snapshot."""
     if paths.exists(spark, f"{location}/_temporary"):
@@ -39,13 +40,54 @@ def is_landed(spark: SparkSession, location: str) -> bool:
 
 def land_snapshot(source: DataFrame, location: str) -> bool:
     """Write ``source`` as headered CSV unless a snapshot is already there. True if it wrote."""
-    if is_landed(source.sparkSession, location):
-        return False
-    rows = conform(source, SOURCE_ROW).withColumnsRenamed(csv_format.HEADER_SPELLING)
-    rows.write.options(**csv_format.WRITE_OPTIONS).mode("append").csv(location)
-    return True
+    return _land(conform(source, SOURCE_ROW), location)
+
+
+def land_by_month(source: DataFrame, location: str, date_formats: Sequence[str] = ()) -> bool:
+    """Like :func:`land_snapshot`, in one folder per UTC month, so that a month can be read alone.
+
+    Dates in one of ``date_formats`` are landed in ISO form. Rows without a valid date or a ticker
+    go to the folder of the period :data:`QUARANTINE`.
+    """
+    rows = conform(source, SOURCE_ROW)
+    rows = rows.withColumn("instant", parse_timestamp(F.col("date"), date_formats))
+    if date_formats:
+        is_foreign = F.isnotnull("instant") & parse_timestamp(F.col("date")).isNull()
+        in_iso_form = F.to_csv(F.struct("instant"), csv_format.TIME_OPTIONS)
+        rows = rows.withColumn("date", F.when(is_foreign, in_iso_form).otherwise(F.col("date")))
+    period = F.coalesce(F.when(F.col("ticker") != "", period_key()), F.lit(QUARANTINE))
+    rows = with_period(rows, "instant").select(*SOURCE_ROW.names, period.alias("period"))
+    return _land(rows, location, "period")
 
 
-def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """A landed snapshot. Empty text reads as null; every other value is as it was written."""
-    return spark.read.options(**csv_format.READ_OPTIONS).schema(SOURCE_ROW).csv(location)
+def landed_months(spark: SparkSession, location: str) -> list[Month]:
+    """The months of a snapshot by month, in order, found without reading any of its rows."""
+    folders = paths.matching_names(spark, f"{location}/period=????-??")
+    return sorted(Month.parse(folder.removeprefix("period=")) for folder in folders)
+
+
+def read_snapshot(
+    spark: SparkSession, location: str, periods: Sequence[Month | str] | None = None
+) -> DataFrame:
+    """A landed snapshot, or the given ``periods`` of one that was landed by month.
+
+    Empty text reads as null; every other value is as it was written.
+    """
+    folders = [location] if periods is None else [f"{location}/period={at}" for at in periods]
+    if not folders:
+        return no_rows(spark, SOURCE_ROW)
+    reader = spark.read.options(**csv_format.READ_OPTIONS).schema(SOURCE_ROW)
+    return reader.csv(folders).select(SOURCE_ROW.names)
+
+
+def _number_or_error(name: str) -> Column:
+    error = F.raise_error(F.format_string(f"The source has '%s' as a {name}", name))
+    return F.when(F.isnotnull(name), F.coalesce(NUMBER_PARSERS[name](F.col(name)), error))
+
+
+def _land(rows: DataFrame, location: str, *partition_by: str) -> bool:
+    if is_landed(rows.sparkSession, location):
+        return False
+    writer = rows.withColumnsRenamed(csv_format.HEADER_SPELLING).write.mode("append")
+    writer.options(**csv_format.WRITE_OPTIONS).partitionBy(list(partition_by)).csv(location)
+    return True

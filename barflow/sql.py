@@ -20,7 +20,7 @@ YEAR_AND_MONTH = f"year({UTC_DAY})::INT AS year, month({UTC_DAY})::INT AS month"
 PERIOD_KEY = "printf('%04d-%02d', year, month)"
 FIRST_RUN = "TIMESTAMPTZ '2024-05-01 00:00:00+00'"
 SECOND_RUN = "TIMESTAMPTZ '2024-05-02 00:00:00+00'"
-AFTER_LEDGER = "year * 100 + month > (SELECT coalesce(max(year * 100 + month), 0) FROM month_ledger)"
+AFTER_LEDGER = "year * 100 + month > ALL (SELECT year * 100 + month FROM month_ledger)"
 
 CANDLE = """
     first(open ORDER BY date, source_file) FILTER (isfinite(open)) AS open,
@@ -85,7 +85,8 @@ def dated_rows_of(download: str) -> str:
     return f"""(
         SELECT *, {YEAR_AND_MONTH} FROM (
             SELECT * REPLACE (
-                {instant_of("date")} AS date, nullif(ticker, '') AS ticker, nullif(name, '') AS name)
+                {instant_of("date")} AS date,
+                nullif(ticker, '') AS ticker, nullif(name, '') AS name)
             FROM {download})
         WHERE date IS NOT NULL)"""
 
@@ -98,7 +99,7 @@ def checksums_of(files: str) -> str:
 
 
 def lines_of(files: str) -> str:
-    """A subquery of the non-empty lines of CSV files: ``line`` number, ``fields`` and ``header``."""
+    """A subquery of CSV files' non-empty lines: ``line`` number, ``fields`` and ``header``."""
     field = """'("(?:[^"]|"")*"|[^,]*),'"""
     unquoted = """if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)"""
     return rf"""(

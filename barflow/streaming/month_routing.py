@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month, parse_timestamp, period_key, with_period
+from barflow.functions.dates import Month, month_number, parse_timestamp, period_key, with_period
 from barflow.operators.columns import conform
-from barflow.plans.ingest import is_after
 from barflow.schemas import INT, SOURCE_ROW, TEXT, schema_of
 from barflow.sources import csv_format
 from barflow.streaming.runs import catch_up
@@ -24,7 +23,8 @@ def route_by_month(stream: DataFrame, mark: Month | None, output: str, checkpoin
     commits all three together, so a restart neither loses nor doubles a row.
     """
     dated = with_period(stream.withColumn("instant", parse_timestamp(F.col("date"))), "instant")
-    route = F.when(F.isnull("instant"), INVALID).when(is_after(mark), PUBLISHED).otherwise(LATE)
+    is_late = month_number() <= mark.number if mark else F.lit(False)
+    route = F.when(F.isnull("instant"), INVALID).when(is_late, LATE).otherwise(PUBLISHED)
     routed = (
         dated.withColumns({"route": route, "period": F.coalesce(period_key(), F.lit("none"))})
         .select(_ROUTED_ROW.names)

@@ -66,4 +66,5 @@ class QuoteBoard:
             F.sort_array(F.collect_list(F.struct(*_TAIL_BAR.names))).alias("tail"),
         )
         shard = F.pmod(F.xxhash64("ticker"), F.lit(self._shards)).alias("shard")
-        self.table.upsert(checkpointed(board.select("ticker", "quote.*", "tail", shard)), ["ticker"])
+        rows = board.select("ticker", "quote.*", "tail", shard)
+        self.table.upsert(checkpointed(rows), ["ticker"])

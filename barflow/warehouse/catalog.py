@@ -32,7 +32,7 @@ class Warehouse:
         self.database = database or f"bars_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not (self.database.isascii() and self.database.isidentifier()):
             raise ValueError(f"{self.database!r} is not a database name")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{root}}", root=self.root)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{at}}", at=self.root)
 
     def set_up(self) -> list[str]:
         """Create the missing core tables and columns, keeping all rows. Returns their SQL names."""

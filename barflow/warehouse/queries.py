@@ -93,5 +93,5 @@ def database_lookback_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_database_table(spark: SparkSession) -> DatabaseTable:
     """An unused table in the database that the session names, or else in an embedded one."""
-    url = spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark, "barflow")
+    url = spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark)
     return DatabaseTable(spark, url, f"stock_data_{uuid.uuid4().hex[:12]}")

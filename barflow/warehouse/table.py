@@ -104,8 +104,8 @@ class Table:
     def _check_location(self) -> None:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
         registered = json.loads(described)["location"]
-        wanted = paths.qualified(self.spark, self.location)
-        if wanted not in (paths.qualified(self.spark, at) for at in (registered, unquote(registered))):
+        spellings = [paths.qualified(self.spark, at) for at in (registered, unquote(registered))]
+        if paths.qualified(self.spark, self.location) not in spellings:
             raise ValueError(f"{self.name} already names the table at {registered}")
 
     def _add_missing_columns(self) -> None:

@@ -3,9 +3,9 @@
 All tickers, names, prices and corrupted files here are made up for the tests.
 """
 
-import hashlib
 import math
 from datetime import UTC, datetime, timedelta, timezone
+from hashlib import md5
 from itertools import groupby
 from pathlib import Path
 from random import Random
@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barflow.schemas import BAR, PRICES
 from barflow.sources.dataset import TABLES
 
-START, STORED_UNTIL, END = (datetime(2023, month, 1, tzinfo=UTC) for month in (6, 11, 12))
-END += timedelta(days=45)
+START = datetime(2023, 6, 1, tzinfo=UTC)
+STORED_UNTIL = datetime(2023, 11, 1, tzinfo=UTC)
+END = datetime(2024, 1, 15, tzinfo=UTC)
 
 TICKERS = ("ACME", "acme", " ACME", "007", "^I X+", "O'Å%2F", "", "HOT", "FLAT", "RARE", "ONCE")
 NAMES = (None, "", "  ", 'Acme, "B" Inc.', " padded ", "back\\slash\\", "二\n行", "a\r\nb", "#c\rd")
@@ -102,7 +103,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         for bar in random.sample(old, 40)
     ]
     files = {**_as_files(old), **HANDMADE_FILES}
-    restated_files = _as_files([_restated(random, bar) for bar in old if bar["date"].month == 8][::2])
+    restated = [_restated(random, bar) for bar in old if bar["date"].month == 8]
     return write_tables(
         folder,
         stored_bars=[bar for bar in old if random.random() < 0.95] + resent,
@@ -110,7 +111,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         source_history=_download(random, bars),
         source_refresh=_download(random, _refreshed(random, bars)),
         lake_files=_lake_rows(files),
-        lake_updates=_lake_rows({**_as_files(new), **restated_files, **HANDMADE_UPDATES}),
+        lake_updates=_lake_rows({**_as_files(new), **_as_files(restated[::2]), **HANDMADE_UPDATES}),
         file_ledger=_file_ledger(random, files),
         month_ledger=[
             {"year": 2023, "month": month, "checksum": checksum, "processed_date": at}
@@ -165,7 +166,8 @@ def _deliveries(random: Random, bars: list[dict]) -> list[dict]:
 
 
 def _refreshed(random: Random, bars: list[dict]) -> list[dict]:
-    kept = [_restated(random, b) if b["date"].month == 8 else b for b in bars if b["date"].month != 6]
+    later = [bar for bar in bars if bar["date"].month != 6]
+    kept = [_restated(random, bar) if bar["date"].month == 8 else bar for bar in later]
     repeated = [bar for bar in kept if bar["date"].month == 9][:1]
     return [*kept, *repeated, *repeated, {**bars[0], "date": END + timedelta(days=60)}]
 
@@ -196,7 +198,8 @@ def _as_files(bars: list[dict]) -> dict[str, str]:
 
     named = sorted((bar for bar in bars if bar["ticker"]), key=file_of)
     return {
-        name: "\n".join([",".join(columns), *map(line, rows)]) for name, rows in groupby(named, file_of)
+        name: "\n".join([",".join(columns), *map(line, rows)])
+        for name, rows in groupby(named, file_of)
     }
 
 
@@ -207,7 +210,7 @@ def _lake_rows(files: dict[str, str]) -> list[dict]:
 def _file_ledger(random: Random, files: dict[str, str]) -> list[dict]:
     versions = {name: random.choice((text, text, "older")) for name, text in files.items()}
     return [
-        {"file_name": name, "checksum": hashlib.md5(text.encode()).hexdigest(), "processed_date": END}
+        {"file_name": name, "checksum": md5(text.encode()).hexdigest(), "processed_date": END}
         for name, text in {**versions, "expired.csv": ""}.items()
         if name not in HANDMADE_FILES and random.random() < 0.8
     ]

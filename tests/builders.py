@@ -31,8 +31,8 @@ def daily_bars(
     for index, close in enumerate(closes):
         date = start + timedelta(days=index * step_days)
         file = f"{ticker}_{date:%Y-%m}.csv"
-        bars.append({"date": date, "ticker": ticker, "close": close, "source_file": file} | constant)
-    return bars
+        bars.append({"date": date, "ticker": ticker, "close": close, "source_file": file})
+    return [bar | constant for bar in bars]
 
 
 def frame(spark: SparkSession, rows: Sequence[dict], schema: StructType = STORED_BAR) -> DataFrame:

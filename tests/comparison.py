@@ -26,13 +26,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both have the same columns, types and rows. Doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert actual.schema == expected.schema, f"{actual.schema}\n-- differs from --\n{expected.schema}"
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         wrong = np.flatnonzero(~_equal(actual[name], expected[name]))
         assert not len(wrong), (
             f"{name} differs in {len(wrong)} rows, first in\n"
-            f"{actual.take(wrong[:1]).to_pylist()} instead of\n{expected.take(wrong[:1]).to_pylist()}"
+            f"{actual.take(wrong[:1]).to_pylist()} instead of\n"
+            f"{expected.take(wrong[:1]).to_pylist()}"
         )
 
 

@@ -12,8 +12,11 @@ from barflow.sources.lake import Lake
 from barflow.warehouse.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
 
-# Tests run thousands of tiny jobs, which suits the quick compiler better than the optimising one.
-JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g"
+# Thousands of tiny jobs generate more code than the JVM has room for by default.
+JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+)
 
 
 @pytest.fixture(scope="session")

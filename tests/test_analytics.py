@@ -24,10 +24,11 @@ def plain_swings(bars: list[dict]) -> list[dict]:
     priced = [bar for bar in bars if bar["close"] is not None and 0 < bar["close"] < math.inf]
     found, direction, start, extreme = [], "up", priced[0], priced[0]
     for bar in priced:
+        close, furthest = bar["close"], extreme["close"]
         if direction == "up":
-            further, ended = bar["close"] > extreme["close"], bar["close"] <= extreme["close"] * 0.95
+            further, ended = close > furthest, close <= furthest * 0.95
         else:
-            further, ended = bar["close"] < extreme["close"], bar["close"] >= extreme["close"] * 1.05
+            further, ended = close < furthest, close >= furthest * 1.05
         if ended:
             swing = {"ticker": bar["ticker"], "swing": len(found) + 1, "direction": direction}
             for edge, row in (("start", start), ("end", extreme), ("confirmed", bar)):

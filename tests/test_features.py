@@ -39,7 +39,8 @@ def test_a_null_close_takes_a_slot_but_no_part_in_the_means(spark):
 
 def test_repeats_are_removed_before_they_can_take_a_slot(spark):
     bars = daily_bars([10, 20, 60])
-    assert [row[2] for row in feature_rows(deduplicate(frame(spark, [*bars, bars[1]])))] == [10, 15, 30]
+    rows = feature_rows(deduplicate(frame(spark, [*bars, bars[1]])))
+    assert [row[2] for row in rows] == [10, 15, 30]
 
 
 def test_the_lookback_follows_from_the_windows():
@@ -69,8 +70,8 @@ def test_any_batch_gets_the_features_of_one_pass(spark, spec):
     random = Random(1)
     bars = [
         bar
-        for step_days in (1, 3, 11, 40)
-        for bar in daily_bars(random.choices(range(1, 99), k=90), f"T{step_days}", step_days=step_days)
+        for days in (1, 3, 11, 40)
+        for bar in daily_bars(random.choices(range(1, 99), k=90), f"T{days}", step_days=days)
     ]
     batch = random.sample(bars, 12)
     superseded = [{**bar, "close": 1000.0} for bar in batch[:6]]

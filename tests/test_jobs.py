@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month
+from barflow.functions.dates import Month, months_of
 from barflow.plans import batches, ingest, queries, sql
 from barflow.plans.scheduled import run_once
 from barflow.plans.transform import transform_pending
 from barflow.quality.queries import month_fingerprints
 from barflow.schemas import INCOMING_BAR, MONTH_ENTRY, SOURCE_ROW
 from barflow.sources.chunks import read_chunks
-from barflow.sources.snapshot import read_snapshot
+from barflow.sources.snapshot import QUARANTINE, read_snapshot
 from barflow.sql import HISTORY, REFRESH
 from barflow.warehouse.ledger import Ledger
 from tests.builders import as_csv, daily_bars, files_below, frame, local_path, upload, utc
@@ -37,10 +37,10 @@ def fail(*_):
 )
 def test_the_due_month_is_the_first_with_rows_after_the_ledger(spark, recorded, due):
     ledger = frame(spark, [month._asdict() for month in recorded], MONTH_ENTRY)
-    assert ingest.due_months(download(spark), ledger) == due
+    assert ingest.due_months(months_of(download(spark)), ledger) == due
 
 
-def test_an_ingest_that_fails_to_record_is_finished_by_the_next(spark, lake, warehouse, monkeypatch):
+def test_an_unrecorded_ingest_is_finished_by_the_next(spark, lake, warehouse, monkeypatch):
     ledger = warehouse.month_ledger
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Ledger, "record", fail)
@@ -64,7 +64,8 @@ def test_the_backlog_is_recorded_with_the_fingerprints_of_the_source(spark, awkw
     old_checksums = ledger.withColumn("checksum", F.when(~F.col("published"), F.col("checksum")))
     assert_same_rows(old_checksums, run_sql(sql.BACKLOG_WITHOUT_NEW_CHECKSUMS, awkward_dir))
     source = month_fingerprints(spark, awkward_dir).where("snapshot = 'history'")
-    assert ledger.where("published").join(source, ["year", "month", "checksum"], "left_anti").isEmpty()
+    published = ledger.where("published")
+    assert published.join(source, ["year", "month", "checksum"], "left_anti").isEmpty()
 
 
 def test_fingerprints_are_equal_exactly_for_equal_months(spark, awkward_dir):
@@ -79,20 +80,22 @@ def test_fingerprints_are_equal_exactly_for_equal_months(spark, awkward_dir):
     assert checksums.keys() == contents.keys()
     assert all(re.fullmatch("[0-9a-f]{32}", checksum) for checksum in checksums.values())
     pairings = {(contents[month], checksums[month]) for month in contents}
-    assert len(pairings) == len(set(contents.values())) == len(set(checksums.values())) < len(months)
+    assert len(pairings) == len(set(contents.values())) == len(set(checksums.values()))
+    assert len(pairings) < len(months)
 
 
 def test_monthly_runs_equal_one_pass_and_then_change_nothing(spark, warehouse, tmp_path):
     bars = [bar | {"source_file": f"{bar['date']:%Y-%m}.csv"} for bar in daily_bars(range(1, 61))]
     source = tmp_path / "vendor.csv"
-    source.write_text(as_csv(bars) + "not a date,1,A\n2020-01-01,1,\n")
+    source.write_text(as_csv(bars[:-1]) + "29.02.2020,60,A\nnot a date,1,A\n2020-01-01,1,\n")
 
     def run():
-        return run_once(spark, str(source), str(tmp_path / "lake"), warehouse.root)
+        lake_root = str(tmp_path / "lake")
+        return run_once(spark, str(source), lake_root, warehouse.root, date_formats=["dd.MM.yyyy"])
 
     assert [run().months, run().months] == [[JANUARY], [Month(2020, 2)]]
     assert_equals_one_pass(warehouse, bars)
-    assert read_snapshot(spark, str(tmp_path / "lake" / "quarantine")).count() == 2
+    assert read_snapshot(spark, str(tmp_path / "lake" / "snapshot"), [QUARANTINE]).count() == 2
     caught_up = files_below(tmp_path)
     report = run()
     assert (report.months, report.files.collect(), files_below(tmp_path)) == ([], [], caught_up)
@@ -143,7 +146,8 @@ def test_appending_continues_history_and_leaves_stored_files_untouched(spark, wa
     refused = [*daily_bars([5], "B"), {"source_file": "B_2020-01.csv"}, bars[0]]
     verdicts = batches.append_batch(warehouse, frame(spark, bars[31:] + refused, INCOMING_BAR))
 
-    assert sorted(row.status for row in verdicts.collect()) == ["already_stored", "appended", "null_key"]
+    statuses = sorted(row.status for row in verdicts.collect())
+    assert statuses == ["already_stored", "appended", "null_key"]
     assert stored <= set(files_below(warehouse.root).items())
     assert_equals_one_pass(warehouse, bars)
 

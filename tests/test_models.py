@@ -5,7 +5,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from barflow.functions.trends import LABELS
 from barflow.models import queries, tuning
@@ -81,7 +80,7 @@ def test_later_bars_do_not_change_what_a_model_sees(spark):
     inputs = []
     for future in (closes[70:], [500.0] * 30):
         bars = frame(spark, daily_bars(closes[:70] + future))
-        both = trend_examples(bars, [Windows(10, 20)]).join(volatility_examples(bars), list(BAR_KEY))
+        both = trend_examples(bars, [Windows(10, 20)]).join(volatility_examples(bars), "date")
         inputs.append(records(both.select("date", "state", "inputs"), "date"))
     assert inputs[0][:70] == inputs[1][:70] and inputs[0][70] != inputs[1][70]
 
@@ -114,7 +113,8 @@ def test_tuning_prefers_the_model_that_can_learn_the_pattern(spark):
 def test_risk_clusters_are_tight_and_converged(spark, market_dir):
     result = queries.ticker_risk_clusters(spark, market_dir).toArrow()
     assert_same_rows(result.drop_columns("cluster"), run_sql(RISK_PROFILES, market_dir))
-    points, clusters = np.column_stack([result[name] for name in SHARES]), np.array(result["cluster"])
+    points = np.column_stack([result[name] for name in SHARES])
+    clusters = np.array(result["cluster"])
     assert set(clusters) == set(range(5))
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -126,7 +126,8 @@ def test_risk_clusters_are_tight_and_converged(spark, market_dir):
 def test_few_distinct_profiles_still_use_every_cluster(spark, distinct):
     shares = [0.0] * 300 + [index / 10 for index in range(distinct)]
     rows = [{"ticker": str(n), **dict.fromkeys(SHARES, share)} for n, share in enumerate(shares)]
-    clustered = risk_clusters(frame(spark, rows, schema_of(ticker=TEXT, **dict.fromkeys(SHARES, DOUBLE))))
+    schema = schema_of(ticker=TEXT, **dict.fromkeys(SHARES, DOUBLE))
+    clustered = risk_clusters(frame(spark, rows, schema))
     assignments = clustered.select("up_share", "cluster").distinct().collect()
     assert len(assignments) == distinct
     assert {row.cluster for row in assignments} == set(range(min(distinct, 5)))
@@ -140,7 +141,8 @@ def test_phase_probabilities_equal_a_sum_over_all_paths():
     for path in product((0, 1), repeat=len(moves)):
         spread = variances[list(path)]
         densities = np.exp(-(moves**2) / (2 * spread)) / np.sqrt(2 * np.pi * spread)
-        weights[path] = start[path[0]] * transitions[path[:-1], path[1:]].prod() * np.nanprod(densities)
+        chance = start[path[0]] * transitions[path[:-1], path[1:]].prod()
+        weights[path] = chance * np.nanprod(densities)
     likelihood = sum(weights.values())
 
     padded = np.append(moves, [np.nan] * 2)[:, None]
@@ -165,5 +167,5 @@ def test_planted_phases_are_found_in_tickers_of_any_volatility(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_every_awkward_bar_gets_a_phase(spark, awkward_dir):
-    labelled = queries.volatility_regimes(spark, awkward_dir).where(F.col("p_turbulent").between(0, 1))
+    labelled = queries.volatility_regimes(spark, awkward_dir).where("p_turbulent BETWEEN 0 AND 1")
     assert_same_rows(labelled.select(*BAR_KEY), stored_bars(spark, awkward_dir).select(*BAR_KEY))

@@ -39,7 +39,8 @@ def test_bounded_frames_reach_across_cuts(skewed, before, after):
 
     series = Series(skewed, ["key"], ["id"], before, after)
     assert series.is_cut
-    assert_same_rows(series.finish(framed(series.rows, series.window)), framed(skewed, plain_window()))
+    actual = series.finish(framed(series.rows, series.window))
+    assert_same_rows(actual, framed(skewed, plain_window()))
 
 
 def test_a_hot_key_is_cut_into_even_segments_from_a_sample(spark):
@@ -53,7 +54,8 @@ def test_a_hot_key_is_cut_into_even_segments_from_a_sample(spark):
         ends = {"first": F.lag("id", 19).over(window), "last": F.lead("id", 5).over(window)}
         return rows.withColumns(ends)
 
-    assert_same_rows(series.finish(reached(series.rows, series.window)), reached(rows, plain_window()))
+    actual = series.finish(reached(series.rows, series.window))
+    assert_same_rows(actual, reached(rows, plain_window()))
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -1,4 +1,4 @@
-"""Snapshots, the lake, chunks, exports and JDBC tables. The broken files are made up for the tests."""
+"""Snapshots, the lake, chunks, exports and JDBC. The broken files are made up for the tests."""
 
 import csv
 import hashlib
@@ -27,7 +27,8 @@ from tests.comparison import assert_same_rows
 
 def test_source_columns_bind_by_name(spark, tmp_path):
     path = tmp_path / "vendor.csv"
-    path.write_bytes(b'\xef\xbb\xbfTICKER,Close,Date,Volume\r\n007,1.5, junk ,3\r\n"A,B",,x,100.0\r\n')
+    text = '\ufeffTICKER,Close,Date,Volume\r\n007,1.5, junk ,3\r\n"A,B",,x,100.0\r\n'
+    path.write_bytes(text.encode())
     rows = read_source(spark, str(path))
     assert rows.schema == SOURCE_ROW
     assert [tuple(row) for row in rows.select("ticker", "close", "date", "volume").collect()] == [
@@ -53,7 +54,7 @@ def test_a_damaged_source_lands_nothing_and_can_be_landed_once_repaired(spark, t
 
 
 def test_any_text_survives_a_snapshot_and_a_chunk(spark, lake, tmp_path):
-    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\x00", "\x85", "\u2028", "\ufeff", "😀"]
+    pieces = '",\n\r\\ \t#a\x00\x85\u2028\ufeff😀'
     texts = ["".join(text) for length in (1, 2, 3) for text in product(pieces, repeat=length)]
     source = frame(spark, [dict.fromkeys(["date", "ticker", "name"], t) for t in texts], SOURCE_ROW)
     land_snapshot(source, str(tmp_path / "snapshot"))
@@ -100,7 +101,8 @@ def test_files_cannot_be_put_outside_the_lake(spark, lake):
 def test_each_file_gets_the_first_status_that_applies(lake):
     upload(lake, HANDMADE_FILES)
     bars, verdicts = read_raw(lake.blocks(lake.parts()))
-    by_status = verdicts.groupBy("status").agg(F.collect_set(F.substring_index("file_name", ".", 1)))
+    stem = F.substring_index("file_name", ".", 1)
+    by_status = verdicts.groupBy("status").agg(F.collect_set(stem))
     rejected = {status: set(names) for status, names in by_status.collect() if status != "ok"}
     assert rejected == {
         "bad_header": {"empty", "blank", "page", "TWICE_1", "EXTRA_1", "PAD_1", "NODATE_1"},
@@ -131,7 +133,7 @@ def test_a_large_file_is_read_in_blocks_and_rejected_whole(spark, tmp_path):
     bars, verdicts = read_raw(blocks)
     assert blocks.count() > 20
     assert sorted(row.close for row in bars.collect()) == list(range(200))
-    assert sorted(map(tuple, verdicts.collect())) == [("bad.csv", "bad_date", 201), ("good.csv", "ok", 200)]
+    assert sorted(verdicts.collect()) == [("bad.csv", "bad_date", 201), ("good.csv", "ok", 200)]
 
 
 def test_chunks_survive_any_ticker_and_name_and_are_written_once(spark, lake):
@@ -169,7 +171,7 @@ def test_exported_files_in_name_order_hold_the_sorted_rows(spark, tmp_path):
 
 @pytest.fixture
 def database_table(spark) -> DatabaseTable:
-    return DatabaseTable(spark, embedded_database(spark, "tests"), f"t{uuid.uuid4().hex}", 3)
+    return DatabaseTable(spark, embedded_database(spark), f"t{uuid.uuid4().hex}", 3)
 
 
 def test_database_values_survive_and_a_repeated_load_adds_only_the_rest(spark, database_table):

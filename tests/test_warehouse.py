@@ -58,7 +58,8 @@ def test_a_name_that_belongs_to_another_folder_is_refused(spark, warehouse, tmp_
 def test_only_an_equal_checksum_is_skipped(spark):
     found = checksums(spark, equal="1", different="2", unknown="3", absent="1")
     recorded = checksums(spark, equal="1", different="1", unknown=None, expired="1")
-    assert dict(pending(found, recorded, ["file_name"]).select("file_name", "status").collect()) == {
+    due = pending(found, recorded, ["file_name"])
+    assert dict(due.select("file_name", "status").collect()) == {
         "different": "changed",
         "unknown": "changed",
         "absent": "new",
