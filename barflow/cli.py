@@ -44,7 +44,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    """Publish months of the source to the lake and record them."""
+    """Publish and record months of the source, without its rows that lack a date or ticker."""
     lake, ledger = _lake(options), _warehouse(options).month_ledger
     source = read_source(lake.spark, options.source, multiline=not options.single_line)
     bars = ingest.dated_bars(source, options.date_format).dropna(subset="ticker")

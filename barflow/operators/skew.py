@@ -113,11 +113,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 100
     if crowded.isEmpty():
         return left.join(right.hint("merge"), key)
 
+    tile = ["_left_tile", "_right_tile"]
+    # Tiles are few bytes but much work, so adaptive execution must not merge their tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup_join(side, crowded, [key], "left").fillna(1, subset=[own, other])
         dealt = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, key, *tile)
 
-    tile = ["_left_tile", "_right_tile"]
     shuffled = tiled(right, *reversed(tile)).hint("merge")
     return tiled(left, *tile).join(shuffled, [key, *tile]).drop(*tile)

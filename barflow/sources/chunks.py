@@ -13,13 +13,16 @@ from barflow.functions.dates import Month, period_key
 from barflow.operators.columns import conform, no_rows
 from barflow.operators.skew import lookup_join
 from barflow.schemas import CHUNK_ROW
-from barflow.session import checkpointed
+from barflow.session import checkpointed, overridden
 from barflow.sources import csv_format, paths
 from barflow.sources.lake import CHUNK_COLUMN, CSV_SUFFIX, Lake, file_name_of
 
 # A longer name might not fit a file system's 255 bytes once escaped, and is stored as its digest.
 _MAX_NAME_LENGTH = 140
 
+# Chunks are no stream's output. Looking for a stream's log below a pattern only logs an error.
+_PLAIN_FOLDERS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def month_chunk_name() -> Column:
     """``YYYY-MM.csv`` for a row's month."""
@@ -53,7 +56,7 @@ def read_chunks(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
     if not names:
         return no_rows(lake.spark, CHUNK_ROW)
     reader = lake.spark.read.options(**csv_format.READ_OPTIONS).schema(CHUNK_ROW)
-    with paths.batched_listing(lake.spark):
+    with paths.batched_listing(lake.spark), overridden(lake.spark, _PLAIN_FOLDERS):
         return reader.csv([f"{lake.root}/{CHUNK_COLUMN}={name}" for name in names])
 
 

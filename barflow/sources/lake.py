@@ -84,17 +84,20 @@ class Lake:
     def blocks(self, parts: DataFrame) -> DataFrame:
         """The text of the given parts: a ``header`` line and a ``body`` of whole lines per row.
 
-        A large object is read as many blocks by many tasks. A chunk's part, whose size the writer
-        bounds and whose fields may span lines, is always one block.
+        The blocks of a large object are read by many tasks. Those of a chunk's part, whose size the
+        writer bounds and whose fields may span lines, are read in turn by one.
         """
-        store = self._store
+        store, block_bytes = self._store, self._block_bytes
 
         def read(path: str, name: str, is_chunk: bool, start: int, end: int) -> Iterator[tuple]:
-            yield name, is_chunk, *store.read_lines(path, start, end)
+            if is_chunk:
+                yield from ((name, True, *block) for block in store.read_records(path, block_bytes))
+            else:
+                yield name, False, *store.read_lines(path, start, end)
 
         is_chunk = F.col("path") != F.col("file_name")
         size = F.greatest("size_bytes", F.lit(1))
-        step = F.when(is_chunk, size).otherwise(self._block_bytes)
+        step = F.when(is_chunk, size).otherwise(block_bytes)
         ranges = parts.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step))).select(
             "path",
             "file_name",

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from barflow.sources import paths
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_BUFFER_BYTES = 64 * 1024
 
 # Where Spark keeps output that it has not committed yet.
 _UNCOMMITTED_FOLDERS = ("/_temporary/", "/.spark-staging-")
@@ -67,7 +68,7 @@ class ObjectStore(NamedTuple):
 
     def read_lines(self, path: str, start: int, end: int) -> tuple[bytes, bytes]:
         """A file's first non-empty line, and the later lines that begin in a range of bytes."""
-        with io.BufferedReader(self.file_system.open_input_file(self._full(path))) as file:
+        with self._open(path) as file:
             header = file.readline().removeprefix(_BYTE_ORDER_MARK)
             while header in (b"\n", b"\r\n"):
                 header = file.readline()
@@ -79,6 +80,20 @@ class ObjectStore(NamedTuple):
                 body += file.readline()
             return header, body
 
+    def read_records(self, path: str, block_bytes: int) -> Iterator[tuple[bytes, bytes]]:
+        """The header of well-formed CSV with each block of its records, which may span lines."""
+        with self._open(path) as file:
+            header = file.readline()
+            while True:
+                pieces = [file.read(block_bytes) + file.readline()]
+                quotes = pieces[0].count(b'"')
+                while quotes % 2 and (line := file.readline()):
+                    pieces.append(line)
+                    quotes += line.count(b'"')
+                yield header, b"".join(pieces)
+                if not file.peek(1):
+                    return
+
     def write(self, path: str, content: bytes) -> None:
         """Create or replace a file."""
         if any(step in ("", ".", "..") for step in path.split("/")):
@@ -87,5 +102,8 @@ class ObjectStore(NamedTuple):
         with self.file_system.open_output_stream(self._full(path), compression=None) as stream:
             stream.write(content)
 
+    def _open(self, path: str) -> io.BufferedReader:
+        return io.BufferedReader(self.file_system.open_input_file(self._full(path)), _BUFFER_BYTES)
+
     def _full(self, path: str) -> str:
         return f"{self.root}/{path}".rstrip("/")

@@ -57,7 +57,7 @@ def land_by_month(source: DataFrame, location: str, date_formats: Sequence[str]
         rows = rows.withColumn("date", F.when(is_foreign, in_iso_form).otherwise(F.col("date")))
     period = F.coalesce(F.when(F.col("ticker") != "", period_key()), F.lit(QUARANTINE))
     rows = with_period(rows, "instant").select(*SOURCE_ROW.names, period.alias("period"))
-    return _land(rows, location, "period")
+    return _land(rows.hint("rebalance", "period"), location, "period")
 
 
 def landed_months(spark: SparkSession, location: str) -> list[Month]:

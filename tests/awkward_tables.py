@@ -58,6 +58,7 @@ HANDMADE_FILES = {
     "a/b/c/d/^G SPC+%41_1.csv": '\ufeff\r\nCLOSE,"date"\r\n\r\n 1e2 ,2023-07-03\r\n.5,2023-07-05',
     "a/X_1.csv": 'Date,Close,Volume,name\n2023-07-03,NaN,100.0,"a,""b"""\n2023-07-05,"",1e2,x,y\n',
     "b/X_1.csv": 'Date,Close,Volume,name\n2023-07-03,NaN,100.0,"a,""b"""\n2023-07-05,"",1e2,x,y\n',
+    "Å [1]:{2}#?_1.csv": "Date,Close\n2023-07-03,1\n",
     "SHORT_1.csv": "Date,Open,Close\n2023-07-03\n2023-07-03,-Infinity\n2023-07-03,+4.,5\n",
     "TWICE_1.csv": "Date,Close,close\n2023-07-03,1,1\n",
     "EXTRA_1.csv": "Date,Adj Close\n2023-07-03,1\n",

@@ -53,13 +53,14 @@ def test_a_damaged_source_lands_nothing_and_can_be_landed_once_repaired(spark, t
     assert [row.close for row in read_snapshot(spark, location).collect()] == [1]
 
 
-def test_any_text_survives_a_snapshot_and_a_chunk(spark, lake, tmp_path):
+def test_any_text_survives_a_snapshot_and_a_chunk(spark, tmp_path):
     pieces = '",\n\r\\ \t#a\x00\x85\u2028\ufeff😀'
     texts = ["".join(text) for length in (1, 2, 3) for text in product(pieces, repeat=length)]
     source = frame(spark, [dict.fromkeys(["date", "ticker", "name"], t) for t in texts], SOURCE_ROW)
     land_snapshot(source, str(tmp_path / "snapshot"))
     assert_same_rows(read_snapshot(spark, str(tmp_path / "snapshot")), source)
 
+    lake = Lake(spark, str(tmp_path / "raw"), block_bytes=333)
     bars = source.withColumn("date", F.lit(utc(2020, 1, 1)))
     chunks.publish_missing(lake, with_period(bars), chunks.month_chunk_name())
     assert_same_rows(read_raw(lake.blocks(lake.parts())).bars.drop("source_file"), bars)
@@ -110,7 +111,8 @@ def test_each_file_gets_the_first_status_that_applies(lake):
         "bad_date": {"DAY_1", "SPACES_1"},
         "bad_number": {"HEX_1", "HALF_1", "HUGE_1"},
     }
-    assert {row.ticker for row in bars.collect()} == {"ACME", "^G SPC+%41", "X", "SHORT"}
+    tickers = {row.ticker for row in bars.collect()}
+    assert tickers == {"ACME", "^G SPC+%41", "X", "Å [1]:{2}#?", "SHORT"}
 
 
 @pytest.mark.parametrize("ending", ["", "\n"])
