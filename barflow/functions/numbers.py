@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.schemas import PRICES
+
 # Spark's casts also take spellings such as "1d", "0x1p3" and "inf", which no price file means.
 _NUMBER = r"\A *[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|NaN|Infinity) *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
@@ -43,3 +45,7 @@ def parse_whole_number(text: Column) -> Column:
     is_zero = (significant == 0) & text.contains("0")
     spelled_out = F.when(is_zero, F.lit(0)).when(is_whole, value.try_cast("long"))
     return F.coalesce(parse_integer(text), F.when(text.rlike(_NUMBER), spelled_out))
+
+
+# How each numeric column of a bar is read from text.
+NUMBER_PARSERS = {**dict.fromkeys(PRICES, parse_double), "volume": parse_whole_number}

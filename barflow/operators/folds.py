@@ -38,14 +38,14 @@ def _simple_fold(aggregate, merge, value: Column, span: Span) -> Fold:
     )
 
 
-def add_present(left: Column, right: Column) -> Column:
+def _add_present(left: Column, right: Column) -> Column:
     """The sum of two partial sums, either of which may be null for want of rows."""
     return F.coalesce(left + right, left, right)
 
 
 def total(value: Column, span: Span = Span.SO_FAR) -> Fold:
     """The sum of the non-null values."""
-    return _simple_fold(F.sum, add_present, value, span)
+    return _simple_fold(F.sum, _add_present, value, span)
 
 
 def greatest(value: Column, span: Span = Span.SO_FAR) -> Fold:

@@ -11,7 +11,7 @@ Where no key is too large nothing is cut, and the plan is that of the plain wind
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.folds import Fold, Scope, Span
@@ -61,15 +61,9 @@ class Series:
             self._partition = self.keys
         self.window = Window.partitionBy(*self._partition).orderBy(*order)
 
-    def own(self, rows: DataFrame) -> DataFrame:
-        """Drop the borrowed rows, leaving every row once, in its own segment."""
-        if _HOME not in rows.columns:
-            return rows
-        return rows.where(F.col(SEGMENT) == F.col(_HOME)).drop(_HOME)
-
     def finish(self, rows: DataFrame) -> DataFrame:
         """Drop the borrowed rows and the segment numbers."""
-        return self.own(rows).drop(SEGMENT)
+        return _without_borrowed(rows).drop(SEGMENT)
 
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that were cut. One row per segment of these is safe to broadcast."""
@@ -81,7 +75,7 @@ class Series:
         ``rows`` derive from :attr:`rows` and may have been filtered. Borrowed rows are dropped,
         and the rows of cut keys are computed twice.
         """
-        rows = self.own(rows)
+        rows = _without_borrowed(rows)
         local = {
             name: fold.of_rows(_over(_ordered(self._partition, self.order, fold.span), fold.span))
             for name, fold in folds.items()
@@ -164,14 +158,18 @@ class Series:
             is_reached = F.get("_cuts", further - 1) <= position
             placed = placed.withColumn(_HOME, F.when(is_reached, further).otherwise(home))
 
-        first = F.when(self._is_lent_back(position), home - 1).otherwise(home)
+        lent_until = F.get("_lent_until", home - 1)
+        is_lent_back = (home > 0) & (lent_until.isNull() | (position < lent_until))
+        first = F.when(is_lent_back, home - 1).otherwise(home)
         last = F.when(F.get("_lent_from", home) <= position, home + 1).otherwise(home)
         return placed.select(*rows.columns, home, F.explode(F.sequence(first, last)).alias(SEGMENT))
 
-    @staticmethod
-    def _is_lent_back(position: Column) -> Column:
-        until = F.get("_lent_until", F.col(_HOME) - 1)
-        return (F.col(_HOME) > 0) & (until.isNull() | (position < until))
+
+def _without_borrowed(rows: DataFrame) -> DataFrame:
+    """Every row once, in its own segment."""
+    if _HOME not in rows.columns:
+        return rows
+    return rows.where(F.col(SEGMENT) == F.col(_HOME)).drop(_HOME)
 
 
 def _ordered(partition: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:

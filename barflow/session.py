@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -48,6 +49,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def fresh_attempt() -> dict[str, str]:
+    """A setting that keeps an appending write from committing what a killed one left behind.
+
+    Hadoop stages output in a folder named by this number, which is otherwise 0 for every write.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

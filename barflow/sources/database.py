@@ -44,7 +44,7 @@ def embedded_database(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with the 17 feature columns.
+    """A table with the 17 feature columns. For reading, ``name`` may be a named subquery.
 
     ``options`` are further JDBC options, such as ``user`` and ``password``. No more than
     ``connections`` are open at once. Timestamps pass through the JVM's zone, which should be UTC.

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions.csv_text import field_at, split_fields, split_lines, split_records
 from barflow.functions.dates import parse_timestamp
-from barflow.functions.numbers import parse_double, parse_integer, parse_whole_number
+from barflow.functions.numbers import NUMBER_PARSERS, parse_double, parse_integer
 from barflow.operators.skew import lookup_join
-from barflow.schemas import BAR, CHUNK_ROW, PRICES, STORED_BAR
+from barflow.schemas import BAR, CHUNK_ROW, STORED_BAR
 from barflow.session import checkpointed
 
 OK = "ok"
@@ -24,8 +24,6 @@ OK = "ok"
 # A file gets the first status that applies to any of its lines.
 STATUSES = ("bad_header", "no_ticker", "bad_date", "bad_number", OK)
 
-NUMBER_PARSERS = {**dict.fromkeys(PRICES, parse_double), "volume": parse_whole_number}
-
 # A column gets the first type that fits all of its values.
 _TYPE_PARSERS = {"bigint": parse_integer, "double": parse_double, "timestamp": parse_timestamp}
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month, parse_timestamp, period_key, with_period
+from barflow.functions.numbers import NUMBER_PARSERS
 from barflow.operators.columns import conform, no_rows, normalize_columns
 from barflow.schemas import SOURCE_ROW
+from barflow.session import fresh_attempt
 from barflow.sources import csv_format, paths
-from barflow.sources.raw_files import NUMBER_PARSERS
 
 # In a snapshot by month, the period of the rows that cannot be loaded.
 QUARANTINE = "quarantine"
@@ -33,9 +34,11 @@ def read_source(spark: SparkSession, location: str, multiline: bool = True) -> D
 
 def is_landed(spark: SparkSession, location: str) -> bool:
     """Whether a whole snapshot lies at ``location``. Part of one is an error, never a snapshot."""
-    if paths.exists(spark, f"{location}/_temporary"):
-        raise RuntimeError(f"A write to {location} is under way or was killed; land elsewhere")
-    return paths.is_occupied(spark, location)
+    if not paths.exists(spark, f"{location}/_temporary"):
+        return paths.is_occupied(spark, location)
+    if paths.matches_any(spark, f"{location}/[!_.]*"):
+        raise RuntimeError(f"The write to {location} was killed while committing; land elsewhere")
+    return False
 
 
 def land_snapshot(source: DataFrame, location: str) -> bool:
@@ -89,5 +92,6 @@ def _land(rows: DataFrame, location: str, *partition_by: str) -> bool:
     if is_landed(rows.sparkSession, location):
         return False
     writer = rows.withColumnsRenamed(csv_format.HEADER_SPELLING).write.mode("append")
-    writer.options(**csv_format.WRITE_OPTIONS).partitionBy(list(partition_by)).csv(location)
+    writer.options(**csv_format.WRITE_OPTIONS, **fresh_attempt())
+    writer.partitionBy(list(partition_by)).csv(location)
     return True

@@ -1,12 +1,13 @@
 """The feature table: stored by month, and kept equal to one pass over its rows as they change."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.features.history import CELL, cells_in_reach
-from barflow.features.incremental import merged_features
+from barflow.features.incremental import batch_features, merged_features
 from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
 from barflow.operators.columns import conform, no_rows
@@ -16,6 +17,13 @@ from barflow.session import checkpointed
 from barflow.warehouse.table import Table
 
 
+class _Removal(NamedTuple):
+    """The cells that lose rows, and the stored rows that are left."""
+
+    cells: DataFrame
+    surviving: DataFrame
+
+
 class FeatureTable:
     """Bars with their trend features, one row per date, ticker and source file."""
 
@@ -58,24 +66,33 @@ class FeatureTable:
         Bars may be of any age, and merging them again gives the same table. Both inputs have one
         row per key and are read several times, so pass stored or checkpointed ones.
 
-        Only months with a row to add, remove or repair are rewritten, and within them only the
-        affected tickers are recomputed.
+        Bars that merely continue their series are appended. Otherwise only the months with a row to
+        add, remove or repair are rewritten, and in them only the affected tickers are recomputed.
         """
         bars = conform(bars, STORED_BAR)
         stored = self.read()
         if stored.isEmpty():
             self.write_months(with_features(bars))
-            return
+        elif replacing is not None and (removal := _removal_of(replacing, stored)):
+            self._rewrite(bars, removal)
+        elif months := months_of(with_period(bars)):
+            if _all_follow(bars, stored.where(month_number() >= months[0].number)):
+                self.table.append(batch_features(bars, stored))
+            else:
+                self._rewrite(bars)
+
+    def delete_files(self, files: DataFrame) -> None:
+        """Remove the rows of the given ``source_file`` values, as if they had never been loaded."""
+        self.merge(no_rows(files.sparkSession, STORED_BAR), replacing=files)
 
+    def _rewrite(self, bars: DataFrame, removal: _Removal | None = None) -> None:
+        stored = self.read()
         changes, surviving = with_period(bars).select(*CELL), stored
-        if replacing is not None:
-            removed, surviving = _split_off_files(stored, replacing)
-            changes = changes.unionByName(removed)
+        if removal:
+            changes, surviving = changes.unionByName(removal.cells), removal.surviving
         cells = checkpointed(cells_in_reach(stored, changes, STANDARD.lookback).drop("feeds"))
         needed, stale = _months_to_read_and_rewrite(cells)
-        if not stale:
-            return
-        emptied = [] if replacing is None else _months_without_rows(stale, bars, surviving)
+        emptied = _months_without_rows(stale, bars, surviving) if removal else []
 
         nearby = lookup_join(surviving.where(in_months(needed)), cells, CELL)
         recomputed = merged_features(
@@ -89,18 +106,24 @@ class FeatureTable:
         for month in emptied:
             self.table.empty_partition(year=month.year, month=month.month)
 
-    def delete_files(self, files: DataFrame) -> None:
-        """Remove the rows of the given ``source_file`` values, as if they had never been loaded."""
-        self.merge(no_rows(files.sparkSession, STORED_BAR), replacing=files)
 
-
-def _split_off_files(stored: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cells in which ``files`` have stored rows, and the stored rows of all other files."""
+def _removal_of(files: DataFrame, stored: DataFrame) -> _Removal | None:
+    """What removing the rows of ``files`` comes to; None if they have none."""
     their_rows = lookup_join(stored, files, ["source_file"], "left_semi")
     found = checkpointed(their_rows.select(*CELL, "source_file").distinct())
+    if found.isEmpty():
+        return None
     # Most files of a load are new. The few that are stored already can usually be broadcast.
     stored_files = found.select("source_file").distinct()
-    return found.select(*CELL), lookup_join(stored, stored_files, ["source_file"], "left_anti")
+    surviving = lookup_join(stored, stored_files, ["source_file"], "left_anti")
+    return _Removal(found.select(*CELL), surviving)
+
+
+def _all_follow(bars: DataFrame, stored: DataFrame) -> bool:
+    """Whether every bar is later than all stored bars of its ticker."""
+    starts = bars.groupBy("ticker").agg(F.min("date").alias("start"))
+    ends = stored.groupBy("ticker").agg(F.max("date").alias("end"))
+    return starts.join(ends, "ticker").where(F.col("start") <= F.col("end")).isEmpty()
 
 
 def _months_to_read_and_rewrite(cells: DataFrame) -> tuple[list[Month], list[Month]]:

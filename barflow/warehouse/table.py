@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.columns import conform, no_rows
-from barflow.session import overridden
+from barflow.session import fresh_attempt, overridden
 from barflow.sources import paths
 
 # Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
@@ -85,7 +85,7 @@ class Table:
         rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        with overridden(rows.sparkSession, _WRITE_SETTINGS | fresh_attempt()):
             rows.write.insertInto(self.name, overwrite=overwrite)
 
     def _register(self) -> None:

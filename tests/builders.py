@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barflow.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from barflow.schemas import STORED_BAR
 from barflow.sources.lake import Lake
 
+# Settings under which a few dozen rows are a hot key and no table is small enough to broadcast.
+AS_IF_HUGE = {
+    TASK_ROWS_SETTING: "25",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# Where a finished task's output lies when its application is killed before the job commits.
+KILLED_TASK_FOLDER = "_temporary/0/task_202001010000_0001_m_000000"
+
 
 def utc(*fields: int) -> datetime:
     """An instant in UTC."""

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barflow.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from barflow.session import CHECKPOINT_SETTING, create_session, overridden
 from barflow.sources.lake import Lake
 from barflow.warehouse.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.builders import AS_IF_HUGE
 
 # Thousands of tiny jobs generate more code than the JVM has room for by default.
 JAVA_OPTIONS = (
@@ -24,13 +24,15 @@ def spark(tmp_path_factory) -> SparkSession:
     """A small session in a zone far from UTC, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     session = create_session(
-        "local[2]",
+        "local[6]",
         {
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -43,13 +45,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Treat a few dozen rows as a hot key and no table as small, to take the paths for big data."""
-    settings = {
-        TASK_ROWS_SETTING: "25",
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, settings):
+    """Make small data take the paths for big data."""
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 

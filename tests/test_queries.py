@@ -1,43 +1,72 @@
 """Every named query that SQL can state returns what its statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from barflow.registry import PACKAGES, named_queries
-from tests.builders import plan_of
+from barflow.session import overridden
+from tests.builders import AS_IF_HUGE, plan_of
 from tests.comparison import assert_same_rows, run_sql
 
+QUERIES = named_queries()
+READ_ONLY = named_queries("features", "quality", "analytics", "models")
+STATEMENTS = {
+    name: statement
+    for package in PACKAGES
+    for name in named_queries(package)
+    if (statement := getattr(import_module(f"barflow.{package}.sql"), name.upper(), None))
+}
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-READ_ONLY_PACKAGES = ("features", "quality", "analytics", "models")
 
 
-def stated_queries(*packages: str) -> list:
-    return [
-        pytest.param(query, statement, id=name)
-        for package in packages
-        for name, query in named_queries(package).items()
-        if (statement := getattr(import_module(f"barflow.{package}.sql"), name.upper(), None))
-    ]
+class Outcome(NamedTuple):
+    plan: str
+    rows: pa.Table
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future[Outcome]]]:
+    """Runs the selected tests' queries a few at a time, since tiny jobs mostly wait.
+
+    The awkward tables take the paths for big data.
+    """
 
+    def run(name: str, folder: str, settings: dict[str, str]) -> Outcome:
+        session = spark.newSession()
+        with overridden(session, settings):
+            result = QUERIES[name](session, folder)
+            return Outcome(plan_of(result), result.toArrow())
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("query", "statement"), stated_queries(*PACKAGES))
-def test_awkward_tables_on_the_paths_for_big_data(spark, awkward_dir, query, statement):
-    result = query(spark, awkward_dir)
-    assert not [name for name in UNSCALABLE_OPERATORS if name in plan_of(result)]
-    assert_same_rows(result, run_sql(statement, awkward_dir))
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    futures = {}
+    for test in selected:
+        name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+        settings = AS_IF_HUGE if tables == "awkward_dir" else {}
+        futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries("sources", *READ_ONLY_PACKAGES))
-def test_sample_tables(spark, sample_dir, query, statement):
-    assert_same_rows(query(spark, sample_dir), run_sql(statement, sample_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_a_query_equals_its_statement(request, outcomes, name, tables):
+    plan, rows = outcomes[name, tables].result()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_same_rows(rows, run_sql(STATEMENTS[name], request.getfixturevalue(tables)))
 
 
-@pytest.mark.parametrize("name", [*named_queries(*READ_ONLY_PACKAGES), "daily_run"])
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [*READ_ONLY, "daily_run"])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_rows(outcomes, name, tables):
+    assert outcomes[name, tables].result().rows.num_rows == 0
 
 
 def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in named_queries().values())
+    assert all(query.__doc__ for query in QUERIES.values())

@@ -21,7 +21,17 @@ from barflow.sources.object_store import ObjectStore
 from barflow.sources.raw_files import read_raw
 from barflow.sources.snapshot import land_snapshot, read_snapshot, read_source
 from tests.awkward_tables import HANDMADE_FILES, NAMES
-from tests.builders import as_csv, daily_bars, files_below, frame, plan_of, records, upload, utc
+from tests.builders import (
+    KILLED_TASK_FOLDER,
+    as_csv,
+    daily_bars,
+    files_below,
+    frame,
+    plan_of,
+    records,
+    upload,
+    utc,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -68,10 +78,18 @@ def test_any_text_survives_a_snapshot_and_a_chunk(spark, tmp_path):
 
 def test_half_a_snapshot_is_never_taken_for_a_whole_one(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00000.csv").write_text("Date\n")
     with pytest.raises(RuntimeError):
         land_snapshot(frame(spark, [{}], SOURCE_ROW), str(tmp_path))
 
 
+def test_a_landing_that_was_killed_before_its_commit_is_done_again(spark, tmp_path):
+    source = frame(spark, [{"ticker": "A"}], SOURCE_ROW)
+    land_snapshot(source, f"{tmp_path}/{KILLED_TASK_FOLDER}")
+    assert land_snapshot(source, str(tmp_path))
+    assert_same_rows(read_snapshot(spark, str(tmp_path)), source)
+
+
 def test_a_missing_folder_is_an_empty_lake(lake):
     assert lake.manifest().collect() == []
 
@@ -195,6 +213,13 @@ def test_the_database_lookback_matches_tickers_exactly(spark, database_table):
     assert [row["close"] for row in records(history, "recency")] == list(range(29, 9, -1))
 
 
+def test_a_subquery_is_read_like_a_table_and_retried_rows_count_once(spark, database_table):
+    database_table.append(frame(spark, daily_bars([1, 2, 3])))
+    once = f'SELECT "date", "close" FROM {database_table.name} WHERE "close" > 1'
+    twice = DatabaseTable(spark, database_table.url, f"({once} UNION ALL {once}) AS chosen")
+    assert sorted(row.close for row in twice.read().collect()) == [2, 3]
+
+
 def test_an_unreachable_database_is_not_a_cold_start(spark):
     table = DatabaseTable(spark, "jdbc:derby:memory:never_created", "stock_data")
     with pytest.raises(Py4JJavaError):

@@ -1,5 +1,7 @@
 """Tables, ledgers and the upkeep of the feature table."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from barflow.functions.dates import Month
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.ledger import pending
-from tests.builders import daily_bars, files_below, frame, plan_of, records, utc
+from tests.builders import KILLED_TASK_FOLDER, daily_bars, files_below, frame, plan_of, records, utc
 from tests.comparison import assert_equals_one_pass
 
 FIRST, SECOND = utc(2021, 1, 2), utc(2021, 1, 1)
@@ -93,6 +95,13 @@ def test_a_failed_write_leaves_ledger_and_table_as_they_were(spark, warehouse):
     assert_equals_one_pass(warehouse, daily_bars([1, 2]))
 
 
+def test_an_append_does_not_commit_the_leftovers_of_a_killed_one(spark, warehouse):
+    table, rows = warehouse.table("entries", FILE_ENTRY), checksums(spark, a="1")
+    rows.write.parquet(f"{table.location}/{KILLED_TASK_FOLDER}")
+    table.append(rows)
+    assert table.read().count() == 1
+
+
 def test_reads_prune_months_and_push_filters_down(spark, warehouse):
     warehouse.features.merge(frame(spark, daily_bars(range(1, 150))))
     ranged = warehouse.features.read(start=utc(2020, 2, 29), end=utc(2020, 3, 2), label="Uptrend")
@@ -114,12 +123,13 @@ def test_a_late_bar_rewrites_only_the_months_that_its_windows_reach(spark, wareh
     assert_equals_one_pass(warehouse, bars)
 
 
-def test_a_new_month_leaves_all_stored_files_alone(spark, warehouse):
-    bars = daily_bars(range(1, 92))
-    warehouse.features.merge(frame(spark, bars[:60]))
-    before = files_below(warehouse.features.table.location)
-    warehouse.features.merge(frame(spark, bars[60:]))
-    assert rewritten_months(warehouse, before) == {"month=3"}
+@pytest.mark.parametrize("stored", [50, 60])
+def test_bars_that_arrive_in_order_leave_all_stored_files_alone(spark, warehouse, stored):
+    bars = daily_bars(range(1, 92)) + daily_bars([1, 2], "NEWCOMER")
+    warehouse.features.merge(frame(spark, bars[:stored]))
+    before = files_below(f"{warehouse.features.table.location}/year=2020")
+    warehouse.features.merge(frame(spark, bars[stored:]))
+    assert before.items() < files_below(f"{warehouse.features.table.location}/year=2020").items()
     assert_equals_one_pass(warehouse, bars)
 
 
@@ -139,3 +149,23 @@ def test_deleting_files_empties_their_month_and_it_can_be_filled_again(spark, wa
     assert spark.read.parquet(warehouse.features.table.location).where("month = 2").isEmpty()
     warehouse.features.merge(frame(spark, february))
     assert_equals_one_pass(warehouse, bars)
+
+
+def test_any_run_of_upserts_and_replacements_ends_as_one_pass(spark, warehouse):
+    random = Random(0)
+    possible = [
+        {**bar, "source_file": f"file{index // 25}"}
+        for days in (1, 4, 12)
+        for index, bar in enumerate(daily_bars([None] * (300 // days), f"T{days}", step_days=days))
+    ]
+    expected = {}
+    for size in (300, 3, 1, 40):
+        replaced = random.choice(possible)
+        chosen = random.sample(range(len(possible)), size)
+        batch = {index: {**possible[index], "close": random.uniform(1, 9)} for index in chosen}
+        replacing = frame(spark, [replaced]).select("source_file")
+        warehouse.features.merge(frame(spark, list(batch.values())), replacing)
+
+        others = [n for n in expected if expected[n]["source_file"] != replaced["source_file"]]
+        expected = {index: expected[index] for index in others} | batch
+        assert_equals_one_pass(warehouse, list(expected.values()))
