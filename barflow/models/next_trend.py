@@ -84,6 +84,8 @@ def state_counts(examples: DataFrame, *further_keys: str) -> DataFrame:
     # Declaring the classes gives the model all three, even if the training rows lack one.
     classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
     counts = examples.groupBy("state", "actual_label", *further_keys).count()
+    # The counts are few. In one partition and a fixed order, every fit sums them the same way.
+    counts = counts.repartition(1).sortWithinPartitions(counts.columns)
     return checkpointed(
         counts.select(
             *further_keys,

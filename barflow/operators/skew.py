@@ -13,8 +13,10 @@ from barflow.session import checkpointed
 TASK_ROWS_SETTING = "spark.barflow.taskRows"
 BROADCAST_BYTES_SETTING = "spark.barflow.broadcastBytes"
 
-MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 1_000_000
+# A key is hot beyond its even share of the cluster's tasks, within these bounds. One that holds
+# over a fifth of the input would dominate its stage, so for it the lower bound is lower still.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
+MIN_DOMINANT_ROWS, DOMINANT_SHARE = 5_000, 0.2
 TASKS_PER_CORE = 4
 PIECES_PER_TASK = 4
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -27,7 +29,8 @@ MAX_SHARES = 100_000
 def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a task may take before the key counts as hot."""
     even_share = total_rows // (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    default = min(max(even_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    dominant = max(int(total_rows * DOMINANT_SHARE), MIN_DOMINANT_ROWS)
+    default = min(max(even_share, MIN_TASK_ROWS), MAX_TASK_ROWS, dominant)
     wanted = int(spark.conf.get(TASK_ROWS_SETTING, str(default)))
     return max(wanted, ceil(total_rows / MAX_SHARES), 1)
 

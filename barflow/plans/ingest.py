@@ -14,14 +14,18 @@ from barflow.sources.lake import Lake
 from barflow.warehouse.ledger import UNCHANGED, Ledger, compare_checksums
 
 
-def dated_bars(source: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """The source rows with a valid date, as instants with their UTC month. Empty text is null."""
-    cleaned = {name: F.nullif(name, F.lit("")) for name in ("ticker", "name")}
+def dated_rows(source: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The source rows with a valid date, that date as an instant, and its UTC year and month."""
     # Spark would copy the parsing into every filter on the date or month. It cannot move a filter
     # below a generator, so this way each text is parsed once.
     instant = F.explode(F.array(parse_timestamp(F.col("date"), date_formats)))
-    bars = source.withColumns(cleaned).withColumn("date", instant)
-    return with_period(bars.where(F.isnotnull("date")))
+    return with_period(source.withColumn("date", instant).where(F.isnotnull("date")))
+
+
+def dated_bars(source: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """:func:`dated_rows` as a CSV chunk holds them, which cannot tell empty text from null."""
+    emptied = {name: F.nullif(name, F.lit("")) for name in ("ticker", "name")}
+    return dated_rows(source.withColumns(emptied), date_formats)
 
 
 def high_water_mark(recorded: DataFrame) -> Month | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.keys import key_violations, winning_bars
-from barflow.plans.ingest import dated_bars, month_checksums
+from barflow.plans.ingest import dated_bars, dated_rows, month_checksums
 from barflow.quality import bars, deliveries, reconciliation
 from barflow.schemas import INCOMING_BAR
 from barflow.sources.dataset import read_table, stored_bars
@@ -81,7 +81,7 @@ def source_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ingested months reached the warehouse complete and with the source's closes."""
     return reconciliation.source_against_warehouse(
-        _download(spark, data_dir, "history"),
+        dated_rows(read_table(spark, data_dir, "source_history")),
         stored_bars(spark, data_dir),
         read_table(spark, data_dir, "month_ledger"),
     )

@@ -117,8 +117,9 @@ GROUP BY ALL HAVING history_count <> refresh_count
 
 SOURCE_WAREHOUSE_RECONCILIATION = f"""
 WITH sent AS (
-    SELECT ticker, date, max(close) AS sent_close, true AS is_sent FROM {HISTORY}
-    WHERE ticker IS NOT NULL GROUP BY ticker, date),
+    SELECT ticker, date, max(close) AS sent_close, true AS is_sent
+    FROM (SELECT ticker, {instant_of("date")} AS date, close FROM source_history)
+    WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY ticker, date),
 kept AS (
     SELECT ticker, date, max(close) AS kept_close, true AS is_kept
     FROM stored_bars SEMI JOIN sent USING (ticker) GROUP BY ticker, date)

@@ -58,6 +58,11 @@ def test_a_hot_key_is_cut_into_even_segments_from_a_sample(spark):
     assert_same_rows(actual, reached(rows, plain_window()))
 
 
+@pytest.mark.parametrize("total", [30_000, 3_000_000, 3 * 10**12])
+def test_a_key_with_a_third_of_the_rows_is_hot(spark, total):
+    assert rows_per_task(spark, total) < total / 3
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_number_of_cuts_is_bounded_at_any_size(spark):
     assert 10**13 / rows_per_task(spark, 10**13) <= MAX_SHARES
