@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import DataFrame, Window
@@ -88,8 +89,11 @@ def tune(
     trials = list(product(range(len(windows)), models, months_of(counts)[1:][-folds:]))
     if not trials:
         return no_rows(bars.sparkSession, LEADERBOARD)
+    # The fits keep the caller's job group, so that cancelling it cancels them.
+    inheriting = inheritable_thread_target(bars.sparkSession)
     with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        return _leaderboard(stacked(*pool.map(lambda trial: validate(*trial), trials)))
+        fits = [pool.submit(inheriting(validate), *trial) for trial in trials]
+    return _leaderboard(stacked(*(fit.result() for fit in fits)))
 
 
 def _leaderboard(scored: DataFrame) -> DataFrame:

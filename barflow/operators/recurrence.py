@@ -1,24 +1,29 @@
 """Calculations that carry a state from close to close, which no window function can express.
 
-A ticker's closes are handed to Python one segment at a time. For a series that is cut, a first pass
+Closes go to Python as whole segments of their series. For a series that is cut, a first pass
 condenses every segment to a small digest of what it does to any state. Chaining the digests tells
 each segment the state in which it is entered, and the segments then run side by side.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from barflow.operators.series import SEGMENT, Series
-from barflow.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from barflow.schemas import DOUBLE, INT, LONG, SERIES_ORDER, TEXT, schema_of
 
 _PLACE = schema_of(ticker=TEXT, **{SEGMENT: INT})
 _CLOSE = schema_of(_PLACE, date=LONG, source_file=TEXT, close=DOUBLE)
+_ORDER = [(name, "ascending") for name in (*_PLACE.names, *SERIES_ORDER)]
+_BUNDLE_ROWS = 5_000
 
 
 class Closes(NamedTuple):
@@ -53,22 +58,29 @@ def run_along(series: Series, recurrence: Recurrence) -> DataFrame:
         entries = _entry_states(series.of_cut_keys(rows), recurrence)
         rows = rows.join(F.broadcast(entries), _PLACE.names, "left")
 
-    def run(segment: pa.Table) -> pa.Table:
-        segment, closes = _in_order(segment)
-        state = segment["entry"][0].as_py() if "entry" in segment.column_names else None
-        indices, results = recurrence.run(state, closes)
-        chosen = segment.select(_CLOSE.names).take(indices)
-        return pa.table([*chosen.columns, *results], schema.names)
+    def run(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by(_ORDER)
+        chosen, results = [], []
+        for start, closes in _segments(bundle):
+            state = bundle["entry"][start].as_py() if "entry" in bundle.column_names else None
+            indices, columns = recurrence.run(state, closes)
+            chosen.append(start + indices)
+            results.append(columns)
+        keys = bundle.select(_CLOSE.names).take(np.concatenate(chosen)).columns
+        return pa.table([*keys, *map(pa.concat_arrays, zip(*results))], schema.names)
 
-    results = rows.groupBy(_PLACE.names).applyInArrow(run, schema)
-    return results.withColumn("date", F.timestamp_micros("date"))
+    # Most series are short, and a call into Python costs more than one of them takes to compute.
+    bundle_count = series.row_count // _BUNDLE_ROWS + 1
+    bundles = rows.groupBy(F.pmod(F.xxhash64(*_PLACE.names), F.lit(bundle_count)))
+    return bundles.applyInArrow(run, schema).withColumn("date", F.timestamp_micros("date"))
 
 
 def _entry_states(rows: DataFrame, recurrence: Recurrence) -> DataFrame:
     digest_type, state_type = map(to_arrow_type, (recurrence.digest_type, recurrence.state_type))
 
     def condense(segment: pa.Table) -> pa.Table:
-        digest = pa.array([recurrence.condense(_in_order(segment)[1])], digest_type)
+        _, closes = next(_segments(segment.sort_by(_ORDER)))
+        digest = pa.array([recurrence.condense(closes)], digest_type)
         return segment.select(_PLACE.names)[:1].append_column("digest", digest)
 
     def chain(digests: pa.Table) -> pa.Table:
@@ -86,6 +98,10 @@ def _entry_states(rows: DataFrame, recurrence: Recurrence) -> DataFrame:
     )
 
 
-def _in_order(segment: pa.Table) -> tuple[pa.Table, Closes]:
-    segment = segment.sort_by([("date", "ascending"), ("source_file", "ascending")])
-    return segment, Closes(segment["date"].to_numpy(), segment["close"].to_numpy())
+def _segments(rows: pa.Table) -> Iterator[tuple[int, Closes]]:
+    """The first index and the closes of each segment among sorted rows."""
+    tickers, numbers = rows["ticker"], rows[SEGMENT].to_numpy()
+    changes = pc.not_equal(tickers[1:], tickers[:-1]).to_numpy() | (numbers[1:] != numbers[:-1])
+    times, values = rows["date"].to_numpy(), rows["close"].to_numpy()
+    for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(rows)]):
+        yield start, Closes(times[start:end], values[start:end])

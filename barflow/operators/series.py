@@ -51,7 +51,7 @@ class Series:
     ):
         self.keys, self.order = list(keys), list(order)
         load = KeyLoad.measure(rows, keys)
-        self.is_cut = load.is_skewed
+        self.row_count, self.is_cut = load.total, load.is_skewed
         if self.is_cut:
             self._cuts = self._choose_cuts(rows, load.piece_rows, before, after)
             self.rows = self._place(rows)

@@ -35,6 +35,8 @@ def test_from_a_vendor_file_to_a_restated_month(run, tmp_path):
     assert run("transform", *places) == "Files: 1 ok\n"
     assert "1.25" in run("read", *warehouse, "--month", "2020-02", "--label", "Downtrend")
     assert run("roll-back", *warehouse) == "Files rolled back: 0\n"
+    assert run("watch", *places, "--checkpoint", tmp_path / "checkpoint") == ""
+    assert run("repair", *warehouse) == "Rows repaired: 0\n"
 
 
 def test_named_queries_are_listed_and_written_out(run, spark, sample_dir, tmp_path):
