@@ -23,9 +23,14 @@ CSV_SUFFIX = ".csv"
 CHUNK_COLUMN = "chunk"
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# How much one task reads, and what opening a file counts for against that.
 _TASK_BYTES = 128 * 1024 * 1024
 _OPEN_COST_BYTES = 16 * 1024
+
+# Folders down to this depth are shared out among tasks, which then list all that lies below them.
 _PARALLEL_LEVELS = 2
+
+# The path of a chunk's part: the folders above the chunk, its escaped name, and the part's own.
 _CHUNK_PART = rf"\A(.*/)?{CHUNK_COLUMN}=((?:[\w.+-]|%25[0-9A-F]{{2}}|%2A)+)/part-[^/]*\z"
 
 _ENTRY = schema_of(path=TEXT, size_bytes=LONG)
