@@ -4,37 +4,43 @@ The number of steps grows with the logarithm of a chain's length, not with the l
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import TASK_ROWS_SETTING, lookup_join
 from barflow.session import checkpointed
 
+_LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a two-column table of undirected links, each ``node`` with its component's least ``hub``.
 
     Hubs themselves, and so nodes that are linked to no other, have no row.
     """
-    links = links.toDF("node", "hub").where(F.col("node") != F.col("hub"))
-    # A retried task may batch its links differently, so nothing is shuffled before the checkpoint.
-    edges = checkpointed(links.distinct().mapInArrow(_contract_batches, links.schema))
+    links = checkpointed(links.toDF("node", "hub").where(F.col("node") != F.col("hub")))
+    total = links.count()
+    if not total:
+        return links
+    tasks = ceil(total / int(links.sparkSession.conf.get(TASK_ROWS_SETTING, str(_LINKS_PER_TASK))))
+    edges = checkpointed(links.repartition(tasks).mapInArrow(_contract, links.schema))
     while not _are_stars(edges):
         edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the chains that lie within one batch, which spares the shuffles that work."""
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse the chains that lie within one task, which spares the shuffles that work."""
+    parents: dict = {}
     for batch in batches:
-        parents: dict = {}
         for ends in zip(*batch.to_pydict().values()):
             hub, node = sorted(_root(parents, end) for end in ends)
             if node != hub:
                 parents[node] = hub
-        nodes = list(parents)
+    if nodes := list(parents):
         yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], batch.schema)
 
 
