@@ -4,7 +4,7 @@ A ragged array is a flat array of values with ``offsets``, such that row i lies
 and i + 1. That is also how Arrow stores strings and lists, so conversions do not copy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,11 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def ranks_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand directly before it."""
+    return ranges(0, np.diff(run_offsets(values)))
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row of integers; 0 for an empty row."""
     return np.diff(offsets_of(values)[offsets])
@@ -68,6 +73,18 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, start := max(fitting, start + 1))
 
 
+def gathered_up(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join consecutive arrays until they have ``size`` rows. The last may have fewer."""
+    pending: list[np.ndarray] = []
+    for array in arrays:
+        pending.append(array)
+        if sum(map(len, pending)) >= size:
+            pending = [np.concatenate(pending)]
+            yield pending.pop()
+    if pending:
+        yield np.concatenate(pending)
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binary values without nulls as a ragged array of bytes."""
     texts = texts.cast(pa.large_binary())
@@ -82,6 +99,42 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def to_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of 64-bit integers as binary values: all first bytes, all second bytes, and so on.
+
+    In that order the equal high bytes of small or sorted numbers vanish under shuffle compression.
+    """
+    packed = np.zeros(8 * len(values), np.uint8)
+    for plane, places in zip(values.view(np.uint8).reshape(-1, 8).T, _plane_places(offsets)):
+        packed[places] = plane
+    return binary_array(packed, 8 * offsets)
+
+
+def from_planes(rows: pa.Array) -> np.ndarray:
+    """The unsigned integers of all rows that ``to_planes`` made."""
+    packed, offsets = bytes_of(rows)
+    planes = [packed[places] for places in _plane_places(offsets // 8)]
+    return np.column_stack(planes).view(np.uint64).ravel()
+
+
+def _plane_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    lengths = np.diff(offsets)
+    places, strides = ranges(8 * offsets[:-1], lengths), np.repeat(lengths, lengths)
+    for _ in range(8):
+        yield places
+        places += strides
+
+
+def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """A ragged array as one list per row."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def items_of(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers without nulls as a ragged array."""
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: the blank, and tab to carriage return."""
     return (data == 0x20) | (data - np.uint8(0x09) < 5)

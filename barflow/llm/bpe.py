@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from barflow.llm.arrays import bytes_of, offsets_of
+from barflow.llm.arrays import bytes_of, list_array, offsets_of
 from barflow.llm.tasks import PerWorker, record_array, sliced_udf, whole_text, with_fields
 from barflow.llm.tokenizer import (
     BYTE_LEVEL_WORDS,
@@ -147,7 +147,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, offsets = self._chunks.concatenated(texts)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view("<i4"))
+        return list_array(ids.view("<i4"), offsets)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._token_bytes) - 1

@@ -4,19 +4,58 @@ Each takes a folder with ``documents``, ``labels`` and ``embeddings`` as ``<name
 Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import BytePairTokenizer
+from barflow.llm.embedding_dedup import near_duplicate_vectors
+from barflow.llm.language_model import LanguageModel
+from barflow.llm.line_dedup import deduplicate_lines
+from barflow.llm.near_duplicates import near_duplicate_classes
 from barflow.llm.packing import pack_documents
+from barflow.llm.quality import ByteNetwork, fit_quality_model, score_quality
 from barflow.llm.token_counts import count_tokens
 from barflow.llm.token_store import TokenStore
 from barflow.llm.tokenizer import vocabulary_file
+from barflow.llm.vector_search import nearest_neighbours
 from barflow.session import work_folder
 from barflow.sources.dataset import table_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_LIMIT = 1024
+LANGUAGE_MODEL_FOLDS, QUALITY_FOLDS = 10, 5
+QUALITY_THRESHOLD = 0.3
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under an n-gram model of nine tenths of the corpus."""
+    documents = _documents(spark, data_dir).withColumn("held_out", held_out(LANGUAGE_MODEL_FOLDS))
+    model = LanguageModel.fit(documents.where(~F.col("held_out")))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a network trained on the labels of four fifths of the ids."""
+    documents = _documents(spark, data_dir)
+    return score_quality(documents, quality_model(documents, data_dir)).select(
+        "doc_id",
+        held_out(QUALITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one within two edits."""
+    return deduplicate_lines(_documents(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, data_dir)).drop("text")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +91,29 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the group that they connect."""
+    embeddings = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return near_duplicate_vectors(embeddings).drop("embedding")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def held_out(folds: int) -> Column:
+    """Whether a row is kept out of training: its id falls in fold 0, or it has no id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> ByteNetwork:
+    """The quality classifier, fitted on ``documents`` and the labels that are not held out."""
+    labels = _table(documents.sparkSession, data_dir, "labels")
+    return fit_quality_model(documents, labels.where(~held_out(QUALITY_FOLDS)))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

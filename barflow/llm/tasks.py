@@ -2,7 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,18 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def fingerprint(text: Column | str) -> Column:
+    """128 bits that stand for a text, as a record of its ``high`` and ``low`` half."""
+    return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def sliced_udf(
     compute: Callable[[pa.Array], pa.Array | np.ndarray], return_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -77,6 +90,39 @@ def runs(batch: pa.RecordBatch, key: str) -> Iterator[tuple[int, pa.RecordBatch]
         yield int(values[start]), batch[start:end]
 
 
+def served(
+    held: DataFrame,
+    requests: DataFrame,
+    key: str,
+    prepare: Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]],
+    schema: str,
+) -> DataFrame:
+    """Stream the ``requests`` of each integer ``key`` past the ``held`` rows of that key.
+
+    ``prepare`` turns a key's held rows, which must fit in memory, into a function that answers a
+    batch of its requests. Unlike in a cogroup, a key may have any number of requests.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in runs(batch, key))
+        for _, own in groupby(pieces, itemgetter(0)):
+            rows, answer = [], None
+            for is_request, part in (part for _, piece in own for part in runs(piece, "is_request")):
+                if not is_request:
+                    rows.append(part)
+                elif rows:
+                    answer = answer or prepare(pa.concat_batches(rows))
+                    yield from answer(part)
+
+    return (
+        held.withColumn("is_request", F.lit(0))
+        .unionByName(requests.withColumn("is_request", F.lit(1)), allowMissingColumns=True)
+        .repartition(shuffle_tasks(held.sparkSession), key)
+        .sortWithinPartitions(key, "is_request")
+        .mapInArrow(run, schema)
+    )
+
+
 class PerWorker[T]:
     """An object that each Python worker builds once and keeps from task to task.
 

@@ -51,3 +51,12 @@ def with_clashing_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def as_tuples(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows in a fixed order, whatever nulls they hold."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def edited(items: Sequence, edits: int, alphabet: Sequence, draw: random.Random) -> list:
+    """The items after so many random insertions, deletions and substitutions."""
+    items = list(items)
+    for _ in range(edits):
+        place, (removed, added) = draw.randint(0, len(items)), draw.choice([(0, 1), (1, 0), (1, 1)])
+        items[place : place + removed] = draw.choices(alphabet, k=added)
+    return items
