@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.skew import TASK_ROWS_SETTING, lookup_join
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured
 
 _LINKS_PER_TASK = 500_000
 
@@ -21,8 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Hubs themselves, and so nodes that are linked to no other, have no row.
     """
-    links = checkpointed(links.toDF("node", "hub").where(F.col("node") != F.col("hub")))
-    total = links.count()
+    links, total = measured(links.toDF("node", "hub").where("node != hub"), F.count("*"))
     if not total:
         return links
     tasks = ceil(total / int(links.sparkSession.conf.get(TASK_ROWS_SETTING, str(_LINKS_PER_TASK))))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barflow.operators.folds import Fold, Scope, Span
 from barflow.operators.skew import KeyLoad
 from barflow.schemas import SERIES_ORDER
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured
 
 SEGMENT = "_segment"
 _HOME = "_home_segment"
@@ -38,7 +38,7 @@ class Series:
         result = series.finish(lagged)
 
     ``keys`` and ``order`` must together identify a row. Making a series reads the key columns once
-    to find out whether any must be cut.
+    to find out whether any must be cut, unless their ``load`` is known.
     """
 
     def __init__(
@@ -48,13 +48,15 @@ class Series:
         order: Sequence[str] = SERIES_ORDER,
         before: int = 0,
         after: int = 0,
+        load: KeyLoad | None = None,
     ):
         self.keys, self.order = list(keys), list(order)
-        load = KeyLoad.measure(rows, keys)
-        self.row_count, self.is_cut = load.total, load.is_skewed
+        load = load or KeyLoad.measure(rows, keys)
+        self.row_count, self.longest, self.is_cut = load.total, load.largest, load.is_skewed
         if self.is_cut:
-            self._cuts = self._choose_cuts(rows, load.piece_rows, before, after)
-            self.rows = self._place(rows)
+            cuts = self._choose_cuts(rows, load.piece_rows, before, after)
+            self._cuts, most_cuts = measured(cuts, F.zeroifnull(F.max(F.size("_cuts"))))
+            self.rows = self._place(rows, most_cuts)
             self._partition = [*keys, SEGMENT]
         else:
             self.rows = rows.withColumn(SEGMENT, F.lit(0))
@@ -91,7 +93,7 @@ class Series:
             merged[name] = F.when(carried.isNull(), own).otherwise(both)
         return (
             rows.withColumns(local)
-            .join(F.broadcast(self._carries(rows, folds)), self._partition, "left")
+            .join(F.broadcast(checkpointed(self._carries(rows, folds))), self._partition, "left")
             .withColumns(merged)
             .drop("_carried")
         )
@@ -138,7 +140,7 @@ class Series:
             )
         )
         cuts = F.sort_array(F.collect_list(F.struct("at", "lent_from", "lent_until")))
-        return checkpointed(
+        return (
             marks.where((F.col("passed") > 0) & (F.col("passed") % stride == 0))
             .groupBy(*self.keys)
             .agg(
@@ -148,10 +150,9 @@ class Series:
             )
         )
 
-    def _place(self, rows: DataFrame) -> DataFrame:
+    def _place(self, rows: DataFrame, most_cuts: int) -> DataFrame:
         """Give each row its segment by binary search, and copy it to a neighbour that needs it."""
         position, home = F.struct(*self.order), F.col(_HOME)
-        most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
         placed = rows.join(F.broadcast(self._cuts), self.keys, "left").withColumn(_HOME, F.lit(0))
         for bit in reversed(range(most_cuts.bit_length())):
             further = home + (1 << bit)

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured
 
 TASK_ROWS_SETTING = "spark.barflow.taskRows"
 BROADCAST_BYTES_SETTING = "spark.barflow.broadcastBytes"
@@ -47,7 +47,12 @@ class KeyLoad(NamedTuple):
         """Count rows per key, in one pre-aggregated pass over the key columns."""
         counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
         total, largest = counts.agg(F.sum("size"), F.max("size")).first()
-        return cls(total or 0, largest or 0, rows_per_task(rows.sparkSession, total or 0))
+        return cls.of(rows.sparkSession, total or 0, largest or 0)
+
+    @classmethod
+    def of(cls, spark: SparkSession, total: int, largest: int) -> "KeyLoad":
+        """The load of rows that have been counted already."""
+        return cls(total, largest, rows_per_task(spark, total))
 
     @property
     def is_skewed(self) -> bool:
@@ -60,39 +65,74 @@ class KeyLoad(NamedTuple):
         return max(self.task_rows // PIECES_PER_TASK, ceil(self.total / MAX_SHARES))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much room a row of numbers, text, numeric arrays and records takes in memory."""
+
+    def room(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return sum((room(value[field.name], field.dataType) for field in kind), F.lit(16))
+        if isinstance(kind, StringType):
+            return 8 + F.zeroifnull(F.octet_length(value))
+        if isinstance(kind, ArrayType):
+            return 8 + F.zeroifnull(8 * F.array_size(value))
+        return F.lit(8)
+
+    return sum((room(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of numbers, text and numeric arrays measures small enough to broadcast."""
-    width = F.lit(8 * (len(rows.columns) + 2))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            width += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            width += F.zeroifnull(8 * F.array_size(field.name))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    """Whether a table measures small enough to broadcast."""
+    return Lookup.of_stored(rows).is_small
+
+
+class Lookup(NamedTuple):
+    """A table of one row per key that is cheap to read again, and a bound on its size."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Checkpoint ``rows``, and measure them on the way."""
+        return cls(*measured(rows, F.zeroifnull(F.sum(row_bytes(rows)))))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that are stored or checkpointed already."""
+        return cls(rows, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` with this table, however they spread over keys.
+
+        A small table is broadcast. A large one is shuffled, except for the entries of hot keys: those
+        are few, so they are broadcast and their rows stay where they are. ``how`` is inner, left,
+        left_semi or left_anti.
+        """
+        keys, lookup = list(keys), self.rows
+        if self.is_small:
+            return rows.join(F.broadcast(lookup), keys, how)
+        load = KeyLoad.measure(rows, keys)
+        if not load.is_skewed:
+            return rows.join(lookup, keys, how)
+
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+        hot_keys = F.broadcast(checkpointed(counts.where(F.col("size") > load.task_rows).select(keys)))
+        hot_entries = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
+        hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
+        return rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how).union(hot)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` of one row per key, however the rows spread over keys.
-
-    A small lookup is broadcast. A large one is shuffled, except for the entries of hot keys: those
-    are few, so they are broadcast and their rows stay where they are. ``how`` is inner, left,
-    left_semi or left_anti. The lookup is read more than once, so pass a stored or checkpointed one.
-    """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    load = KeyLoad.measure(rows, keys)
-    if not load.is_skewed:
-        return rows.join(lookup, keys, how)
-
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    hot_keys = F.broadcast(checkpointed(counts.where(F.col("size") > load.task_rows).select(keys)))
-    hot_entries = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
-    return rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how).unionByName(hot)
+    """:meth:`Lookup.join` with a ``lookup`` that is stored or checkpointed but not yet measured."""
+    return Lookup.of_stored(lookup).join(rows, keys, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -87,3 +87,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`checkpointed`, followed by some aggregates of the rows that cost no job of their own."""
+    observation = Observation()
+    named = {f"value{at}": aggregate for at, aggregate in enumerate(aggregates)}
+    stored = checkpointed(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    return stored, *map(observation.get.get, named)
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the copy is compressed and later jobs read only the columns they need.
+    """
+    path = work_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
