@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 _QUOTE = '"'
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+_CLOSED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
+
+
+def is_whole_record(text: Column) -> Column:
+    """Whether ``text`` is one record: no quoted field is left open, and no line ends outside one."""
+    return ~text.contains(_QUOTE) | text.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
 def split_lines(text: Column) -> Column:

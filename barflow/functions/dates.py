@@ -14,6 +14,7 @@ MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
+_WIDEST_OFFSET = 18
 
 
 class Month(NamedTuple):
@@ -25,7 +26,10 @@ class Month(NamedTuple):
     @classmethod
     def parse(cls, period: str) -> "Month":
         """The month written as ``YYYY-MM``."""
-        return cls.of(datetime.strptime(period, "%Y-%m"))
+        year, month = map(int, period.split("-"))
+        if not 1 <= month <= 12:
+            raise ValueError(f"{period!r} is not a month")
+        return cls(year, month)
 
     @classmethod
     def of(cls, instant: datetime) -> "Month":
@@ -68,6 +72,19 @@ def _parse_as(text: Column, pattern: str) -> Column:
     return F.when(F.year(utc_day(instant)).between(1, 9999), instant)
 
 
+def iso_text(instant: Column | str) -> Column:
+    """Text that :func:`parse_timestamp` reads as the same instant.
+
+    It is in UTC, except just outside the years 1 to 9999, where the widest offset brings it back in.
+    """
+    year = F.year(utc_day(instant))
+    hours = F.when(year < 1, _WIDEST_OFFSET).when(year > 9999, -_WIDEST_OFFSET).otherwise(0)
+    micros = F.unix_micros(instant) + hours * (MICROS_PER_DAY // 24)
+    local = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    zone = F.when(hours == 0, "Z").otherwise(F.format_string("%+03d:00", hours))
+    return F.concat(local.cast("string"), zone)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

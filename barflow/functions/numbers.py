@@ -38,12 +38,19 @@ def parse_integer(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Like :func:`parse_integer`, but also takes whole values written as ``100.0`` or ``1e2``."""
-    value = text.try_cast(f"decimal(38,{_LONG_DIGITS})")
-    significant = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    # With no more significant digits than a 64-bit integer has, the cast loses no fraction.
-    is_whole = (significant <= _LONG_DIGITS) & (value != 0) & (value % 1 == 0)
-    is_zero = (significant == 0) & text.contains("0")
-    spelled_out = F.when(is_zero, F.lit(0)).when(is_whole, value.try_cast("long"))
+    # The digits are rearranged as text. Arithmetic on "1e-999999999" would exhaust time or memory.
+    digits = F.regexp_replace(text, r"[eE].*|\D", "")
+    significant = F.btrim(digits, F.lit("0"))
+    zeros = (
+        F.zeroifnull(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"))
+        - F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+        + (F.length(digits) - F.length(F.rtrim(digits, F.lit("0"))))
+    )
+    sign = F.regexp_extract(text, r"\A *(-?)", 1)
+    plain = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    is_zero = (significant == "") & (digits != "")
+    is_whole = (significant != "") & zeros.between(0, _LONG_DIGITS)
+    spelled_out = F.when(is_zero, F.lit(0)).when(is_whole, plain.try_cast("long"))
     return F.coalesce(parse_integer(text), F.when(text.rlike(_NUMBER), spelled_out))
 
 
