@@ -1,35 +1,39 @@
 """Calm and turbulent phases, as the two states of a hidden Markov model (Hamilton, 1989).
 
-Returns are measured against their ticker's typical move, so one model serves all tickers. Series
-are packed into blocks of bounded length. Each Baum-Welch iteration runs the forward-backward pass
-on all blocks in parallel and sums nine numbers, from which the next model follows.
+Returns are measured against their ticker's typical move, so one model serves all tickers. They follow
+Student's t, whose heavy tails absorb bad ticks. Series are packed into blocks of bounded length. Each
+block is summed up as a 2 by 2 transfer matrix, and the products of the matrices before and after it
+are all that it needs of its neighbours, so inference is exact at any block size. Each Baum-Welch
+iteration runs on all blocks in parallel and sums nine numbers, from which the next model follows.
 """
 
 from collections.abc import Iterator
+from itertools import product
+from math import ceil, lgamma, log, pi
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from barflow.features.trend import add_returns
 from barflow.functions.numbers import finite
 from barflow.operators import folds
+from barflow.operators.scans import with_earlier
 from barflow.operators.series import Series
 from barflow.operators.skew import lookup_join
 from barflow.schemas import BAR_KEY, DOUBLE, SERIES_ORDER, schema_of
 from barflow.session import checkpointed
 
 CALM, TURBULENT = "calm", "turbulent"
-
-# About two years of daily bars. Phases are inferred within a block.
 BLOCK_ROWS = 512
+DEGREES_OF_FREEDOM = 8
 
-# In typical moves: the most that a bad tick counts for, and the least variance of a phase.
-_MAX_MOVE, _MIN_VARIANCE = 12.0, 0.05
-_PRIOR_VARIANCES = (2.0, 12.0)
+# In squared typical moves. The least spread keeps long flat runs from collapsing a phase to a point.
+_PRIOR_SPREADS, _MIN_SPREAD = (2.0, 12.0), 0.05
+_IDENTITY = [1.0, 0.0, 0.0, 1.0]
 
 _STATISTICS = (
     "log_likelihood",
@@ -38,88 +42,122 @@ _STATISTICS = (
 )
 
 
+class ReturnBlocks(NamedTuple):
+    """Runs of bars as arrays, and the most blocks that any ticker has."""
+
+    rows: DataFrame
+    longest: int
+
+
 class RegimeModel(NamedTuple):
-    """The chances of passing from phase to phase, and each phase's variance. Calm comes first."""
+    """The chances of passing from phase to phase, and each phase's squared scale. Calm comes first.
 
-    transitions: np.ndarray
-    variances: np.ndarray
+    Its methods take ``moves`` with a row per step and a column per block. NaN stands for a missing
+    return, and for the padding, where ``in_block`` is false. Only a ticker's last block is padded.
+    """
 
-    def infer(self, moves: np.ndarray, in_block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    transitions: np.ndarray
+    spreads: np.ndarray
+
+    def transfers(self, moves: np.ndarray) -> np.ndarray:
+        """Per block, up to a factor, the chance of its moves and last phase given the phase before."""
+        matrices = np.tile(np.eye(2), (moves.shape[1], 1, 1))
+        for likelihood in self._evidence(moves)[0]:
+            matrices = matrices @ self.transitions * likelihood[:, None]
+            matrices /= matrices.sum(axis=(1, 2), keepdims=True)
+        return matrices
+
+    def infer(
+        self, moves: np.ndarray, in_block: np.ndarray, earlier: np.ndarray, later: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each bar's phase probabilities, and the values of ``_STATISTICS``.
 
-        ``moves`` has a row per step and a column per block; NaN stands for a missing return, and
-        for the padding, where ``in_block`` is false.
+        ``earlier`` and ``later`` are the products of the transfers of each block's neighbours. The
+        phase before a ticker's first bar is drawn from the long-run shares of the phases.
         """
-        is_seen = ~np.isnan(moves)[..., None]
-        squares = np.nan_to_num(moves)[..., None] ** 2
-        density = np.exp(-squares / (2 * self.variances)) / np.sqrt(2 * np.pi * self.variances)
-        evidence = np.where(is_seen, np.maximum(density, 1e-100), 1.0)
-
-        forward, scales = np.empty_like(evidence), np.empty_like(squares)
-        entering = self.transitions[[1, 0], [0, 1]]
-        expected = entering / entering.sum()
+        evidence, log_factor, squares = self._evidence(moves)
+        forward, scales = np.empty((len(moves) + 1, *evidence.shape[1:])), np.empty_like(evidence)
+        entering = self.transitions[[1, 0], [0, 1]] @ earlier
+        forward[0] = entering / entering.sum(axis=1, keepdims=True)
         for step, likelihood in enumerate(evidence):
-            joint = expected * likelihood
+            joint = forward[step] @ self.transitions * likelihood
             scales[step] = joint.sum(axis=1, keepdims=True)
-            forward[step] = joint / scales[step]
-            expected = forward[step] @ self.transitions
+            forward[step + 1] = joint / scales[step]
 
         evidence /= scales
-        backward = np.ones_like(evidence)
+        backward, leaving = np.empty_like(evidence), later.sum(axis=2)
+        backward[-1] = leaving / (forward[-1] * leaving).sum(axis=1, keepdims=True)
         for step in range(len(moves) - 1, 0, -1):
             backward[step - 1] = (evidence[step] * backward[step]) @ self.transitions.T
 
-        phases = forward * backward
-        arriving = (evidence * backward * in_block[..., None])[1:]
+        phases, arriving = forward[1:] * backward, evidence * backward * in_block[..., None]
         steps = self.transitions * (forward[:-1].reshape(-1, 2).T @ arriving.reshape(-1, 2))
-        totals = [(phases * weight).sum(axis=(0, 1)) for weight in (is_seen, squares)]
-        return phases, np.concatenate([[np.log(scales).sum()], steps.ravel(), *totals])
+        totals = [(phases * by).sum(axis=(0, 1)) for by in (~np.isnan(moves)[..., None], squares)]
+        log_likelihood = np.log(scales[..., 0]).sum() + log_factor
+        return phases, np.concatenate([[log_likelihood], steps.ravel(), *totals])
 
     @classmethod
     def estimate(cls, statistics: np.ndarray) -> "RegimeModel":
         """The model that best explains the summed statistics, lightly smoothed."""
         steps = statistics[1:5].reshape(2, 2) + 1
         bars, squares = statistics[5:].reshape(2, 2)
-        variances = np.maximum((squares + _PRIOR_VARIANCES) / (bars + 1), _MIN_VARIANCE)
-        order = np.argsort(variances)
+        spreads = np.maximum((squares + _PRIOR_SPREADS) / (bars + 1), _MIN_SPREAD)
+        order = np.argsort(spreads)
         transitions = steps / steps.sum(axis=1, keepdims=True)
-        return cls(transitions[np.ix_(order, order)], variances[order])
+        return cls(transitions[np.ix_(order, order)], spreads[order])
+
+    def _evidence(self, moves: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        """Each move's scaled density per phase, the log of all scaling, and its weighted square."""
+        freedom, is_seen = DEGREES_OF_FREEDOM, ~np.isnan(moves)[..., None]
+        with np.errstate(divide="ignore"):
+            log_squares = 2 * np.log(np.abs(np.nan_to_num(moves)))[..., None]
+        surprise = np.logaddexp(0, log_squares - np.log(freedom * self.spreads))
+        peak = lgamma((freedom + 1) / 2) - lgamma(freedom / 2) - log(freedom * pi) / 2
+        log_density = is_seen * (peak - (np.log(self.spreads) + (freedom + 1) * surprise) / 2)
+        greatest = log_density.max(axis=2, keepdims=True)
+        squares = -(freedom + 1) * self.spreads * np.expm1(-surprise)
+        return np.exp(log_density - greatest), greatest.sum(), squares
 
 
-FIRST_GUESS = RegimeModel(np.array([[0.97, 0.03], [0.08, 0.92]]), np.array(_PRIOR_VARIANCES))
+FIRST_GUESS = RegimeModel(np.array([[0.97, 0.03], [0.08, 0.92]]), np.array(_PRIOR_SPREADS))
 
 
-def label_regimes(bars: DataFrame) -> DataFrame:
+def label_regimes(
+    bars: DataFrame, model: RegimeModel | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Every bar with its return, its ``regime`` and the probability ``p_turbulent``.
 
-    A label draws on later bars as well as earlier ones: it describes history and is no forecast.
+    Without a ``model``, one is fitted to the bars. A label draws on later bars as well as earlier
+    ones: it describes history and is no forecast.
     """
-    blocks = return_blocks(bars)
-    model = fit_regimes(blocks)
+    blocks = return_blocks(bars, block_rows)
+    model = model or fit_regimes(blocks)
 
     def with_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moves, in_block = _padded_moves(batch)
-            turbulent = model.infer(moves, in_block)[0][..., 1].T[in_block.T].clip(0, 1)
+            moves, in_block = _padded_moves(batch["daily_return"], batch["typical_move"])
+            phases, _ = model.infer(moves, in_block, *_neighbours(batch))
+            turbulent = phases[..., 1].T[in_block.T].clip(0, 1)
             offsets = np.concatenate([[0], in_block.sum(axis=0).cumsum()])
             yield batch.append_column("p_turbulent", pa.ListArray.from_arrays(offsets, turbulent))
 
-    schema = schema_of(blocks.schema, p_turbulent=ArrayType(DOUBLE))
-    scored = blocks.mapInArrow(with_chances, schema)
+    chained = _chained(blocks, model)
+    schema = schema_of(chained.schema, p_turbulent=ArrayType(DOUBLE))
+    scored = chained.mapInArrow(with_chances, schema)
     per_bar = F.inline(F.arrays_zip(*SERIES_ORDER, "daily_return", "p_turbulent"))
     regime = F.when(F.col("p_turbulent") > 0.5, TURBULENT).otherwise(CALM).alias("regime")
     return scored.select("ticker", per_bar).select(*BAR_KEY, "daily_return", regime, "p_turbulent")
 
 
-def return_blocks(bars: DataFrame) -> DataFrame:
-    """Runs of up to ``BLOCK_ROWS`` bars as arrays, with their ticker's ``typical_move``."""
+def return_blocks(bars: DataFrame, block_rows: int = BLOCK_ROWS) -> ReturnBlocks:
+    """Runs of up to ``block_rows`` bars, with their ticker's ``typical_move`` and block count."""
     series = Series(bars, before=1)
     rows = series.running(add_returns(series.rows, series.window), place=folds.total(F.lit(1)))
     packed = (*SERIES_ORDER, "daily_return")
     in_order = F.sort_array(F.collect_list(F.struct(*packed)))
     log_move = F.log(F.abs(finite("daily_return")))
     blocks = checkpointed(
-        rows.groupBy("ticker", F.ceil(F.col("place") / BLOCK_ROWS).alias("block")).agg(
+        rows.groupBy("ticker", F.floor((F.col("place") - 1) / block_rows).alias("block")).agg(
             *(in_order[name].alias(name) for name in packed),
             F.sum(log_move).alias("log_sum"),
             F.count(log_move).alias("moves"),
@@ -127,13 +165,15 @@ def return_blocks(bars: DataFrame) -> DataFrame:
     )
     # The geometric mean of the non-zero moves, which a few bad ticks hardly shift.
     typical = F.coalesce(F.exp(F.try_divide(F.sum("log_sum"), F.sum("moves"))), F.lit(1.0))
-    scales = checkpointed(blocks.groupBy("ticker").agg(typical.alias("typical_move")))
-    scaled = lookup_join(blocks, scales, ["ticker"])
-    return checkpointed(scaled.select("ticker", *packed, "typical_move"))
+    tickers = checkpointed(
+        blocks.groupBy("ticker").agg(typical.alias("typical_move"), F.max("block").alias("last"))
+    )
+    scaled = lookup_join(blocks, tickers, ["ticker"]).drop("log_sum", "moves")
+    return ReturnBlocks(checkpointed(scaled), ceil(series.longest / block_rows))
 
 
 def fit_regimes(
-    blocks: DataFrame, max_iterations: int = 30, tolerance: float = 1e-4
+    blocks: ReturnBlocks, max_iterations: int = 30, tolerance: float = 1e-4
 ) -> RegimeModel:
     """Baum-Welch, repeated until the log likelihood per bar gains less than ``tolerance``."""
     model, previous = FIRST_GUESS, -np.inf
@@ -147,22 +187,67 @@ def fit_regimes(
     return model
 
 
-def _expected_statistics(blocks: DataFrame, model: RegimeModel) -> np.ndarray:
+def _expected_statistics(blocks: ReturnBlocks, model: RegimeModel) -> np.ndarray:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            statistics = model.infer(*_padded_moves(batch))[1]
+            moves = _padded_moves(batch["daily_return"], batch["typical_move"])
+            statistics = model.infer(*moves, *_neighbours(batch))[1]
             yield pa.record_batch(list(statistics[:, None]), names=_STATISTICS)
 
-    schema = schema_of(**dict.fromkeys(_STATISTICS, DOUBLE))
-    partial_sums = blocks.select("daily_return", "typical_move").mapInArrow(per_batch, schema)
+    chained = _chained(blocks, model).select("daily_return", "typical_move", "earlier", "later")
+    partial_sums = chained.mapInArrow(per_batch, schema_of(**dict.fromkeys(_STATISTICS, DOUBLE)))
     return np.array(partial_sums.agg(*(F.zeroifnull(F.sum(name)) for name in _STATISTICS)).first())
 
 
-def _padded_moves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks of a batch side by side, as :meth:`RegimeModel.infer` takes them."""
-    lengths = batch["daily_return"].value_lengths().to_numpy()
+def _chained(blocks: ReturnBlocks, model: RegimeModel) -> DataFrame:
+    """Add the product of the ``earlier`` blocks' transfers, and the transposed one of the ``later``."""
+    ends = dict.fromkeys(("earlier", "later"), F.lit(_IDENTITY))
+    alone = blocks.rows.where(F.col("last") == 0).withColumns(ends)
+    if blocks.longest <= 1:
+        return alone
+
+    def transfers(returns: pa.Array, typical_moves: pa.Array) -> pa.Array:
+        cells = model.transfers(_padded_moves(returns, typical_moves)[0]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, 4), cells)
+
+    cut, block, last = blocks.rows.where(F.col("last") > 0), F.col("block"), F.col("last")
+    matrix = F.arrow_udf(transfers, ArrayType(DOUBLE))("daily_return", "typical_move")
+    both_ways = F.array(matrix, F.array(*(matrix[cell] for cell in (0, 2, 1, 3))))
+    is_forward = F.col("direction") == 0
+    links = cut.select("ticker", block, last, F.posexplode(both_ways).alias("direction", "value"))
+    links = links.withColumn("place", F.when(is_forward, block).otherwise(last - block))
+    products = (
+        with_earlier(links, ["ticker", "direction"], _matrix_product, blocks.longest)
+        .groupBy("ticker", "block")
+        .agg(
+            F.max(F.when(is_forward, F.col("earlier"))).alias("earlier"),
+            F.max(F.when(~is_forward, F.col("earlier"))).alias("later"),
+        )
+    )
+    return alone.unionByName(cut.join(products, ["ticker", "block"]))
+
+
+def _matrix_product(matrices: Column) -> Column:
+    """The product, up to a factor, of 2 by 2 matrices that are written row by row."""
+
+    def times(a: Column, b: Column) -> Column:
+        cells = [a[row] * b[col] + a[row + 1] * b[col + 2] for row, col in product((0, 2), (0, 1))]
+        total = (a[0] + a[2]) * (b[0] + b[1]) + (a[1] + a[3]) * (b[2] + b[3])
+        return F.array(*(cell / total for cell in cells))
+
+    return F.aggregate(matrices, F.lit(_IDENTITY), times)
+
+
+def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    earlier, later = (batch[name].flatten().to_numpy() for name in ("earlier", "later"))
+    return earlier.reshape(-1, 2, 2), later.reshape(-1, 2, 2).mT
+
+
+def _padded_moves(returns: pa.Array, typical_moves: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks side by side, as the methods of :class:`RegimeModel` take them."""
+    lengths = returns.value_lengths().to_numpy()
     in_block = np.arange(lengths.max()) < lengths[:, None]
     moves = np.full(in_block.shape, np.nan)
-    moves[in_block] = batch["daily_return"].flatten().to_numpy(zero_copy_only=False)
-    moves /= batch["typical_move"].to_numpy()[:, None]
-    return np.ascontiguousarray(moves.clip(-_MAX_MOVE, _MAX_MOVE).T), in_block.T
+    moves[in_block] = returns.flatten().to_numpy(zero_copy_only=False)
+    moves /= typical_moves.to_numpy()[:, None]
+    return np.ascontiguousarray(moves.T), in_block.T

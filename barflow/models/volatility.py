@@ -1,7 +1,7 @@
 """Forecasting volatility from the size of recent moves over several horizons (Corsi, 2009).
 
-The regression is on logarithms, which keeps bad ticks from dominating it, and it is solved from
-sums gathered in a single pass over the bars.
+Inputs and outcomes are logarithms and the loss is Huber's, so that a bad tick counts for little
+while a ticker that really is wild gets a wild forecast. Nothing is clipped.
 """
 
 from datetime import datetime
@@ -23,15 +23,20 @@ HORIZON = STANDARD.volatility_rows
 
 _MEMORIES = (5, 20, 60)
 
-# In percent: the most that one move or one volatility counts for, and what a new ticker is given.
-_MAX_MOVE, _MAX_VOLATILITY, _TYPICAL_MOVE = 10.0, 25.0, 1.0
+# In percent: the move that a ticker without any history is given.
+_TYPICAL_MOVE = 1.0
+
+# Errors in the logarithm beyond this count by their size rather than their square. Each pass of the
+# fit solves a weighted regression from sums, with the weights that the pass before it implies.
+_HUBER_LIMIT, _PASSES = 0.2, 4
+_LOG_OF_GREATEST_DOUBLE = 709.0
 
 
 def volatility_examples(bars: DataFrame) -> DataFrame:
     """The bars with a finite ``actual_volatility`` ten bars on, and ``inputs`` from their past."""
     series = Series(bars, before=max(_MEMORIES), after=HORIZON)
     window = series.window
-    move = _capped(F.abs(finite("daily_return")), _MAX_MOVE)
+    move = F.log1p(F.abs(finite("daily_return")))
     mean_moves = {f"move{rows}": F.avg(move).over(trailing(window, rows)) for rows in _MEMORIES}
     rows = add_features(series.rows, window).withColumns(
         {
@@ -40,9 +45,9 @@ def volatility_examples(bars: DataFrame) -> DataFrame:
             "outcome_date": F.lead("date", HORIZON).over(window),
         }
     )
-    fallback = F.coalesce(f"move{max(_MEMORIES)}", F.lit(_TYPICAL_MOVE))
-    levels = [_capped(finite("volatility_10d"), _MAX_VOLATILITY), *mean_moves]
-    inputs = F.array(*(F.log1p(F.coalesce(level, fallback)) for level in levels))
+    fallback = F.coalesce(f"move{max(_MEMORIES)}", F.log1p(F.lit(_TYPICAL_MOVE)))
+    levels = [F.log1p(finite("volatility_10d")), *mean_moves]
+    inputs = F.array(*(F.coalesce(level, fallback) for level in levels))
     examples = series.finish(rows).where(is_finite("actual_volatility"))
     return examples.select(*BAR_KEY, inputs.alias("inputs"), "actual_volatility", "outcome_date")
 
@@ -53,23 +58,30 @@ def forecast_volatility(bars: DataFrame, split: datetime, model_path: str) -> Da
     With nothing to train on there is no model, and the forecast is the current volatility.
     """
     earlier = _model_inputs(bars.where(F.col("date") < split))
-    training = checkpointed(earlier.select("features", "label"))
+    training = checkpointed(earlier.select("inputs", "features", "label"))
     later = _model_inputs(since(bars, split, max(_MEMORIES))).where(F.col("date") >= split)
     if training.isEmpty():
         scored = later.withColumn("prediction", F.col("inputs")[0])
     else:
-        LinearRegression(solver="normal", regParam=1e-4).fit(training).save(model_path)
+        _fit(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(later)
 
-    forecast = _capped(F.expm1(F.greatest("prediction", F.lit(0.0))), _MAX_VOLATILITY)
+    forecast = F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(_LOG_OF_GREATEST_DOUBLE)))
     return scored.select(*BAR_KEY, "actual_volatility", forecast.alias("predicted_volatility"))
 
 
 def _model_inputs(bars: DataFrame) -> DataFrame:
-    label = F.log1p(_capped(F.col("actual_volatility"), _MAX_VOLATILITY))
+    label = F.log1p("actual_volatility")
     features = array_to_vector(F.col("inputs"))
     return volatility_examples(bars).withColumns({"features": features, "label": label})
 
 
-def _capped(value: Column, limit: float) -> Column:
-    return F.when(value > limit, limit).otherwise(value)
+def _fit(training: DataFrame) -> LinearRegressionModel:
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    weight = F.lit(1.0)
+    for _ in range(_PASSES):
+        model = regression.fit(training.withColumn("weight", weight))
+        terms = (float(slope) * F.col("inputs")[at] for at, slope in enumerate(model.coefficients))
+        error = F.abs(F.col("label") - sum(terms, F.lit(model.intercept)))
+        weight = _HUBER_LIMIT / F.greatest(error, F.lit(_HUBER_LIMIT))
+    return model
