@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.features.trend import STANDARD, add_features
 from barflow.operators.ranking import top_rows
-from barflow.operators.skew import fits_broadcast, lookup_join
+from barflow.operators.skew import Lookup, fits_broadcast
 from barflow.schemas import PERIOD, SERIES_ORDER
-from barflow.session import checkpointed
 
 # A row and everything that its features depend on.
 TAIL_ROWS = STANDARD.lookback + 1
@@ -32,7 +31,7 @@ def lookback(stored: DataFrame, batch: DataFrame, count: int = TAIL_ROWS) -> Dat
     """For each ticker of the batch, its last ``count`` stored bars before its ``batch_start``."""
     starts = batch.groupBy("ticker").agg(F.min("date").alias("batch_start")).dropna()
     history = stored.select("ticker", "date", "close", "source_file")
-    history = lookup_join(history, checkpointed(starts), ["ticker"])
+    history = Lookup.of(starts).join(history, ["ticker"])
     return latest_rows(history.where(F.col("date") < F.col("batch_start")), count)
 
 
@@ -61,11 +60,16 @@ def cells_in_reach(stored: DataFrame, changes: DataFrame, reach: int) -> DataFra
         .groupBy(*CELL)
         .agg(F.sum("size").alias("size"), F.max("changed").alias("changed"))
     )
-    return census.select(
-        *CELL,
-        _follows_change([F.desc(name) for name in PERIOD], reach).alias("feeds"),
-        _follows_change([F.asc(name) for name in PERIOD], reach).alias("is_stale"),
-    ).where(F.col("feeds") | F.col("is_stale"))
+    return within_reach(census, reach).drop("size", "changed")
+
+
+def within_reach(census: DataFrame, reach: int) -> DataFrame:
+    """:func:`cells_in_reach` for cells whose ``size``, and whether they are ``changed``, is known."""
+    flags = {
+        "feeds": _follows_change([F.desc(name) for name in PERIOD], reach),
+        "is_stale": _follows_change([F.asc(name) for name in PERIOD], reach),
+    }
+    return census.withColumns(flags).where(F.col("feeds") | F.col("is_stale"))
 
 
 def _follows_change(order: list[Column], reach: int) -> Column:

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from barflow.features.history import CELL, cells_in_reach
 from barflow.features.trend import STANDARD, FeatureSpec, add_features, with_features
-from barflow.functions.dates import in_months, months_of, with_period
+from barflow.functions.dates import month_number, with_period
 from barflow.functions.numbers import finite
 from barflow.operators.columns import stacked
 from barflow.operators.series import Series
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import KeyLoad, Lookup, row_bytes
 from barflow.schemas import BAR_KEY, SERIES_ORDER
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured
 
 _COMPARED = ("daily_return", "trend_label", "ma10", "ma20", "volatility_10d")
 _RELATIVE_TOLERANCE = 1e-9
 
 
-def merged_features(stored: DataFrame, batch: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+def merged_features(
+    stored: DataFrame, batch: DataFrame, spec: FeatureSpec = STANDARD, load: KeyLoad | None = None
+) -> DataFrame:
     """Features over both inputs, a batch row replacing the stored row of its key.
 
     ``rows_since_batch`` is 0 for a batch row. For a stored row it is the distance to the nearest
@@ -26,7 +28,8 @@ def merged_features(stored: DataFrame, batch: DataFrame, spec: FeatureSpec = STA
     """
     rows = stacked(stored, batch.withColumn("is_new", F.lit(True))).fillna(False, "is_new")
     # Every other row may turn out to be replaced.
-    series = Series(rows, order=(*SERIES_ORDER, "is_new"), before=2 * spec.lookback + 1, after=1)
+    reach = 2 * spec.lookback + 1
+    series = Series(rows, order=(*SERIES_ORDER, "is_new"), before=reach, after=1, load=load)
     window, key = series.window, F.struct(*SERIES_ORDER)
     current = (
         series.rows.withColumn("is_replaced", F.lead(key).over(window).eqNullSafe(key))
@@ -77,8 +80,10 @@ def _by_month(stored: DataFrame) -> DataFrame:
 
 
 def _closes_in(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    cells = checkpointed(cells.select(*CELL))
-    nearby = lookup_join(stored.where(in_months(months_of(cells))), cells, CELL, "left_semi")
+    cells = cells.select(*CELL)
+    cells, size, months = measured(cells, F.sum(row_bytes(cells)), F.collect_set(month_number()))
+    in_reach = stored.where(month_number().isin(list(months)))
+    nearby = Lookup(cells, size or 0).join(in_reach, CELL, "left_semi")
     return nearby.select(*BAR_KEY, "close")
 
 

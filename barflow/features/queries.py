@@ -6,6 +6,7 @@ from barflow.features.calendar_spans import calendar_features
 from barflow.features.exponential import exponential_averages
 from barflow.features.history import lookback
 from barflow.features.incremental import batch_features, cold_start_errors, pending_repairs
+from barflow.features.point_in_time import features_as_known
 from barflow.features.splits import split_adjusted
 from barflow.features.trend import FeatureSpec, with_features
 from barflow.operators.keys import deduplicate
@@ -63,6 +64,12 @@ def late_bar_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_repairs(_incoming_batch(spark, data_dir), stored)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's latest features as known after every delivery, free of later corrections."""
+    deliveries = read_table(spark, data_dir, "incoming_bars")
+    return features_as_known(stored_bars(spark, data_dir), deliveries)
+
+
 def cold_start_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many features would be wrong if it were loaded without its history."""
     return cold_start_errors(stored_bars(spark, data_dir))

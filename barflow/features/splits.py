@@ -1,6 +1,7 @@
 """Undoing share splits that the vendor left unadjusted, which would otherwise read as crashes."""
 
 from collections.abc import Sequence
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +11,70 @@ from barflow.operators import folds
 from barflow.operators.folds import Span
 from barflow.operators.series import Series
 from barflow.schemas import BAR_KEY
+from barflow.session import staged
 
 # New shares per old share in the usual splits and reverse splits.
-SPLIT_RATIOS = (2.0, 3.0, 4.0, 5.0, 10.0, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10)
+_WHOLE_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+SPLIT_RATIOS = (1.5, *map(float, _WHOLE_RATIOS), *(1 / ratio for ratio in _WHOLE_RATIOS))
+
+# A price level is the median of this many closes, or of as few as still outvote one bad tick.
+LEVEL_CLOSES, LEAST_LEVEL_CLOSES = 5, 3
+_ECHO_ROWS = LEVEL_CLOSES // 2
 
 
 def split_adjusted(
-    bars: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = 0.08
+    bars: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = 0.1
 ) -> DataFrame:
     """The bars with a usable close, restated in each ticker's latest shares as ``adjusted_close``.
 
-    A bar has a ``split_ratio`` if the close steps by one of ``ratios`` there, within ``tolerance``,
-    and is steady just before and just after. A bad tick is neither: it returns at once.
+    Bars of one instant count as one close, their median. A step from one close to the next counts
+    only as far as the price levels before and after it bear it out, so a bad tick counts for nothing.
+    It is a split if its logarithm lies within ``tolerance``, as a share, of that of the nearest of
+    ``ratios``. The bars of that instant then have the ``split_ratio``.
     """
-    series = Series(bars.where(is_price(F.col("close"))), before=2, after=1)
-    earlier, previous, following = (F.lag("close", rows).over(series.window) for rows in (2, 1, -1))
-    close = F.col("close")
-
-    def is_near(value: Column, target: Column) -> Column:
-        return F.abs(value / target - 1) <= tolerance
-
-    ratio = F.coalesce(*(F.when(is_near(previous / close, F.lit(r)), r) for r in ratios))
-    is_steady = is_near(previous, earlier) & is_near(following, close)
-    stepped = series.rows.withColumn("split_ratio", F.when(is_steady, ratio))
-    later_splits = folds.total(F.log("split_ratio"), Span.LATER)
-    adjusted = close / F.exp(F.zeroifnull("log_ratio"))
-    return series.running(stepped, log_ratio=later_splits).select(
+    priced = bars.where(is_price(F.col("close"))).select(*BAR_KEY, "close")
+    closes = priced.groupBy("ticker", "date").agg(F.log(F.median("close")).alias("level"))
+    reach = LEVEL_CLOSES + _ECHO_ROWS
+    series = Series(staged(closes, "closes"), order=["date"], before=reach, after=LEVEL_CLOSES)
+    window = series.window
+
+    def levels(first: int, last: int) -> Column:
+        return F.sort_array(F.collect_list("level").over(window.rowsBetween(first, last)))
+
+    stepped = series.rows.withColumns(
+        {
+            "step": F.lag("level").over(window) - F.col("level"),
+            "before": levels(-LEVEL_CLOSES, -1),
+            "after": levels(0, LEVEL_CLOSES - 1),
+        }
+    )
+    step, shift = F.col("step"), _middle("before") - _middle("after")
+    lasting = F.when(step * shift > 0, F.signum(step) * F.least(F.abs(step), F.abs(shift)))
+    found = stepped.withColumn("lasting", lasting).withColumn(
+        "ratio", _nearest_ratio(F.col("lasting"), ratios, tolerance)
+    )
+    # Right after a split the earlier level is still the old one, so a bad tick there would echo it.
+    is_echo = F.count("ratio").over(window.rowsBetween(-_ECHO_ROWS, -1)) > 0
+    splits = found.select(*series.rows.columns, F.when(~is_echo, F.col("ratio")).alias("split_ratio"))
+    factors = series.running(splits, log_ratio=folds.total(F.log("split_ratio"), Span.LATER))
+    adjusted = F.col("close") / F.exp(F.zeroifnull("log_ratio"))
+    return priced.join(factors, ["ticker", "date"]).select(
         *BAR_KEY, "close", "split_ratio", adjusted.alias("adjusted_close")
     )
+
+
+def _middle(ascending: str) -> Column:
+    size = F.size(ascending)
+    return F.when(size >= LEAST_LEVEL_CLOSES, F.get(ascending, F.shiftright(size, 1)))
+
+
+def _nearest_ratio(log_step: Column, ratios: Sequence[float], tolerance: float) -> Column:
+    nearest = F.array_min(
+        F.transform(
+            F.lit(list(map(float, ratios))),
+            lambda ratio: F.struct(F.abs(log_step - F.log(ratio)).alias("gap"), ratio.alias("ratio")),
+        )
+    )
+    is_large = F.abs(log_step) >= (1 - tolerance) * min(abs(log(ratio)) for ratio in ratios)
+    is_near = nearest["gap"] <= tolerance * F.abs(F.log(nearest["ratio"]))
+    return F.when(is_large & is_near, nearest["ratio"])

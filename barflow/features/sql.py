@@ -1,5 +1,6 @@
 """What the feature queries return, as plain DuckDB SQL."""
 
+from barflow.features.splits import SPLIT_RATIOS
 from barflow.sql import (
     FEATURE_COLUMNS,
     KEY,
@@ -30,20 +31,37 @@ WINDOW short AS (PARTITION BY ticker ORDER BY epoch_us(date) RANGE 10 * 86400000
 """
 
 SPLIT_ADJUSTED_CLOSES = f"""
-SELECT {KEY}, close, split_ratio, close / coalesce(
-    product(split_ratio) OVER (series ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1
-) AS adjusted_close
-FROM (
-    SELECT *, [
-        ratio FOR ratio IN [2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10]
-        IF is_steady AND abs(step / ratio - 1) <= 0.08
-    ][1] AS split_ratio
+WITH steps AS (
+    SELECT ticker, date, lag(level) OVER days - level AS step,
+        list_sort(list(level) OVER (days ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)) AS old,
+        list_sort(list(level) OVER (days ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)) AS new
     FROM (
-        SELECT *, lag(close) OVER series / close AS step,
-            abs(lag(close) OVER series / lag(close, 2) OVER series - 1) <= 0.08
-                AND abs(lead(close) OVER series / close - 1) <= 0.08 AS is_steady
-        FROM stored_bars WHERE isfinite(close) AND close > 0 {SERIES}))
-{SERIES}
+        SELECT ticker, date, ln(median(close)) AS level FROM stored_bars
+        WHERE isfinite(close) AND close > 0 GROUP BY ALL)
+    WINDOW days AS (PARTITION BY ticker ORDER BY date)),
+sized AS (
+    SELECT ticker, date, old[len(old) // 2 + 1] - new[len(new) // 2 + 1] AS shift,
+        if(least(len(old), len(new)) >= 3 AND step * shift > 0,
+           if(abs(step) < abs(shift), step, shift), NULL) AS lasting
+    FROM steps),
+matched AS (
+    SELECT ticker, date, if(gap <= 0.1 * abs(ln(nearest)), nearest, NULL) AS ratio FROM (
+        SELECT ticker, date, min(abs(lasting - ln(usual))) AS gap,
+            arg_min(usual, abs(lasting - ln(usual))) AS nearest
+        FROM (SELECT *, unnest({list(map(str, SPLIT_RATIOS))})::DOUBLE AS usual FROM sized)
+        GROUP BY ALL)),
+splits AS (
+    SELECT ticker, date,
+        if(count(ratio) OVER (days ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) = 0, ratio, NULL)
+            AS split_ratio
+    FROM matched WINDOW days AS (PARTITION BY ticker ORDER BY date))
+SELECT {KEY}, close, split_ratio, close / coalesce(later, 1) AS adjusted_close
+FROM stored_bars JOIN (
+    SELECT *, product(split_ratio) OVER (
+        PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+    FROM splits
+) USING (ticker, date)
+WHERE isfinite(close) AND close > 0
 """
 
 LOOKBACK_ROWS = f"""
@@ -74,6 +92,27 @@ JOIN (
 WHERE NOT is_new AND rows_since_batch > 0
 """
 
+_ONE_SERIES_PER_DELIVERY = f"""(
+    SELECT date, source_file, close, ticker AS symbol, known_from, known_to,
+        struct_pack(ticker, known_from) AS ticker
+    FROM (
+        SELECT * FROM (
+            SELECT *, lead(known_from) OVER (PARTITION BY ticker ORDER BY known_from) AS known_to
+            FROM (SELECT DISTINCT ticker, arrived_at AS known_from FROM incoming_bars
+                  WHERE date IS NOT NULL))
+        JOIN (FROM stored_bars UNION ALL BY NAME FROM incoming_bars) USING (ticker)
+        WHERE date IS NOT NULL AND coalesce(arrived_at <= known_from, true)
+        QUALIFY row_number() OVER (PARTITION BY {KEY}, known_from ORDER BY
+            arrived_at DESC, open DESC, high DESC, low DESC, close DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY symbol, known_from {NEWEST_FIRST}) <= 20)"""
+
+POINT_IN_TIME_FEATURES = f"""
+SELECT symbol AS ticker, known_from, known_to, date, source_file, close,
+    prev_close, daily_return, trend_label, ma10, ma20, volatility_10d
+FROM {features_of(_ONE_SERIES_PER_DELIVERY)}
+QUALIFY row_number() OVER (PARTITION BY symbol, known_from {NEWEST_FIRST}) = 1
+"""
+
 _ONE_SERIES_PER_FILE = """(
     SELECT date, close, source_file, ticker AS symbol, [ticker, source_file] AS ticker
     FROM stored_bars)"""
