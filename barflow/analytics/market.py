@@ -30,6 +30,15 @@ def along_days() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("day")
 
 
+def day_closes(bars: DataFrame) -> DataFrame:
+    """Per ticker and UTC ``day``, the last usable ``close``."""
+    return (
+        bars.where(is_price(F.col("close")))
+        .groupBy("ticker", utc_day("date").alias("day"))
+        .agg(F.max_by("close", F.struct(*SERIES_ORDER)).alias("close"))
+    )
+
+
 def day_returns(bars: DataFrame) -> DataFrame:
     """Per ticker and UTC ``day``, the last usable ``close``, its ``day_return`` and trend label.
 
@@ -37,9 +46,7 @@ def day_returns(bars: DataFrame) -> DataFrame:
     and are left out.
     """
     return (
-        bars.where(is_price(F.col("close")))
-        .groupBy("ticker", utc_day("date").alias("day"))
-        .agg(F.max_by("close", F.struct(*SERIES_ORDER)).alias("close"))
+        day_closes(bars)
         .withColumn("day_return", percent_change(F.col("close"), previous_close(along_days())))
         .where(F.isnotnull("day_return"))
         .withColumn("trend_label", trend_label(F.col("day_return")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.analytics import identity, market, risk, signals, similarity, sketches, summaries
+from barflow.analytics.backtest import crossover_backtest
 from barflow.analytics.swings import swings
 from barflow.sources.dataset import stored_bars
 
@@ -52,6 +53,11 @@ def crossover_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.crossover_outcomes(stored_bars(spark, data_dir))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, holding tickers from a golden to a death cross against holding them all."""
+    return crossover_backtest(stored_bars(spark, data_dir))
+
+
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series cut into runs of the same trend label."""
     return signals.streaks(stored_bars(spark, data_dir))

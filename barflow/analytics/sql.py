@@ -9,6 +9,7 @@ from barflow.sql import (
     PERIOD_KEY,
     SERIES,
     STORED_FEATURES,
+    UTC_DAY,
     YEAR_AND_MONTH,
 )
 
@@ -95,6 +96,29 @@ WHERE isfinite(close) AND close > 0 AND isfinite(later) AND later > 0
 GROUP BY ALL
 """
 
+PORTFOLIO_BACKTEST = f"""
+WITH signals AS (
+    SELECT ticker, {UTC_DAY} AS day, last(signal ORDER BY date, source_file) AS signal
+    FROM ({CROSSOVER_SIGNALS}) GROUP BY ALL),
+closing_days AS (
+    SELECT *, lag(day) OVER (PARTITION BY ticker ORDER BY day) AS day_before FROM (
+        SELECT DISTINCT ticker, {UTC_DAY} AS day FROM stored_bars
+        WHERE isfinite(close) AND close > 0)),
+positions AS (
+    SELECT own.day, day_return, coalesce(signal = 'golden', false) AS held,
+        lag(held, 1, false) OVER (PARTITION BY own.ticker ORDER BY own.day) AS held_before
+    FROM (FROM {DAY_RETURNS} JOIN closing_days USING (ticker, day)) AS own
+    ASOF LEFT JOIN signals ON own.ticker = signals.ticker AND day_before >= signals.day)
+SELECT *, product(1 + strategy_return / 100) OVER (ORDER BY day) AS strategy_value,
+    product(1 + market_return / 100) OVER (ORDER BY day) AS market_value
+FROM (
+    SELECT day, count(*) AS ticker_count, count(*) FILTER (held) AS held_count,
+        count(*) FILTER (held <> held_before) AS trades,
+        coalesce(sum(day_return) FILTER (held), 0) / count(*) AS strategy_return,
+        avg(day_return) AS market_return
+    FROM positions GROUP BY day)
+"""
+
 TREND_STREAKS = f"""
 SELECT ticker, streak, trend_label, min(date) AS start_date, max(date) AS end_date,
     count(*) AS bar_count, last(close ORDER BY date, source_file) AS end_close
