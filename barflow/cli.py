@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barflow.functions.dates import Month
 from barflow.functions.trends import LABELS
 from barflow.plans import batches, ingest
+from barflow.plans.database_load import RelationalWarehouse, load_into_database
 from barflow.plans.scheduled import RAW, run_once
 from barflow.plans.transform import transform_pending
 from barflow.registry import named_queries
@@ -37,7 +38,7 @@ def _run(options: argparse.Namespace) -> None:
         limit=options.months,
         database=options.database,
         date_formats=options.date_format,
-        multiline=not options.single_line,
+        target=_relational(options),
     )
     _print_months(report.months)
     _print_verdicts(report.files)
@@ -46,7 +47,7 @@ def _run(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Publish and record months of the source, without its rows that lack a date or ticker."""
     lake, ledger = _lake(options), _warehouse(options).month_ledger
-    source = read_source(lake.spark, options.source, multiline=not options.single_line)
+    source = read_source(lake.spark, options.source)
     bars = ingest.dated_bars(source, options.date_format).dropna(subset="ticker")
     if options.revisions:
         statuses = ingest.ingest_revisions(bars, lake, ledger)
@@ -57,7 +58,10 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _transform(options: argparse.Namespace) -> None:
     """Load the lake's new and changed files into the feature table."""
-    _print_verdicts(transform_pending(_lake(options), _warehouse(options)))
+    if target := _relational(options):
+        _print_verdicts(load_into_database(_lake(options), target))
+    else:
+        _print_verdicts(transform_pending(_lake(options), _warehouse(options)))
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -75,6 +79,12 @@ def _repair(options: argparse.Namespace) -> None:
     print(f"Rows repaired: {batches.repair_stale_features(_warehouse(options))}")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that loads have left in the feature table."""
+    months = _warehouse(options).features.store.compact()
+    print(f"Months compacted: {', '.join(map(str, months)) or 'none'}")
+
+
 def _read(options: argparse.Namespace) -> None:
     """Read rows of the feature table by date, month or trend label."""
     features = _warehouse(options).features
@@ -101,6 +111,12 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(create_session(), options.warehouse, options.database)
 
 
+def _relational(options: argparse.Namespace) -> RelationalWarehouse | None:
+    if not options.jdbc_url:
+        return None
+    return RelationalWarehouse.at(create_session(), options.jdbc_url, *options.jdbc_tables)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -124,16 +140,16 @@ def _month_limit(text: str) -> int | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, lake, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, lake, warehouse, target, output = groups
     source.add_argument("--source", required=True, help="the vendor's CSV or Parquet history")
     source.add_argument("--months", type=_month_limit, default=1, help="how many to take, or 'all'")
     source.add_argument("--date-format", action="append", default=[], help="a pattern beside ISO")
-    source.add_argument(
-        "--single-line", action="store_true", help="no field spans lines, so tasks can share a file"
-    )
     lake.add_argument("--lake", required=True, help=f"the folder whose {RAW}/ holds the CSV files")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the tables")
     warehouse.add_argument("--database", help="the name of the warehouse in Spark SQL")
+    target.add_argument("--jdbc-url", help="append features and file ledger to this database instead")
+    target.add_argument("--jdbc-tables", nargs=2, default=[], metavar=("FEATURES", "LEDGER"))
     output.add_argument("--output", help="a new folder to write the rows to, as Parquet")
 
     parser = argparse.ArgumentParser(prog="barflow", description="Price-bar jobs on Spark.")
@@ -145,14 +161,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("run", _run, source, lake, warehouse)
+    command("run", _run, source, lake, warehouse, target)
     command("ingest", _ingest, source, lake, warehouse).add_argument(
         "--revisions", action="store_true", help="revisit all months and republish changed ones"
     )
-    command("transform", _transform, lake, warehouse)
+    command("transform", _transform, lake, warehouse, target)
     command("watch", _watch, lake, warehouse).add_argument("--checkpoint", required=True)
     command("roll-back", _roll_back, warehouse)
     command("repair", _repair, warehouse)
+    command("compact", _compact, warehouse)
     read = command("read", _read, warehouse, output)
     read.add_argument("--start", type=datetime.fromisoformat, help="the first instant, in UTC")
     read.add_argument("--end", type=datetime.fromisoformat, help="the first instant to leave out")

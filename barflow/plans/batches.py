@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.features.incremental import batch_features
+from barflow.functions.dates import in_months, months_of, with_period
 from barflow.operators.keys import ALREADY_STORED, NULL_KEY, deduplicate, has_key, key_checks
 from barflow.operators.skew import lookup_join
 from barflow.quality.feature_audit import stale_rows
@@ -26,7 +26,8 @@ def append_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     A file with a null key, or with a key that is already stored, is refused whole. Returns each
     ``source_file`` with its ``status`` and ``input_rows``.
     """
-    stored = warehouse.features.read()
+    months = months_of(with_period(batch.where(has_key())))
+    stored = warehouse.features.read().where(in_months(months))
     status = (
         F.when(F.max(NULL_KEY), NULL_KEY)
         .when(F.max(ALREADY_STORED), ALREADY_STORED)
@@ -40,7 +41,7 @@ def append_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     refused = verdicts.where(F.col("status") != APPENDED).select("source_file")
     accepted = lookup_join(batch, refused, ["source_file"], "left_anti")
     bars = checkpointed(deduplicate(accepted).select(STORED_BAR.names))
-    warehouse.features.table.append(batch_features(bars, stored))
+    warehouse.features.append(bars)
     return verdicts
 
 
@@ -51,7 +52,7 @@ def roll_back_unrecorded(warehouse: Warehouse) -> DataFrame:
     ``source_file`` values that were removed.
     """
     recorded = warehouse.file_ledger.read().select(F.col("file_name").alias("source_file"))
-    loaded = warehouse.features.read().select("source_file").distinct()
+    loaded = warehouse.features.store.index.read().select("source_file").distinct()
     unrecorded = checkpointed(loaded.join(recorded, "source_file", "left_anti"))
     if not unrecorded.isEmpty():
         warehouse.features.delete_files(unrecorded)

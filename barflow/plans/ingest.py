@@ -48,9 +48,8 @@ def month_checksums(bars: DataFrame) -> DataFrame:
 
 
 def publish_months(bars: DataFrame, lake: Lake, months: Sequence[Month]) -> None:
-    """Publish a chunk for each of ``months`` that has none yet."""
-    if months:
-        chunks.publish_missing(lake, bars.where(in_months(months)), chunks.month_chunk_name())
+    """Publish a chunk for each of ``months`` that has neither a chunk nor a plain file yet."""
+    chunks.publish_missing_months(lake, bars, months)
 
 
 def record_months(
@@ -58,7 +57,7 @@ def record_months(
 ) -> None:
     """Record published months. Checksums are taken from the chunks, so they describe the lake."""
     if months:
-        ledger.record(month_checksums(chunks.read_chunks(lake, months)), at)
+        ledger.record(month_checksums(chunks.read_chunks(lake, months).where(in_months(months))), at)
 
 
 def ingest_months(

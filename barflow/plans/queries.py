@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.features.trend import with_features
 from barflow.functions.dates import in_months, months_of, utc_day
 from barflow.functions.numbers import finite
+from barflow.operators.skew import lookup_join
 from barflow.plans import batches, ingest, transform
+from barflow.plans.database_load import load_into_database
 from barflow.plans.scheduled import run_once
 from barflow.quality.feature_audit import stale_rows
-from barflow.schemas import PERIOD
+from barflow.schemas import FEATURE_ROW, PERIOD
+from barflow.session import checkpointed
 from barflow.sources.chunks import month_chunk_name, read_chunks
 from barflow.sources.dataset import table_path
 from barflow.sources.lake import CSV_SUFFIX
@@ -102,6 +106,18 @@ def transform_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.warehouse.features.read()
 
 
+def load_lake_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the lake's pending files to a filled relational warehouse, and return its rows."""
+    space = Workspace(spark, data_dir).restore("lake_files")
+    features, ledger = space.database
+    features.insert(with_features(space.table("stored_bars")))
+    ledger.insert(space.table("file_ledger"))
+    load_into_database(space.lake, space.database, RUN_TIME)
+    checksums = checkpointed(ledger.read().select(F.col("file_name").alias("source_file"), "checksum"))
+    rows = lookup_join(features.read(), checksums, ["source_file"], "left")
+    return rows.select(*FEATURE_ROW.names, "checksum")
+
+
 def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake, then a second wave of late, restated, shortened and repaired uploads."""
     space = Workspace(spark, data_dir)

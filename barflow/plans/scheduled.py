@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.dates import Month
 from barflow.plans import ingest
+from barflow.plans.database_load import RelationalWarehouse, load_into_database
 from barflow.plans.transform import transform_pending
 from barflow.sources import snapshot
 from barflow.sources.lake import Lake
@@ -34,7 +35,7 @@ def run_once(
     at: datetime | None = None,
     database: str | None = None,
     date_formats: Sequence[str] = (),
-    multiline: bool = True,
+    target: RelationalWarehouse | None = None,
 ) -> RunReport:
     """Land the source once, ingest its next ``limit`` months (None: all), and load pending files.
 
@@ -42,13 +43,15 @@ def run_once(
     Rows without a valid date or a ticker stay in the snapshot's quarantine folder, since one of
     them would have its whole month rejected. Every step skips what is already done: a failed run
     is simply run again, and a run that is caught up changes nothing.
+
+    With a ``target``, features and file ledger live in that database instead of the warehouse.
     """
     warehouse = Warehouse(spark, warehouse_root, database)
     warehouse.set_up()
 
     landing = f"{lake_root}/{SNAPSHOT}"
     if not snapshot.is_landed(spark, landing):
-        history = snapshot.read_source(spark, source, multiline)
+        history = snapshot.read_source(spark, source)
         snapshot.land_by_month(history, landing, date_formats)
 
     lake, ledger = Lake(spark, f"{lake_root}/{RAW}"), warehouse.month_ledger
@@ -56,4 +59,6 @@ def run_once(
     bars = ingest.dated_bars(snapshot.read_snapshot(spark, landing, months))
     ingest.publish_months(bars, lake, months)
     ingest.record_months(lake, ledger, months, at)
+    if target:
+        return RunReport(months, load_into_database(lake, target, at))
     return RunReport(months, transform_pending(lake, warehouse, at))

@@ -3,6 +3,7 @@
 from barflow.sql import (
     AFTER_LEDGER,
     BATCH,
+    FEATURE_COLUMNS,
     FIRST_RUN,
     HISTORY,
     KEY,
@@ -12,6 +13,7 @@ from barflow.sql import (
     SECOND_RUN,
     STORED_COLUMNS,
     STORED_FEATURES,
+    checksums_of,
     feature_table_of,
     features_of,
     raw_bars_of,
@@ -86,6 +88,20 @@ SELECT *, (SELECT count(*) FROM bars WHERE source_file = file_name) AS row_count
     UNION ALL SELECT * FROM file_ledger ANTI JOIN loaded USING (file_name))
 """
 
+LOAD_LAKE_INTO_DATABASE = f"""
+WITH offered AS (
+    SELECT {STORED_COLUMNS} FROM {_LAKE_BARS} SEMI JOIN (
+        FROM {checksums_of("lake_files")} ANTI JOIN file_ledger USING (file_name, checksum)
+    ) ON source_file = file_name),
+appended AS (
+    FROM offered ANTI JOIN (FROM offered SEMI JOIN stored_bars USING ({KEY})) USING (source_file))
+SELECT {FEATURE_COLUMNS}, checksum FROM (
+    {feature_table_of("stored_bars")}
+    UNION ALL {feature_table_of("(FROM stored_bars UNION ALL BY NAME FROM appended)")}
+    SEMI JOIN appended USING ({KEY}))
+LEFT JOIN file_ledger ON source_file = file_name
+"""
+
 RELOAD_CHANGED_FILES = f"""
 WITH replaced AS (SELECT file_name FROM {verdicts_of("lake_updates")} WHERE status = 'ok'),
 bars AS (

@@ -9,19 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month, period_key
-from barflow.operators.columns import conform, no_rows
+from barflow.functions.dates import Month, in_months, iso_text, period_key, with_period
+from barflow.operators.columns import conform, no_rows, stacked
 from barflow.operators.skew import lookup_join
 from barflow.schemas import CHUNK_ROW
-from barflow.session import checkpointed, overridden
 from barflow.sources import csv_format, paths
-from barflow.sources.lake import CHUNK_COLUMN, CSV_SUFFIX, Lake, file_name_of
+from barflow.sources.lake import CHUNK_COLUMN, CSV_SUFFIX, PREFIX_COLUMN, Lake
+from barflow.sources.raw_files import parse_lines
 
-# A longer name might not fit a file system's 255 bytes once escaped, and is stored as its digest.
-_MAX_NAME_LENGTH = 140
-
-# Chunks are no stream's output. Looking for a stream's log below a pattern only logs an error.
-_PLAIN_FOLDERS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+# So much of an encoded name goes into one folder. Escaped once more, it still fits 255 bytes.
+_PIECE_LENGTH = 80
 
 
 def month_chunk_name() -> Column:
@@ -35,57 +32,83 @@ def ticker_chunk_name() -> Column:
 
 
 def publish_missing(lake: Lake, bars: DataFrame, name: Column) -> None:
-    """Publish the chunks that a listing of the lake does not show. The others stay untouched."""
-    rows = _named(bars, name)
-    if _has_chunks(lake):
-        rows = lookup_join(rows, _published(lake), [CHUNK_COLUMN], "left_anti")
+    """Publish the chunks whose name the lake has neither as a chunk nor as a plain object."""
+    rows = conform(bars, CHUNK_ROW).withColumn("file_name", name)
+    if paths.is_occupied(lake.spark, lake.root):
+        published = _top_level_parts(lake).select("file_name").distinct()
+        rows = lookup_join(rows, published, ["file_name"], "left_anti")
     _write(lake, rows)
 
 
 def publish_replacing(lake: Lake, bars: DataFrame, name: Column) -> None:
-    """Publish every chunk that ``bars`` has rows for, in place of any chunk of the same name."""
-    _write(lake, _named(bars, name))
+    """Publish every chunk that ``bars`` has rows for, in place of any chunk of the same name.
+
+    A plain object of that name is another tool's and stays. Loads report the name until it is gone.
+    """
+    _write(lake, conform(bars, CHUNK_ROW).withColumn("file_name", name))
+
+
+def publish_missing_months(lake: Lake, bars: DataFrame, months: Sequence[Month]) -> None:
+    """:func:`publish_missing` for the monthly chunks of ``months``, looking only at their names."""
+    missing = [
+        month
+        for month in months
+        if not any(
+            paths.is_occupied(lake.spark, f"{lake.root}/{form}{month}{CSV_SUFFIX}")
+            for form in ("", f"{CHUNK_COLUMN}=")
+        )
+    ]
+    if missing:
+        rows = conform(bars.where(in_months(missing)), CHUNK_ROW)
+        _write_at_depth(lake, rows.withColumn("file_name", month_chunk_name()), 1)
 
 
 def read_chunks(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
-    """The rows of the monthly chunks of ``months``, or of all the lake's chunks."""
+    """The rows of the monthly files of ``months``, or of all files at the top of the lake."""
     if months is None:
-        names = ["*"] if _has_chunks(lake) else []
-    else:
-        names = [f"{month}{CSV_SUFFIX}" for month in months]
-    if not names:
-        return no_rows(lake.spark, CHUNK_ROW)
-    reader = lake.spark.read.options(**csv_format.READ_OPTIONS).schema(CHUNK_ROW)
-    with paths.batched_listing(lake.spark), overridden(lake.spark, _PLAIN_FOLDERS):
-        return reader.csv([f"{lake.root}/{CHUNK_COLUMN}={name}" for name in names])
+        return _rows_of(lake, _top_level_parts(lake))
+    names = [f"{month}{CSV_SUFFIX}" for month in months]
+    plain, plain_parts = lake.plain_parts(names)
+    tables = [_rows_of(lake, plain_parts)] if plain else []
+    if folders := [f"{lake.root}/{CHUNK_COLUMN}={name}" for name in names if name not in plain]:
+        reader = lake.spark.read.options(**csv_format.READ_OPTIONS).schema(CHUNK_ROW)
+        tables.append(reader.csv(list(map(paths.as_pattern, folders))))
+    return stacked(*tables) if tables else no_rows(lake.spark, CHUNK_ROW)
 
 
-def _has_chunks(lake: Lake) -> bool:
-    return paths.matches_any(lake.spark, f"{lake.root}/{CHUNK_COLUMN}=*")
+def _top_level_parts(lake: Lake) -> DataFrame:
+    return lake.parts(F.col("path").rlike(rf"\A({CHUNK_COLUMN}|{PREFIX_COLUMN}1)="))
 
 
-def _named(bars: DataFrame, name: Column) -> DataFrame:
-    # URL-encoding keeps folder names in ASCII, whatever the locale of the machines.
-    encoded = F.url_encode(name)
-    digest = F.concat(F.md5(name), F.lit(CSV_SUFFIX))
-    folder = F.when(F.length(encoded) > _MAX_NAME_LENGTH, digest).otherwise(encoded)
-    return conform(bars, CHUNK_ROW).withColumn(CHUNK_COLUMN, folder)
+def _rows_of(lake: Lake, parts: DataFrame) -> DataFrame:
+    lines = parse_lines(lake.blocks(parts)).where("line_count > 0")
+    return with_period(lines).select(CHUNK_ROW.names)
 
 
-def _published(lake: Lake) -> DataFrame:
-    prefix = f"{CHUNK_COLUMN}="
-    folders = lake.top_level().where(F.col("path").startswith(prefix) & F.isnull("size_bytes"))
-    name = file_name_of(F.concat("path", F.lit("/part-0")))
-    return checkpointed(folders.select(F.url_encode(name).alias(CHUNK_COLUMN)))
+def _write(lake: Lake, rows: DataFrame) -> None:
+    """One write for each number of folders that a name takes, which is nearly always just 1."""
+    depth = F.ceil(F.length(F.url_encode("file_name")) / _PIECE_LENGTH)
+    for (folders,) in rows.select(depth).distinct().collect():
+        _write_at_depth(lake, rows.where(depth == folders), folders)
 
 
-def _write(lake: Lake, rows: DataFrame) -> None:
+def _write_at_depth(lake: Lake, rows: DataFrame, depth: int) -> None:
+    # URL-encoding keeps folder names in ASCII, whatever the locale of the machines.
+    encoded = F.url_encode("file_name")
+    levels = [*(f"{PREFIX_COLUMN}{level}" for level in range(1, depth)), CHUNK_COLUMN]
+    folders = {
+        level: encoded.substr(1 + at * _PIECE_LENGTH, _PIECE_LENGTH)
+        for at, level in enumerate(levels)
+    }
     # Rebalancing gathers a small chunk into one part and spreads a large one over many tasks.
     (
-        rows.withColumnsRenamed(csv_format.HEADER_SPELLING)
-        .hint("rebalance", CHUNK_COLUMN)
+        rows.withColumns(folders)
+        .drop("file_name")
+        .hint("rebalance", *levels)
+        .withColumn("date", iso_text("date"))
+        .withColumnsRenamed(csv_format.HEADER_SPELLING)
         .write.options(**csv_format.WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-        .partitionBy(CHUNK_COLUMN)
+        .partitionBy(levels)
         .mode("overwrite")
         .csv(lake.root)
     )

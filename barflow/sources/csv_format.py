@@ -15,11 +15,8 @@ ROWS_PER_FILE = 1_000_000
 
 WRITE_OPTIONS = {**_DIALECT, **TIME_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
 
-# For files of any origin: the line ending is detected.
-FOREIGN_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
-
 # For files written with WRITE_OPTIONS: a fixed line ending keeps carriage returns inside values.
-READ_OPTIONS = {**FOREIGN_READ_OPTIONS, "lineSep": "\n"}
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "lineSep": "\n"}
 
 # How vendor files spell the columns; all others are in lower case.
 HEADER_SPELLING = {

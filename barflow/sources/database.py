@@ -1,37 +1,35 @@
-"""Bars and features in a relational table, written and read in parallel over JDBC."""
+"""Features and the file ledger in relational tables, written and read in parallel over JDBC.
+
+Derby can neither store NaN, the infinities and -0.0 nor compare text of unlimited length. There a
+table is a view of ``<name>_rows``, which adds a digest to look rows up by and a code for those values.
+"""
 
 import math
-import sys
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.features.history import TAIL_ROWS, latest_rows
+from barflow.functions.dates import as_utc
 from barflow.operators.columns import conform, no_rows
-from barflow.operators.skew import lookup_join
-from barflow.schemas import BAR_KEY, DOUBLE, FEATURE_ROW
+from barflow.schemas import BAR_KEY, DOUBLE, FEATURE_ROW, FILE_ENTRY
 from barflow.session import checkpointed, is_single_process, shared_folder
 from barflow.sources import paths
 
 # The SQLSTATE codes for "no such table" of Derby, PostgreSQL, and MySQL and H2.
 _NO_SUCH_TABLE = ("42X05", "42P01", "42S02")
 
-# Key columns must not be large objects, which some databases cannot compare.
-_COLUMN_TYPES = "ticker VARCHAR(2048), source_file VARCHAR(4096)"
-
-# Up to this many tickers are sent to the database as a filter.
-_MAX_PUSHED_TICKERS = 100
-
-# Derby cannot store NaN or the infinities. There, the outermost finite doubles stand in for them.
-_DERBY_STAND_INS = (
-    (math.nan, sys.float_info.max),
-    (math.inf, math.nextafter(sys.float_info.max, 0)),
-    (-math.inf, -sys.float_info.max),
-)
+# The code has one letter for each column of doubles: one of these, or a dot for an ordinary value.
+_SPECIAL_DOUBLES = {"n": math.nan, "+": math.inf, "-": -math.inf, "0": -0.0}
+_CODE, _DIGEST, _PART = "special_doubles", "key_digest", "part"
 
 
 def embedded_database(spark: SparkSession) -> str:
@@ -43,13 +41,18 @@ def embedded_database(spark: SparkSession) -> str:
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """A table with the 17 feature columns. For reading, ``name`` may be a named subquery.
+class _Relation:
+    """A table that is created, with an index on its ``KEY`` column, when it is first written.
 
     ``options`` are further JDBC options, such as ``user`` and ``password``. No more than
     ``connections`` are open at once. Timestamps pass through the JVM's zone, which should be UTC.
+    A database other than Derby must compare text exactly, as PostgreSQL does.
     """
 
+    SCHEMA: ClassVar[StructType]
+    KEY: ClassVar[str]
+    TIME: ClassVar[str]
+
     spark: SparkSession
     url: str
     name: str
@@ -58,79 +61,222 @@ class DatabaseTable:
 
     def exists(self) -> bool:
         """Whether the table is there. Any other failure to reach it is raised."""
+        return self._has(self.name)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones. Columns that they lack are null."""
+        is_new = not self.exists()
+        table = f"{self.name}_rows" if is_new and self._is_derby else self._storage()
+        self._write(self._encoded(conform(rows, self.SCHEMA), table), table)
+        if is_new:
+            index = f"{table.replace('.', '_')}_by_key"
+            setup = [f'CREATE INDEX {index} ON {table} ({self._key_in(table)}, "{self.TIME}" DESC)']
+            if table != self.name:
+                setup += [f"CREATE VIEW {self.name} AS SELECT {_listed(self.SCHEMA.names)} FROM {table}"]
+            self._execute(*setup)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _storage(self) -> str:
+        is_view = self._is_derby and self.name.isidentifier() and self._has(f"{self.name}_rows")
+        return f"{self.name}_rows" if is_view else self.name
+
+    def _key_in(self, table: str) -> str:
+        return _listed([self.KEY if table == self.name else _DIGEST])
+
+    def _time_range(self) -> tuple[int, int]:
+        """The first and last time, in microseconds. The database finds them."""
+        ends = (f'SELECT {end}("{self.TIME}") AS "{self.TIME}" FROM {self.name}' for end in ("MIN", "MAX"))
+        return _micros_between(self._load(f"({' UNION ALL '.join(ends)}) AS ends"), self.TIME)
+
+    def _scan(self, first: int, last: int) -> DataFrame:
+        """The whole table, with the times from ``first`` to ``last`` spread evenly over tasks."""
+        epoch = datetime.fromtimestamp(0, UTC)
+        lower, upper = ((epoch + timedelta(microseconds=at)).isoformat(" ") for at in (first, last))
+        ranges = {"partitionColumn": self.TIME, "lowerBound": lower, "upperBound": upper}
+        return conform(self._decoded(self._load(self._storage(), **ranges)), self.SCHEMA)
+
+    @contextmanager
+    def _uploaded(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a table that holds ``rows`` for the length of a ``with`` block."""
+        table = f"barflow_{uuid.uuid4().hex}"
         try:
-            self._reader().load()
+            self._write(rows, table)
+            yield table
+        finally:
+            if self._has(table):
+                self._execute(f"DROP TABLE {table}")
+
+    def _has(self, table: str) -> bool:
+        try:
+            self._load(table)
         except Py4JJavaError as error:
             if _sql_state(error) in _NO_SUCH_TABLE:
                 return False
             raise
         return True
 
+    def _options(self, table: str, **further: str) -> dict[str, str]:
+        connection = {"url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
+        return {**connection, "fetchsize": "10000", "batchsize": "10000", **further, **self.options}
+
+    def _load(self, table: str, **further: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options(table, **further)).load()
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        short = [f"{name} VARCHAR(32)" for name in (_DIGEST, _CODE) if name in rows.columns]
+        types = {"createTableColumnTypes": ", ".join(short)} if short else {}
+        rows.write.format("jdbc").options(**self._options(table, **types)).mode("append").save()
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _doubles(self) -> list[str]:
+        return [column.name for column in self.SCHEMA if column.dataType == DOUBLE]
+
+    def _encoded(self, rows: DataFrame, table: str) -> DataFrame:
+        if table == self.name:
+            return rows
+        letters = {name: _letter_of(F.col(name)) for name in self._doubles()}
+        code = F.rtrim(F.concat_ws("", *letters.values()), F.lit("."))
+        ordinary = {name: F.when(letter == ".", F.col(name)) for name, letter in letters.items()}
+        return rows.withColumns({**ordinary, _DIGEST: F.md5(self.KEY), _CODE: code})
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        if _CODE not in rows.columns:
+            return rows
+
+        def restored(place: int, name: str) -> Column:
+            letter = F.substring(_CODE, place, 1)
+            return F.coalesce(name, *(F.when(letter == k, v) for k, v in _SPECIAL_DOUBLES.items()))
+
+        present = [(at, name) for at, name in enumerate(self._doubles(), 1) if name in rows.columns]
+        return rows.withColumns({name: restored(at, name) for at, name in present}).drop(_CODE, _DIGEST)
+
+
+class DatabaseTable(_Relation):
+    """A table with the 17 feature columns. For reading, ``name`` may be a named subquery."""
+
+    SCHEMA, KEY, TIME = FEATURE_ROW, "ticker", "date"
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, creating the table if it is absent.
 
         Each task commits on its own, so a failed load may leave some rows; running it again adds
         just the rest. Columns that ``rows`` lacks are null. The rows are read twice.
         """
-        rows = conform(rows, FEATURE_ROW)
         if self.exists():
-            first, last = _date_range(rows)
-            stored = self._scan(first, last).where(F.col("date").between(first, last))
-            rows = rows.join(stored.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-        options = self._options(createTableColumnTypes=_COLUMN_TYPES, batchsize="10000")
-        writer = self._swap_doubles(rows, _DERBY_STAND_INS).write
-        writer.format("jdbc").options(**options).mode("append").save()
-
-    def read(self, columns: Sequence[str] = tuple(FEATURE_ROW.names)) -> DataFrame:
+            span = _micros_between(rows, "date")
+            in_span = F.col("date").between(*(F.timestamp_micros(F.lit(at)) for at in span))
+            rows = rows.join(self._scan(*span).where(in_span), list(BAR_KEY), "left_anti")
+        self.insert(rows)
+
+    def read(self) -> DataFrame:
         """One row per key, fetched as ranges of dates in parallel. An absent table has none.
 
         A task whose executor is lost just after its commit is run again, which stores its rows a
-        second time. Such copies are left out. ``columns`` must include the key.
+        second time. Such copies are left out.
+        """
+        if not self.exists():
+            return no_rows(self.spark, FEATURE_ROW)
+        return self._scan(*self._time_range()).distinct()
+
+    def history(self, spans: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
+        """The keys and closes in each span of a ``ticker``, and at least ``count`` before it.
+
+        A span runs from ``first`` to ``last``; nulls stand for the table's end. The spans are
+        uploaded and the database joins them with its index, so only those rows cross the connections,
+        and the plan is the same for any number of tickers.
         """
         if not self.exists():
-            return no_rows(self.spark, FEATURE_ROW).select(*columns)
-        return self._scan(*_date_range(self._reader().load())).select(*columns).distinct()
+            return no_rows(self.spark, FEATURE_ROW).select(*BAR_KEY, "close")
+        table = self._storage()
+        start, end = (F.timestamp_micros(F.lit(at)) for at in self._time_range())
+        wanted = spans.select(
+            F.col("ticker") if table == self.name else F.md5("ticker").alias(_DIGEST),
+            F.pmod(F.hash("ticker", "first"), F.lit(self.connections)).alias(_PART),
+            start.alias("since"),
+            *(F.coalesce(name, end).alias(name) for name in ("first", "last")),
+        )
+        key = self._key_in(table)
+        columns = _listed([*BAR_KEY, "close", *([_CODE] if table != self.name else [])], "bars.")
+        with self._uploaded(wanted) as asked:
+            # Twice the rows are counted back, since a retried task may have stored each one twice.
+            self._execute(f"""
+                UPDATE {asked} SET "since" = COALESCE((
+                    SELECT "date" FROM {table} AS bars
+                    WHERE bars.{key} = {asked}.{key} AND "date" < {asked}."first"
+                    ORDER BY bars.{key}, "date" DESC
+                    OFFSET {2 * count - 1} ROWS FETCH FIRST 1 ROW ONLY), "since")""")
+            narrowed = f"""(
+                SELECT "{_PART}", {columns} FROM {asked} JOIN {table} AS bars
+                ON bars.{key} = {asked}.{key} AND "date" >= "since" AND "date" <= "last") AS near"""
+            parts = {"partitionColumn": _PART, "lowerBound": "0", "upperBound": str(self.connections)}
+            return checkpointed(self._decoded(self._load(narrowed, **parts)).drop(_PART).distinct())
 
     def lookback(self, batch: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
         """The latest ``count`` stored closes of each ticker in ``batch``, by ``recency``."""
-        tickers = checkpointed(batch.select("ticker").dropna().distinct())
-        history = self.read([*BAR_KEY, "close"])
-        few = [row.ticker for row in tickers.take(_MAX_PUSHED_TICKERS + 1)]
-        if len(few) <= _MAX_PUSHED_TICKERS:
-            history = history.where(F.col("ticker").isin(few))
-        # Databases may ignore case or trailing spaces, so the join decides even after that filter.
-        return latest_rows(lookup_join(history, tickers, ["ticker"], "left_semi"), count)
-
-    def _scan(self, first: datetime, last: datetime) -> DataFrame:
-        """The whole table, with the dates from ``first`` to ``last`` spread evenly over tasks."""
-        lower, upper = (bound.isoformat(" ") for bound in (first, last))
-        rows = self._reader(partitionColumn="date", lowerBound=lower, upperBound=upper).load()
-        restoring = [(stand_in, value) for value, stand_in in _DERBY_STAND_INS]
-        return self._swap_doubles(conform(rows, FEATURE_ROW), restoring)
-
-    def _options(self, **further: str) -> dict[str, str]:
-        connection = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
-        return {**connection, **further, **self.options}
-
-    def _reader(self, **further: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options(fetchsize="10000", **further))
-
-    def _swap_doubles(self, rows: DataFrame, swaps: Sequence[tuple[float, float]]) -> DataFrame:
-        if not self.url.startswith("jdbc:derby:"):
-            return rows
+        at_the_end = dict.fromkeys(("first", "last"), F.lit(None).cast("timestamp"))
+        spans = batch.select("ticker").dropna().distinct().withColumns(at_the_end)
+        return latest_rows(self.history(spans, count), count)
+
+
+class DatabaseLedger(_Relation):
+    """The ``checksum`` and ``processed_date`` of each loaded ``file_name``."""
+
+    SCHEMA, KEY, TIME = FILE_ENTRY, "file_name", "processed_date"
+
+    def read(self) -> DataFrame:
+        """Every entry. An absent table has none."""
+        if not self.exists():
+            return no_rows(self.spark, FILE_ENTRY)
+        return self._scan(*self._time_range()).distinct()
+
+    def record(self, files: DataFrame, at: datetime | None = None) -> None:
+        """Upsert names and checksums as processed ``at`` (now), all in one transaction."""
+        processed = F.lit(as_utc(at or datetime.now(UTC))).alias("processed_date")
+        if not self.exists():
+            self.insert(no_rows(self.spark, FILE_ENTRY))
+        table = self._storage()
+        entries = self._encoded(files.select("file_name", "checksum", processed), table)
+        key, columns = self._key_in(table), _listed(entries.columns)
+        with self._uploaded(entries) as new:
+            self._execute(
+                f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {new})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {new}",
+            )
+
+
+def _listed(names: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)
 
-        def swapped(value: Column) -> Column:
-            return F.coalesce(*(F.when(value == old, new) for old, new in swaps), value)
 
-        doubles = [column.name for column in FEATURE_ROW if column.dataType == DOUBLE]
-        return rows.withColumns({name: swapped(F.col(name)) for name in doubles})
+def _letter_of(value: Column) -> Column:
+    # Only its spelling tells -0.0 from 0.0.
+    cases = [
+        F.when((value == special) & (value.cast("string") != "0.0"), letter)
+        for letter, special in _SPECIAL_DOUBLES.items()
+    ]
+    return F.coalesce(*cases, F.lit("."))
 
 
-def _date_range(rows: DataFrame) -> tuple[datetime, datetime]:
-    """The first and last date of ``rows``; the epoch twice if there are none."""
-    micros = rows.agg(F.unix_micros(F.min("date")), F.unix_micros(F.max("date"))).first()
-    first, last = (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=n or 0) for n in micros)
-    return first, last
+def _micros_between(rows: DataFrame, name: str) -> tuple[int, int]:
+    """The least and the greatest time of a column; the epoch twice if there is none."""
+    first, last = rows.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
+    return first or 0, last or 0
 
 
 def _sql_state(error: Py4JJavaError) -> str | None:

@@ -1,10 +1,12 @@
 """The lake's raw folder as tables. Neither file names nor contents leave the executors.
 
 A *file* is what the ledger records. It is either one CSV object, or a chunk that this library
-published as a folder ``chunk=<name>`` of several *parts*.
+published as a folder ``chunk=<name>`` of several *parts*. A name too long for one folder begins in
+folders ``prefix1=``, ``prefix2=`` and so on above it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 from math import ceil
 
 import pyarrow as pa
@@ -16,22 +18,24 @@ from pyspark.sql.types import BinaryType, StructType
 from barflow.functions.fingerprints import fingerprint
 from barflow.operators.skew import lookup_join
 from barflow.schemas import BOOLEAN, LONG, TEXT, schema_of
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured
 from barflow.sources.object_store import ObjectStore
 
 CSV_SUFFIX = ".csv"
-CHUNK_COLUMN = "chunk"
+CHUNK_COLUMN, PREFIX_COLUMN = "chunk", "prefix"
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # How much one task reads, and what opening a file counts for against that.
 _TASK_BYTES = 128 * 1024 * 1024
 _OPEN_COST_BYTES = 16 * 1024
 
-# Folders down to this depth are shared out among tasks, which then list all that lies below them.
-_PARALLEL_LEVELS = 2
+# Folders are shared out anew at every depth. So many depths are listed before looking for more.
+_DEPTHS_PER_JOB = 3
 
-# The path of a chunk's part: the folders above the chunk, its escaped name, and the part's own.
-_CHUNK_PART = rf"\A(.*/)?{CHUNK_COLUMN}=((?:[\w.+-]|%25[0-9A-F]{{2}}|%2A)+)/part-[^/]*\z"
+# The path of a chunk's part: the folders above the chunk, those that spell its name, and the part.
+_ESCAPED = r"(?:[\w.+-]|%25|%2A)++"
+_CHUNK_FOLDERS = rf"(?:{PREFIX_COLUMN}\d+={_ESCAPED}/)*+{CHUNK_COLUMN}={_ESCAPED}"
+_CHUNK_PART = rf"\A(|.*?/)({_CHUNK_FOLDERS})/part-[^/]*\z"
 
 _ENTRY = schema_of(path=TEXT, size_bytes=LONG)
 _DIGEST = schema_of(_ENTRY, file_name=TEXT, digest=TEXT)
@@ -40,7 +44,8 @@ _BLOCK = schema_of(file_name=TEXT, is_chunk=BOOLEAN, header=BinaryType(), body=B
 
 def file_name_of(path: Column) -> Column:
     """The file to which the object at ``path`` belongs."""
-    folder, escaped = (F.regexp_extract(path, _CHUNK_PART, group) for group in (1, 2))
+    folder, spelled = (F.regexp_extract(path, _CHUNK_PART, group) for group in (1, 2))
+    escaped = F.regexp_replace(spelled, r"(\A|/)\w+=", "")
     # The name was URL-encoded by us, and its percent signs once more by Spark.
     name = F.try_url_decode(F.replace(escaped, F.lit("%25"), F.lit("%")))
     return F.coalesce(F.when(path.rlike(_CHUNK_PART), F.concat(folder, name)), path)
@@ -55,50 +60,62 @@ class Lake:
         self._block_bytes = block_bytes
         self._store = ObjectStore.at(spark, root)
 
-    def top_level(self) -> DataFrame:
-        """The ``path`` and ``size_bytes`` of the root's own entries; folders have no size."""
-        # A table made from an RDD has an unknown size. One made from a literal would count as tiny,
-        # and the planner would broadcast whatever is read from the lake on the strength of it.
-        root = self.spark.sparkContext.parallelize([("", None)], 1)
-        return self._descend(self.spark.createDataFrame(root, _ENTRY), recursive=False)
-
-    def parts(self) -> DataFrame:
-        """The ``path``, ``size_bytes`` and ``file_name`` of every object that ends in ``.csv``."""
-        entries = self.top_level()
-        for level in range(1, _PARALLEL_LEVELS + 1):
-            spread = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
-            entries = self._descend(spread, recursive=level == _PARALLEL_LEVELS)
-        is_csv = F.col("size_bytes").isNotNull() & F.col("path").endswith(CSV_SUFFIX)
-        file_name = file_name_of(F.col("path"))
-        return checkpointed(entries.where(is_csv).withColumn("file_name", file_name))
+    def parts(self, folders: Column | None = None) -> DataFrame:
+        """The ``path``, ``size_bytes`` and ``file_name`` of every object that ends in ``.csv``.
+
+        With ``folders``, a condition on ``path``, only the folders that meet it are entered.
+        """
+        is_folder = F.isnull("size_bytes")
+        is_wanted = F.when(is_folder, True if folders is None else folders).otherwise(
+            F.col("path").endswith(CSV_SUFFIX)
+        )
+        entries, tasks = self._entries([("", None)]), self.spark.sparkContext.defaultParallelism
+        for depth in count(1):
+            entries = self._descend(entries).where(is_wanted)
+            if depth % _DEPTHS_PER_JOB == 0:
+                named = entries.withColumn("file_name", file_name_of(F.col("path")))
+                entries, folders_left = measured(named, F.count_if(is_folder))
+                if not folders_left:
+                    return entries
+            entries = entries.select(_ENTRY.names).repartition(tasks, "path")
+
+    def plain_parts(self, names: Sequence[str]) -> tuple[list[str], DataFrame]:
+        """Which of a few ``names`` are plain objects, and their parts. Nothing is listed."""
+        sizes = {name: size for name in names if (size := self._store.size(name)) is not None}
+        return list(sizes), self._entries(list(sizes.items())).withColumn("file_name", F.col("path"))
 
     def with_digests(self, parts: DataFrame) -> DataFrame:
-        """The given parts with the MD5 ``digest`` of their bytes."""
+        """The given parts with the MD5 ``digest`` of their bytes; null if they cannot be read."""
         store = self._store
 
         def digest(path: str, size_bytes: int, file_name: str) -> Iterator[tuple]:
             yield path, size_bytes, file_name, store.md5(path)
 
         work = _balanced(parts.select(_DIGEST.names[:-1]), F.col("size_bytes"))
-        return checkpointed(_flat_map(work, digest, _DIGEST).dropna(subset="digest"))
+        return checkpointed(_flat_map(work, digest, _DIGEST))
 
     def manifest(self) -> DataFrame:
-        """The ``file_name``, ``size_bytes`` and ``checksum`` of every CSV file."""
-        return manifest_of(self.with_digests(self.parts()))
+        """The ``file_name``, ``size_bytes`` and ``checksum`` of every readable CSV file."""
+        return manifest_of(self.with_digests(self.parts())).drop("has_two_forms").dropna()
 
-    def blocks(self, parts: DataFrame) -> DataFrame:
+    def blocks(self, parts: DataFrame, cost: int | None = None) -> DataFrame:
         """The text of the given parts: a ``header`` line and a ``body`` of whole lines per row.
 
         The blocks of a large object are read by many tasks. Those of a chunk's part, whose size the
-        writer bounds and whose fields may span lines, are read in turn by one.
+        writer bounds and whose fields may span lines, are read in turn by one. Where reading fails,
+        there is a block of nulls. ``cost`` is the parts' :func:`reading_cost`, if it is known.
         """
         store, block_bytes = self._store, self._block_bytes
 
         def read(path: str, name: str, is_chunk: bool, start: int, end: int) -> Iterator[tuple]:
-            if is_chunk:
-                yield from ((name, True, *block) for block in store.read_records(path, block_bytes))
-            else:
-                yield name, False, *store.read_lines(path, start, end)
+            try:
+                if is_chunk:
+                    for block in store.read_records(path, block_bytes):
+                        yield name, True, *block
+                else:
+                    yield name, False, *store.read_lines(path, start, end)
+            except OSError:
+                yield name, is_chunk, None, None
 
         is_chunk = F.col("path") != F.col("file_name")
         size = F.greatest("size_bytes", F.lit(1))
@@ -110,7 +127,7 @@ class Lake:
             "start",
             F.least(F.col("start") + step, "size_bytes").alias("end"),
         )
-        blocks = _flat_map(_balanced(ranges, F.col("end") - F.col("start")), read, _BLOCK)
+        blocks = _flat_map(_balanced(ranges, F.col("end") - F.col("start"), cost), read, _BLOCK)
         return blocks.withColumns({name: F.col(name).cast("string") for name in ("header", "body")})
 
     def put(self, files: DataFrame) -> None:
@@ -122,23 +139,35 @@ class Lake:
             return ()
 
         work = _balanced(files.select("file_name", "content"), F.octet_length("content"))
-        _flat_map(work, write, _ENTRY).count()
+        _flat_map(work, write, _ENTRY).collect()
 
-    def _descend(self, entries: DataFrame, recursive: bool) -> DataFrame:
+    def _entries(self, entries: list[tuple[str, int | None]]) -> DataFrame:
+        # A table made from an RDD has an unknown size. One made from a literal would count as tiny,
+        # and the planner would broadcast whatever is read from the lake on the strength of it.
+        return self.spark.createDataFrame(self.spark.sparkContext.parallelize(entries, 1), _ENTRY)
+
+    def _descend(self, entries: DataFrame) -> DataFrame:
         """Replace each folder among ``entries`` with what it holds."""
         store = self._store
 
         def expand(path: str, size_bytes: int | None) -> Iterable[tuple]:
-            return store.entries(path, recursive) if size_bytes is None else [(path, size_bytes)]
+            return store.entries(path) if size_bytes is None else [(path, size_bytes)]
 
         return _flat_map(entries, expand, _ENTRY)
 
 
 def manifest_of(parts: DataFrame) -> DataFrame:
-    """Parts with digests, summed up per file. A file of one part has that part's MD5."""
+    """Parts with digests, summed up per file. A file of one part has that part's MD5.
+
+    A file with an unreadable part has no checksum. ``has_two_forms`` marks a name that both a plain
+    object and a chunk claim.
+    """
     checksum = F.when(F.count("*") == 1, F.first("digest")).otherwise(fingerprint("digest"))
+    is_plain = F.col("path") == F.col("file_name")
     return parts.groupBy("file_name").agg(
-        F.sum("size_bytes").alias("size_bytes"), checksum.alias("checksum")
+        F.sum("size_bytes").alias("size_bytes"),
+        F.when(F.count("digest") == F.count("*"), checksum).alias("checksum"),
+        (F.bool_or(is_plain) & F.bool_or(~is_plain)).alias("has_two_forms"),
     )
 
 
@@ -154,10 +183,16 @@ def archive_checksums(files: DataFrame) -> DataFrame:
     return csv_files.select("file_name", F.md5("content").alias("checksum"))
 
 
-def _balanced(work: DataFrame, size_bytes: Column) -> DataFrame:
+def reading_cost(size_bytes: Column) -> Column:
+    """An aggregate: the bytes that reading objects of these sizes counts for."""
+    return F.zeroifnull(F.sum(size_bytes + _OPEN_COST_BYTES))
+
+
+def _balanced(work: DataFrame, size_bytes: Column, cost: int | None = None) -> DataFrame:
     """Spread rows that stand for file access over tasks by the bytes that they will move."""
-    total = work.agg(F.sum(size_bytes + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(ceil(total / _TASK_BYTES), work.sparkSession.sparkContext.defaultParallelism)
+    if cost is None:
+        cost = work.agg(reading_cost(size_bytes)).first()[0]
+    tasks = max(ceil(cost / _TASK_BYTES), work.sparkSession.sparkContext.defaultParallelism)
     return work.repartition(tasks, *work.columns)
 
 

@@ -7,8 +7,10 @@ systems instead. These helpers only move bytes; all parsing happens in Spark.
 
 import hashlib
 import io
+import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -50,20 +52,31 @@ class ObjectStore(NamedTuple):
             return cls(fs.S3FileSystem(**arguments), rest.lstrip("/"))
         return cls(*fs.FileSystem.from_uri(uri))
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The path and size of what lies in ``folder``; a folder's size is None."""
-        selector = fs.FileSelector(self._full(folder), allow_not_found=True, recursive=recursive)
-        for entry in self.file_system.get_file_info(selector):
-            path = entry.path[len(self.root) :].lstrip("/")
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """The path and size of what lies directly in ``folder``; a folder's size is None.
+
+        A mounted folder is streamed entry by entry. Arrow lists any other folder in one call.
+        """
+        if isinstance(self.file_system, fs.LocalFileSystem):
+            found = _scan_mounted(self._full(folder))
+        else:
+            selector = fs.FileSelector(self._full(folder), allow_not_found=True)
+            found = ((e.base_name, e.size) for e in self.file_system.get_file_info(selector))
+        for name, size in found:
+            path = posixpath.join(folder, name)
             if not any(marker in f"/{path}/" for marker in _UNCOMMITTED_FOLDERS):
-                yield path, entry.size if entry.is_file else None
+                yield path, size
+
+    def size(self, path: str) -> int | None:
+        """The size of a file; None if no file has that path."""
+        return self.file_system.get_file_info(self._full(path)).size
 
     def md5(self, path: str) -> str | None:
-        """The hex MD5 of a file of any size, or None if it has expired since it was listed."""
+        """The hex MD5 of a file of any size, or None if it is gone or cannot be read."""
         try:
             with self.file_system.open_input_stream(self._full(path), compression=None) as stream:
                 return hashlib.file_digest(stream, "md5").hexdigest()
-        except FileNotFoundError:
+        except OSError:
             return None
 
     def read_lines(self, path: str, start: int, end: int) -> tuple[bytes, bytes]:
@@ -107,3 +120,13 @@ class ObjectStore(NamedTuple):
 
     def _full(self, path: str) -> str:
         return f"{self.root}/{path}".rstrip("/")
+
+
+def _scan_mounted(folder: str) -> Iterator[tuple[str, int | None]]:
+    with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            # A file that cannot even be examined is listed as empty, and then found unreadable.
+            size = 0
+            with suppress(OSError):
+                size = None if entry.is_dir() else entry.stat().st_size
+            yield entry.name.decode(errors="replace"), size

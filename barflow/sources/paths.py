@@ -1,14 +1,14 @@
 """Single paths on the session's Hadoop file systems."""
 
-from contextlib import AbstractContextManager
+import re
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from barflow.session import overridden
-
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -30,25 +30,42 @@ def is_occupied(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or ()) > 0
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
+    """The names in an existing folder that start with ``prefix``, fetched as they are asked for."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if (name := entries.next().getPath().getName()).startswith(prefix):
+            yield name
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last parts of the paths that match a glob pattern, which must match only a few."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file a name that is not in use."""
+    file_system, path = _resolve(spark, old)
+    if not file_system.rename(path, _resolve(spark, new)[1]):
+        raise OSError(f"Cannot rename {old} to {new}")
+
+
+def as_pattern(location: str) -> str:
+    """A location for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark list many paths in one task per core, not in one task per path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

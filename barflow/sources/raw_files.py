@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from barflow.functions.csv_text import field_at, split_fields, split_lines, split_records
 from barflow.functions.dates import parse_timestamp
 from barflow.functions.numbers import NUMBER_PARSERS, parse_double, parse_integer
-from barflow.operators.skew import lookup_join
+from barflow.operators.keys import version
+from barflow.operators.skew import Lookup, row_bytes
 from barflow.schemas import BAR, CHUNK_ROW, STORED_BAR
-from barflow.session import checkpointed
+from barflow.session import measured, staged
 
-OK = "ok"
+OK, UNREADABLE = "ok", "unreadable"
 
 # A file gets the first status that applies to any of its lines.
-STATUSES = ("bad_header", "no_ticker", "bad_date", "bad_number", OK)
+STATUSES = (UNREADABLE, "bad_header", "no_ticker", "bad_date", "bad_number", OK)
 
 # A column gets the first type that fits all of its values.
 _TYPE_PARSERS = {"bigint": parse_integer, "double": parse_double, "timestamp": parse_timestamp}
@@ -35,12 +36,30 @@ class RawFiles(NamedTuple):
     verdicts: DataFrame
 
 
-def read_raw(blocks: DataFrame) -> RawFiles:
-    """Parse the result of ``Lake.blocks`` once. One bad line rejects its file and no other."""
-    lines = checkpointed(parse_lines(blocks))
-    verdicts = checkpointed(file_verdicts(lines))
-    rejected = verdicts.where(F.col("status") != OK).select("file_name")
-    accepted = lookup_join(lines.where("is_line"), rejected, ["file_name"], "left_anti")
+def read_raw(blocks: DataFrame, one_per_key: bool = False) -> RawFiles:
+    """Parse the result of ``Lake.blocks`` once. One bad line rejects its file and no other.
+
+    With ``one_per_key``, only the greatest of a file's bars with one date and ticker is kept.
+    """
+    lines = parse_lines(blocks)
+    if one_per_key:
+        lines = (
+            lines.groupBy("file_name", "date", "ticker")
+            .agg(
+                F.sum("line_count").alias("line_count"),
+                F.min("fault").alias("fault"),
+                F.max(version(lines)).alias("winner"),
+            )
+            .select("*", "winner.*")
+            .drop("winner")
+        )
+    lines = staged(lines, "parsed-lines")
+    is_rejected, name_bytes = F.col("status") != OK, row_bytes(lines.select("file_name"))
+    verdicts, size = measured(file_verdicts(lines), F.sum(F.when(is_rejected, name_bytes)))
+    accepted = lines.where("line_count > 0")
+    if size:
+        rejected = Lookup(verdicts.where(is_rejected).select("file_name"), size)
+        accepted = rejected.join(accepted, ["file_name"], "left_anti")
     bars = accepted.withColumnRenamed("file_name", "source_file").select(STORED_BAR.names)
     return RawFiles(bars, verdicts)
 
@@ -48,7 +67,7 @@ def read_raw(blocks: DataFrame) -> RawFiles:
 def parse_lines(blocks: DataFrame) -> DataFrame:
     """One typed row per data line, with its ``fault`` as an index into :data:`STATUSES`.
 
-    A block without data lines gives one row with ``is_line`` false, so that its header is checked.
+    A block without data lines gives one row with ``line_count`` 0, so that its header is checked.
     """
     fields = _bind_fields(blocks)
     numbers = {name: parse(F.col(f"{name}_text")) for name, parse in NUMBER_PARSERS.items()}
@@ -56,20 +75,22 @@ def parse_lines(blocks: DataFrame) -> DataFrame:
 
     unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in NUMBER_PARSERS]
     faults = [
+        F.col("is_unread"),
         ~F.col("is_good_header"),
         F.isnull("ticker") & (F.col("is_line") | ~F.col("has_ticker_column")),
         F.isnull("date") & F.col("is_line"),
         reduce(or_, unreadable),
     ]
     fault = F.coalesce(*(F.when(found, rank) for rank, found in enumerate([*faults, F.lit(True)])))
-    return lines.select("file_name", "is_line", fault.alias("fault"), *BAR.names)
+    line_count = F.col("is_line").cast("long").alias("line_count")
+    return lines.select("file_name", line_count, fault.alias("fault"), *BAR.names)
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """The ``status`` and ``line_count`` of each file in the result of :func:`parse_lines`."""
     return lines.groupBy("file_name").agg(
         F.get(F.lit(list(STATUSES)), F.min("fault")).alias("status"),
-        F.count_if("is_line").alias("line_count"),
+        F.sum("line_count").alias("line_count"),
     )
 
 
@@ -130,6 +151,7 @@ def _bind_fields(blocks: DataFrame) -> DataFrame:
     ticker = F.when(F.col("has_ticker_column"), text.pop("ticker")).otherwise(F.col("named_ticker"))
     return _with_lines(headers).select(
         "file_name",
+        F.isnull("header").alias("is_unread"),
         "is_good_header",
         "has_ticker_column",
         F.isnotnull("line").alias("is_line"),

@@ -5,29 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month, parse_timestamp, period_key, with_period
+from barflow.functions.dates import Month, iso_text, parse_timestamp, period_key, with_period
 from barflow.functions.numbers import NUMBER_PARSERS
 from barflow.operators.columns import conform, no_rows, normalize_columns
 from barflow.schemas import SOURCE_ROW
 from barflow.session import fresh_attempt
 from barflow.sources import csv_format, paths
+from barflow.sources.vendor_csv import read_csv_text
 
 # In a snapshot by month, the period of the rows that cannot be loaded.
 QUARANTINE = "quarantine"
 
 
-def read_source(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
+def read_source(spark: SparkSession, location: str) -> DataFrame:
     """The vendor's history, with dates as text: Parquet if named ``*.parquet``, else headered CSV.
 
     Columns bind by name in any case and order. A missing source, an unknown column or a malformed
-    number is an error. If no field holds a line break, turn ``multiline`` off so that many tasks
-    can share one huge file.
+    number is an error. In CSV, words such as ``null`` and ``N/A`` are missing values.
     """
     if location.rstrip("/").endswith(".parquet"):
         return conform(spark.read.parquet(location), SOURCE_ROW)
 
-    options = {**csv_format.FOREIGN_READ_OPTIONS, "enforceSchema": False, "multiLine": multiline}
-    rows = normalize_columns(spark.read.options(**options).csv(location), SOURCE_ROW)
+    rows = normalize_columns(read_csv_text(spark, location), SOURCE_ROW)
     numbers = {name: _number_or_error(name) for name in NUMBER_PARSERS if name in rows.columns}
     return conform(rows.withColumns(numbers), SOURCE_ROW)
 
@@ -36,7 +35,7 @@ def is_landed(spark: SparkSession, location: str) -> bool:
     """Whether a whole snapshot lies at ``location``. Part of one is an error, never a snapshot."""
     if not paths.exists(spark, f"{location}/_temporary"):
         return paths.is_occupied(spark, location)
-    if paths.matches_any(spark, f"{location}/[!_.]*"):
+    if any(name[0] not in "_." for name in paths.names_in(spark, location)):
         raise RuntimeError(f"The write to {location} was killed while committing; land elsewhere")
     return False
 
@@ -56,7 +55,7 @@ def land_by_month(source: DataFrame, location: str, date_formats: Sequence[str]
     rows = rows.withColumn("instant", parse_timestamp(F.col("date"), date_formats))
     if date_formats:
         is_foreign = F.isnotnull("instant") & parse_timestamp(F.col("date")).isNull()
-        in_iso_form = F.to_csv(F.struct("instant"), csv_format.TIME_OPTIONS)
+        in_iso_form = iso_text("instant")
         rows = rows.withColumn("date", F.when(is_foreign, in_iso_form).otherwise(F.col("date")))
     period = F.coalesce(F.when(F.col("ticker") != "", period_key()), F.lit(QUARANTINE))
     rows = with_period(rows, "instant").select(*SOURCE_ROW.names, period.alias("period"))
@@ -65,8 +64,8 @@ def land_by_month(source: DataFrame, location: str, date_formats: Sequence[str]
 
 def landed_months(spark: SparkSession, location: str) -> list[Month]:
     """The months of a snapshot by month, in order, found without reading any of its rows."""
-    folders = paths.matching_names(spark, f"{location}/period=????-??")
-    return sorted(Month.parse(folder.removeprefix("period=")) for folder in folders)
+    periods = (name.removeprefix("period=") for name in paths.names_in(spark, location, "period="))
+    return sorted(Month.parse(period) for period in periods if period != QUARANTINE)
 
 
 def read_snapshot(

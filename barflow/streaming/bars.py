@@ -19,7 +19,7 @@ from barflow.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from barflow.session import checkpointed
+from barflow.session import checkpointed, staged
 from barflow.streaming.runs import catch_up, for_each_batch
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.table import Table
@@ -59,6 +59,7 @@ def apply_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
     Applied versions are as many as the bars, so they are kept in a table by month, of which a batch
     reads only its own months. That table is written last, which makes a replayed batch harmless.
     """
+    batch = staged(batch, "deliveries")
     warehouse.rejected_bars.add(batch.where(~has_key()))
     applied = warehouse.table("applied_versions", _APPLIED_VERSION, PERIOD)
 

@@ -1,4 +1,9 @@
-"""Loading raw files as they arrive, without checksumming the whole lake on every run."""
+"""Loading raw files as they arrive, without checksumming the whole lake on every run.
+
+Spark's file source would keep every name that it ever saw in one JVM, and would pass over empty
+files and names that start with ``_``. So tasks list the raw folder, once per run, and announce the
+new names in a small log. That log is the stream of files.
+"""
 
 from datetime import datetime
 
@@ -6,20 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.plans.transform import load_files, record_files
-from barflow.session import checkpointed, overridden
+from barflow.session import checkpointed, fresh_attempt
 from barflow.sources import paths
-from barflow.sources.lake import CSV_SUFFIX, Lake, file_name_of
+from barflow.sources.lake import Lake
+from barflow.sources.raw_files import UNREADABLE
 from barflow.streaming.runs import for_each_batch
 from barflow.warehouse.catalog import Warehouse
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-# The file source would otherwise ignore files that are dated a week before the newest.
-_ANY_AGE = "36500d"
-
-# By default Spark puts at most 32 files into a task, even if it only wants their names.
-_NAME_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
-
 
 def load_arrivals(
     lake: Lake,
@@ -30,42 +28,35 @@ def load_arrivals(
 ) -> None:
     """Load the files whose names are new since the last run on ``checkpoint``, then stop.
 
-    A name is taken once, even if it is rejected. Files that change in place are the business of
-    ``transform_pending``. A replayed batch finds its files recorded and changes nothing.
+    A name is taken once, even if it is rejected; only a file that could not be read is tried again.
+    Files that change in place are the business of ``transform_pending``. A replayed batch finds its
+    files recorded and changes nothing.
     """
-    batches = 0
+    arrived = checkpointed(_untaken(lake.parts(), warehouse))
 
-    def load(arrivals: DataFrame | None) -> None:
-        nonlocal batches
-        batches += 1
-        parts = _untaken_parts(lake, warehouse, arrivals)
+    def load(names: DataFrame) -> None:
+        parts = checkpointed(arrived.join(_untaken(names, warehouse), "file_name", "left_semi"))
         if not parts.isEmpty():
             record_files(warehouse, load_files(lake, warehouse, parts), at)
 
-    with paths.batched_listing(lake.spark), overridden(lake.spark, _NAME_SCAN_SETTINGS):
-        for_each_batch(_arriving_names(lake, max_files_per_batch), checkpoint, load)
-    if not batches:
-        load(None)
+    stream = _announced(arrived, f"{checkpoint}/arrivals", max_files_per_batch)
+    for_each_batch(stream, f"{checkpoint}/progress", load)
 
 
-def _arriving_names(lake: Lake, max_files_per_batch: int | None) -> DataFrame:
-    """A stream of file names. No content is selected, so the source opens no file."""
-    paths.make_folder(lake.spark, lake.root)
-    reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}", maxFileAge=_ANY_AGE)
+def _announced(parts: DataFrame, log: str, max_files_per_batch: int | None) -> DataFrame:
+    """Add the parts' file names to the log, and give the stream of all names in it."""
+    names = parts.select("file_name").distinct().hint("rebalance")
+    paths.make_folder(parts.sparkSession, log)
+    if not parts.isEmpty():
+        writer = names.write.options(maxRecordsPerFile=max_files_per_batch or 0, **fresh_attempt())
+        writer.mode("append").parquet(log)
+    reader = parts.sparkSession.readStream.schema(names.schema)
     if max_files_per_batch:
-        reader.option("maxFilesPerTrigger", max_files_per_batch)
-    below_root = F.substr("path", F.lit(len(paths.qualified(lake.spark, lake.root)) + 2))
-    return reader.load(lake.root).select(file_name_of(below_root).alias("file_name"))
+        reader.option("maxFilesPerTrigger", 1)
+    return reader.parquet(log)
 
 
-def _untaken_parts(lake: Lake, warehouse: Warehouse, arrivals: DataFrame | None) -> DataFrame:
-    """All parts of the arrived files, and of those that the file source can never announce."""
-    parts = lake.parts()
-    is_unannounced = (F.col("size_bytes") == 0) | F.col("path").rlike(r"(\A|/)[_.]")
-    names = parts.where(is_unannounced).select("file_name")
-    if arrivals is not None:
-        names = names.unionByName(arrivals)
-    recorded = warehouse.file_ledger.log.read().select("file_name")
-    taken = recorded.unionByName(warehouse.rejected_files.read().select("file_name"))
-    return checkpointed(parts.join(names.subtract(taken), "file_name", "left_semi"))
+def _untaken(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    rejected = warehouse.rejected_files.read().where(F.col("status") != UNREADABLE)
+    taken = warehouse.file_ledger.log.read().select("file_name").union(rejected.select("file_name"))
+    return files.join(taken, "file_name", "left_anti")

@@ -15,19 +15,24 @@ _CSV_ROW = schema_of(SOURCE_ROW, year=INT, month=INT)
 _ROUTED_ROW = schema_of(_CSV_ROW, route=TEXT, period=TEXT)
 
 
-def route_by_month(stream: DataFrame, mark: Month | None, output: str, checkpoint: str) -> None:
+def route_by_month(
+    stream: DataFrame, mark: Month | None, output: str, checkpoint: str, writers: int | None = None
+) -> None:
     """Append each row to ``route=<route>/period=<YYYY-MM>`` below ``output``.
 
     Rows after the month ``mark`` are published. Rows of months that were already ingested go to the
     side folder ``route=late``, and rows without a valid date to ``route=invalid``. One file sink
-    commits all three together, so a restart neither loses nor doubles a row.
+    commits all three together, so a restart neither loses nor doubles a row. Each folder is written
+    by at most ``writers`` tasks per batch, by default a quarter of the cores.
     """
+    writers = writers or max(stream.sparkSession.sparkContext.defaultParallelism // 4, 1)
     dated = with_period(stream.withColumn("instant", parse_timestamp(F.col("date"))), "instant")
     is_late = month_number() <= mark.number if mark else F.lit(False)
     route = F.when(F.isnull("instant"), INVALID).when(is_late, LATE).otherwise(PUBLISHED)
     routed = (
         dated.withColumns({"route": route, "period": F.coalesce(period_key(), F.lit("none"))})
         .select(_ROUTED_ROW.names)
+        .repartition("route", "period", F.pmod(F.xxhash64(*SOURCE_ROW.names), F.lit(writers)))
         .withColumnsRenamed(csv_format.HEADER_SPELLING)
     )
     options = {**csv_format.WRITE_OPTIONS, "path": output}

@@ -12,6 +12,7 @@ from barflow.schemas import INT, LONG, PERIOD, SERIES_ORDER, TEXT, schema_of
 from barflow.sources import paths
 from barflow.warehouse.feature_table import FeatureTable
 from barflow.warehouse.ledger import Ledger
+from barflow.warehouse.month_store import INDEX_ROW, MonthStore
 from barflow.warehouse.quarantine import Quarantine
 from barflow.warehouse.table import Table
 
@@ -36,13 +37,17 @@ class Warehouse:
 
     def set_up(self) -> list[str]:
         """Create the missing core tables and columns, keeping all rows. Returns their SQL names."""
-        return [self.features.table.name, self.month_ledger.view, self.file_ledger.view]
+        return [self.features.view, self.month_ledger.view, self.file_ledger.view]
 
     @cached_property
     def features(self) -> FeatureTable:
         """``stock_data``: bars with their features, by month and sorted by series within a file."""
         order = ("ticker", *SERIES_ORDER)
-        return FeatureTable(self.table("stock_data", schemas.FEATURE_ROW, PERIOD, order))
+        # Spark lists a table's partition columns last, so SQL users get a view in the right order.
+        view, folder = f"{self.database}.stock_data", f"{self.root}/stock_data"
+        rows = Table(self.spark, f"{view}_by_month", folder, schemas.FEATURE_ROW, PERIOD, order)
+        index = self.table("stock_data_index", INDEX_ROW, PERIOD, ["ticker"])
+        return FeatureTable(MonthStore(rows, index, f"{folder}_staging"), view)
 
     @cached_property
     def month_ledger(self) -> Ledger:

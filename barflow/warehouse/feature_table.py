@@ -3,32 +3,41 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.features.history import CELL, cells_in_reach
-from barflow.features.incremental import batch_features, merged_features
+from barflow.features.history import CELL, within_reach
+from barflow.features.incremental import merged_features
 from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
-from barflow.operators.columns import conform, no_rows
-from barflow.operators.skew import lookup_join
-from barflow.schemas import FEATURE_ROW, PERIOD, STORED_BAR
-from barflow.session import checkpointed
-from barflow.warehouse.table import Table
+from barflow.operators.columns import conform, no_rows, stacked
+from barflow.operators.skew import KeyLoad, Lookup, row_bytes
+from barflow.schemas import BAR_KEY, FEATURE_ROW, PERIOD, STORED_BAR
+from barflow.session import measured
+from barflow.warehouse.month_store import MonthStore
 
 
-class _Removal(NamedTuple):
-    """The cells that lose rows, and the stored rows that are left."""
+class _Reach(NamedTuple):
+    """What a load touches, worked out from the index alone."""
 
-    cells: DataFrame
-    surviving: DataFrame
+    cells: Lookup
+    load: KeyLoad
+    needed: list[Month]
+    stale: list[Month]
+    only_continues: bool
 
 
 class FeatureTable:
-    """Bars with their trend features, one row per date, ticker and source file."""
+    """Bars with their trend features, one row per date, ticker and source file.
 
-    def __init__(self, table: Table):
-        self.table = table
+    ``view`` is its name in SQL. Opening it finishes any write that was interrupted.
+    """
+
+    def __init__(self, store: MonthStore, view: str):
+        self.store, self.table, self.view = store, store.table, view
+        store.recover()
+        columns = ", ".join(FEATURE_ROW.names)
+        store.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name}")
 
     def read(
         self,
@@ -57,9 +66,10 @@ class FeatureTable:
 
     def write_months(self, features: DataFrame) -> None:
         """Store finished feature rows in place of the months that they fall into."""
-        self.table.replace_partitions(features)
+        if months := months_of(features):
+            self.store.replace(features, months)
 
-    def merge(self, bars: DataFrame, replacing: DataFrame | None = None) -> None:
+    def merge(self, bars: DataFrame, replacing: DataFrame | Lookup | None = None) -> None:
         """Upsert ``bars`` by key, and repair the features of the stored rows that follow them.
 
         All stored rows of the ``source_file`` values in ``replacing`` are removed in the same step.
@@ -68,72 +78,86 @@ class FeatureTable:
 
         Bars that merely continue their series are appended. Otherwise only the months with a row to
         add, remove or repair are rewritten, and in them only the affected tickers are recomputed.
+        No stored row is read but in those months and the ones that hold the history they need.
         """
         bars = conform(bars, STORED_BAR)
-        stored = self.read()
-        if stored.isEmpty():
-            self.write_months(with_features(bars))
-        elif replacing is not None and (removal := _removal_of(replacing, stored)):
-            self._rewrite(bars, removal)
-        elif months := months_of(with_period(bars)):
-            if _all_follow(bars, stored.where(month_number() >= months[0].number)):
-                self.table.append(batch_features(bars, stored))
-            else:
-                self._rewrite(bars)
+        if isinstance(replacing, DataFrame):
+            replacing = Lookup.of_stored(replacing)
+        self.store.recover()
+        if not self.store.months():
+            self.store.fill(with_features(bars))
+        elif (reach := self._reach_of(bars, replacing)).only_continues:
+            self._append(bars, reach)
+        else:
+            self._rewrite(bars, replacing, reach)
+
+    def append(self, bars: DataFrame) -> None:
+        """Add bars with new keys, of any age, and leave the features of stored rows as they are."""
+        bars = conform(bars, STORED_BAR)
+        self.store.recover()
+        self._append(bars, self._reach_of(bars))
 
     def delete_files(self, files: DataFrame) -> None:
         """Remove the rows of the given ``source_file`` values, as if they had never been loaded."""
         self.merge(no_rows(files.sparkSession, STORED_BAR), replacing=files)
 
-    def _rewrite(self, bars: DataFrame, removal: _Removal | None = None) -> None:
-        stored = self.read()
-        changes, surviving = with_period(bars).select(*CELL), stored
-        if removal:
-            changes, surviving = changes.unionByName(removal.cells), removal.surviving
-        cells = checkpointed(cells_in_reach(stored, changes, STANDARD.lookback).drop("feeds"))
-        needed, stale = _months_to_read_and_rewrite(cells)
-        emptied = _months_without_rows(stale, bars, surviving) if removal else []
-
-        nearby = lookup_join(surviving.where(in_months(needed)), cells, CELL)
-        recomputed = merged_features(
-            nearby.select(*STORED_BAR.names, "is_stale"), bars.withColumn("is_stale", F.lit(True))
+    def _reach_of(self, bars: DataFrame, replacing: Lookup | None = None) -> _Reach:
+        index = self.store.index.read()
+        if replacing is None:
+            index = index.withColumn("loses_rows", F.lit(False))
+        else:
+            losing = replacing._replace(rows=replacing.rows.withColumn("loses_rows", F.lit(True)))
+            index = losing.join(index, ["source_file"], "left")
+        loses_rows, along_ticker = F.count_if("loses_rows") > 0, Window.partitionBy("ticker")
+        census = (
+            stacked(index, with_period(bars).select(*CELL, "date"))
+            .groupBy(*CELL)
+            .agg(
+                F.zeroifnull(F.sum("row_count")).alias("size"),
+                F.count("date").alias("added"),
+                (loses_rows | (F.count("date") > 0)).alias("changed"),
+                loses_rows.alias("loses_rows"),
+                F.min("date").alias("first_added"),
+                F.max("last_date").alias("last_stored"),
+            )
+            .withColumn("is_late", F.col("first_added") <= F.max("last_stored").over(along_ticker))
+            .withColumn("rows", F.col("size") + F.col("added"))
+        )
+        reached = within_reach(census, STANDARD.lookback)
+        reached, cell_bytes, total, largest, needed, stale, disturbed = measured(
+            reached.withColumn("ticker_rows", F.sum("rows").over(along_ticker)),
+            F.zeroifnull(F.sum(row_bytes(reached.select(*CELL, "is_stale")))),
+            F.zeroifnull(F.sum("rows")),
+            F.zeroifnull(F.max("ticker_rows")),
+            F.collect_set(month_number()),
+            F.collect_set(F.when(F.col("is_stale"), month_number())),
+            F.count_if(F.col("loses_rows") | F.col("is_late")),
+        )
+        return _Reach(
+            Lookup(reached.select(*CELL, "is_stale"), cell_bytes),
+            KeyLoad.of(bars.sparkSession, total, largest),
+            *([Month(*divmod(number, 100)) for number in months] for months in (needed, stale)),
+            only_continues=not disturbed,
         )
-        stale_cells = cells.where("is_stale")
-        kept = lookup_join(stored.where(in_months(stale)), stale_cells, CELL, "left_anti")
-        self.write_months(recomputed.where("is_stale").select(FEATURE_ROW.names).unionByName(kept))
-
-        # These go last: while their rows are there, a restarted merge still finds what to repair.
-        for month in emptied:
-            self.table.empty_partition(year=month.year, month=month.month)
-
-
-def _removal_of(files: DataFrame, stored: DataFrame) -> _Removal | None:
-    """What removing the rows of ``files`` comes to; None if they have none."""
-    their_rows = lookup_join(stored, files, ["source_file"], "left_semi")
-    found = checkpointed(their_rows.select(*CELL, "source_file").distinct())
-    if found.isEmpty():
-        return None
-    # Most files of a load are new. The few that are stored already can usually be broadcast.
-    stored_files = found.select("source_file").distinct()
-    surviving = lookup_join(stored, stored_files, ["source_file"], "left_anti")
-    return _Removal(found.select(*CELL), surviving)
-
-
-def _all_follow(bars: DataFrame, stored: DataFrame) -> bool:
-    """Whether every bar is later than all stored bars of its ticker."""
-    starts = bars.groupBy("ticker").agg(F.min("date").alias("start"))
-    ends = stored.groupBy("ticker").agg(F.max("date").alias("end"))
-    return starts.join(ends, "ticker").where(F.col("start") <= F.col("end")).isEmpty()
-
-
-def _months_to_read_and_rewrite(cells: DataFrame) -> tuple[list[Month], list[Month]]:
-    rows = cells.groupBy(*PERIOD).agg(F.max("is_stale")).collect()
-    is_stale = {Month(year, month): flag for year, month, flag in rows}
-    return list(is_stale), [month for month in is_stale if is_stale[month]]
 
+    def _append(self, bars: DataFrame, reach: _Reach) -> None:
+        if reach.stale:
+            history = reach.cells.join(self.read().where(in_months(reach.needed)), CELL)
+            merged = merged_features(history.select(*BAR_KEY, "close"), bars, load=reach.load)
+            added = merged.where(F.col("rows_since_batch") == 0).select(FEATURE_ROW.names)
+            self.store.append(added, reach.stale, with_period(bars))
 
-def _months_without_rows(months: list[Month], bars: DataFrame, surviving: DataFrame) -> list[Month]:
-    candidates = set(months) - set(months_of(with_period(bars)))
-    if candidates:
-        candidates -= set(months_of(surviving.where(in_months(candidates))))
-    return sorted(candidates)
+    def _rewrite(self, bars: DataFrame, replacing: Lookup | None, reach: _Reach) -> None:
+        stored = self.read()
+        nearby = reach.cells.join(stored.where(in_months(reach.needed)), CELL)
+        if replacing is not None:
+            nearby = replacing.join(nearby, ["source_file"], "left_anti")
+        recomputed = merged_features(
+            nearby.select(*STORED_BAR.names, "is_stale"),
+            bars.withColumn("is_stale", F.lit(True)),
+            load=reach.load,
+        )
+        stale_cells = reach.cells._replace(rows=reach.cells.rows.where("is_stale"))
+        kept = stale_cells.join(stored.where(in_months(reach.stale)), CELL, "left_anti")
+        rows = recomputed.where("is_stale").select(FEATURE_ROW.names).unionByName(kept)
+        self.store.replace(rows, reach.stale)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import as_utc
-from barflow.session import checkpointed
 from barflow.warehouse.table import Table
 
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
@@ -68,16 +67,13 @@ class Ledger:
 
     def record(self, found: DataFrame, at: datetime | None = None) -> None:
         """Upsert keys and checksums as processed ``at`` (now). Unchanged ones keep their time."""
-        changes = checkpointed(
-            pending(found, self._with_revisions(), self.key).select(
-                *self.key,
-                "checksum",
-                F.lit(as_utc(at or datetime.now(UTC))).alias("processed_date"),
-                (F.coalesce("revision", F.lit(0)) + 1).alias("revision"),
-            )
+        changes = pending(found, self._with_revisions(), self.key).select(
+            *self.key,
+            "checksum",
+            F.lit(as_utc(at or datetime.now(UTC))).alias("processed_date"),
+            (F.coalesce("revision", F.lit(0)) + 1).alias("revision"),
         )
-        if not changes.isEmpty():
-            self.log.append(changes)
+        self.log.append_if_any(changes)
 
     def _with_revisions(self) -> DataFrame:
         self.log.spark.catalog.refreshTable(self.log.name)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.columns import conform
-from barflow.session import checkpointed
 from barflow.warehouse.table import Table
 
 
@@ -21,6 +20,4 @@ class Quarantine:
     def add(self, rejects: DataFrame) -> None:
         """Report rejects. Those that an earlier try of the same load reported are not repeated."""
         counted = rejects.groupBy(rejects.columns).agg(F.count("*").alias("copies"))
-        unreported = checkpointed(conform(counted, self.table.schema).subtract(self.read()))
-        if not unreported.isEmpty():
-            self.table.append(unreported)
+        self.table.append_if_any(conform(counted, self.table.schema).subtract(self.read()))

@@ -1,6 +1,5 @@
 """Named queries that store features or ledgers and answer from what was stored."""
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,11 @@ from barflow.functions.numbers import finite
 from barflow.functions.trends import DOWNTREND, UPTREND
 from barflow.schemas import PERIOD
 from barflow.session import checkpointed
-from barflow.sources.database import DatabaseTable, embedded_database
 from barflow.sources.dataset import read_table, stored_bars
 from barflow.sources.lake import archive_checksums
 from barflow.warehouse.ledger import pending
 from barflow.workspace import RUN_TIME, Workspace
 
-JDBC_URL_SETTING = "spark.barflow.jdbcUrl"
-
 CHART_START, CHART_END = datetime(2023, 3, 15, tzinfo=UTC), datetime(2023, 6, 15, tzinfo=UTC)
 CHART_MONTH = Month(2023, 10)
 SECOND_LOAD_FROM = datetime(2023, 7, 1, tzinfo=UTC)
@@ -31,7 +27,7 @@ def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for latest in months_of(features.read())[-1:]:
         features.write_months(features.read(month=latest))
     return (
-        spark.table(features.table.name)
+        spark.table(features.view)
         .groupBy(*PERIOD)
         .agg(
             F.count("*").alias("row_count"),
@@ -76,7 +72,7 @@ def upsert_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_append_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the features to a relational table in two loads, and read the table back."""
-    table = _new_database_table(spark)
+    table = Workspace(spark, data_dir).database.features
     features = checkpointed(with_features(stored_bars(spark, data_dir)))
     table.append(features.where(F.col("date") < SECOND_LOAD_FROM))
     table.append(features.where(F.col("date") >= SECOND_LOAD_FROM))
@@ -85,13 +81,7 @@ def database_append_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_lookback_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 20 closes of each incoming ticker, fetched from a relational warehouse."""
-    table = _new_database_table(spark)
+    table = Workspace(spark, data_dir).database.features
     table.append(stored_bars(spark, data_dir))
     history = table.lookback(read_table(spark, data_dir, "incoming_bars"))
     return history.select("ticker", "date", "close", "recency")
-
-
-def _new_database_table(spark: SparkSession) -> DatabaseTable:
-    """An unused table in the database that the session names, or else in an embedded one."""
-    url = spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark)
-    return DatabaseTable(spark, url, f"stock_data_{uuid.uuid4().hex[:12]}")

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.columns import conform, no_rows
-from barflow.session import fresh_attempt, overridden
+from barflow.session import fresh_attempt, measured, overridden
 from barflow.sources import paths
 
 # Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_ROWS_PER_FILE = 1_000_000
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 class Table:
@@ -49,11 +55,29 @@ class Table:
         """Add rows, leaving all existing files as they are."""
         self._insert(rows, overwrite=False)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def append_if_any(self, rows: DataFrame) -> None:
+        """Add rows that may derive from this table. Without any, nothing at all is written."""
+        rows, count = measured(rows, F.count("*"))
+        if count:
+            self._insert(rows.coalesce(ceil(count / _ROWS_PER_FILE)), False, rebalance=False)
+
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into. The rows may derive from this table."""
         if not self._partition_by:
             raise ValueError(f"{self.name} has no partitions")
-        self._insert(rows, overwrite=True)
+        self._insert(rows, overwrite=True, rebalance=rebalance)
+
+    def write_copy(self, rows: DataFrame, location: str, rebalance: bool = True) -> None:
+        """Make ``rows`` the content of a folder beside the table, laid out as the table would be."""
+        writer = self._arranged(rows, rebalance).write.option("partitionOverwriteMode", "static")
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+            writer.partitionBy(self._partition_by).mode("overwrite").parquet(location)
+
+    def replace_from_copy(self, location: str) -> None:
+        """Replace partitions with those that :meth:`write_copy` wrote, file for file."""
+        with overridden(self.spark, _ONE_TASK_PER_FILE):
+            rows = self.spark.read.schema(self.schema).parquet(paths.as_pattern(location))
+            self._insert(rows, overwrite=True, rebalance=False)
 
     def empty_partition(self, **values: int) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
@@ -79,14 +103,18 @@ class Table:
     def _columns(self) -> list[str]:
         return self.spark.table(self.name).columns
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         rows = conform(rows, self.schema).select(self._columns())
-        # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        rows = rows.hint("rebalance", *self._partition_by)
+        if rebalance:
+            # This gathers a small partition into one file and spreads a large one over many.
+            rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        return rows
+
+    def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
         with overridden(rows.sparkSession, _WRITE_SETTINGS | fresh_attempt()):
-            rows.write.insertInto(self.name, overwrite=overwrite)
+            self._arranged(rows, rebalance).write.insertInto(self.name, overwrite=overwrite)
 
     def _register(self) -> None:
         paths.make_folder(self.spark, self.location)

@@ -5,13 +5,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.plans.database_load import RelationalWarehouse
 from barflow.plans.ingest import dated_bars
 from barflow.plans.scheduled import RAW
 from barflow.session import work_folder
+from barflow.sources.database import embedded_database
 from barflow.sources.dataset import read_table
 from barflow.sources.lake import Lake
 from barflow.warehouse.catalog import Warehouse
 
+JDBC_URL_SETTING = "spark.barflow.jdbcUrl"
+
 # Named queries stamp their ledgers with fixed times, so that their results can be reproduced.
 RUN_TIME = datetime(2024, 5, 1, tzinfo=UTC)
 NEXT_RUN_TIME = RUN_TIME + timedelta(days=1)
@@ -50,6 +54,13 @@ class Workspace:
         """The warehouse, empty at first."""
         return Warehouse(self.spark, self.path("warehouse"))
 
+    @cached_property
+    def database(self) -> RelationalWarehouse:
+        """Unused tables in the database that the session names, or else in an embedded one."""
+        url = self.spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(self.spark)
+        own = self.root[-12:]
+        return RelationalWarehouse.at(self.spark, url, f"stock_data_{own}", f"processed_files_{own}")
+
     def restore(self, *names: str) -> "Workspace":
         """Put the named input tables where a running system keeps them."""
         destinations = {
