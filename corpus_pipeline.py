@@ -16,8 +16,9 @@ from barflow.llm.near_duplicates import drop_near_duplicates
 from barflow.llm.packing import pack_documents
 from barflow.llm.quality import keep_good_documents
 from barflow.llm.queries import QUALITY_THRESHOLD, WORD_TOKENIZER, quality_model
-from barflow.llm.tasks import spare_name, staged
+from barflow.llm.tasks import spare_name
 from barflow.llm.tokenizer import vocabulary_file
+from barflow.session import staged
 from barflow.sources.dataset import table_path
 
 
