@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, run_offsets
 from barflow.llm.tasks import numbers, shuffle_tasks, whole_groups
-from barflow.operators.skew import lookup_join
-from barflow.session import checkpointed
+from barflow.operators.skew import Lookup
 
 TILE_ROWS = 1024
 
@@ -29,7 +28,7 @@ def tiled(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFram
     tells members apart. Buckets without a pair are dropped. ``members`` is read more than once.
     """
     lefts, size = F.count_if("is_left"), F.count("*")
-    shapes = checkpointed(
+    shapes = Lookup.of(
         members.groupBy("key")
         .agg(lefts.alias("lefts"), size.alias("rights"))
         .where((F.col("lefts") > 0) & (F.col("rights") > 1))
@@ -42,7 +41,7 @@ def tiled(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFram
     copies = lefts + F.when(F.col("is_left"), rights - 1).otherwise(0)
     is_right = copy < lefts
     return (
-        lookup_join(members, shapes, ["key"])
+        shapes.join(members, ["key"])
         .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         .withColumns(
             {

@@ -39,7 +39,7 @@ from barflow.llm.vectors import (
     vector_id,
 )
 from barflow.operators.components import connected_components
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import Lookup, lookup_join
 from barflow.session import checkpointed
 
 _NODES_PER_BLOCK = 16_384
@@ -290,7 +290,7 @@ def _with_cliques(nodes: DataFrame, hubs: DataFrame, method: Descent) -> DataFra
     members = checkpointed(
         members.select("node", "hub", F.arrow_udf(directions, "array<double>")("vector").alias("unit"))
     )
-    centres = checkpointed(
+    centres = Lookup.of(
         members.select("hub", F.posexplode("unit"))
         .groupBy("hub", "pos")
         .agg(F.sum("col").alias("total"))
@@ -299,12 +299,12 @@ def _with_cliques(nodes: DataFrame, hubs: DataFrame, method: Descent) -> DataFra
     )
     least_cosine = cos(acos(method.threshold) / 2) + 1e-9
     central = checkpointed(
-        lookup_join(members, centres, ["hub"])
+        centres.join(members, ["hub"])
         .where(dot("unit", "centre") > least_cosine * F.sqrt(dot("centre", "centre")))
         .select("node", "hub")
     )
-    names = checkpointed(central.groupBy("hub").agg(F.min("node").alias("clique")))
-    placed = nodes.join(lookup_join(central, names, ["hub"]).drop("hub"), "node", "left")
+    names = Lookup.of(central.groupBy("hub").agg(F.min("node").alias("clique")))
+    placed = nodes.join(names.join(central, ["hub"]).drop("hub"), "node", "left")
     return checkpointed(placed.withColumn("clique", F.coalesce("clique", "node")))
 
 
@@ -321,10 +321,10 @@ def _with_results(nodes: DataFrame, graph: DataFrame, hubs: DataFrame) -> DataFr
         .groupBy("node")
         .agg(F.sum("other_copies").alias("leaving"))
     )
-    sizes = checkpointed(nodes.groupBy("clique").agg(F.sum("copies").alias("clique_size")))
+    sizes = Lookup.of(nodes.groupBy("clique").agg(F.sum("copies").alias("clique_size")))
     n_links = (F.col("clique_size") - 1 + F.zeroifnull("leaving")).alias("n_links")
     return checkpointed(
-        lookup_join(nodes, sizes, ["clique"])
+        sizes.join(nodes, ["clique"])
         .join(leaving, "node", "left")
         .join(hubs, "node", "left")
         .select("node", "vector", "copies", n_links, F.coalesce("hub", "node").alias("component"))

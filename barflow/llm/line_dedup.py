@@ -32,9 +32,9 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled
 from barflow.llm.edit_distance import within_edits
-from barflow.llm.tasks import fingerprint, spare_name, staged, whole_text
-from barflow.operators.skew import lookup_join
-from barflow.session import checkpointed
+from barflow.llm.tasks import fingerprint, spare_name, whole_text
+from barflow.operators.skew import Lookup
+from barflow.session import checkpointed, staged
 
 _SPACES = " \t\r\x0b\x0c"
 _SLICE_BYTES = 256 * 1024
@@ -72,11 +72,11 @@ def deduplicate_lines(
     occurrences = staged(lines.drop("line"), "line-occurrences")
     long_lines = lines.where(F.length("line") >= min_chars)
     near = _near_repeats(long_lines, occurrences.count(), max_edits, min_chars, tile_rows)
-    removals = checkpointed(_removals(occurrences, near))
+    removals = _removals(occurrences, near)
 
     key, removed, nearly = (spare_name(documents, name) for name in ("key", "removed", "nearly"))
     keyed = documents.withColumn(key, _document())
-    joined = lookup_join(keyed, removals.toDF(key, removed, nearly), [key], "left")
+    joined = Lookup.of(removals.toDF(key, removed, nearly)).join(keyed, [key], "left")
     n_removed, n_near = F.array_size(removed), F.array_size(nearly)
     results = {
         "text": F.when(n_removed > 0, _without_lines(F.col(removed))).otherwise(F.col("text")),
@@ -139,7 +139,8 @@ def _near_repeats(
     )
     tiles = checkpointed(tiled(hits, "high", tile_rows))
     texts = (
-        lookup_join(lines, checkpointed(tiles.select("high").distinct()), ["high"], "left_semi")
+        Lookup.of(tiles.select("high").distinct())
+        .join(lines, ["high"], "left_semi")
         .groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.any_value("line").alias("line"))
     )
@@ -149,7 +150,7 @@ def _near_repeats(
 
 def _removals(occurrences: DataFrame, near: DataFrame) -> DataFrame:
     """Per document that loses lines: the numbers of them all, and of the near repeats."""
-    repeated = checkpointed(
+    repeated = Lookup.of(
         occurrences.unionByName(near, allowMissingColumns=True)
         .groupBy("high", "low")
         .agg(
@@ -162,7 +163,7 @@ def _removals(occurrences: DataFrame, near: DataFrame) -> DataFrame:
     )
     is_first, number = F.col("place") == F.col("first"), F.col("place.number")
     return (
-        lookup_join(occurrences, repeated, ["high", "low"])
+        repeated.join(occurrences, ["high", "low"])
         .where(F.col("is_near") | ~is_first)
         .groupBy("place.document")
         .agg(F.collect_set(number), F.collect_set(F.when(is_first, number)))

@@ -46,13 +46,12 @@ from barflow.llm.tasks import (
     record_array,
     sliced_udf,
     spare_name,
-    staged,
     whole_text,
     with_fields,
 )
 from barflow.operators.components import connected_components
-from barflow.operators.skew import lookup_join
-from barflow.session import checkpointed
+from barflow.operators.skew import Lookup
+from barflow.session import checkpointed, staged
 
 _SHINGLES_PER_BLOCK = 8192
 _BITMAP_BITS_PER_SHINGLE = 4
@@ -175,24 +174,24 @@ def _with_keepers(documents: DataFrame, method: OrderMinHash, tile_rows: int) ->
         .where(F.col("hub").isNotNull() | (F.col("rows") > 1))
         .select("digest", "rank", F.coalesce("hub", "node").alias("hub"))
     )
-    keepers = checkpointed(classed.groupBy("hub").agg(F.min("rank").alias("keeper")))
+    keepers = Lookup.of(classed.groupBy("hub").agg(F.min("rank").alias("keeper")))
     digest, keeper = spare_name(documents, "digest"), spare_name(documents, "keeper")
-    verdicts = lookup_join(classed, keepers, ["hub"]).select("digest", "keeper").toDF(digest, keeper)
+    verdicts = keepers.join(classed, ["hub"]).select("digest", "keeper").toDF(digest, keeper)
     keyed = documents.withColumn(digest, fingerprint(whole_text()))
-    return lookup_join(keyed, verdicts, [digest], "left").drop(digest), keeper
+    return Lookup.of(verdicts).join(keyed, [digest], "left").drop(digest), keeper
 
 
 def _link(documents: DataFrame, nodes: DataFrame, method: OrderMinHash, tile_rows: int) -> DataFrame:
     """Each ``node`` that is linked to a lesser one, with the least ``hub`` of its class."""
     entries = nodes.select("node", F.explode("keys").alias("key"))
-    leaders = checkpointed(
+    leaders = Lookup.of(
         entries.groupBy("key")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
         .drop("size")
     )
     is_leader = (F.col("node") == F.col("leader")).alias("is_left")
-    members = checkpointed(lookup_join(entries, leaders, ["key"]).select("key", "node", is_leader))
+    members = checkpointed(leaders.join(entries, ["key"]).select("key", "node", is_leader))
     texts = _candidate_texts(documents, nodes.join(members, "node", "left_semi"), method)
 
     def proposals(classed_members: DataFrame, partners: int | None) -> DataFrame:
@@ -210,16 +209,16 @@ def _link(documents: DataFrame, nodes: DataFrame, method: OrderMinHash, tile_row
         unfinished = proposed.where("has_more").select("key")
         if unfinished.isEmpty():
             break
-        members = lookup_join(members, checkpointed(unfinished.distinct()), ["key"], "left_semi")
+        members = Lookup.of(unfinished.distinct()).join(members, ["key"], "left_semi")
         partners *= _PARTNER_GROWTH
     return hubs
 
 
 def _candidate_texts(documents: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``text``, shingle count and bitmap of each node that shares a bucket."""
-    wanted = checkpointed(candidates.select("digest", "node"))
+    wanted = Lookup.of(candidates.select("digest", "node"))
     texts = documents.select(whole_text().alias("text")).withColumn("digest", fingerprint("text"))
-    found = lookup_join(texts, wanted, ["digest"]).groupBy("node").agg(F.first("text").alias("text"))
+    found = wanted.join(texts, ["digest"]).groupBy("node").agg(F.first("text").alias("text"))
     sketch = sliced_udf(partial(_bitmaps, method), "length long, bitmap binary")
     return staged(with_fields(found, sketch("text"), ["length", "bitmap"]), "minhash-candidates")
 
@@ -229,7 +228,7 @@ def _with_outsiders(members: DataFrame, hubs: DataFrame) -> DataFrame:
     classed = checkpointed(
         members.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
     )
-    largest = checkpointed(
+    largest = Lookup.of(
         classed.groupBy("key", "hub")
         .count()
         .groupBy("key")
@@ -237,7 +236,7 @@ def _with_outsiders(members: DataFrame, hubs: DataFrame) -> DataFrame:
         .where(F.col("classes") > 1)
     )
     is_outside = (F.col("hub") != F.col("largest")).alias("is_left")
-    return lookup_join(classed, largest, ["key"]).select("key", "node", "hub", is_outside)
+    return largest.join(classed, ["key"]).select("key", "node", "hub", is_outside)
 
 
 def _pairs(proposals: DataFrame) -> DataFrame:

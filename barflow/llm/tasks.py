@@ -1,4 +1,4 @@
-"""Running NumPy code inside Spark tasks with bounded memory, and keeping results between jobs."""
+"""Running NumPy code inside Spark tasks with bounded memory."""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.arrays import bounded_slices, offsets_of, run_offsets
-from barflow.session import work_folder
 
 # The working arrays of an operator are a small multiple of the text that it takes at once.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -140,16 +139,6 @@ class PerWorker[T]:
         return slot["built"]
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor.
-
-    Unlike a checkpoint, the copy is compressed and later jobs read only the columns they need.
-    """
-    path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 

@@ -36,13 +36,12 @@ from barflow.llm.tasks import (
     numbers,
     runs,
     shuffle_tasks,
-    staged,
     whole_groups,
     whole_text,
 )
 from barflow.llm.tokenizer import CHUNKED_SLICE_BYTES, ChunkCache, library_tokenizer
-from barflow.operators.skew import lookup_join
-from barflow.session import checkpointed
+from barflow.operators.skew import Lookup
+from barflow.session import staged
 from barflow.sources import paths
 from barflow.sources.object_store import ObjectStore
 
@@ -174,12 +173,12 @@ class TokenStore:
 def _with_starts(written: DataFrame) -> DataFrame:
     """Add each document's ``start`` among all ids. The window runs over one row per shard."""
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shard_starts = checkpointed(
+    shard_starts = Lookup.of(
         written.groupBy("shard")
         .agg(F.sum("n_tokens").alias("size"))
         .select("shard", F.zeroifnull(F.sum("size").over(earlier)).alias("start"))
     )
-    placed = lookup_join(written, shard_starts, ["shard"])
+    placed = shard_starts.join(written, ["shard"])
     return placed.withColumn("start", F.col("start") + F.col("offset")).select("doc_id", *_PLACE)
 
 

@@ -29,9 +29,9 @@ from barflow.llm.arrays import (
     ranges,
     ranks_in_runs,
 )
-from barflow.llm.tasks import numbers, record_array, served, sliced_udf, staged, with_fields
+from barflow.llm.tasks import numbers, record_array, served, sliced_udf, with_fields
 from barflow.llm.vectors import pair_products, sample_of, unit_rows, usable_vectors, usual_dimension
-from barflow.session import checkpointed
+from barflow.session import checkpointed, measured, staged
 
 _SAMPLE_ROWS_PER_LIST, _CLUSTERING_PASSES = 16, 8
 _VALUES_PER_SLICE = 65_536
@@ -83,10 +83,10 @@ class VectorIndex:
         on at most ``sample_rows`` vectors.
         """
         dimension = max(usual_dimension(embeddings), 1)
-        vectors = checkpointed(usable_vectors(embeddings, dimension))
+        vectors, total = measured(usable_vectors(embeddings, dimension), F.count("*"))
         sample, random = sample_of(vectors, "vec_id", sample_rows, seed), np.random.default_rng(seed)
         units = unit_rows(sample["vector"]) if sample.num_rows else np.eye(dimension)
-        lists = max(min(ceil(sqrt(vectors.count())), len(units) // _SAMPLE_ROWS_PER_LIST), 1)
+        lists = max(min(ceil(sqrt(total)), len(units) // _SAMPLE_ROWS_PER_LIST), 1)
         rotation = np.linalg.qr(random.normal(size=(dimension, dimension))).Q
         fitted = _Layout(rotation, _centroids(units, lists), block_dimensions)
         layout = embeddings.sparkSession.sparkContext.broadcast(fitted)
