@@ -192,7 +192,7 @@ class DatabaseTable(_Relation):
         """
         if not self.exists():
             return no_rows(self.spark, FEATURE_ROW)
-        return self._scan(*self._time_range()).distinct()
+        return self._scan(*self._time_range()).dropDuplicates(list(BAR_KEY))
 
     def history(self, spans: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
         """The keys and closes in each span of a ``ticker``, and at least ``count`` before it.

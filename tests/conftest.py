@@ -10,6 +10,7 @@ from barflow.session import CHECKPOINT_SETTING, create_session, overridden
 from barflow.sources.lake import Lake
 from barflow.warehouse.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.boundary_tables import write_boundary_tables
 from tests.builders import AS_IF_HUGE
 
 # Thousands of tiny jobs generate more code than the JVM has room for by default.
@@ -68,6 +69,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def boundary_dir(tmp_path_factory) -> str:
+    """Small tables of ties and of values that sit exactly on thresholds."""
+    return write_boundary_tables(tmp_path_factory.mktemp("boundary"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""

@@ -36,6 +36,7 @@ def test_from_a_vendor_file_to_a_restated_month(run, tmp_path):
     assert "1.25" in run("read", *warehouse, "--month", "2020-02", "--label", "Downtrend")
     assert run("roll-back", *warehouse) == "Files rolled back: 0\n"
     assert run("watch", *places, "--checkpoint", tmp_path / "checkpoint") == ""
+    assert run("compact", *warehouse) == "Months compacted: none\n"
     assert run("repair", *warehouse) == "Rows repaired: 0\n"
 
 

@@ -67,6 +67,8 @@ def test_volumes_are_whole_64_bit_numbers_in_any_spelling(spark):
     expected |= {"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63)}
     expected |= dict.fromkeys(["100.5", "9223372036854775808", "1e19", "1e-30", "NaN", "1.2M"])
     expected["1." + "0" * 30 + "1"] = None
+    expected |= dict.fromkeys(["1e-999999999", "1e999999999", "1e" + "9" * 400, "Infinity"])
+    expected |= {"0e-999999999": 0, "0." + "0" * 49 + "25e51": 25, "-.5E+1": -5}
     assert applied(spark, parse_whole_number, expected) == expected
 
 

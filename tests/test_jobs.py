@@ -1,21 +1,22 @@
 """The batch jobs: what they pick up, that reruns change nothing, and recovery from failures."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month, months_of
+from barflow.functions.dates import Month, months_of, with_period
 from barflow.plans import batches, ingest, queries, sql
 from barflow.plans.scheduled import run_once
 from barflow.plans.transform import transform_pending
 from barflow.quality.queries import month_fingerprints
-from barflow.schemas import INCOMING_BAR, MONTH_ENTRY, SOURCE_ROW
-from barflow.sources.chunks import read_chunks
+from barflow.schemas import BAR, INCOMING_BAR, MONTH_ENTRY, SOURCE_ROW
+from barflow.sources import chunks
 from barflow.sources.snapshot import QUARANTINE, read_snapshot
 from barflow.sql import HISTORY, REFRESH
 from barflow.warehouse.ledger import Ledger
-from tests.builders import as_csv, daily_bars, files_below, frame, local_path, upload, utc
+from tests.builders import as_csv, daily_bars, files_below, frame, local_path, records, upload, utc
 from tests.comparison import assert_equals_one_pass, assert_same_rows, run_sql
 
 DECEMBER, JANUARY, MARCH = Month(2019, 12), Month(2020, 1), Month(2020, 3)
@@ -54,7 +55,7 @@ def test_an_unrecorded_ingest_is_finished_by_the_next(spark, lake, warehouse, mo
 
     statuses = ingest.ingest_revisions(restated, lake, ledger)
     assert statuses == {DECEMBER: "unchanged", JANUARY: "changed", MARCH: "unchanged"}
-    assert [row.close for row in read_chunks(lake, [JANUARY]).collect()] == [9.0]
+    assert [row.close for row in chunks.read_chunks(lake, [JANUARY]).collect()] == [9.0]
     touched = set(files_below(lake.root).items()) ^ set(published.items())
     assert {path.split("/")[0] for path, _ in touched} == {"chunk=2020-01.csv"}
 
@@ -116,11 +117,86 @@ def test_a_bad_file_is_reported_once_and_loaded_when_repaired(lake, warehouse):
     assert_equals_one_pass(warehouse, late + good)
 
 
-def test_an_unreadable_table_fails_the_load_and_records_nothing(spark, lake, warehouse):
+def damage_months(warehouse, *months: int) -> None:
+    """The damage is made up for the tests: reading any row of these months now fails."""
+    for month in months:
+        for file in local_path(warehouse.features.table.location).glob(f"*/month={month}/*.parquet"):
+            file.write_bytes(b"damaged")
+
+
+def test_a_load_reads_no_row_of_unrelated_months(spark, lake, warehouse):
+    bars = daily_bars(range(1, 184))
+    warehouse.features.merge(frame(spark, bars[:-1]))
+    damage_months(warehouse, 1, 2, 3, 4)
+    newcomer, corrected = daily_bars([1], "B", utc(2020, 7, 1)), [*bars[152:181], {**bars[181], "close": 9}]
+    for files in ({"A_2020-07.csv": bars[-1:], "B_2020-07.csv": newcomer}, {"A_2020-06.csv": corrected}):
+        upload(lake, {name: as_csv(rows) for name, rows in files.items()})
+        transform_pending(lake, warehouse)
+    july = records(warehouse.features.read(month=Month(2020, 7)), "ticker")
+    assert [row["prev_close"] for row in july] == [9, None]
+
+
+def test_no_single_file_fails_a_load(lake, warehouse, monkeypatch):
+    # The faults are made up for the test.
+    files = {f"{name}_2020-01.csv": daily_bars([1, 2], name) for name in ("GOOD", "GONE", "LOCKED")}
+    upload(lake, {name: as_csv(bars) for name, bars in files.items() if "LOCKED" not in name})
+    upload(lake, {"TINY_1.csv": "Date,Volume\n2020-01-01,1e-999999999\n"})
+    locked, with_digests = Path(lake.root, "LOCKED_2020-01.csv"), lake.with_digests
+    locked.symlink_to(locked)
+
+    def expire_once_checksummed(parts):
+        checksummed = with_digests(parts)
+        Path(lake.root, "GONE_2020-01.csv").unlink()
+        return checksummed
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "with_digests", expire_once_checksummed)
+        report = records(transform_pending(lake, warehouse), "file_name")
+    assert [row["status"] for row in report] == ["unreadable", "ok", "unreadable", "bad_number"]
+    assert [row.file_name for row in warehouse.file_ledger.read().collect()] == ["GOOD_2020-01.csv"]
+    assert warehouse.rejected_files.read().count() == 3
+
+    locked.unlink()
+    upload(lake, {name: as_csv(bars) for name, bars in files.items()})
+    transform_pending(lake, warehouse)
+    assert_equals_one_pass(warehouse, [bar for bars in files.values() for bar in bars])
+
+
+def test_a_month_that_exists_as_a_plain_file_is_recorded_but_not_published(spark, lake, warehouse):
+    upload(lake, {"2020-01.csv": as_csv(daily_bars([7]))})
+    (found,) = lake.manifest().collect()
+    chunks.publish_missing(lake, download(spark).where("month < 12"), chunks.month_chunk_name())
+    ingest.ingest_months(download(spark), lake, warehouse.month_ledger, limit=None)
+    assert found in lake.manifest().collect() and not Path(lake.root, "chunk=2020-01.csv").exists()
+    assert months_of(warehouse.month_ledger.read()) == [DECEMBER, JANUARY, MARCH]
+
+    chunks.publish_replacing(lake, download(spark), chunks.month_chunk_name())
+    report = records(transform_pending(lake, warehouse), "file_name")
+    assert [row["status"] for row in report] == ["ok", "name_clash", "ok"]
+
+
+def test_a_long_ticker_keeps_its_name_in_the_ledger_and_the_table(spark, lake, warehouse):
+    bars = daily_bars([1, 2], "長" * 200)
+    chunks.publish_missing(lake, with_period(frame(spark, bars, BAR)), chunks.ticker_chunk_name())
+    transform_pending(lake, warehouse)
+    assert warehouse.file_ledger.read().first().file_name == bars[0]["source_file"]
+    assert_equals_one_pass(warehouse, bars)
+
+
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_loaded(spark, warehouse, tmp_path):
+    dates = ["0001-01-01 00:00:00+05:30", "2020-01-01", "9999-12-31 23:59:59-05:00"]
+    source = tmp_path / "vendor.csv"
+    source.write_text(as_csv({"date": date, "close": "null", "ticker": "A"} for date in dates))
+    report = run_once(spark, str(source), str(tmp_path / "lake"), warehouse.root, limit=None)
+    months = [Month(0, 12), JANUARY, Month(10_000, 1)]
+    assert report.months == months_of(warehouse.month_ledger.read()) == months
+    assert months_of(warehouse.features.read()) == months
+
+
+def test_unreadable_history_fails_the_load_and_records_nothing(spark, lake, warehouse):
     warehouse.features.merge(frame(spark, daily_bars(range(40))))
-    # The damage is made up for the test.
-    next(local_path(warehouse.features.table.location).rglob("*.parquet")).write_bytes(b"damaged")
-    upload(lake, {"B_2021-01.csv": as_csv(daily_bars([1], "B", utc(2021, 1, 1)))})
+    damage_months(warehouse, 2)
+    upload(lake, {"A_2021-01.csv": as_csv(daily_bars([1], "A", utc(2021, 1, 1)))})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         transform_pending(lake, warehouse)
     assert warehouse.file_ledger.read().isEmpty()

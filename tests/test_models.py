@@ -11,7 +11,7 @@ from barflow.models import queries, tuning
 from barflow.models.clusters import SHARES, risk_clusters
 from barflow.models.next_trend import Windows, predict_next_trend, trend_examples
 from barflow.models.queries import SCORING_FROM
-from barflow.models.regimes import FIRST_GUESS, TURBULENT, label_regimes
+from barflow.models.regimes import DEGREES_OF_FREEDOM, FIRST_GUESS, TURBULENT, label_regimes
 from barflow.models.sql import RISK_PROFILES
 from barflow.models.volatility import forecast_volatility, volatility_examples
 from barflow.schemas import BAR_KEY, DOUBLE, TEXT, schema_of
@@ -69,6 +69,16 @@ def test_the_volatility_forecast_beats_the_median(spark, market_dir):
     assert np.median(abs(actual - forecasts)) < 0.8 * constant_error
 
 
+def test_a_wild_ticker_gets_a_wild_forecast(spark, tmp_path):
+    random, bars = np.random.default_rng(0), []
+    for size in (0.005, 0.01, 0.02, 0.04, 0.4):
+        bars += daily_bars(np.exp(np.cumsum(random.normal(0, size, 300))), str(size))
+    scored = forecast_volatility(frame(spark, bars), utc(2020, 8, 1), str(tmp_path / "model"))
+    wild = scored.where("ticker = '0.4'").toPandas().median(numeric_only=True)
+    assert wild["predicted_volatility"] == pytest.approx(wild["actual_volatility"], rel=0.25)
+    assert wild["predicted_volatility"] > 30
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_every_awkward_example_gets_a_sound_prediction(spark, awkward_dir):
     checked_trend_predictions(spark, awkward_dir)
@@ -133,20 +143,45 @@ def test_few_distinct_profiles_still_use_every_cluster(spark, distinct):
     assert {row.cluster for row in assignments} == set(range(min(distinct, 5)))
 
 
+def student_density(moves, spreads):
+    n = DEGREES_OF_FREEDOM
+    peak = math.gamma((n + 1) / 2) / math.gamma(n / 2) / np.sqrt(n * np.pi * spreads)
+    return peak * (1 + moves**2 / (n * spreads)) ** (-(n + 1) / 2)
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 512, 5000])
+def test_a_long_series_gets_the_probabilities_of_uncut_inference(spark, block_rows):
+    random = np.random.default_rng(0)
+    closes = 100 * np.cumprod(1 + random.normal(0, np.where(np.arange(5000) // 70 % 2, 0.02, 0.01)))
+    closes[2000] *= 10
+    returns = np.diff(closes) / closes[:-1] * 100
+    moves = returns / np.exp(np.log(np.abs(returns)).mean())
+    transitions, spreads = FIRST_GUESS
+    evidence = [np.ones(2), *student_density(moves[:, None], spreads)]
+    forward, backward = [np.linalg.matrix_power(transitions, 2000)[0]], [np.ones(2)]
+    for next_bar, bar_from_the_end in zip(evidence[1:], evidence[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ transitions * next_bar)
+        backward.append(transitions @ (bar_from_the_end * backward[-1] / backward[-1].sum()))
+    joint = np.array(forward) * backward[::-1]
+
+    labelled = label_regimes(frame(spark, daily_bars(closes)), FIRST_GUESS, block_rows)
+    found = [row["p_turbulent"] for row in records(labelled, "date")]
+    assert found == pytest.approx(joint[:, 1] / joint.sum(axis=1), abs=1e-9)
+
+
 def test_phase_probabilities_equal_a_sum_over_all_paths():
     moves = np.array([0.3, -4.0, np.nan, 6.0, 0.1])
-    transitions, variances = FIRST_GUESS
+    transitions, spreads = FIRST_GUESS
     start = np.linalg.matrix_power(transitions, 2000)[0]
     weights = {}
     for path in product((0, 1), repeat=len(moves)):
-        spread = variances[list(path)]
-        densities = np.exp(-(moves**2) / (2 * spread)) / np.sqrt(2 * np.pi * spread)
+        densities = student_density(moves, spreads[list(path)])
         chance = start[path[0]] * transitions[path[:-1], path[1:]].prod()
         weights[path] = chance * np.nanprod(densities)
     likelihood = sum(weights.values())
 
-    padded = np.append(moves, [np.nan] * 2)[:, None]
-    phases, statistics = FIRST_GUESS.infer(padded, np.arange(7)[:, None] < 5)
+    padded, alone = np.append(moves, [np.nan] * 2)[:, None], np.eye(2)[None]
+    phases, statistics = FIRST_GUESS.infer(padded, np.arange(7)[:, None] < 5, alone, alone)
     expected = sum(np.array(path) * weight for path, weight in weights.items()) / likelihood
     assert phases[:5, 0, 1] == pytest.approx(expected)
     assert statistics[0] == pytest.approx(math.log(likelihood))

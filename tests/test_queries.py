@@ -1,17 +1,21 @@
-"""Every named query that SQL can state returns what its statement does."""
+"""Named queries return what their SQL statements do, and what plain loops do."""
 
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barflow.registry import PACKAGES, named_queries
 from barflow.session import overridden
+from barflow.sources.dataset import table_path
 from tests.builders import AS_IF_HUGE, plan_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.plain_loops import analytics, quality
 
 QUERIES = named_queries()
 READ_ONLY = named_queries("features", "quality", "analytics", "models")
@@ -21,6 +25,12 @@ STATEMENTS = {
     for name in named_queries(package)
     if (statement := getattr(import_module(f"barflow.{package}.sql"), name.upper(), None))
 }
+PLAIN_LOOPS = {
+    name: getattr(module, name)
+    for module in (analytics, quality)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -49,7 +59,9 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future[Outcome]]]
     for test in selected:
         name, tables = test.callspec.params["name"], test.callspec.params["tables"]
         settings = AS_IF_HUGE if tables == "awkward_dir" else {}
-        futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), settings)
+        if (name, tables) not in futures:
+            folder = request.getfixturevalue(tables)
+            futures[name, tables] = pool.submit(run, name, folder, settings)
     yield futures
     pool.shutdown(cancel_futures=True)
 
@@ -62,6 +74,16 @@ def test_a_query_equals_its_statement(request, outcomes, name, tables):
     assert_same_rows(rows, run_sql(STATEMENTS[name], request.getfixturevalue(tables)))
 
 
+@pytest.mark.parametrize("name", PLAIN_LOOPS)
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "boundary_dir"])
+def test_a_query_equals_its_plain_loop(request, outcomes, name, tables):
+    rows, folder = outcomes[name, tables].result().rows, request.getfixturevalue(tables)
+    inputs = inspect.signature(PLAIN_LOOPS[name]).parameters
+    expected = PLAIN_LOOPS[name](*(pq.read_table(table_path(folder, t)).to_pylist() for t in inputs))
+    named = [dict(zip(rows.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(rows, pa.Table.from_pylist(named, rows.schema))
+
+
 @pytest.mark.parametrize("name", [*READ_ONLY, "daily_run"])
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_empty_tables_give_no_rows(outcomes, name, tables):

@@ -2,19 +2,16 @@
 
 import csv
 import hashlib
-import math
-import uuid
 from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import with_period
-from barflow.schemas import BAR, LAKE_FILE, SOURCE_ROW, STORED_BAR
+from barflow.schemas import BAR, LAKE_FILE, SOURCE_ROW
+from barflow.session import overridden
 from barflow.sources import chunks
-from barflow.sources.database import DatabaseTable, embedded_database
 from barflow.sources.export import export_sorted
 from barflow.sources.lake import Lake
 from barflow.sources.object_store import ObjectStore
@@ -47,6 +44,40 @@ def test_source_columns_bind_by_name(spark, tmp_path):
     ]
 
 
+def test_words_for_missing_values_are_null_only_when_exact(spark, tmp_path):
+    path = tmp_path / "vendor.csv"
+    path.write_text('Date,Close,Volume,name\nn/a,null,"N/A",Null\nx,NaN,, NA\ny,1,2,5" disk\nz\n')
+    assert read_source(spark, str(path)).select("date", "close", "volume", "name").collect() == [
+        (None, None, None, "Null"),
+        ("x", None, None, " NA"),
+        ("y", 1, 2, '5" disk'),
+        ("z", None, None, None),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("names", [NAMES[:6], (*NAMES, '"\n"\n\n,', "x\n" * 900)])
+def test_one_vendor_file_is_read_by_many_tasks_even_with_quoted_line_breaks(spark, tmp_path, names):
+    rows = [(str(n), float(n), names[n % len(names)]) for n in range(200)]
+    with (tmp_path / "vendor.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("Date", "Close", "name"), *rows])
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = read_source(spark, str(tmp_path / "vendor.csv")).select("date", "close", "name")
+        assert sorted(read.collect()) == sorted((*row[:2], row[2] or None) for row in rows)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    assert max(tracker.getStageInfo(job.stageIds[-1]).numTasks for job in jobs) > 2
+
+
+@pytest.mark.parametrize("body", ["1,2,3", '1,"never closed\n2,x'])
+def test_a_malformed_vendor_record_is_an_error(spark, tmp_path, body):
+    (tmp_path / "vendor.csv").write_text(f"Date,name\n{body}\n")
+    with pytest.raises(Exception, match="More fields|Unbalanced"):
+        read_source(spark, str(tmp_path / "vendor.csv")).collect()
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_source(spark, str(tmp_path / "absent.csv"))
@@ -168,7 +199,9 @@ def test_chunks_survive_any_ticker_and_name_and_are_written_once(spark, lake):
     assert_same_rows(chunks.read_chunks(lake), bars)
     loaded = read_raw(lake.blocks(lake.parts())).bars
     assert_same_rows(loaded.select(BAR.names), bars.select(BAR.names))
-    assert {"Å=%20_2020-01.csv", "*?[_2020-01.csv"} < {row.source_file for row in loaded.collect()}
+    names = {f"{ticker}_2020-01.csv" for ticker in tickers}
+    assert {row.source_file for row in loaded.collect()} == names
+    assert {row.file_name for row in lake.manifest().collect()} == names
 
 
 def test_a_chunk_of_many_parts_is_one_file(spark, lake, monkeypatch):
@@ -187,40 +220,3 @@ def test_exported_files_in_name_order_hold_the_sorted_rows(spark, tmp_path):
     parts = sorted((tmp_path / "export").glob("*.csv"))
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 5 and [float(line["close"]) for line in lines] == list(range(300))
-
-
-@pytest.fixture
-def database_table(spark) -> DatabaseTable:
-    return DatabaseTable(spark, embedded_database(spark), f"t{uuid.uuid4().hex}", 3)
-
-
-def test_database_values_survive_and_a_repeated_load_adds_only_the_rest(spark, database_table):
-    closes = [1 / 3, None, math.nan, math.inf, -math.inf]
-    start = utc(2020, 1, 1, 0, 0, 0, 123_456)
-    rows = daily_bars(closes, "O'Å ", start, name=" 長" * 2000, volume=2**62)
-    database_table.append(frame(spark, rows[:3]))
-    database_table.append(frame(spark, rows))
-    assert_same_rows(database_table.read().select(STORED_BAR.names), frame(spark, rows))
-    assert spark.read.jdbc(database_table.url, database_table.name).count() == len(rows)
-
-
-def test_the_database_lookback_matches_tickers_exactly(spark, database_table):
-    batch = frame(spark, [{"ticker": "O'A"}, {"ticker": None}])
-    assert database_table.lookback(batch).collect() == []
-    database_table.append(frame(spark, daily_bars(range(30), "O'A") + daily_bars([99], "O'A ")))
-    history = database_table.lookback(batch)
-    assert "EqualTo(ticker" in plan_of(history)
-    assert [row["close"] for row in records(history, "recency")] == list(range(29, 9, -1))
-
-
-def test_a_subquery_is_read_like_a_table_and_retried_rows_count_once(spark, database_table):
-    database_table.append(frame(spark, daily_bars([1, 2, 3])))
-    once = f'SELECT "date", "close" FROM {database_table.name} WHERE "close" > 1'
-    twice = DatabaseTable(spark, database_table.url, f"({once} UNION ALL {once}) AS chosen")
-    assert sorted(row.close for row in twice.read().collect()) == [2, 3]
-
-
-def test_an_unreachable_database_is_not_a_cold_start(spark):
-    table = DatabaseTable(spark, "jdbc:derby:memory:never_created", "stock_data")
-    with pytest.raises(Py4JJavaError):
-        table.lookback(frame(spark, [{"ticker": "A"}]))

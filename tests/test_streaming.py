@@ -1,5 +1,7 @@
 """Streaming jobs when a batch is delivered again, as it is after a crash before its commit."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from barflow.schemas import INCOMING_BAR
@@ -43,6 +45,16 @@ def test_a_file_that_spark_hides_is_loaded_even_if_it_comes_alone(lake, warehous
     assert_equals_one_pass(warehouse, bars)
 
 
+def test_a_run_of_many_batches_lists_the_lake_once(lake, warehouse, tmp_path, monkeypatch):
+    bars = daily_bars(range(1, 41))
+    upload(lake, {"A_2020-01.csv": as_csv(bars[:31]), "A_2020-02.csv": as_csv(bars[31:])})
+    monkeypatch.setattr(lake, "parts", listings := Mock(wraps=lake.parts))
+    monkeypatch.setattr(lake_watch, "load_files", loads := Mock(wraps=lake_watch.load_files))
+    lake_watch.load_arrivals(lake, warehouse, str(tmp_path / "checkpoint"), max_files_per_batch=1)
+    assert (listings.call_count, loads.call_count) == (1, 2)
+    assert_equals_one_pass(warehouse, bars)
+
+
 def test_replayed_and_outdated_deliveries_change_nothing(spark, warehouse):
     corrected = daily_bars([1, 2], arrived_at=utc(2020, 2, 2))
     outdated = daily_bars([8, 9], arrived_at=utc(2020, 2, 1))

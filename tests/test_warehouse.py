@@ -1,5 +1,6 @@
 """Tables, ledgers and the upkeep of the feature table."""
 
+import shutil
 from random import Random
 
 import pytest
@@ -9,8 +10,18 @@ from barflow.functions.dates import Month
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.ledger import pending
-from tests.builders import KILLED_TASK_FOLDER, daily_bars, files_below, frame, plan_of, records, utc
-from tests.comparison import assert_equals_one_pass
+from barflow.warehouse.table import Table
+from tests.builders import (
+    KILLED_TASK_FOLDER,
+    daily_bars,
+    files_below,
+    frame,
+    local_path,
+    plan_of,
+    records,
+    utc,
+)
+from tests.comparison import assert_equals_one_pass, assert_same_rows
 
 FIRST, SECOND = utc(2021, 1, 2), utc(2021, 1, 1)
 
@@ -25,9 +36,15 @@ def rewritten_months(warehouse, before: dict) -> set[str]:
     return {path.split("/")[1] for path, _ in changed if path.startswith("year=")}
 
 
+def assert_index_is_exact(warehouse) -> None:
+    cell = ("ticker", "source_file", "year", "month")
+    indexed = warehouse.features.store.index.read().groupBy(*cell).agg(F.sum("row_count").alias("count"))
+    assert_same_rows(indexed, warehouse.features.read().groupBy(*cell).count())
+
+
 def test_set_up_creates_empty_tables_that_sql_can_read(spark, warehouse):
     features, months, files = (spark.table(name) for name in warehouse.set_up())
-    assert set(features.columns) == set(FEATURE_ROW.names)
+    assert features.columns == FEATURE_ROW.names
     assert (months.columns, files.columns) == (MONTH_ENTRY.names, FILE_ENTRY.names)
     assert features.isEmpty() and months.isEmpty() and files.isEmpty()
 
@@ -169,3 +186,44 @@ def test_any_run_of_upserts_and_replacements_ends_as_one_pass(spark, warehouse):
         others = [n for n in expected if expected[n]["source_file"] != replaced["source_file"]]
         expected = {index: expected[index] for index in others} | batch
         assert_equals_one_pass(warehouse, list(expected.values()))
+    assert_index_is_exact(warehouse)
+
+
+def test_a_kill_between_a_months_old_and_new_folder_loses_nothing(spark, warehouse, monkeypatch):
+    bars = daily_bars(range(1, 92))
+    warehouse.features.merge(frame(spark, bars))
+
+    def die_with_february_gone(table: Table, _) -> None:
+        shutil.rmtree(local_path(table.location) / "year=2020" / "month=2")
+        raise OSError("killed")
+
+    bars[40] = {**bars[40], "close": 500.0}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(Table, "replace_from_copy", die_with_february_gone)
+        warehouse.features.merge(frame(spark, [bars[40]]))
+    restarted = Warehouse(spark, warehouse.root, f"{warehouse.database}_2")
+    assert_equals_one_pass(restarted, bars)
+    assert_index_is_exact(restarted)
+    assert not list(local_path(restarted.features.store.staging).glob("year=*"))
+
+
+def test_a_kill_between_an_append_and_its_index_entry_doubles_no_row(spark, warehouse, monkeypatch):
+    bars = daily_bars(range(1, 50))
+    warehouse.features.merge(frame(spark, bars[:20]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.features.store.index, "append", lambda _: 1 / 0)
+        warehouse.features.merge(frame(spark, bars[20:]))
+    warehouse.features.merge(frame(spark, bars[20:]))
+    assert_equals_one_pass(warehouse, bars)
+    assert_index_is_exact(warehouse)
+
+
+def test_compaction_merges_small_files_and_leaves_compact_months_alone(spark, warehouse):
+    bars = daily_bars(range(1, 35))
+    for piece in (bars[:32], bars[32:33], bars[33:]):
+        warehouse.features.merge(frame(spark, piece))
+    store, before = warehouse.features.store, files_below(warehouse.features.table.location)
+    assert [store.compact(), store.compact()] == [[Month(2020, 2)], []]
+    assert rewritten_months(warehouse, before) == {"month=2"}
+    assert [row.files for row in store.file_sizes().collect()] == [1, 1]
+    assert_equals_one_pass(warehouse, bars)
