@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_INPUT_ROWS_PER_FILE = 5_000
+_MOST_FILES: ContextVar[int | None] = ContextVar("most_files", default=None)
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,10 +88,25 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def sized_for(spark: SparkSession, input_rows: int) -> Iterator[None]:
+    """Within a ``with`` block, keep intermediate results in no more files than the input calls for.
+
+    Otherwise each has a file per shuffle partition, nearly empty or not, and a job of many steps
+    leaves thousands. There is always a file per core. Tasks there must not rely on their number.
+    """
+    files = max(spark.sparkContext.defaultParallelism, ceil(input_rows / _INPUT_ROWS_PER_FILE))
+    previous = _MOST_FILES.set(files)
+    try:
+        yield
+    finally:
+        _MOST_FILES.reset(previous)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _in_few_files(rows).checkpoint()
 
 
 def measured(rows: DataFrame, *aggregates: Column) -> tuple:
@@ -103,5 +123,9 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the copy is compressed and later jobs read only the columns they need.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    _in_few_files(rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(files) if (files := _MOST_FILES.get()) else rows
