@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.llm.arrays import (
     items_of,
@@ -38,9 +39,10 @@ from barflow.llm.vectors import (
     usual_dimension,
     vector_id,
 )
+from barflow.operators.columns import no_rows
 from barflow.operators.components import connected_components
-from barflow.operators.skew import Lookup, lookup_join
-from barflow.session import checkpointed
+from barflow.operators.skew import Lookup
+from barflow.session import checkpointed, measured, sized_for
 
 _NODES_PER_BLOCK = 16_384
 _AUDIT_BLOCK_ROWS = 1024
@@ -83,15 +85,13 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent = Descent()) -
     """
     if not 0 < method.threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    vectors = checkpointed(usable_vectors(embeddings, usual_dimension(embeddings)))
-    nodes = checkpointed(
-        vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
-    found, recall = _search(nodes, method)
     key, result = spare_name(embeddings, "key"), spare_name(embeddings, "result")
-    results = lookup_join(vectors, found.drop("node", "copies"), ["vector"]).select(
-        F.col("vec_id").alias(key), F.struct("n_links", "component").alias(result)
-    )
+    with sized_for(embeddings.sparkSession, embeddings.count()):
+        vectors = checkpointed(usable_vectors(embeddings, usual_dimension(embeddings)))
+        nodes = vectors.groupBy("vector").agg(F.min("vec_id"), F.count("*"))
+        found, recall = _search(nodes.toDF("vector", "node", "copies"), method)
+        linked = Lookup.of(found.where("n_links > 0").drop("node", "copies")).join(vectors, ["vector"])
+        results = Lookup.of(linked.select("vec_id", F.struct("n_links", "component")).toDF(key, result))
     component = F.coalesce(F.col(result)["component"], F.col(key))
     columns = {
         "n_links": F.zeroifnull(F.col(result)["n_links"]),
@@ -99,23 +99,22 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent = Descent()) -
         "kept": component.eqNullSafe(F.col(key)),
         "audited_recall": F.lit(recall),
     }
-    joined = embeddings.withColumn(key, vector_id()).join(results, key, "left")
+    joined = results.join(embeddings.withColumn(key, vector_id()), [key], "left")
     return joined.withColumns(columns).drop(key, result)
 
 
 def _search(nodes: DataFrame, method: Descent) -> tuple[DataFrame, float]:
     """The nodes with their ``n_links`` and ``component``, and the audited recall."""
-    total = max(nodes.count(), 1)
-    graph, iterations = nodes.sparkSession.createDataFrame([], _PROPOSALS), count()
+    nodes, total = measured(nodes, F.greatest(F.count("*"), F.lit(1)))
+    graph, iterations = no_rows(nodes.sparkSession, StructType.fromDDL(_PROPOSALS)), count()
     for attempt in range(method.attempts):
-        graph = _merged(graph, _leaf_neighbours(nodes, method, total, attempt), method)
-        links = _link_count(graph)
+        graph, links = _merged(graph, _leaf_neighbours(nodes, method, total, attempt), method)
         hubs = connected_components(_links(graph))
         placed, seeded_links = _with_cliques(nodes, hubs, method), links
         for iteration in iterations:
             proposals = _neighbours_of_neighbours(placed, graph, method, total, iteration)
-            graph, previous = _merged(graph, proposals, method), links
-            if (links := _link_count(graph)) == previous:
+            previous, (graph, links) = links, _merged(graph, proposals, method)
+            if links == previous:
                 break
         if links > seeded_links:
             hubs = connected_components(_links(graph))
@@ -129,10 +128,6 @@ def _links(graph: DataFrame) -> DataFrame:
     return graph.select("node", F.explode(F.slice("neighbours", 1, "links")).alias("other"))
 
 
-def _link_count(graph: DataFrame) -> int:
-    return graph.agg(F.sum("links")).first()[0] or 0
-
-
 def _as_lists(nodes: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
     """Edges as one row of lists for each run of equal nodes."""
     offsets = run_offsets(nodes)
@@ -177,8 +172,8 @@ def _leaf_neighbours(nodes: DataFrame, method: Descent, total: int, seed: int) -
     )
 
 
-def _merged(graph: DataFrame, proposals: DataFrame, method: Descent) -> DataFrame:
-    """Each node's best distinct neighbours, nearest first.
+def _merged(graph: DataFrame, proposals: DataFrame, method: Descent) -> tuple[DataFrame, int]:
+    """Each node's best distinct neighbours, nearest first, and the number of all listed links.
 
     ``links`` counts those at the threshold or above, and ``floor`` is what a newcomer must reach.
     """
@@ -203,13 +198,14 @@ def _merged(graph: DataFrame, proposals: DataFrame, method: Descent) -> DataFram
                 "floor", pa.array(floor)
             )
 
-    return checkpointed(
+    merged = (
         graph.select(proposals.columns)
         .union(proposals)
         .repartition("node")
         .sortWithinPartitions("node")
         .mapInArrow(merge, f"{_PROPOSALS}, links int, floor double")
     )
+    return measured(merged, F.zeroifnull(F.sum("links")))
 
 
 def _neighbours_of_neighbours(

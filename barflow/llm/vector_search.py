@@ -31,7 +31,7 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.tasks import numbers, record_array, served, sliced_udf, with_fields
 from barflow.llm.vectors import pair_products, sample_of, unit_rows, usable_vectors, usual_dimension
-from barflow.session import checkpointed, measured, staged
+from barflow.session import checkpointed, measured, sized_for, staged
 
 _SAMPLE_ROWS_PER_LIST, _CLUSTERING_PASSES = 16, 8
 _VALUES_PER_SLICE = 65_536
@@ -170,14 +170,15 @@ def nearest_neighbours(
     The number of probed lists is calibrated to miss a third of what ``least_recall`` allows. It is
     doubled for as long as a brute-force audit of a sample of the queries falls short.
     """
-    index = VectorIndex.build(embeddings)
-    probes = index.probes_for(k, 1 - (1 - least_recall) / 3)
-    while True:
-        found = checkpointed(index.search(queries, k, probes))
-        recall = index.recall_of(found, queries, k)
-        if recall >= least_recall or probes >= len(index.segments_per_list):
-            return found.withColumn("audited_recall", F.lit(recall))
-        probes *= 2
+    with sized_for(embeddings.sparkSession, embeddings.count() + queries.count()):
+        index = VectorIndex.build(embeddings)
+        probes = index.probes_for(k, 1 - (1 - least_recall) / 3)
+        while True:
+            found = checkpointed(index.search(queries, k, probes))
+            recall = index.recall_of(found, queries, k)
+            if recall >= least_recall or probes >= len(index.segments_per_list):
+                return found.withColumn("audited_recall", F.lit(recall))
+            probes *= 2
 
 
 class _Nearest:

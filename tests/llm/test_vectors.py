@@ -57,14 +57,14 @@ def test_descent_finds_the_links_of_crowds_and_chains_that_tiny_leaves_miss(spar
 
 
 def test_a_tight_crowd_is_counted_without_listing_its_pairs(spark, as_if_huge, monkeypatch):
-    random, listed, count = np.random.default_rng(1), [], embedding_dedup._link_count
+    random, graphs, merged = np.random.default_rng(1), [], embedding_dedup._merged
     monkeypatch.setattr(
-        embedding_dedup, "_link_count", lambda graph: listed.append(count(graph)) or listed[-1]
+        embedding_dedup, "_merged", lambda *inputs: graphs.append(merged(*inputs)) or graphs[-1]
     )
     vectors = np.vstack([random.normal(size=(100, 16)), 1 + random.normal(0, 0.05, (600, 16))])
     found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)))
     assert found_groups(found) == as_tuples(plain_groups(vectors))
-    assert max(listed) < 600 * 50
+    assert max(listed for _, listed in graphs) < 600 * 50
 
 
 def test_the_audit_reports_a_search_that_was_too_weak(spark):
