@@ -1,8 +1,8 @@
 """Comparing the members of hash buckets of any size, in bounded pieces and without losing a pair.
 
-Members have a bucket ``key``. Those marked ``is_left`` must meet every other member of their bucket.
-A crowded bucket is cut into tiles that go to different tasks. Pairs exist only inside a task, a few
-at a time, and only what the caller makes of them becomes rows.
+Members have a bucket ``key``. Those marked ``is_left`` must meet every other member of their
+bucket. A crowded bucket is cut into tiles that go to different tasks. Pairs exist only inside a
+task, a few at a time, and only what the caller makes of them becomes rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,8 +24,9 @@ _TILE = ("key", "left_group", "right_group")
 def tiled(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Deal each bucket into tiles of about ``tile_rows`` left and right members.
 
-    Every left member shares exactly one tile with every other member. ``item`` names the column that
-    tells members apart. Buckets without a pair are dropped. ``members`` is read more than once.
+    Every left member shares exactly one tile with every other member. ``item`` names the column
+    that tells members apart. Buckets without a pair are dropped. ``members`` is read more than
+    once.
     """
     lefts, size = F.count_if("is_left"), F.count("*")
     shapes = Lookup.of(
@@ -83,5 +84,7 @@ def tile_pairs(
     lefts, rights = map(np.flatnonzero, numbers(batch, "is_left", "is_right"))
     firsts = np.searchsorted(tiles[rights], tiles[lefts])
     counts = np.searchsorted(tiles[rights], tiles[lefts], "right") - firsts
-    for own in bounded_slices(offsets_of(counts * np.broadcast_to(costs, len(tiles))[lefts]), budget):
+    for own in bounded_slices(
+        offsets_of(counts * np.broadcast_to(costs, len(tiles))[lefts]), budget
+    ):
         yield np.repeat(lefts[own], counts[own]), rights[ranges(firsts[own], counts[own])]

@@ -54,7 +54,8 @@ class Descent(NamedTuple):
     """The least cosine of a link, and the effort spent on finding links.
 
     ``neighbours`` is the size of a list before it is enlarged. Recall is audited on at most
-    ``audit_rows`` vectors, and the search is begun anew up to ``attempts`` times to reach ``recall``.
+    ``audit_rows`` vectors, and the search is begun anew up to ``attempts`` times to reach
+    ``recall``.
     """
 
     threshold: float = 0.95
@@ -79,9 +80,9 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent = Descent()) -
     ``kept``, true for that id; and ``audited_recall``, the mean share of their true links that the
     audited vectors have. No link lies below the threshold, and a cosine equal to it links.
 
-    Rows that ``usable_vectors`` leaves out link with nothing and are kept. Rows that share an id are
-    one vector and get the same result. Every row is returned, and an empty table stays empty. Other
-    columns pass through whatever they hold, but one with the name of a result is replaced.
+    Rows that ``usable_vectors`` leaves out link with nothing and are kept. Rows that share an id
+    are one vector and get the same result. Every row is returned, and an empty table stays empty.
+    Other columns pass through whatever they hold, but one with the name of a result is replaced.
     """
     if not 0 < method.threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
@@ -91,7 +92,9 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent = Descent()) -
         nodes = vectors.groupBy("vector").agg(F.min("vec_id"), F.count("*"))
         found, recall = _search(nodes.toDF("vector", "node", "copies"), method)
         linked = Lookup.of(found.where("n_links > 0").drop("node", "copies")).join(vectors, ["vector"])
-        results = Lookup.of(linked.select("vec_id", F.struct("n_links", "component")).toDF(key, result))
+        results = Lookup.of(
+            linked.select("vec_id", F.struct("n_links", "component")).toDF(key, result)
+        )
     component = F.coalesce(F.col(result)["component"], F.col(key))
     columns = {
         "n_links": F.zeroifnull(F.col(result)["n_links"]),
@@ -221,7 +224,9 @@ def _neighbours_of_neighbours(
         return F.xxhash64("node", other, F.lit(iteration))
 
     shuffled = F.sort_array(F.transform("neighbours", lambda n: F.struct(draw(n), n.alias("id"))))
-    visits = graph.select("node", F.explode(F.slice(shuffled["id"], 1, method.neighbours)).alias("host"))
+    visits = graph.select(
+        "node", F.explode(F.slice(shuffled["id"], 1, method.neighbours)).alias("host")
+    )
     arrival = F.row_number().over(Window.partitionBy("host").orderBy(draw(F.col("host"))))
     visitors = (
         visits.withColumn("arrival", arrival)
@@ -236,7 +241,9 @@ def _neighbours_of_neighbours(
         .agg(F.flatten(F.collect_list("offered")).alias("offered"))
         .join(graph, "node")
         .join(nodes, "node")
-        .withColumn("candidates", F.array_except("offered", F.array_append("neighbours", F.col("node"))))
+        .withColumn(
+            "candidates", F.array_except("offered", F.array_append("neighbours", F.col("node")))
+        )
     )
     blocks = ceil(total / _NODES_PER_BLOCK)
 
@@ -281,10 +288,14 @@ def _with_cliques(nodes: DataFrame, hubs: DataFrame, method: Descent) -> DataFra
         return list_array(unit_rows(vectors).ravel(), items_of(vectors)[1])
 
     def dot(left: str, right: str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return F.aggregate(
+            F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+        )
 
     members = checkpointed(
-        members.select("node", "hub", F.arrow_udf(directions, "array<double>")("vector").alias("unit"))
+        members.select(
+            "node", "hub", F.arrow_udf(directions, "array<double>")("vector").alias("unit")
+        )
     )
     centres = Lookup.of(
         members.select("hub", F.posexplode("unit"))
@@ -339,7 +350,9 @@ def _audited_recall(found: DataFrame, method: Descent, seed: int) -> float:
         for batch in batches:
             for start in range(0, batch.num_rows, _AUDIT_BLOCK_ROWS):
                 block = batch.slice(start, _AUDIT_BLOCK_ROWS)
-                probe, row = np.nonzero(probes.value @ unit_rows(block["vector"]).T >= method.threshold)
+                probe, row = np.nonzero(
+                    probes.value @ unit_rows(block["vector"]).T >= method.threshold
+                )
                 np.add.at(near, probe, block["copies"].to_numpy()[row])
         yield pa.record_batch({"probe": np.flatnonzero(near), "near": near[near > 0]})
 

@@ -179,9 +179,10 @@ class LanguageModel:
         ``n_tokens`` counts its tokens, ``n_known`` those seen in training, and ``base_score`` is
         its log10 probability under exact add-0.1 unigram counts.
 
-        A null or empty text is the end token alone, and a model of no texts gives the score 0. Every
-        row gets its own result, so repeated rows stay repeated and an empty table stays empty. Other
-        columns pass through whatever they hold, but one with the name of a result is replaced.
+        A null or empty text is the end token alone, and a model of no texts gives the score 0.
+        Every row gets its own result, so repeated rows stay repeated and an empty table stays
+        empty. Other columns pass through whatever they hold, but one with the name of a result is
+        replaced.
         """
         scorer = _Scorer(self.order, self.tokens, self.types, smoothing)
         if self.size_bytes > max_broadcast_bytes or self.shard_count > _MAX_BROADCAST_SHARDS:
@@ -231,7 +232,9 @@ def _by_shard(shard_count: int, keys: np.ndarray, **columns: np.ndarray) -> pa.R
     """Ascending keys and their columns as one row per shard."""
     shards = scaled(keys, shard_count)
     offsets = run_offsets(shards)
-    packed = {name: to_planes(column, offsets) for name, column in {"keys": keys, **columns}.items()}
+    packed = {
+        name: to_planes(column, offsets) for name, column in {"keys": keys, **columns}.items()
+    }
     return pa.record_batch({"shard": shards[offsets[:-1]], **packed})
 
 
@@ -250,7 +253,9 @@ def _count_ngrams(
             yield _by_shard(shard_count, keys[part], counts=counts[part])
 
 
-def _build_shard(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shard(
+    bits_per_entry: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Add up the counts of the task's shard, holding little more than its distinct keys."""
     keys = counts = np.empty(0, np.uint64)
     parts = (np.column_stack([from_planes(b["keys"]), from_planes(b["counts"])]) for b in batches)
@@ -275,7 +280,9 @@ def _build_shard(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def _ask_broadcast_shards(shards: dict[int, Broadcast], keys: np.ndarray) -> np.ndarray:
     numbers = scaled(keys, len(shards))
     spans = pairwise(run_offsets(numbers))
-    return np.concatenate([_Shard.of(*shards[numbers[a]].value).answer(keys[a:b]) for a, b in spans])
+    return np.concatenate(
+        [_Shard.of(*shards[numbers[a]].value).answer(keys[a:b]) for a, b in spans]
+    )
 
 
 class _BlockNumbers:

@@ -41,8 +41,8 @@ _SLICE_BYTES = 256 * 1024
 _ENTRIES_PER_TASK, _ENTRIES_PER_FLUSH = 2_000_000, 500_000
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
-# An index entry is two 64-bit numbers: a key, whose lowest bit says that it is one of the line's own
-# segments rather than a probe, and the high half of the line's fingerprint.
+# An index entry is two 64-bit numbers: a key, whose lowest bit says that it is one of the line's
+# own segments rather than a probe, and the high half of the line's fingerprint.
 _SEGMENT_BIT = np.uint64(1)
 
 
@@ -55,16 +55,16 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of any document.
 
-    Lines end at line feeds and are compared without their outer ASCII white space. A line goes if an
-    earlier one is equal, or if both have ``min_chars`` characters and are at most ``max_edits``
+    Lines end at line feeds and are compared without their outer ASCII white space. A line goes if
+    an earlier one is equal, or if both have ``min_chars`` characters and are at most ``max_edits``
     character edits apart, whether or not that earlier line stays. Earlier means by ``doc_id``, null
     last, then by a hash of the text, then by line number. Two added columns count a document's
     exact and near repeats; a line that is both counts as exact.
 
-    Blank lines always stay, so null and empty texts are unchanged. Lines and texts of any length are
-    compared whole. Rows with the same id and text are one document and each gets its result. Every
-    row is returned, and an empty table stays empty. Other columns pass through whatever they hold,
-    but one with the name of a count is replaced.
+    Blank lines always stay, so null and empty texts are unchanged. Lines and texts of any length
+    are compared whole. Rows with the same id and text are one document and each gets its result.
+    Every row is returned, and an empty table stays empty. Other columns pass through whatever they
+    hold, but one with the name of a count is replaced.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")

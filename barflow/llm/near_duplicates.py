@@ -1,10 +1,10 @@
 """Near-duplicate documents by Order MinHash (Marçais et al., 2019) and banded alignment.
 
-A document is the sequence of its word shingles. Each shingle is labelled with its occurrence number,
-so repetitions count. Each band samples the few labelled shingles with the least hashes and keeps
-them in text order; documents that agree on a band share both content and order. Such candidates are
-linked if their shingle sequences have an edit similarity, 1 - edits / longer length, of at least the
-threshold. A class is whatever links connect.
+A document is the sequence of its word shingles. Each shingle is labelled with its occurrence
+number, so repetitions count. Each band samples the few labelled shingles with the least hashes and
+keeps them in text order; documents that agree on a band share both content and order. Such
+candidates are linked if their shingle sequences have an edit similarity, 1 - edits / longer length,
+of at least the threshold. A class is whatever links connect.
 
 Only connectivity matters, so a bucket is never expanded into its pairs. Members are first aligned
 with their bucket's leader. After that only members of different classes are compared, the most
@@ -127,9 +127,9 @@ def near_duplicate_classes(
     """Add each document's ``class_id``, the least ``doc_id`` of its class, and if it is ``kept``.
 
     The document with that id is kept; if several texts have the id, a hash picks one. Null ids come
-    last, so ``class_id`` is null only in a class without any id. Words lie between ASCII white space
-    and are compared in lower case. Texts of any length are compared whole. Those with fewer words
-    than a shingle match only the same words, so null, empty and blank texts form one class.
+    last, so ``class_id`` is null only in a class without any id. Words lie between ASCII white
+    space and are compared in lower case. Texts of any length are compared whole. Those with fewer
+    words than a shingle match only the same words, so null, empty and blank texts form one class.
 
     Every row is returned, and rows with the same id and text get the same result. An empty table
     stays empty. Other columns pass through, but one with the name of a result is replaced.
@@ -156,7 +156,9 @@ def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_id(), digest)
 
 
-def _with_keepers(documents: DataFrame, method: OrderMinHash, tile_rows: int) -> tuple[DataFrame, str]:
+def _with_keepers(
+    documents: DataFrame, method: OrderMinHash, tile_rows: int
+) -> tuple[DataFrame, str]:
     """Add the rank of the document kept for each row that is not alone, and name that column."""
     band_keys = sliced_udf(method.band_keys, "array<long>")
     # Exact copies become one node before any bucket sees them.
@@ -181,7 +183,9 @@ def _with_keepers(documents: DataFrame, method: OrderMinHash, tile_rows: int) ->
     return Lookup.of(verdicts).join(keyed, [digest], "left").drop(digest), keeper
 
 
-def _link(documents: DataFrame, nodes: DataFrame, method: OrderMinHash, tile_rows: int) -> DataFrame:
+def _link(
+    documents: DataFrame, nodes: DataFrame, method: OrderMinHash, tile_rows: int
+) -> DataFrame:
     """Each ``node`` that is linked to a lesser one, with the least ``hub`` of its class."""
     entries = nodes.select("node", F.explode("keys").alias("key"))
     leaders = Lookup.of(
@@ -214,7 +218,9 @@ def _link(documents: DataFrame, nodes: DataFrame, method: OrderMinHash, tile_row
     return hubs
 
 
-def _candidate_texts(documents: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+def _candidate_texts(
+    documents: DataFrame, candidates: DataFrame, method: OrderMinHash
+) -> DataFrame:
     """The ``text``, shingle count and bitmap of each node that shares a bucket."""
     wanted = Lookup.of(candidates.select("digest", "node"))
     texts = documents.select(whole_text().alias("text")).withColumn("digest", fingerprint("text"))
@@ -254,7 +260,9 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(bytes_of(batch["first_text"])[1], SLICE_BYTES):
-                sides = (method.shingles(batch[name][rows]) for name in ("first_text", "second_text"))
+                sides = (
+                    method.shingles(batch[name][rows]) for name in ("first_text", "second_text")
+                )
                 sequences = (np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)
                 is_similar = list(map(method.are_similar, *sequences))
                 yield batch[rows].select(["first", "second"]).filter(is_similar)

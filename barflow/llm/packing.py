@@ -97,9 +97,9 @@ def pack_documents(
     ``payload``, ``sequence_id`` and the ``offset`` there. The payload is what travels with a piece:
     its packed ``ids``, or expressions of them.
 
-    A null or empty text is the end id alone. Every input row is packed, also one that is repeated or
-    has a null id. Between equally good sequences the one used last wins. Other columns are ignored,
-    and an empty table gives no rows.
+    A null or empty text is the end id alone. Every input row is packed, also one that is repeated
+    or has a null id. Between equally good sequences the one used last wins. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")

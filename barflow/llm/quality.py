@@ -1,9 +1,9 @@
 """A quality classifier: a small convolutional network over the bytes of the whole document.
 
-A document is covered by overlapping chunks. Each filter slides over a chunk's bytes and is max-pooled
-over each half of the chunk. A hidden layer judges the chunk from the greater of the two maxima and
-from their gap, which vanishes in repetitive text whatever is repeated. The mean over all chunks gives
-one probability, so a long document is not judged by one bad line.
+A document is covered by overlapping chunks. Each filter slides over a chunk's bytes and is
+max-pooled over each half of the chunk. A hidden layer judges the chunk from the greater of the two
+maxima and from their gap, which vanishes in repetitive text whatever is repeated. The mean over all
+chunks gives one probability, so a long document is not judged by one bad line.
 """
 
 from typing import NamedTuple
@@ -120,8 +120,8 @@ def fit_quality_model(
 
     Training sees at most ``sample_rows`` labelled documents, chosen by a hash of their id, and of
     each at most ``chunks_per_row`` chunks spread over its whole length: 32 MB by default. Labels
-    with a null id or any other value are ignored, and several labels of one id are averaged. Without
-    any labelled document, every text scores one half.
+    with a null id or any other value are ignored, and several labels of one id are averaged.
+    Without any labelled document, every text scores one half.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))

@@ -106,7 +106,9 @@ def served(
         pieces = (piece for batch in batches for piece in runs(batch, key))
         for _, own in groupby(pieces, itemgetter(0)):
             rows, answer = [], None
-            for is_request, part in (part for _, piece in own for part in runs(piece, "is_request")):
+            for is_request, part in (
+                part for _, piece in own for part in runs(piece, "is_request")
+            ):
                 if not is_request:
                     rows.append(part)
                 elif rows:

@@ -31,10 +31,10 @@ def count_chunks(model: BytePairModel, whole: frozenset[str], chunks: Sequence[s
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole ``text`` under a byte-level BPE tokenizer.
 
-    The count is that of the ``tokenizers`` library without added special tokens; one that is spelled
-    out in the text counts as one. A null or empty text has no bytes and no tokens. Every row gets
-    its own result, so repeated rows stay repeated and an empty table stays empty. Other columns pass
-    through whatever they hold, but one with the name of a result is replaced.
+    The count is that of the ``tokenizers`` library without added special tokens; one that is
+    spelled out in the text counts as one. A null or empty text has no bytes and no tokens. Every
+    row gets its own result, so repeated rows stay repeated and an empty table stays empty. Other
+    columns pass through whatever they hold, but one with the name of a result is replaced.
     """
     model = BytePairModel.load(tokenizer_file)
     count = partial(count_chunks, model, whole_tokens(model))

@@ -1,9 +1,10 @@
 """Nearest neighbours by cosine: inverted lists with an adaptive scan of the dimensions.
 
-Vectors are scaled to length one, turned by a random rotation, and stored in blocks of columns. After
-the rotation, the distance over the first d of D dimensions estimates the whole distance. So after
-each block a hypothesis test abandons the candidates that are very unlikely to beat the query's
-current k-th nearest (Gao and Long, "ADSampling", 2023). Survivors are scored on the original vectors.
+Vectors are scaled to length one, turned by a random rotation, and stored in blocks of columns.
+After the rotation, the distance over the first d of D dimensions estimates the whole distance. So
+after each block a hypothesis test abandons the candidates that are very unlikely to beat the
+query's current k-th nearest (Gao and Long, "ADSampling", 2023). Survivors are scored on the
+original vectors.
 
 Only the centroids are broadcast. Queries go to their lists through a shuffle, so there may be any
 number of them, and a crowded list is cut into segments that are scanned by different tasks.
@@ -117,12 +118,20 @@ class VectorIndex:
             choose = partial(_segments_to_probe, self.layout, self.segments_per_list, nearness)
             segments = sliced_udf(choose, "array<long>", _VALUES_PER_SLICE)("vector")
             routed = requests.withColumn("segment", F.explode(segments))
-            return served(self.rows.withColumnRenamed("vector", "stored"), routed, "segment", scanner, _MATCHES)
+            return served(
+                self.rows.withColumnRenamed("vector", "stored"),
+                routed,
+                "segment",
+                scanner,
+                _MATCHES,
+            )
 
         # The nearest list goes first. Its k-th score lets the scans of all others abandon early.
         first = checkpointed(_best(scanned(asking.withColumn("bar", F.lit(-1.0)), slice(1)), k))
         bars = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
-        rest = scanned(asking.join(bars, "query_id", "left").fillna({"bar": -1.0}), slice(1, probes))
+        rest = scanned(
+            asking.join(bars, "query_id", "left").fillna({"bar": -1.0}), slice(1, probes)
+        )
         return _best(first.drop("rank").union(rest), k)
 
     def exact_search(self, queries: pa.Table, k: int) -> DataFrame:
@@ -141,16 +150,22 @@ class VectorIndex:
         """
         sample = sample_of(self.rows.select("vec_id", "vector"), "vec_id", sample_rows, seed=1)
         truth = F.broadcast(self.exact_search(sample, k))
-        asker, wanted = numbers(self.rows.join(truth, "vec_id").select("query_id", "list").toArrow(), "query_id", "list")
+        asker, wanted = numbers(
+            self.rows.join(truth, "vec_id").select("query_id", "list").toArrow(), "query_id", "list"
+        )
         if not len(asker):
             return k + 1
         sample = sample.sort_by("vec_id")
-        places = np.argsort(self.layout.value.lists_by_nearness(unit_rows(sample["vector"])), axis=1)
+        places = np.argsort(
+            self.layout.value.lists_by_nearness(unit_rows(sample["vector"])), axis=1
+        )
         needed = places[np.searchsorted(sample["vec_id"].to_numpy(), asker), wanted] + 1
         enough = k + 1 + np.count_nonzero(self.segments_per_list == 0)
         return int(max(np.quantile(needed, recall, method="higher"), enough))
 
-    def recall_of(self, found: DataFrame, queries: DataFrame, k: int, sample_rows: int = 512) -> float:
+    def recall_of(
+        self, found: DataFrame, queries: DataFrame, k: int, sample_rows: int = 512
+    ) -> float:
         """The share of the true neighbours of a sample of ``queries`` that are in ``found``."""
         truth = self.exact_search(sample_of(self._queries(queries), "query_id", sample_rows, 2), k)
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -188,7 +203,9 @@ class _Nearest:
         self.query_ids, self.units, self.bars, self.k = query_ids, units, bars.copy(), k
         self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
-    def offer(self, askers: np.ndarray, rows: np.ndarray, ids: np.ndarray, units: np.ndarray) -> None:
+    def offer(
+        self, askers: np.ndarray, rows: np.ndarray, ids: np.ndarray, units: np.ndarray
+    ) -> None:
         other = self.query_ids[askers] != ids[rows]
         askers, rows = askers[other], rows[other]
         offered = askers, ids[rows], pair_products(self.units, askers, units, rows)
@@ -201,7 +218,9 @@ class _Nearest:
 
     def matches(self) -> pa.RecordBatch:
         askers, found, scores = self._best
-        return pa.record_batch({"query_id": self.query_ids[askers], "vec_id": found, "score": scores})
+        return pa.record_batch(
+            {"query_id": self.query_ids[askers], "vec_id": found, "score": scores}
+        )
 
 
 class _SegmentScan:

@@ -16,7 +16,9 @@ def vector_id() -> Column:
 
 def usual_dimension(embeddings: DataFrame) -> int:
     """The commonest length of the comparable vectors, the greater on a tie; 0 without any."""
-    lengths = embeddings.where(_is_comparable()).groupBy(F.size("embedding").alias("length")).count()
+    lengths = embeddings.where(_is_comparable()).groupBy(
+        F.size("embedding").alias("length")
+    ).count()
     return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
 
 

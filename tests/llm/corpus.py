@@ -40,7 +40,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd and very long texts, a repeated row, an id with two texts, and null and extreme ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 20_000), prose(2, 40)]))
-    return [*rows, rows[-1], (4, "another text"), (None, "no id"), (None, None), (-(2**63), "least")]
+    return [
+        *rows, rows[-1], (4, "another text"), (None, "no id"), (None, None), (-(2**63), "least")
+    ]
 
 
 def with_clashing_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

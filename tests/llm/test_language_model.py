@@ -26,7 +26,9 @@ class PlainModel:
 
     def __init__(self, texts, order: int):
         self.order = order
-        self.counts = Counter(g[-n:] for t in texts for g in self.grams(t) for n in range(1, order + 1))
+        self.counts = Counter(
+            g[-n:] for t in texts for g in self.grams(t) for n in range(1, order + 1)
+        )
         words = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.mass = sum(words), sum(words) + 0.1 * (len(words) + 1)
 
@@ -71,7 +73,9 @@ def test_byte_planes_round_trip():
 
 
 @pytest.mark.parametrize("order, broadcast_bytes", [(1, 2**30), (3, 2**30), (3, 0)])
-def test_odd_rows_score_as_plain_counts_do_with_or_without_a_broadcast(spark, order, broadcast_bytes):
+def test_odd_rows_score_as_plain_counts_do_with_or_without_a_broadcast(
+    spark, order, broadcast_bytes
+):
     training = odd_rows()
     rows = [*training, (99, prose(99, 60) + " Unseen WORDS")]
     # With this many bits the filter has no false positives to speak of.

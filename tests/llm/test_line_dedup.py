@@ -100,8 +100,12 @@ def test_odd_rows(spark):
         (51, "again\n" * 20_000): ("again\n", 19_999, 0),
     }
     rows = [*odd_rows(), *changed]
-    table = with_clashing_columns(documents(spark, rows), ["key", "removed", "line", "near_repeats"])
-    found = deduplicate_lines(table).select("doc_id", "text", "exact_repeats", "near_repeats", "key")
+    table = with_clashing_columns(
+        documents(spark, rows), ["key", "removed", "line", "near_repeats"]
+    )
+    found = deduplicate_lines(table).select(
+        "doc_id", "text", "exact_repeats", "near_repeats", "key"
+    )
     assert as_tuples(found) == as_tuples(
         (row[0], *changed.get(row, (row[1], 0, 0)), "clash") for row in rows
     )

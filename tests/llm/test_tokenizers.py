@@ -97,7 +97,9 @@ def test_odd_rows_are_encoded_and_decoded(spark):
 
 def test_broken_id_lists_decode_as_the_library_does(spark):
     lists = [ids_of(BYTE_LIBRARY, "😀日本")[1:-1], [50256, 64, 99_999], []]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -5, 64]]], "ids array<int>")
+    table = spark.createDataFrame(
+        [(ids,) for ids in [*lists, None, [None, -5, 64]]], "ids array<int>"
+    )
     decoded = [row.decoded for row in BytePairTokenizer(spark, BYTE_FILE).decode(table).collect()]
     expected = [BYTE_LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists]
     assert decoded == [*expected, "", "a"]

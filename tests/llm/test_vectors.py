@@ -51,7 +51,9 @@ def test_descent_finds_the_links_of_crowds_and_chains_that_tiny_leaves_miss(spar
     angles = np.linspace(0, 3, 40)[:, None]
     chain = np.cos(angles) * scattered[1] + np.sin(angles) * scattered[2]
     vectors = random.permutation(np.vstack([scattered, loose_crowd, loose_crowd[:5], chain]))
-    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), Descent(leaf_rows=8, trees=3))
+    found = near_duplicate_vectors(
+        embeddings(spark, enumerate(vectors)), Descent(leaf_rows=8, trees=3)
+    )
     assert found_groups(found) == as_tuples(plain_groups(vectors))
     assert found.first().audited_recall == 1
 
@@ -127,7 +129,9 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
 def test_the_query_reaches_its_recall_on_the_sample(spark, market_dir):
     table = pq.read_table(f"{market_dir}/embeddings.parquet").sort_by("vec_id")
     ids, cosines = table["vec_id"].to_numpy(), cosines_of(np.array(table["embedding"].to_pylist()))
-    truth = {(ids[q], ids[n]) for q in np.flatnonzero(ids % 50 == 0) for n in np.argsort(-cosines[q])[:5]}
+    truth = {
+        (ids[q], ids[n]) for q in np.flatnonzero(ids % 50 == 0) for n in np.argsort(-cosines[q])[:5]
+    }
     rows = queries.embedding_neighbours(spark, market_dir).collect()
     recall = len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
     assert len(rows) == len(truth) and recall >= 0.9
