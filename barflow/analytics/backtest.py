@@ -44,7 +44,9 @@ def crossover_backtest(bars: DataFrame) -> DataFrame:
         F.avg(F.when(is_held, day_return).otherwise(0.0)).alias("strategy_return"),
         F.avg(day_return).alias("market_return"),
     )
-    return daily.withColumns({f"{side}_value": _compounded(side) for side in ("strategy", "market")})
+    return daily.withColumns(
+        {f"{side}_value": _compounded(side) for side in ("strategy", "market")}
+    )
 
 
 def _compounded(side: str) -> Column:

@@ -148,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help=f"the folder whose {RAW}/ holds the CSV files")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the tables")
     warehouse.add_argument("--database", help="the name of the warehouse in Spark SQL")
-    target.add_argument("--jdbc-url", help="append features and file ledger to this database instead")
+    target.add_argument(
+        "--jdbc-url", help="append features and file ledger to this database instead"
+    )
     target.add_argument("--jdbc-tables", nargs=2, default=[], metavar=("FEATURES", "LEDGER"))
     output.add_argument("--output", help="a new folder to write the rows to, as Parquet")
 

@@ -23,7 +23,8 @@ def features_as_known(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per ticker and ``arrived_at``, the last bar known then with the features that it had then.
 
     A row holds from ``known_from`` until ``known_to``, the ticker's next delivery. A delivered bar
-    replaces the stored or earlier delivered one of its key. Bars without a date or ticker are ignored.
+    replaces the stored or earlier delivered one of its key. Bars without a date or ticker are
+    ignored.
     """
     # Volume and name only decide between versions with the same close.
     delivered = (
@@ -52,7 +53,9 @@ def features_as_known(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         .select(*delivery, "known_to", "age", "bar.date", "bar.source_file", "bar.close")
     )
     features = add_features(rows, Window.partitionBy(delivery).orderBy(F.desc("age")))
-    return features.where("age = 0").select(*delivery, "known_to", *SERIES_ORDER, "close", *FEATURES)
+    return features.where("age = 0").select(
+        *delivery, "known_to", *SERIES_ORDER, "close", *FEATURES
+    )
 
 
 def _merged_tail(tails: Column) -> Column:

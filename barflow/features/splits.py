@@ -28,9 +28,9 @@ def split_adjusted(
     """The bars with a usable close, restated in each ticker's latest shares as ``adjusted_close``.
 
     Bars of one instant count as one close, their median. A step from one close to the next counts
-    only as far as the price levels before and after it bear it out, so a bad tick counts for nothing.
-    It is a split if its logarithm lies within ``tolerance``, as a share, of that of the nearest of
-    ``ratios``. The bars of that instant then have the ``split_ratio``.
+    only as far as the price levels before and after it bear it out, so a bad tick counts for
+    nothing. It is a split if its logarithm lies within ``tolerance``, as a share, of that of the
+    nearest of ``ratios``. The bars of that instant then have the ``split_ratio``.
     """
     priced = bars.where(is_price(F.col("close"))).select(*BAR_KEY, "close")
     closes = priced.groupBy("ticker", "date").agg(F.log(F.median("close")).alias("level"))
@@ -55,7 +55,9 @@ def split_adjusted(
     )
     # Right after a split the earlier level is still the old one, so a bad tick there would echo it.
     is_echo = F.count("ratio").over(window.rowsBetween(-_ECHO_ROWS, -1)) > 0
-    splits = found.select(*series.rows.columns, F.when(~is_echo, F.col("ratio")).alias("split_ratio"))
+    splits = found.select(
+        *series.rows.columns, F.when(~is_echo, F.col("ratio")).alias("split_ratio")
+    )
     factors = series.running(splits, log_ratio=folds.total(F.log("split_ratio"), Span.LATER))
     adjusted = F.col("close") / F.exp(F.zeroifnull("log_ratio"))
     return priced.join(factors, ["ticker", "date"]).select(
@@ -72,7 +74,9 @@ def _nearest_ratio(log_step: Column, ratios: Sequence[float], tolerance: float)
     nearest = F.array_min(
         F.transform(
             F.lit(list(map(float, ratios))),
-            lambda ratio: F.struct(F.abs(log_step - F.log(ratio)).alias("gap"), ratio.alias("ratio")),
+            lambda ratio: F.struct(
+                F.abs(log_step - F.log(ratio)).alias("gap"), ratio.alias("ratio")
+            ),
         )
     )
     is_large = F.abs(log_step) >= (1 - tolerance) * min(abs(log(ratio)) for ratio in ratios)

@@ -75,7 +75,8 @@ def _parse_as(text: Column, pattern: str) -> Column:
 def iso_text(instant: Column | str) -> Column:
     """Text that :func:`parse_timestamp` reads as the same instant.
 
-    It is in UTC, except just outside the years 1 to 9999, where the widest offset brings it back in.
+    It is in UTC, except just outside the years 1 to 9999, where the widest offset brings it back
+    in.
     """
     year = F.year(utc_day(instant))
     hours = F.when(year < 1, _WIDEST_OFFSET).when(year > 9999, -_WIDEST_OFFSET).otherwise(0)

@@ -1,10 +1,11 @@
 """Calm and turbulent phases, as the two states of a hidden Markov model (Hamilton, 1989).
 
-Returns are measured against their ticker's typical move, so one model serves all tickers. They follow
-Student's t, whose heavy tails absorb bad ticks. Series are packed into blocks of bounded length. Each
-block is summed up as a 2 by 2 transfer matrix, and the products of the matrices before and after it
-are all that it needs of its neighbours, so inference is exact at any block size. Each Baum-Welch
-iteration runs on all blocks in parallel and sums nine numbers, from which the next model follows.
+Returns are measured against their ticker's typical move, so one model serves all tickers. They
+follow Student's t, whose heavy tails absorb bad ticks. Series are packed into blocks of bounded
+length. Each block is summed up as a 2 by 2 transfer matrix, and the products of the matrices before
+and after it are all that it needs of its neighbours, so inference is exact at any block size. Each
+Baum-Welch iteration runs on all blocks in parallel and sums nine numbers, from which the next model
+follows.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ CALM, TURBULENT = "calm", "turbulent"
 BLOCK_ROWS = 512
 DEGREES_OF_FREEDOM = 8
 
-# In squared typical moves. The least spread keeps long flat runs from collapsing a phase to a point.
+# In squared typical moves. The least spread keeps long flat runs from collapsing a phase to a
+# point.
 _PRIOR_SPREADS, _MIN_SPREAD = (2.0, 12.0), 0.05
 _IDENTITY = [1.0, 0.0, 0.0, 1.0]
 

@@ -104,15 +104,17 @@ class Lookup(NamedTuple):
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        limit = self.rows.sparkSession.conf.get(
+            BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)
+        )
         return self.size_bytes <= int(limit)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with this table, however they spread over keys.
 
-        A small table is broadcast. A large one is shuffled, except for the entries of hot keys: those
-        are few, so they are broadcast and their rows stay where they are. ``how`` is inner, left,
-        left_semi or left_anti.
+        A small table is broadcast. A large one is shuffled, except for the entries of hot keys:
+        those are few, so they are broadcast and their rows stay where they are. ``how`` is inner,
+        left, left_semi or left_anti.
         """
         keys, lookup = list(keys), self.rows
         if self.is_small:
@@ -122,7 +124,9 @@ class Lookup(NamedTuple):
             return rows.join(lookup, keys, how)
 
         counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-        hot_keys = F.broadcast(checkpointed(counts.where(F.col("size") > load.task_rows).select(keys)))
+        hot_keys = F.broadcast(
+            checkpointed(counts.where(F.col("size") > load.task_rows).select(keys))
+        )
         hot_entries = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
         hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
         return rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how).union(hot)

@@ -48,7 +48,8 @@ def load_into_database(
     """Append the features of the lake's new and changed files, then record them. Returns a report.
 
     Appended rows continue the stored history, and stored rows never change. So a file is refused
-    whole if it is invalid or if one of its keys is stored already; its ledger entry stays as it was.
+    whole if it is invalid or if one of its keys is stored already; its ledger entry stays as it
+    was.
     """
     pending = read_pending(lake, lake.parts(), warehouse.ledger.read())
     if pending is None:

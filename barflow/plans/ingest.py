@@ -57,7 +57,9 @@ def record_months(
 ) -> None:
     """Record published months. Checksums are taken from the chunks, so they describe the lake."""
     if months:
-        ledger.record(month_checksums(chunks.read_chunks(lake, months).where(in_months(months))), at)
+        ledger.record(
+            month_checksums(chunks.read_chunks(lake, months).where(in_months(months))), at
+        )
 
 
 def ingest_months(

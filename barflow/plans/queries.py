@@ -113,7 +113,9 @@ def load_lake_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     features.insert(with_features(space.table("stored_bars")))
     ledger.insert(space.table("file_ledger"))
     load_into_database(space.lake, space.database, RUN_TIME)
-    checksums = checkpointed(ledger.read().select(F.col("file_name").alias("source_file"), "checksum"))
+    checksums = checkpointed(
+        ledger.read().select(F.col("file_name").alias("source_file"), "checksum")
+    )
     rows = lookup_join(features.read(), checksums, ["source_file"], "left")
     return rows.select(*FEATURE_ROW.names, "checksum")
 

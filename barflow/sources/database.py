@@ -1,7 +1,8 @@
 """Features and the file ledger in relational tables, written and read in parallel over JDBC.
 
 Derby can neither store NaN, the infinities and -0.0 nor compare text of unlimited length. There a
-table is a view of ``<name>_rows``, which adds a digest to look rows up by and a code for those values.
+table is a view of ``<name>_rows``, which adds a digest to look rows up by and a code for those
+values.
 """
 
 import math
@@ -72,7 +73,9 @@ class _Relation:
             index = f"{table.replace('.', '_')}_by_key"
             setup = [f'CREATE INDEX {index} ON {table} ({self._key_in(table)}, "{self.TIME}" DESC)']
             if table != self.name:
-                setup += [f"CREATE VIEW {self.name} AS SELECT {_listed(self.SCHEMA.names)} FROM {table}"]
+                setup += [
+                    f"CREATE VIEW {self.name} AS SELECT {_listed(self.SCHEMA.names)} FROM {table}"
+                ]
             self._execute(*setup)
 
     @property
@@ -88,7 +91,10 @@ class _Relation:
 
     def _time_range(self) -> tuple[int, int]:
         """The first and last time, in microseconds. The database finds them."""
-        ends = (f'SELECT {end}("{self.TIME}") AS "{self.TIME}" FROM {self.name}' for end in ("MIN", "MAX"))
+        ends = (
+            f'SELECT {end}("{self.TIME}") AS "{self.TIME}" FROM {self.name}'
+            for end in ("MIN", "MAX")
+        )
         return _micros_between(self._load(f"({' UNION ALL '.join(ends)}) AS ends"), self.TIME)
 
     def _scan(self, first: int, last: int) -> DataFrame:
@@ -198,8 +204,8 @@ class DatabaseTable(_Relation):
         """The keys and closes in each span of a ``ticker``, and at least ``count`` before it.
 
         A span runs from ``first`` to ``last``; nulls stand for the table's end. The spans are
-        uploaded and the database joins them with its index, so only those rows cross the connections,
-        and the plan is the same for any number of tickers.
+        uploaded and the database joins them with its index, so only those rows cross the
+        connections, and the plan is the same for any number of tickers.
         """
         if not self.exists():
             return no_rows(self.spark, FEATURE_ROW).select(*BAR_KEY, "close")
@@ -224,7 +230,9 @@ class DatabaseTable(_Relation):
             narrowed = f"""(
                 SELECT "{_PART}", {columns} FROM {asked} JOIN {table} AS bars
                 ON bars.{key} = {asked}.{key} AND "date" >= "since" AND "date" <= "last") AS near"""
-            parts = {"partitionColumn": _PART, "lowerBound": "0", "upperBound": str(self.connections)}
+            parts = {
+                "partitionColumn": _PART, "lowerBound": "0", "upperBound": str(self.connections)
+            }
             return checkpointed(self._decoded(self._load(narrowed, **parts)).drop(_PART).distinct())
 
     def lookback(self, batch: DataFrame, count: int = TAIL_ROWS) -> DataFrame:

@@ -82,7 +82,9 @@ class Lake:
     def plain_parts(self, names: Sequence[str]) -> tuple[list[str], DataFrame]:
         """Which of a few ``names`` are plain objects, and their parts. Nothing is listed."""
         sizes = {name: size for name in names if (size := self._store.size(name)) is not None}
-        return list(sizes), self._entries(list(sizes.items())).withColumn("file_name", F.col("path"))
+        return list(sizes), self._entries(list(sizes.items())).withColumn(
+            "file_name", F.col("path")
+        )
 
     def with_digests(self, parts: DataFrame) -> DataFrame:
         """The given parts with the MD5 ``digest`` of their bytes; null if they cannot be read."""

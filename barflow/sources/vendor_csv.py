@@ -1,7 +1,7 @@
 """Reading one huge CSV with many tasks, even if quoted fields hold line breaks.
 
-Spark's CSV reader can either split a file or follow quotes across lines. Here the file is split into
-lines, and the few that belong together are joined again by counting the quotes before them.
+Spark's CSV reader can either split a file or follow quotes across lines. Here the file is split
+into lines, and the few that belong together are joined again by counting the quotes before them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,8 @@ from barflow.operators.folds import Span
 from barflow.operators.series import Series
 from barflow.session import staged
 
-# The words that stand for a missing value in vendor files, which are those that pandas reads as one.
+# The words that stand for a missing value in vendor files, which are those that pandas reads as
+# one.
 MISSING_WORDS = (
     "",
     "#N/A",

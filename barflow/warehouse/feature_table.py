@@ -37,7 +37,9 @@ class FeatureTable:
         self.store, self.table, self.view = store, store.table, view
         store.recover()
         columns = ", ".join(FEATURE_ROW.names)
-        store.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name}")
+        store.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name}"
+        )
 
     def read(
         self,

@@ -59,7 +59,9 @@ class Workspace:
         """Unused tables in the database that the session names, or else in an embedded one."""
         url = self.spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(self.spark)
         own = self.root[-12:]
-        return RelationalWarehouse.at(self.spark, url, f"stock_data_{own}", f"processed_files_{own}")
+        return RelationalWarehouse.at(
+            self.spark, url, f"stock_data_{own}", f"processed_files_{own}"
+        )
 
     def restore(self, *names: str) -> "Workspace":
         """Put the named input tables where a running system keeps them."""

@@ -33,8 +33,14 @@ def write_boundary_tables(folder: Path) -> str:
     incoming = [
         {**touch[0], "close": 11.0, "arrived_at": touch[0]["date"] + timedelta(days=1)},
         {**touch[40], "arrived_at": touch[40]["date"] + timedelta(days=7) + _INSTANT},
-        {**touch[40], "close": None, "arrived_at": touch[40]["date"] + timedelta(days=7) + _INSTANT},
-        *daily_bars([2.0], " tenth", open=1.0, low=1.0, high=2.0, volume=0, arrived_at=utc(2020, 2, 1)),
+        {
+            **touch[40],
+            "close": None,
+            "arrived_at": touch[40]["date"] + timedelta(days=7) + _INSTANT,
+        },
+        *daily_bars(
+            [2.0], " tenth", open=1.0, low=1.0, high=2.0, volume=0, arrived_at=utc(2020, 2, 1)
+        ),
         # More deliveries than are merged in one step, in an order unrelated to their dates.
         *(
             {**bar, "arrived_at": utc(2021, 1, 1) + timedelta(hours=day * 37 % 151)}

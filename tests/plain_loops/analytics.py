@@ -140,7 +140,9 @@ def max_drawdown(stored_bars):
         for place, row in enumerate(rows):
             peak = row if row["close"] > peak["close"] else peak
             if (fall := (peak["close"] - row["close"]) / peak["close"] * 100) > worst[0]:
-                regained = (later["date"] for later in rows[place:] if later["close"] >= peak["close"])
+                regained = (
+                    later["date"] for later in rows[place:] if later["close"] >= peak["close"]
+                )
                 worst = fall, peak["date"], row["date"], next(regained, None)
         yield rows[0]["ticker"], *worst
 

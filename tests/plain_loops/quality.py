@@ -53,7 +53,9 @@ def point_in_time_features(stored_bars, incoming_bars):
         for start, end in pairwise([*sorted({bar["arrived_at"] for bar in own}), None]):
             known = stored | _winners(bar for bar in own if bar["arrived_at"] <= start)
             last = features(known.values())[-1]
-            yield ticker, start, end, *pick(last, "date", "source_file", "close", "prev_close", *_COMPARED)
+            yield ticker, start, end, *pick(
+                last, "date", "source_file", "close", "prev_close", *_COMPARED
+            )
 
 
 def cold_start_impact(stored_bars):
@@ -131,7 +133,9 @@ def series_gaps(stored_bars):
     for (ticker,), rows in grouped(stored_bars, "ticker").items():
         for start, end in pairwise(sorted({row["date"] for row in rows})):
             if end - start > timedelta(hours=96):
-                yield ticker, start, end, sum(start.date() < day < end.date() for day in market_days)
+                yield ticker, start, end, sum(
+                    start.date() < day < end.date() for day in market_days
+                )
 
 
 def return_outliers(stored_bars):
@@ -170,12 +174,18 @@ def source_snapshot_diff(source_history, source_refresh):
 
 
 def source_warehouse_reconciliation(source_history, stored_bars, month_ledger):
-    source = grouped((r for r in dated(source_history) if r["ticker"] is not None), "ticker", "date")
-    stored, months = grouped(stored_bars, "ticker", "date"), set(grouped(month_ledger, "year", "month"))
+    source = grouped(
+        (r for r in dated(source_history) if r["ticker"] is not None), "ticker", "date"
+    )
+    stored, months = grouped(stored_bars, "ticker", "date"), set(
+        grouped(month_ledger, "year", "month")
+    )
     tickers, tallies = {ticker for ticker, _ in source}, {}
     for ticker, date in {*source, *stored}:
         if ticker in tickers and (date.year, date.month) in months:
-            offered, held = ([ranked(r["close"]) for r in s[ticker, date]] for s in (source, stored))
+            offered, held = (
+                [ranked(r["close"]) for r in s[ticker, date]] for s in (source, stored)
+            )
             kind = 3 if not offered else 2 if not held else int(max(offered) != max(held))
             tallies.setdefault((ticker, date.year, date.month), [0] * 4)[kind] += 1
     yield from ((*key, *tally) for key, tally in tallies.items())

@@ -128,8 +128,12 @@ def test_a_load_reads_no_row_of_unrelated_months(spark, lake, warehouse):
     bars = daily_bars(range(1, 184))
     warehouse.features.merge(frame(spark, bars[:-1]))
     damage_months(warehouse, 1, 2, 3, 4)
-    newcomer, corrected = daily_bars([1], "B", utc(2020, 7, 1)), [*bars[152:181], {**bars[181], "close": 9}]
-    for files in ({"A_2020-07.csv": bars[-1:], "B_2020-07.csv": newcomer}, {"A_2020-06.csv": corrected}):
+    newcomer, corrected = daily_bars([1], "B", utc(2020, 7, 1)), [
+        *bars[152:181], {**bars[181], "close": 9}
+    ]
+    for files in (
+        {"A_2020-07.csv": bars[-1:], "B_2020-07.csv": newcomer}, {"A_2020-06.csv": corrected}
+    ):
         upload(lake, {name: as_csv(rows) for name, rows in files.items()})
         transform_pending(lake, warehouse)
     july = records(warehouse.features.read(month=Month(2020, 7)), "ticker")

@@ -79,7 +79,9 @@ def test_a_query_equals_its_statement(request, outcomes, name, tables):
 def test_a_query_equals_its_plain_loop(request, outcomes, name, tables):
     rows, folder = outcomes[name, tables].result().rows, request.getfixturevalue(tables)
     inputs = inspect.signature(PLAIN_LOOPS[name]).parameters
-    expected = PLAIN_LOOPS[name](*(pq.read_table(table_path(folder, t)).to_pylist() for t in inputs))
+    expected = PLAIN_LOOPS[name](
+        *(pq.read_table(table_path(folder, t)).to_pylist() for t in inputs)
+    )
     named = [dict(zip(rows.column_names, row, strict=True)) for row in expected]
     assert_same_rows(rows, pa.Table.from_pylist(named, rows.schema))
 

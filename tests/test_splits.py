@@ -31,7 +31,9 @@ CASES = {
 def adjusted(spark) -> dict[str, list[dict]]:
     bars = [bar for name, (closes, _) in CASES.items() for bar in daily_bars(closes, name)]
     ending = daily_bars([*levels(10), 100.0, 10.0], "a bad tick from two files")
-    return series_of(split_adjusted(frame(spark, [*bars, *ending, ending[-2] | {"source_file": "again"}])))
+    return series_of(
+        split_adjusted(frame(spark, [*bars, *ending, ending[-2] | {"source_file": "again"}]))
+    )
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -38,7 +38,9 @@ def rewritten_months(warehouse, before: dict) -> set[str]:
 
 def assert_index_is_exact(warehouse) -> None:
     cell = ("ticker", "source_file", "year", "month")
-    indexed = warehouse.features.store.index.read().groupBy(*cell).agg(F.sum("row_count").alias("count"))
+    indexed = warehouse.features.store.index.read().groupBy(*cell).agg(
+        F.sum("row_count").alias("count")
+    )
     assert_same_rows(indexed, warehouse.features.read().groupBy(*cell).count())
 
 
