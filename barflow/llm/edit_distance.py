@@ -11,7 +11,7 @@ _FIRST_LIMIT, _GROWTH = 256, 4
 
 
 def within_edits(first: Sequence[Hashable], second: Sequence[Hashable], limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions turn one sequence into the other."""
+    """Whether ``limit`` insertions, deletions and substitutions turn one into the other."""
     shorter, longer = sorted((first, second), key=len)
     head = _common_start(shorter, longer)
     shorter, longer = shorter[head:][::-1], longer[head:][::-1]

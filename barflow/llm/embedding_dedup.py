@@ -11,7 +11,6 @@ their links are counted without being listed.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import count
 from math import acos, ceil, cos, log, log2, pi
 from typing import NamedTuple
@@ -91,7 +90,8 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent = Descent()) -
         vectors = checkpointed(usable_vectors(embeddings, usual_dimension(embeddings)))
         nodes = vectors.groupBy("vector").agg(F.min("vec_id"), F.count("*"))
         found, recall = _search(nodes.toDF("vector", "node", "copies"), method)
-        linked = Lookup.of(found.where("n_links > 0").drop("node", "copies")).join(vectors, ["vector"])
+        with_links = Lookup.of(found.where("n_links > 0").drop("node", "copies"))
+        linked = with_links.join(vectors, ["vector"])
         results = Lookup.of(
             linked.select("vec_id", F.struct("n_links", "component")).toDF(key, result)
         )
@@ -183,7 +183,8 @@ def _merged(graph: DataFrame, proposals: DataFrame, method: Descent) -> tuple[Da
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
-            (others, offsets), (cosines, _) = items_of(batch["neighbours"]), items_of(batch["cosines"])
+            others, offsets = items_of(batch["neighbours"])
+            cosines, _ = items_of(batch["cosines"])
             nodes = np.repeat(batch["node"].to_numpy(), np.diff(offsets))
             order = np.lexsort((-cosines, others, nodes))
             order = order[run_offsets(nodes[order], others[order])[:-1]]
@@ -281,7 +282,7 @@ def _candidate_scorer(held: pa.RecordBatch) -> Callable[[pa.RecordBatch], Iterat
 
 
 def _with_cliques(nodes: DataFrame, hubs: DataFrame, method: Descent) -> DataFrame:
-    """Add each node's ``clique``: the least id near its component's centre if it is too, or its own."""
+    """Add each node's ``clique``: the least id around its component's centre, or its own."""
     members = nodes.join(hubs.union(hubs.select("hub", "hub").distinct()), "node")
 
     def directions(vectors: pa.Array) -> pa.Array:
@@ -339,7 +340,7 @@ def _with_results(nodes: DataFrame, graph: DataFrame, hubs: DataFrame) -> DataFr
 
 
 def _audited_recall(found: DataFrame, method: Descent, seed: int) -> float:
-    """Among sampled nodes that brute force links with other nodes, the mean share of links found."""
+    """The mean share of links found, among sampled nodes that brute force links with others."""
     sample = sample_of(found, "node", method.audit_rows, seed)
     if not sample.num_rows:
         return 1.0
@@ -361,4 +362,5 @@ def _audited_recall(found: DataFrame, method: Descent, seed: int) -> float:
     probe, near = numbers(totals, "probe", "near")
     copies, n_links = (column[probe] for column in numbers(sample, "copies", "n_links"))
     linked = near > copies
-    return float(np.mean((n_links + 1 - copies)[linked] / (near - copies)[linked])) if linked.any() else 1.0
+    shares = (n_links + 1 - copies)[linked] / (near - copies)[linked]
+    return float(shares.mean()) if len(shares) else 1.0

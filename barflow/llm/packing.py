@@ -121,12 +121,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

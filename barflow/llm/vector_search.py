@@ -85,10 +85,10 @@ class VectorIndex:
         """
         dimension = max(usual_dimension(embeddings), 1)
         vectors, total = measured(usable_vectors(embeddings, dimension), F.count("*"))
-        sample, random = sample_of(vectors, "vec_id", sample_rows, seed), np.random.default_rng(seed)
+        sample = sample_of(vectors, "vec_id", sample_rows, seed)
         units = unit_rows(sample["vector"]) if sample.num_rows else np.eye(dimension)
         lists = max(min(ceil(sqrt(total)), len(units) // _SAMPLE_ROWS_PER_LIST), 1)
-        rotation = np.linalg.qr(random.normal(size=(dimension, dimension))).Q
+        rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension))).Q
         fitted = _Layout(rotation, _centroids(units, lists), block_dimensions)
         layout = embeddings.sparkSession.sparkContext.broadcast(fitted)
 
@@ -180,7 +180,7 @@ class VectorIndex:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, least_recall: float = 0.9
 ) -> DataFrame:
-    """Index ``embeddings`` and search them as ``VectorIndex.search`` does, adding ``audited_recall``.
+    """Index ``embeddings`` and give ``VectorIndex.search`` with its ``audited_recall``.
 
     The number of probed lists is calibrated to miss a third of what ``least_recall`` allows. It is
     doubled for as long as a brute-force audit of a sample of the queries falls short.
@@ -197,7 +197,7 @@ def nearest_neighbours(
 
 
 class _Nearest:
-    """The best k matches so far of each of some queries, and the score that a new one must reach."""
+    """The best k matches so far of some queries, and the score that a new one must reach."""
 
     def __init__(self, query_ids: np.ndarray, units: np.ndarray, bars: np.ndarray, k: int):
         self.query_ids, self.units, self.bars, self.k = query_ids, units, bars.copy(), k
@@ -278,7 +278,8 @@ def survivors(
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _centroids(units: np.ndarray, lists: int) -> np.ndarray:

@@ -86,7 +86,8 @@ def test_odd_rows_score_as_plain_counts_do_with_or_without_a_broadcast(
     assert model.tokens == plain.tokens and model.shard_count > 1
     assert as_tuples(row[:5] for row in scored) == as_tuples((*row, *["clash"] * 3) for row in rows)
     for row in scored:
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain.baseline(row.text))
+        baseline = row.n_tokens, row.n_known, row.base_score
+        assert baseline == pytest.approx(plain.baseline(row.text))
         assert row.score == pytest.approx(plain.score(row.text))
 
 

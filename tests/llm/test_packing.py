@@ -69,7 +69,8 @@ def test_odd_rows_keep_every_token_across_streams(spark):
 
 def test_a_document_that_just_fits_is_not_cut(spark):
     pieces = pack_documents(documents(spark, [(1, "a b c"), (2, "a b c d")]), FILE, capacity=4)
-    assert as_tuples(pieces.select("doc_id", "piece", "length")) == [(1, 0, 4), (2, 0, 4), (2, 1, 1)]
+    lengths = as_tuples(pieces.select("doc_id", "piece", "length"))
+    assert lengths == [(1, 0, 4), (2, 0, 4), (2, 1, 1)]
 
 
 def test_an_empty_table_has_no_pieces(spark):

@@ -14,7 +14,8 @@ def write_tables(spark: SparkSession, folder, rows, labels) -> DataFrame:
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     table = with_clashing_columns(table.withColumn("lang", F.lit(None).cast("string")), CLASHING)
     table.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

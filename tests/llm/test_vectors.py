@@ -121,8 +121,9 @@ def test_probing_all_lists_is_exact_even_in_a_crowded_one_with_ties(spark):
 def test_odd_vectors_take_no_part_in_a_search(spark):
     table = with_clashing_columns(embeddings(spark, ODD_ROWS), ["vector", "list", "score", "rank"])
     found = nearest_neighbours(table, table, 5).orderBy("query_id", "rank").collect()
+    nearest = {1: (2, 3, 4), 2: (1, 3, 4), 3: (1, 2, 4), 4: (3, 1, 2)}
     assert [(row.query_id, row.vec_id) for row in found] == [
-        (query, n) for query, own in enumerate(["234", "134", "124", "312"], 1) for n in map(int, own)
+        (query, n) for query, own in nearest.items() for n in own
     ]
 
 
