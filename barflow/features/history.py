@@ -64,7 +64,7 @@ def cells_in_reach(stored: DataFrame, changes: DataFrame, reach: int) -> DataFra
 
 
 def within_reach(census: DataFrame, reach: int) -> DataFrame:
-    """:func:`cells_in_reach` for cells whose ``size``, and whether they are ``changed``, is known."""
+    """:func:`cells_in_reach` for cells with a known ``size`` and a ``changed`` flag."""
     flags = {
         "feeds": _follows_change([F.desc(name) for name in PERIOD], reach),
         "is_stale": _follows_change([F.asc(name) for name in PERIOD], reach),

@@ -1,4 +1,4 @@
-"""Each ticker's latest features as they were known after every delivery, for tests without hindsight.
+"""Each ticker's latest features as they were known after every delivery, without hindsight.
 
 Only a ticker's last 20 bars matter to its latest features, and bars are added or replaced but never
 removed. So each delivery is reduced to its last 20 bars, and those tails are merged along time.

@@ -10,7 +10,7 @@ _CLOSED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
 
 
 def is_whole_record(text: Column) -> Column:
-    """Whether ``text`` is one record: no quoted field is left open, and no line ends outside one."""
+    """Whether ``text`` is one record: its quoted fields close, and lines end only in them."""
     return ~text.contains(_QUOTE) | text.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 

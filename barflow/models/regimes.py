@@ -62,7 +62,7 @@ class RegimeModel(NamedTuple):
     spreads: np.ndarray
 
     def transfers(self, moves: np.ndarray) -> np.ndarray:
-        """Per block, up to a factor, the chance of its moves and last phase given the phase before."""
+        """Per block, the scaled chance of its moves and last phase, given the phase before."""
         matrices = np.tile(np.eye(2), (moves.shape[1], 1, 1))
         for likelihood in self._evidence(moves)[0]:
             matrices = matrices @ self.transitions * likelihood[:, None]
@@ -202,7 +202,7 @@ def _expected_statistics(blocks: ReturnBlocks, model: RegimeModel) -> np.ndarray
 
 
 def _chained(blocks: ReturnBlocks, model: RegimeModel) -> DataFrame:
-    """Add the product of the ``earlier`` blocks' transfers, and the transposed one of the ``later``."""
+    """Add the products of the ``earlier`` and, transposed, the ``later`` blocks' transfers."""
     ends = dict.fromkeys(("earlier", "later"), F.lit(_IDENTITY))
     alone = blocks.rows.where(F.col("last") == 0).withColumns(ends)
     if blocks.longest <= 1:

@@ -26,6 +26,7 @@ def append_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     A file with a null key, or with a key that is already stored, is refused whole. Returns each
     ``source_file`` with its ``status`` and ``input_rows``.
     """
+    warehouse.features.store.recover()
     months = months_of(with_period(batch.where(has_key())))
     stored = warehouse.features.read().where(in_months(months))
     status = (
@@ -51,6 +52,7 @@ def roll_back_unrecorded(warehouse: Warehouse) -> DataFrame:
     Such rows are what a load leaves behind when it fails before its ledger write. Returns the
     ``source_file`` values that were removed.
     """
+    warehouse.features.store.recover()
     recorded = warehouse.file_ledger.read().select(F.col("file_name").alias("source_file"))
     loaded = warehouse.features.store.index.read().select("source_file").distinct()
     unrecorded = checkpointed(loaded.join(recorded, "source_file", "left_anti"))
@@ -61,6 +63,7 @@ def roll_back_unrecorded(warehouse: Warehouse) -> DataFrame:
 
 def repair_stale_features(warehouse: Warehouse) -> int:
     """Recompute the stored rows whose features are not those of one pass, and return how many."""
+    warehouse.features.store.recover()
     stored = warehouse.features.read()
     bars = stored.select(STORED_BAR.names)
     stale = checkpointed(bars.join(stale_rows(stored), list(BAR_KEY), "left_semi"))

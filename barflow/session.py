@@ -110,7 +110,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame, *aggregates: Column) -> tuple:
-    """:func:`checkpointed`, followed by some aggregates of the rows that cost no job of their own."""
+    """:func:`checkpointed`, followed by aggregates of the rows that cost no job of their own."""
     observation = Observation()
     named = {f"value{at}": aggregate for at, aggregate in enumerate(aggregates)}
     stored = checkpointed(rows.observe(observation, *(named[name].alias(name) for name in named)))

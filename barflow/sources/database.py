@@ -170,7 +170,8 @@ class _Relation:
             return F.coalesce(name, *(F.when(letter == k, v) for k, v in _SPECIAL_DOUBLES.items()))
 
         present = [(at, name) for at, name in enumerate(self._doubles(), 1) if name in rows.columns]
-        return rows.withColumns({name: restored(at, name) for at, name in present}).drop(_CODE, _DIGEST)
+        doubles = {name: restored(at, name) for at, name in present}
+        return rows.withColumns(doubles).drop(_CODE, _DIGEST)
 
 
 class DatabaseTable(_Relation):

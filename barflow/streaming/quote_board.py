@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from barflow.features.history import latest_rows, with_tail_features
 from barflow.operators.columns import conform
 from barflow.operators.keys import deduplicate
+from barflow.operators.ranking import top_rows
 from barflow.schemas import FEATURE_ROW, INCOMING_BAR, INT, PRICES, SERIES_ORDER, schema_of
 from barflow.session import checkpointed
 from barflow.streaming.runs import for_each_batch
@@ -27,15 +28,16 @@ QUOTE_COLUMNS = (
 # Volume and name only decide between versions with the same close, so the board does without them.
 _TAIL_BAR = StructType([INCOMING_BAR[name] for name in (*SERIES_ORDER, "arrived_at", *PRICES)])
 _QUOTE = StructType([FEATURE_ROW[name] for name in ("ticker", *QUOTE_COLUMNS)])
-_BOARD_ROW = schema_of(_QUOTE, tail=ArrayType(_TAIL_BAR), shard=INT)
+_BOARD_ROW = schema_of(_QUOTE, tail=ArrayType(_TAIL_BAR), revision=INT, shard=INT)
 
 
 class QuoteBoard:
-    """The table ``latest_quotes``: one row per ticker, which also holds its last 20 bars.
+    """The table ``latest_quotes``: revisions of each ticker's row, which holds its last 20 bars.
 
     Bars are added or replaced but never removed, so an older one cannot matter again: an update
-    never reads the history, and applying a batch twice changes nothing. It rewrites only the
-    ``shards`` that the batch's tickers hash to; their number must stay the same for a board's life.
+    never reads the history, and applying a batch twice gives the same board. An update appends only
+    its own tickers. Older revisions are dropped once they outnumber the tickers, so over time the
+    rows written are a small multiple of the rows changed. ``shards`` is fixed for a board's life.
     """
 
     def __init__(self, warehouse: Warehouse, shards: int = 8):
@@ -44,7 +46,14 @@ class QuoteBoard:
 
     def read(self) -> DataFrame:
         """Each ticker's last bar with its features."""
-        return self.table.read().select(_QUOTE.names)
+        return self.current().select(_QUOTE.names)
+
+    def current(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The latest revision of the rows of ``tickers``, or of all rows."""
+        rows = self.table.read()
+        if tickers is not None:
+            rows = rows.join(tickers, "ticker", "left_semi")
+        return top_rows(rows, ["ticker"], [F.desc("revision")], 1, "place").drop("place")
 
     def start_from(self, stored: DataFrame) -> None:
         """Take in stored history. It has no arrival time, so any streamed row of a key beats it."""
@@ -58,7 +67,12 @@ class QuoteBoard:
         """Upsert the row of each ticker in ``batch``. Rows without a date or ticker are ignored."""
         winners = deduplicate(batch.select("ticker", *_TAIL_BAR.names))
         offered = checkpointed(latest_rows(winners).drop("recency"))
-        held = self.table.read().join(offered, "ticker", "left_semi")
+        self.table.finish_rewrite()
+        counts = F.count_distinct("ticker"), F.count("*"), F.zeroifnull(F.max("revision"))
+        tickers, revisions, latest = self.table.read().agg(*counts).first()
+        if revisions > 2 * tickers:
+            self.table.rewrite(self.current())
+        held = self.current(offered)
         candidates = held.select("ticker", F.inline("tail")).unionByName(offered)
         tails = with_tail_features(latest_rows(deduplicate(candidates.repartition("ticker"))))
         board = tails.groupBy("ticker").agg(
@@ -67,4 +81,4 @@ class QuoteBoard:
         )
         shard = F.pmod(F.xxhash64("ticker"), F.lit(self._shards)).alias("shard")
         rows = board.select("ticker", "quote.*", "tail", shard)
-        self.table.upsert(checkpointed(rows), ["ticker"])
+        self.table.append(rows.withColumn("revision", F.lit(latest + 1)))

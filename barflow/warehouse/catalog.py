@@ -37,6 +37,7 @@ class Warehouse:
 
     def set_up(self) -> list[str]:
         """Create the missing core tables and columns, keeping all rows. Returns their SQL names."""
+        self.features.store.recover()
         return [self.features.view, self.month_ledger.view, self.file_ledger.view]
 
     @cached_property

@@ -12,7 +12,7 @@ from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
 from barflow.operators.columns import conform, no_rows, stacked
 from barflow.operators.skew import KeyLoad, Lookup, row_bytes
-from barflow.schemas import BAR_KEY, FEATURE_ROW, PERIOD, STORED_BAR
+from barflow.schemas import BAR_KEY, FEATURE_ROW, STORED_BAR
 from barflow.session import measured
 from barflow.warehouse.month_store import MonthStore
 
@@ -30,12 +30,11 @@ class _Reach(NamedTuple):
 class FeatureTable:
     """Bars with their trend features, one row per date, ticker and source file.
 
-    ``view`` is its name in SQL. Opening it finishes any write that was interrupted.
+    ``view`` is its name in SQL. Every write first finishes any earlier one that was interrupted.
     """
 
     def __init__(self, store: MonthStore, view: str):
         self.store, self.table, self.view = store, store.table, view
-        store.recover()
         columns = ", ".join(FEATURE_ROW.names)
         store.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name}"
@@ -68,6 +67,7 @@ class FeatureTable:
 
     def write_months(self, features: DataFrame) -> None:
         """Store finished feature rows in place of the months that they fall into."""
+        self.store.recover()
         if months := months_of(features):
             self.store.replace(features, months)
 
@@ -86,7 +86,7 @@ class FeatureTable:
         if isinstance(replacing, DataFrame):
             replacing = Lookup.of_stored(replacing)
         self.store.recover()
-        if not self.store.months():
+        if not self.store.is_filled():
             self.store.fill(with_features(bars))
         elif (reach := self._reach_of(bars, replacing)).only_continues:
             self._append(bars, reach)

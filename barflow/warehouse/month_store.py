@@ -8,7 +8,6 @@ The same note guards the index, which says how many rows each file and ticker ha
 from which loads are planned without reading stored rows.
 """
 
-import json
 from collections.abc import Sequence
 from math import ceil
 
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month, in_months, month_number
-from barflow.operators.columns import no_rows
 from barflow.schemas import INT, LONG, PERIOD, TEXT, TIMESTAMP, schema_of
 from barflow.sources import paths
+from barflow.warehouse.journal import Journal
 from barflow.warehouse.table import Table
 
 INDEX_ROW = schema_of(
@@ -32,22 +31,27 @@ class MonthStore:
 
     def __init__(self, table: Table, index: Table, folder: str):
         self.table, self.index, self.spark = table, index, table.spark
-        self.staging = f"{folder}/rows"
-        # The note is renamed between these two, which is atomic.
-        self._unfinished, self._finished = f"{folder}/unfinished.json", f"{folder}/finished.json"
+        self._journal = Journal(self.spark, folder)
+        self.staging = self._journal.staging
 
     def recover(self) -> None:
-        """Finish an interrupted write, or index a table that was filled by other means."""
-        if paths.exists(self.spark, self._unfinished):
-            note = json.loads(paths.read_text(self.spark, self._unfinished))
+        """Finish an interrupted write, or index a table that was filled by other means.
+
+        This writes, so only the table's one writer may call it.
+        """
+        if note := self._journal.unfinished():
             months = [Month(*month) for month in note["months"]] or self.months()
             if note["is_staged"]:
                 self._swap_in(months)
             else:
                 self._recount(months)
-        elif not paths.exists(self.spark, self._finished) and (months := self.months()):
-            self._begin(months)
-            self._recount(months)
+        elif not self._has_months(self.index) and self.is_filled():
+            self._begin([])
+            self._recount(self.months())
+
+    def is_filled(self) -> bool:
+        """Whether rows have ever been stored."""
+        return self._has_months(self.table)
 
     def months(self) -> list[Month]:
         """The months that have files, found without reading any."""
@@ -60,22 +64,17 @@ class MonthStore:
         self._recount(self.months())
 
     def append(self, rows: DataFrame, months: Sequence[Month], keys: DataFrame) -> None:
-        """Add rows to ``months``, leaving all files as they are. ``keys`` has their keys and months."""
+        """Add rows to ``months``, leaving all files as they are. ``keys`` is what to index."""
         self._begin(months)
         self.table.append(rows)
         self.index.append(_counted(keys))
-        paths.rename(self.spark, self._unfinished, self._finished)
+        self._journal.finish()
 
     def replace(self, rows: DataFrame, months: Sequence[Month], rebalance: bool = True) -> None:
         """Make ``rows``, which may derive from the table, all that ``months`` hold."""
-        self.stage(rows, months, rebalance)
-        self._swap_in(months)
-
-    def stage(self, rows: DataFrame, months: Sequence[Month], rebalance: bool = True) -> None:
-        """The first half of :meth:`replace`. From its end on, :meth:`recover` can do the rest."""
-        self.recover()
         self.table.write_copy(rows, self.staging, rebalance)
         self._begin(months, is_staged=True)
+        self._swap_in(months)
 
     def file_sizes(self) -> DataFrame:
         """Per month, the number of its data ``files`` and their ``bytes``."""
@@ -103,9 +102,7 @@ class MonthStore:
 
     def _begin(self, months: Sequence[Month], is_staged: bool = False) -> None:
         """Note which months are about to change. No months at all stands for any month."""
-        note = json.dumps({"months": list(months), "is_staged": is_staged})
-        paths.write_text(self.spark, self._finished, note)
-        paths.rename(self.spark, self._finished, self._unfinished)
+        self._journal.begin(months=list(months), is_staged=is_staged)
 
     def _swap_in(self, months: Sequence[Month]) -> None:
         filled = self._months_at(self.staging)
@@ -115,12 +112,15 @@ class MonthStore:
             for table in (self.table, self.index):
                 table.empty_partition(**emptied._asdict())
         self._recount(filled)
-        self.table.write_copy(no_rows(self.spark, self.table.schema), self.staging, False)
+        self.table.clear_copy(self.staging)
 
     def _recount(self, months: Sequence[Month]) -> None:
         counts = _counted(self.table.read().where(in_months(months)))
         self.index.replace_partitions(counts, rebalance=False)
-        paths.rename(self.spark, self._unfinished, self._finished)
+        self._journal.finish()
+
+    def _has_months(self, table: Table) -> bool:
+        return any(paths.names_in(self.spark, table.location, "year="))
 
     def _months_at(self, location: str) -> list[Month]:
         return sorted(

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from barflow.operators.columns import conform, no_rows
 from barflow.session import fresh_attempt, measured, overridden
 from barflow.sources import paths
+from barflow.warehouse.journal import Journal
 
 # Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -45,6 +46,7 @@ class Table:
             self._add_missing_columns()
         else:
             self._register()
+        self._journal = Journal(spark, f"{location}_rewrite")
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -68,7 +70,7 @@ class Table:
         self._insert(rows, overwrite=True, rebalance=rebalance)
 
     def write_copy(self, rows: DataFrame, location: str, rebalance: bool = True) -> None:
-        """Make ``rows`` the content of a folder beside the table, laid out as the table would be."""
+        """Make ``rows`` the content of another folder, laid out as the table would be."""
         writer = self._arranged(rows, rebalance).write.option("partitionOverwriteMode", "static")
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(self._partition_by).mode("overwrite").parquet(location)
@@ -79,6 +81,26 @@ class Table:
             rows = self.spark.read.schema(self.schema).parquet(paths.as_pattern(location))
             self._insert(rows, overwrite=True, rebalance=False)
 
+    def clear_copy(self, location: str) -> None:
+        """Give back the room that :meth:`write_copy` took."""
+        self.write_copy(no_rows(self.spark, self.schema), location, rebalance=False)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """:meth:`replace_partitions` through a staged copy, so that a kill loses no partition.
+
+        There must be some rows. Call :meth:`finish_rewrite` before deriving them from this table.
+        """
+        self.write_copy(rows, self._journal.staging)
+        self._journal.begin()
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a :meth:`rewrite` whose copy is staged, if there is one."""
+        if self._journal.unfinished() is not None:
+            self.replace_from_copy(self._journal.staging)
+            self._journal.finish()
+            self.clear_copy(self._journal.staging)
+
     def empty_partition(self, **values: int) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
         partition = ", ".join(f"{name} = {int(values[name])}" for name in self._partition_by)
@@ -94,11 +116,12 @@ class Table:
 
         The key must determine the table's single partition column. ``rows`` is read three times.
         """
+        self.finish_rewrite()
         (partition,) = self._partition_by
         touched = [row[0] for row in rows.select(partition).distinct().collect()]
         if touched:
             stored = self.read().where(F.col(partition).isin(touched))
-            self.replace_partitions(stored.join(rows, list(key), "left_anti").unionByName(rows))
+            self.rewrite(stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def _columns(self) -> list[str]:
         return self.spark.table(self.name).columns

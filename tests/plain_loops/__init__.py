@@ -1 +1 @@
-"""What queries should return, as plain loops over lists of rows that share no code with the library."""
+"""What queries should return, as plain loops that share no code with the library."""

@@ -55,7 +55,8 @@ def month_end_features(stored_bars):
     for rows in series(stored_bars):
         for month in months:
             for last in [row for row in rows if pick(row, "year", "month") <= month][-1:]:
-                yield last["ticker"], *month, *pick(last, *shown), pick(last, "year", "month") < month
+                is_carried = pick(last, "year", "month") < month
+                yield last["ticker"], *month, *pick(last, *shown), is_carried
 
 
 def daily_market_breadth(stored_bars):

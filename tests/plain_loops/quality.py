@@ -88,7 +88,8 @@ def infer_raw_schemas(lake_files):
         for place, name in enumerate(header):
             values = [fields[place].strip(" ") for fields in data if "".join(fields[place:][:1])]
             fitting = [kind for kind, fits in tests.items() if values and all(map(fits, values))]
-            yield file["file_name"], place + 1, name, [*fitting, "string"][0], len(data) - len(values)
+            nulls = len(data) - len(values)
+            yield file["file_name"], place + 1, name, [*fitting, "string"][0], nulls
 
 
 def constraint_violations(stored_bars, incoming_bars):
@@ -165,7 +166,8 @@ def source_snapshot_diff(source_history, source_refresh):
     seen, counts = {}, [Counter(), Counter()]
     for download, count in zip((source_history, source_refresh), counts):
         for row in dated(download):
-            values = *pick(row, "date", *PRICES, "volume"), row["ticker"] or None, row["name"] or None
+            texts = row["ticker"] or None, row["name"] or None
+            values = *pick(row, "date", *PRICES, "volume"), *texts
             seen[ranked(*values)] = values
             count[ranked(*values)] += 1
     for key, values in seen.items():

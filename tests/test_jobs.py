@@ -119,8 +119,9 @@ def test_a_bad_file_is_reported_once_and_loaded_when_repaired(lake, warehouse):
 
 def damage_months(warehouse, *months: int) -> None:
     """The damage is made up for the tests: reading any row of these months now fails."""
+    table = local_path(warehouse.features.table.location)
     for month in months:
-        for file in local_path(warehouse.features.table.location).glob(f"*/month={month}/*.parquet"):
+        for file in table.glob(f"*/month={month}/*.parquet"):
             file.write_bytes(b"damaged")
 
 

@@ -25,7 +25,6 @@ from tests.builders import (
     files_below,
     frame,
     plan_of,
-    records,
     upload,
     utc,
 )

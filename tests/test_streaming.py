@@ -85,8 +85,9 @@ def test_the_board_holds_twenty_bars_and_takes_late_corrections(spark, warehouse
     board = QuoteBoard(warehouse)
     board.start_from(frame(spark, stored))
     late = [{**stored[at], "close": 0.0, "arrived_at": utc(2021, 1, 1)} for at in (29, 30)]
-    for _ in range(2):
+    for _ in range(3):
         board.update(frame(spark, late, INCOMING_BAR))
-        (row,) = records(board.table.read())
+        (row,) = records(board.current())
         assert (row["date"], row["ma10"], row["ma20"]) == (stored[-1]["date"], 10, 9.5)
         assert len(row["tail"]) == 20
+    assert board.table.read().count() == 2

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month
+from barflow.plans.transform import transform_pending
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.ledger import pending
@@ -191,7 +192,7 @@ def test_any_run_of_upserts_and_replacements_ends_as_one_pass(spark, warehouse):
     assert_index_is_exact(warehouse)
 
 
-def test_a_kill_between_a_months_old_and_new_folder_loses_nothing(spark, warehouse, monkeypatch):
+def test_a_kill_between_old_and_new_folder_loses_no_month(spark, lake, warehouse, monkeypatch):
     bars = daily_bars(range(1, 92))
     warehouse.features.merge(frame(spark, bars))
 
@@ -204,6 +205,7 @@ def test_a_kill_between_a_months_old_and_new_folder_loses_nothing(spark, warehou
         patch.setattr(Table, "replace_from_copy", die_with_february_gone)
         warehouse.features.merge(frame(spark, [bars[40]]))
     restarted = Warehouse(spark, warehouse.root, f"{warehouse.database}_2")
+    transform_pending(lake, restarted)
     assert_equals_one_pass(restarted, bars)
     assert_index_is_exact(restarted)
     assert not list(local_path(restarted.features.store.staging).glob("year=*"))
