@@ -93,6 +93,8 @@ class RegimeModel(NamedTuple):
             backward[step - 1] = (evidence[step] * backward[step]) @ self.transitions.T
 
         phases, arriving = forward[1:] * backward, evidence * backward * in_block[..., None]
+        # No step leads into a ticker's first bar, before which the product is a diagonal matrix.
+        arriving[0] *= earlier[:, 0, 1:] > 0
         steps = self.transitions * (forward[:-1].reshape(-1, 2).T @ arriving.reshape(-1, 2))
         totals = [(phases * by).sum(axis=(0, 1)) for by in (~np.isnan(moves)[..., None], squares)]
         log_likelihood = np.log(scales[..., 0]).sum() + log_factor
