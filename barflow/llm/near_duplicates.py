@@ -27,6 +27,7 @@ from barflow.llm.arrays import (
     binary_array,
     bounded_slices,
     bytes_of,
+    items_of,
     list_array,
     mix,
     offsets_of,
@@ -51,12 +52,12 @@ from barflow.llm.tasks import (
 )
 from barflow.operators.components import connected_components
 from barflow.operators.skew import Lookup
-from barflow.session import checkpointed, staged
+from barflow.session import checkpointed, measured, sized_for, staged
 
 _SHINGLES_PER_BLOCK = 8192
 _BITMAP_BITS_PER_SHINGLE = 4
 # How many partners a member proposes at first, and by what factor that grows while any are left.
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 16
+_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 512
 
 
 class OrderMinHash(NamedTuple):
@@ -110,7 +111,7 @@ class OrderMinHash(NamedTuple):
         return longer - shared <= limit and within_edits(first.tolist(), second.tolist(), limit)
 
     def _least_positions(self, labelled: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """Per band, the ascending positions of the least hashes. A position rides in the low half."""
+        """Per band, the ascending positions of the least hashes, which ride in their low half."""
         least = None
         for start in range(0, len(labelled), _SHINGLES_PER_BLOCK):
             hashes = labelled[start : start + _SHINGLES_PER_BLOCK] * factors
@@ -160,6 +161,15 @@ def _with_keepers(
     documents: DataFrame, method: OrderMinHash, tile_rows: int
 ) -> tuple[DataFrame, str]:
     """Add the rank of the document kept for each row that is not alone, and name that column."""
+    digest, keeper = spare_name(documents, "digest"), spare_name(documents, "keeper")
+    with sized_for(documents.sparkSession, documents.count()):
+        keepers = Lookup.of(_keepers(documents, method, tile_rows).toDF(digest, keeper))
+    keyed = documents.withColumn(digest, fingerprint(whole_text()))
+    return keepers.join(keyed, [digest], "left").drop(digest), keeper
+
+
+def _keepers(documents: DataFrame, method: OrderMinHash, tile_rows: int) -> DataFrame:
+    """The ``digest`` of each text that is not alone in its class, with that class's ``keeper``."""
     band_keys = sliced_udf(method.band_keys, "array<long>")
     # Exact copies become one node before any bucket sees them.
     nodes = staged(
@@ -177,10 +187,7 @@ def _with_keepers(
         .select("digest", "rank", F.coalesce("hub", "node").alias("hub"))
     )
     keepers = Lookup.of(classed.groupBy("hub").agg(F.min("rank").alias("keeper")))
-    digest, keeper = spare_name(documents, "digest"), spare_name(documents, "keeper")
-    verdicts = keepers.join(classed, ["hub"]).select("digest", "keeper").toDF(digest, keeper)
-    keyed = documents.withColumn(digest, fingerprint(whole_text()))
-    return Lookup.of(verdicts).join(keyed, [digest], "left").drop(digest), keeper
+    return keepers.join(classed, ["hub"]).select("digest", "keeper")
 
 
 def _link(
@@ -196,35 +203,40 @@ def _link(
     )
     is_leader = (F.col("node") == F.col("leader")).alias("is_left")
     members = checkpointed(leaders.join(entries, ["key"]).select("key", "node", is_leader))
-    texts = _candidate_texts(documents, nodes.join(members, "node", "left_semi"), method)
+    texts = _candidate_texts(documents, nodes, members, method)
 
-    def proposals(classed_members: DataFrame, partners: int | None) -> DataFrame:
-        tiles = tiled(classed_members, "node", tile_rows).join(texts.drop("text"), "node")
+    def proposals(classed: DataFrame, partners: int | None) -> tuple[DataFrame, int, int]:
+        # Every pair with a leader is wanted in that bucket, so the first pass needs no band keys.
+        sketches = texts.drop("text") if partners else texts.drop("text", "keys")
+        tiles = tiled(classed, "node", tile_rows).join(sketches, "node")
         schema = "key long, node long, partner long, has_more boolean"
-        return checkpointed(map_tiles(tiles, "node", partial(_propose, method, partners), schema))
+        proposed = map_tiles(tiles, "node", partial(_propose, method, partners), schema)
+        return measured(proposed, F.count("*"), F.count_if("has_more"))
 
-    tried = _pairs(proposals(members.withColumn("hub", F.col("node")), None))
+    tried = _pairs(proposals(members.withColumn("hub", F.col("node")), None)[0])
     hubs = connected_components(_aligned(tried, texts, method))
     members, partners = members.where(~F.col("is_left")).drop("is_left"), _FIRST_PARTNERS
-    while not (proposed := proposals(_with_outsiders(members, hubs), partners)).isEmpty():
-        pairs = _pairs(proposed)
-        links = _aligned(pairs.join(tried, pairs.columns, "left_anti"), texts, method)
-        hubs, tried = connected_components(hubs.union(links)), tried.union(pairs)
-        unfinished = proposed.where("has_more").select("key")
-        if unfinished.isEmpty():
-            break
-        members = Lookup.of(unfinished.distinct()).join(members, ["key"], "left_semi")
-        partners *= _PARTNER_GROWTH
-    return hubs
+    while True:
+        proposed, count, unfinished = proposals(_with_outsiders(members, hubs), partners)
+        if count:
+            pairs = _pairs(proposed)
+            links = _aligned(pairs.join(tried, pairs.columns, "left_anti"), texts, method)
+            hubs, tried = connected_components(hubs.union(links)), tried.union(pairs)
+        if not unfinished:
+            return hubs
+        open_buckets = Lookup.of(proposed.where("has_more").select("key").distinct())
+        members, partners = open_buckets.join(members, ["key"]), partners * _PARTNER_GROWTH
 
 
 def _candidate_texts(
-    documents: DataFrame, candidates: DataFrame, method: OrderMinHash
+    documents: DataFrame, nodes: DataFrame, members: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """The ``text``, shingle count and bitmap of each node that shares a bucket."""
+    """The ``text``, band ``keys``, shingle count and bitmap of each node that shares a bucket."""
+    candidates = nodes.join(members, "node", "left_semi")
     wanted = Lookup.of(candidates.select("digest", "node"))
     texts = documents.select(whole_text().alias("text")).withColumn("digest", fingerprint("text"))
     found = wanted.join(texts, ["digest"]).groupBy("node").agg(F.first("text").alias("text"))
+    found = found.join(nodes.select("node", "keys"), "node")
     sketch = sliced_udf(partial(_bitmaps, method), "length long, bitmap binary")
     return staged(with_fields(found, sketch("text"), ["length", "bitmap"]), "minhash-candidates")
 
@@ -304,7 +316,11 @@ def _bitmaps(method: OrderMinHash, texts: pa.Array) -> pa.StructArray:
 def _propose(
     method: OrderMinHash, partners: int | None, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """For each left member, the closest members of other classes that no exact bound rules out."""
+    """For each left member, the closest members of other classes that no exact bound rules out.
+
+    With a number of ``partners``, a pair is considered only in the first band that it agrees on.
+    """
+    bands = items_of(batch["keys"])[0].reshape(batch.num_rows, -1) if partners else None
     keys, nodes, hubs, lengths = numbers(batch, "key", "node", "hub", "length")
     data, byte_offsets = bytes_of(batch["bitmap"])
     starts, sizes = byte_offsets[:-1] // 8, np.diff(byte_offsets) // 8
@@ -319,7 +335,10 @@ def _propose(
             edges ^= running[np.repeat(starts[rows], words + 1) + steps * fold]
         return row_sums(np.bitwise_count(edges ^ np.roll(edges, 1)) * (steps > 0), offsets)
 
-    for left, right in tile_pairs(batch, sizes):
+    for left, right in tile_pairs(batch, sizes + method.bands):
+        if partners:
+            is_first = bands[left, np.argmax(bands[left] == bands[right], axis=1)] == keys[left]
+            left, right = left[is_first], right[is_first]
         limit = method.edit_limit(np.maximum(lengths[left], lengths[right]))
         gap = np.abs(lengths[left] - lengths[right])
         possible = (hubs[left] != hubs[right]) & (gap <= limit)
