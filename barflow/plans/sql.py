@@ -13,7 +13,6 @@ from barflow.sql import (
     SECOND_RUN,
     STORED_COLUMNS,
     STORED_FEATURES,
-    checksums_of,
     feature_table_of,
     features_of,
     raw_bars_of,
@@ -89,17 +88,19 @@ SELECT *, (SELECT count(*) FROM bars WHERE source_file = file_name) AS row_count
 """
 
 LOAD_LAKE_INTO_DATABASE = f"""
-WITH offered AS (
-    SELECT {STORED_COLUMNS} FROM {_LAKE_BARS} SEMI JOIN (
-        FROM {checksums_of("lake_files")} ANTI JOIN file_ledger USING (file_name, checksum)
-    ) ON source_file = file_name),
-appended AS (
-    FROM offered ANTI JOIN (FROM offered SEMI JOIN stored_bars USING ({KEY})) USING (source_file))
+WITH offered AS (SELECT {STORED_COLUMNS} FROM {_LAKE_BARS}),
+loaded AS (
+    SELECT file_name, checksum FROM {verdicts_of("lake_files")}
+    ANTI JOIN file_ledger USING (file_name, checksum)
+    ANTI JOIN (FROM offered SEMI JOIN stored_bars USING ({KEY})) ON source_file = file_name
+    WHERE status = 'ok'),
+appended AS (FROM offered SEMI JOIN loaded ON source_file = file_name),
+ledger AS (FROM loaded UNION ALL BY NAME FROM file_ledger ANTI JOIN loaded USING (file_name))
 SELECT {FEATURE_COLUMNS}, checksum FROM (
     {feature_table_of("stored_bars")}
     UNION ALL {feature_table_of("(FROM stored_bars UNION ALL BY NAME FROM appended)")}
     SEMI JOIN appended USING ({KEY}))
-LEFT JOIN file_ledger ON source_file = file_name
+LEFT JOIN ledger ON source_file = file_name
 """
 
 RELOAD_CHANGED_FILES = f"""

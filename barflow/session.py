@@ -2,6 +2,7 @@
 
 import secrets
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_OBSERVATION_SECONDS = 5
 _INPUT_ROWS_PER_FILE = 5_000
 _MOST_FILES: ContextVar[int | None] = ContextVar("most_files", default=None)
 
@@ -114,6 +116,12 @@ def measured(rows: DataFrame, *aggregates: Column) -> tuple:
     observation = Observation()
     named = {f"value{at}": aggregate for at, aggregate in enumerate(aggregates)}
     stored = checkpointed(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    # Observations come over the listener bus, which drops events when it is overrun.
+    deadline, arrival = time.monotonic() + _OBSERVATION_SECONDS, observation._jo.future()
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return stored, *stored.agg(*aggregates).first()
+        time.sleep(0.002)
     return stored, *map(observation.get.get, named)
 
 

@@ -7,8 +7,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -54,9 +58,10 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, old: str, new: str) -> None:
-    """Give a file a name that is not in use."""
+    """Give a file or folder a name that is not in use."""
     file_system, path = _resolve(spark, old)
-    if not file_system.rename(path, _resolve(spark, new)[1]):
+    target = _path(spark, new)
+    if file_system.exists(target) or not file_system.rename(path, target):
         raise OSError(f"Cannot rename {old} to {new}")
 
 

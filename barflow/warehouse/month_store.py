@@ -2,7 +2,8 @@
 
 Replacing a month in plain Parquet has a moment at which the old files are gone and the new ones are
 not there yet. So new months are first written to a staging folder, a note records that they are
-complete, and only then are they copied over the old ones. Whoever finds the note finishes the work.
+complete, and only then do they take the place of the old ones. Whoever finds the note finishes the
+work.
 
 The same note guards the index, which says how many rows each file and ticker has in each month, and
 from which loads are planned without reading stored rows.
@@ -40,11 +41,10 @@ class MonthStore:
         This writes, so only the table's one writer may call it.
         """
         if note := self._journal.unfinished():
-            months = [Month(*month) for month in note["months"]] or self.months()
+            months, emptied = ([Month(*at) for at in note[name]] for name in ("months", "emptied"))
             if note["is_staged"]:
-                self._swap_in(months)
-            else:
-                self._recount(months)
+                self._swap_in(emptied)
+            self._recount(months or self.months())
         elif not self._has_months(self.index) and self.is_filled():
             self._begin([])
             self._recount(self.months())
@@ -73,8 +73,10 @@ class MonthStore:
     def replace(self, rows: DataFrame, months: Sequence[Month], rebalance: bool = True) -> None:
         """Make ``rows``, which may derive from the table, all that ``months`` hold."""
         self.table.write_copy(rows, self.staging, rebalance)
-        self._begin(months, is_staged=True)
-        self._swap_in(months)
+        emptied = sorted(set(months) - set(self._months_at(self.staging)))
+        self._journal.begin(months=list(months), emptied=emptied, is_staged=True)
+        self._swap_in(emptied)
+        self._recount(months)
 
     def file_sizes(self) -> DataFrame:
         """Per month, the number of its data ``files`` and their ``bytes``."""
@@ -100,19 +102,15 @@ class MonthStore:
             self.replace(rows.repartition(sum(allowed.values()), *PERIOD, file), [*allowed], False)
         return sorted(allowed)
 
-    def _begin(self, months: Sequence[Month], is_staged: bool = False) -> None:
-        """Note which months are about to change. No months at all stands for any month."""
-        self._journal.begin(months=list(months), is_staged=is_staged)
+    def _begin(self, months: Sequence[Month]) -> None:
+        """Note which months are about to gain rows. No months at all stands for any month."""
+        self._journal.begin(months=list(months), emptied=[], is_staged=False)
 
-    def _swap_in(self, months: Sequence[Month]) -> None:
-        filled = self._months_at(self.staging)
-        if filled:
-            self.table.replace_from_copy(self.staging)
-        for emptied in set(months) - set(filled):
+    def _swap_in(self, emptied: Sequence[Month]) -> None:
+        self.table.replace_from_copy(self.staging)
+        for month in emptied:
             for table in (self.table, self.index):
-                table.empty_partition(**emptied._asdict())
-        self._recount(filled)
-        self.table.clear_copy(self.staging)
+                table.empty_partition(**month._asdict())
 
     def _recount(self, months: Sequence[Month]) -> None:
         counts = _counted(self.table.read().where(in_months(months)))

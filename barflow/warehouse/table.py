@@ -1,7 +1,7 @@
 """An external Parquet table in the session's catalog."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 from urllib.parse import unquote
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.operators.columns import conform, no_rows
+from barflow.operators.columns import conform
 from barflow.session import fresh_attempt, measured, overridden
 from barflow.sources import paths
 from barflow.warehouse.journal import Journal
@@ -17,10 +17,6 @@ from barflow.warehouse.journal import Journal
 # Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _ROWS_PER_FILE = 1_000_000
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-}
 
 
 class Table:
@@ -76,19 +72,28 @@ class Table:
             writer.partitionBy(self._partition_by).mode("overwrite").parquet(location)
 
     def replace_from_copy(self, location: str) -> None:
-        """Replace partitions with those that :meth:`write_copy` wrote, file for file."""
-        with overridden(self.spark, _ONE_TASK_PER_FILE):
-            rows = self.spark.read.schema(self.schema).parquet(paths.as_pattern(location))
-            self._insert(rows, overwrite=True, rebalance=False)
+        """Replace partitions with those that :meth:`write_copy` wrote, by moving their folders in.
 
-    def clear_copy(self, location: str) -> None:
-        """Give back the room that :meth:`write_copy` took."""
-        self.write_copy(no_rows(self.spark, self.schema), location, rebalance=False)
+        Each move is atomic, so after a kill this can simply be called again for what is left.
+        """
+        folders = {"": {}}
+        for name in self._partition_by:
+            folders = {
+                f"{above}/{step}": values | {name: unquote(step.partition("=")[2])}
+                for above, values in folders.items()
+                for step in paths.names_in(self.spark, location + above, f"{name}=")
+            }
+        if folders:
+            partitions = " ".join(map(_partition_clause, folders.values()))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        for folder, values in sorted(folders.items()):
+            self.empty_partition(**values)
+            paths.rename(self.spark, location + folder, self.location + folder)
 
     def rewrite(self, rows: DataFrame) -> None:
         """:meth:`replace_partitions` through a staged copy, so that a kill loses no partition.
 
-        There must be some rows. Call :meth:`finish_rewrite` before deriving them from this table.
+        Call :meth:`finish_rewrite` before deriving them from this table.
         """
         self.write_copy(rows, self._journal.staging)
         self._journal.begin()
@@ -99,16 +104,12 @@ class Table:
         if self._journal.unfinished() is not None:
             self.replace_from_copy(self._journal.staging)
             self._journal.finish()
-            self.clear_copy(self._journal.staging)
 
-    def empty_partition(self, **values: int) -> None:
+    def empty_partition(self, **values: int | str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
-        partition = ", ".join(f"{name} = {int(values[name])}" for name in self._partition_by)
-        columns = ", ".join(name for name in self._columns() if name not in self._partition_by)
+        nulls = ", ".join("NULL" for name in self._columns() if name not in self._partition_by)
         self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) "
-            f"SELECT {columns} FROM {{nothing}}",
-            nothing=no_rows(self.spark, self.schema),
+            f"INSERT OVERWRITE {self.name} {_partition_clause(values)} SELECT {nulls} WHERE false"
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -164,3 +165,7 @@ class Table:
         missing = StructType([field for field in self.schema if field.name not in present])
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+
+
+def _partition_clause(values: Mapping[str, int | str]) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {value!r}' for name, value in values.items())})"

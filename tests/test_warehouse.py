@@ -1,6 +1,5 @@
 """Tables, ledgers and the upkeep of the feature table."""
 
-import shutil
 from random import Random
 
 import pytest
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 from barflow.functions.dates import Month
 from barflow.plans.transform import transform_pending
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
+from barflow.sources import paths
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.ledger import pending
-from barflow.warehouse.table import Table
 from tests.builders import (
     KILLED_TASK_FOLDER,
     daily_bars,
@@ -195,20 +194,23 @@ def test_any_run_of_upserts_and_replacements_ends_as_one_pass(spark, warehouse):
 def test_a_kill_between_old_and_new_folder_loses_no_month(spark, lake, warehouse, monkeypatch):
     bars = daily_bars(range(1, 92))
     warehouse.features.merge(frame(spark, bars))
+    rename = paths.rename
 
-    def die_with_february_gone(table: Table, _) -> None:
-        shutil.rmtree(local_path(table.location) / "year=2020" / "month=2")
-        raise OSError("killed")
+    def die_with_march_gone(spark, old: str, new: str) -> None:
+        if new.endswith("month=3"):
+            assert not local_path(new).exists()
+            raise OSError("killed")
+        rename(spark, old, new)
 
-    bars[40] = {**bars[40], "close": 500.0}
+    bars[58] = {**bars[58], "close": 500.0}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
-        patch.setattr(Table, "replace_from_copy", die_with_february_gone)
-        warehouse.features.merge(frame(spark, [bars[40]]))
+        patch.setattr(paths, "rename", die_with_march_gone)
+        warehouse.features.merge(frame(spark, [bars[58]]))
     restarted = Warehouse(spark, warehouse.root, f"{warehouse.database}_2")
     transform_pending(lake, restarted)
     assert_equals_one_pass(restarted, bars)
     assert_index_is_exact(restarted)
-    assert not list(local_path(restarted.features.store.staging).glob("year=*"))
+    assert not list(local_path(restarted.features.store.staging).rglob("*.parquet"))
 
 
 def test_a_kill_between_an_append_and_its_index_entry_doubles_no_row(spark, warehouse, monkeypatch):
