@@ -179,15 +179,21 @@ def return_blocks(bars: DataFrame, block_rows: int = BLOCK_ROWS) -> ReturnBlocks
 def fit_regimes(
     blocks: ReturnBlocks, max_iterations: int = 30, tolerance: float = 1e-4
 ) -> RegimeModel:
-    """Baum-Welch, repeated until the log likelihood per bar gains less than ``tolerance``."""
-    model, previous = FIRST_GUESS, -np.inf
-    for _ in range(max_iterations):
-        statistics = _expected_statistics(blocks, model)
-        model = RegimeModel.estimate(statistics)
-        per_bar = statistics[0] / max(statistics[5:7].sum(), 1)
-        if per_bar - previous < tolerance:
-            break
-        previous = per_bar
+    """Baum-Welch, repeated until the log likelihood per bar gains less than ``tolerance``.
+
+    Iterations that take each block for a series of its own need no shuffle. They only supply the
+    starting point; the model is the one at which the iterations over whole series settle.
+    """
+    model, unchained = FIRST_GUESS, ReturnBlocks(blocks.rows.withColumn("last", F.lit(0)), 1)
+    for series in (unchained, blocks) if blocks.longest > 1 else (blocks,):
+        previous = -np.inf
+        for _ in range(max_iterations):
+            statistics = _expected_statistics(series, model)
+            model = RegimeModel.estimate(statistics)
+            per_bar = statistics[0] / max(statistics[5:7].sum(), 1)
+            if per_bar - previous < tolerance:
+                break
+            previous = per_bar
     return model
 
 
