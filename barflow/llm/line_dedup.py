@@ -6,7 +6,9 @@ segments unchanged, close to its own position. Segments are indexed by line leng
 line probes the indexes of the lengths within reach with the few substrings that could match, and
 the hits are verified by banded bit-parallel edit distance. The join is exact.
 
-Hashes find the lines that have a hit at all; only the text of those is shuffled.
+Hashes find the lines that have a hit at all; only the text of those is shuffled. Where very many
+lines share a segment, as those of a template do, that segment is cut out and the join starts again
+on what is left of them.
 """
 
 from collections.abc import Iterator
@@ -32,13 +34,15 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled
 from barflow.llm.edit_distance import within_edits
-from barflow.llm.tasks import fingerprint, spare_name, whole_text
+from barflow.llm.tasks import fingerprint, numbers, spare_name, whole_text
 from barflow.operators.skew import Lookup
-from barflow.session import checkpointed, staged
+from barflow.session import checkpointed, sized_for, staged
 
 _SPACES = " \t\r\x0b\x0c"
 _SLICE_BYTES = 256 * 1024
 _ENTRIES_PER_TASK, _ENTRIES_PER_FLUSH = 2_000_000, 500_000
+# Beyond so many tiles of lines with one segment, cutting them again is cheaper than comparing them.
+_CROWD_TILES = 4
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 # An index entry is two 64-bit numbers: a key, whose lowest bit says that it is one of the line's
@@ -65,18 +69,20 @@ def deduplicate_lines(
     are compared whole. Rows with the same id and text are one document and each gets its result.
     Every row is returned, and an empty table stays empty. Other columns pass through whatever they
     hold, but one with the name of a count is replaced.
+
+    ``documents`` is read several times, and again when a task is retried, so pass a stored table.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
     lines = _lines(documents)
-    occurrences = staged(lines.drop("line"), "line-occurrences")
     long_lines = lines.where(F.length("line") >= min_chars)
-    near = _near_repeats(long_lines, occurrences.count(), max_edits, min_chars, tile_rows)
-    removals = _removals(occurrences, near)
-
     key, removed, nearly = (spare_name(documents, name) for name in ("key", "removed", "nearly"))
-    keyed = documents.withColumn(key, _document())
-    joined = Lookup.of(removals.toDF(key, removed, nearly)).join(keyed, [key], "left")
+    with sized_for(documents.sparkSession, documents.count()):
+        occurrences = staged(lines.drop("line"), "line-occurrences")
+        near = _near_repeats(long_lines, occurrences.count(), max_edits, min_chars, tile_rows)
+        removals = Lookup.of(_removals(occurrences, near).toDF(key, removed, nearly))
+
+    joined = removals.join(documents.withColumn(key, _document()), [key], "left")
     n_removed, n_near = F.array_size(removed), F.array_size(nearly)
     results = {
         "text": F.when(n_removed > 0, _without_lines(F.col(removed))).otherwise(F.col("text")),
@@ -87,7 +93,7 @@ def deduplicate_lines(
 
 
 def probe_shifts(max_edits: int) -> list[tuple[int, int, int]]:
-    """Every (length difference, segment, shift) at which a line must look for a shorter or equal one.
+    """Every (length difference, segment, shift) at which a line looks for one no longer.
 
     If two lines match, some unchanged segment has no more edits before it than segments before it,
     and likewise after it. Both bound how far that segment can have moved.
@@ -137,17 +143,45 @@ def _near_repeats(
         .groupBy("key", "high")
         .agg(F.bool_or("is_left").alias("is_left"))
     )
-    tiles = checkpointed(tiled(hits, "high", tile_rows))
-    texts = (
-        Lookup.of(tiles.select("high").distinct())
+    texts = checkpointed(
+        Lookup.of(hits.select("high").distinct())
         .join(lines, ["high"], "left_semi")
         .groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.any_value("line").alias("line"))
     )
+    tiles = tiled(_thinned(hits, texts, max_edits, _CROWD_TILES * tile_rows), "high", tile_rows)
     verify = partial(_verified_later_lines, max_edits)
     return map_tiles(tiles.join(texts, "high"), "place", verify, "high long, low long")
 
 
+def _thinned(hits: DataFrame, texts: DataFrame, max_edits: int, crowd_rows: int) -> DataFrame:
+    """Replace each crowded bucket with finer ones that still bring all of its matches together.
+
+    Two lines that match around a shared segment also match without it. So the ``rest`` of each line
+    is indexed and probed like a line, under keys that derive from the bucket's, until no crowd is
+    left or its rests are too short to cut.
+    """
+
+    def crowds(entries: DataFrame) -> Lookup:
+        sizes = entries.where("is_left").groupBy("key").count()
+        return Lookup.of(sizes.where(F.col("count") > crowd_rows).drop("count"))
+
+    if not (crowded := crowds(hits)).size_bytes:
+        return hits
+    settled = crowded.join(hits, ["key"], "left_anti")
+    whole = texts.select("high", F.col("line").alias("rest"), F.lit(0).cast("long").alias("scope"))
+    entries = crowded.join(hits, ["key"]).join(whole, "high")
+    while (crowded := crowds(entries.where(F.length("rest") >= 2 * max_edits + 2))).size_bytes:
+        settled = settled.union(crowded.join(entries, ["key"], "left_anti").select(hits.columns))
+        finer = crowded.join(entries, ["key"]).mapInArrow(
+            partial(_finer_entries, max_edits),
+            "key long, high long, is_left boolean, rest string, scope long",
+        )
+        entries = checkpointed(finer.distinct())
+    members = settled.union(entries.select(hits.columns)).groupBy("key", "high")
+    return checkpointed(members.agg(F.bool_or("is_left").alias("is_left")))
+
+
 def _removals(occurrences: DataFrame, near: DataFrame) -> DataFrame:
     """Per document that loses lines: the numbers of them all, and of the near repeats."""
     repeated = Lookup.of(
@@ -185,22 +219,53 @@ def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, offsets_of(pc.utf8_length(lines).to_numpy())
 
 
-def _entries_of(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> np.ndarray:
-    """The segments and probes of some lines. Substrings are hashed from sums over prefixes."""
-    points, offsets = _characters(batch["line"])
+def _substrings(
+    lines: pa.Array, scopes: np.ndarray, max_edits: int, min_chars: int
+) -> tuple[np.ndarray, ...]:
+    """The key, row, start and end of every segment and probe, hashed from sums over prefixes."""
+    points, offsets = _characters(lines)
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(np.cumprod(np.full(len(points), GOLDEN)) * points, out=sums[1:])
-    undo = np.cumprod(np.full(len(points), _GOLDEN_INVERSE))
-    owners, entries = batch["high"].to_numpy().view(np.uint64), []
+    undo, found = np.cumprod(np.full(len(points), _GOLDEN_INVERSE)), []
     for longer_by, segment, shift in probe_shifts(max_edits):
         rows = np.flatnonzero(np.diff(offsets) - longer_by >= min_chars)
-        length = np.diff(offsets)[rows] - longer_by
-        start = offsets[rows] + shift + length * segment // (max_edits + 1)
-        end = offsets[rows] + shift + length * (segment + 1) // (max_edits + 1)
-        keys = mix((sums[end] - sums[start]) * undo[start] + mix(length.view(np.uint64), segment))
+        length, first = np.diff(offsets)[rows] - longer_by, offsets[rows]
+        start, end = (shift + length * cut // (max_edits + 1) for cut in (segment, segment + 1))
+        content = (sums[first + end] - sums[first + start]) * undo[first + start]
+        keys = mix(content + mix((length + scopes[rows]).view(np.uint64), segment))
         keys = keys | _SEGMENT_BIT if longer_by == shift == 0 else keys & ~_SEGMENT_BIT
-        entries.append(np.column_stack([keys, owners[rows]]))
-    return np.concatenate(entries)
+        found.append((keys, rows, start, end))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _entries_of(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> np.ndarray:
+    owners = batch["high"].to_numpy()
+    keys, rows, *_ = _substrings(batch["line"], np.zeros_like(owners), max_edits, min_chars)
+    return np.column_stack([keys, owners.view(np.uint64)[rows]])
+
+
+def _buckets_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each entry's key, and whether the entry is a segment."""
+    return keys.view(np.int64) >> 1, keys & _SEGMENT_BIT != 0
+
+
+def _finer_entries(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut from each ``rest`` the substring that put it in its bucket, and index what remains."""
+    for whole in batches:
+        for piece in bounded_slices(bytes_of(whole["rest"])[1], _SLICE_BYTES):
+            batch = whole[piece]
+            own, high, is_left, scopes = numbers(batch, "key", "high", "is_left", "scope")
+            keys, rows, starts, ends = _substrings(batch["rest"], scopes, max_edits, max_edits + 1)
+            buckets, is_segment = _buckets_of(keys)
+            hit, texts = buckets == own[rows], batch["rest"].to_pylist()
+            rows, spans = rows[hit], zip(rows[hit], starts[hit], ends[hit])
+            rests = pa.array([texts[row][:start] + texts[row][end:] for row, start, end in spans])
+            own, high, is_left = own[rows], high[rows], is_left[rows] & is_segment[hit]
+
+            keys, rows, *_ = _substrings(rests, own, max_edits, max_edits + 1)
+            buckets, is_segment = _buckets_of(keys)
+            columns = [buckets, high[rows], is_left[rows] & is_segment, rests.take(rows), own[rows]]
+            yield pa.record_batch(columns, ["key", "high", "is_left", "rest", "scope"])
 
 
 def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,8 +308,8 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return bytes_of(batch["entries"].filter(chosen))[0].view(np.uint64).reshape(-1, 2)
 
     def as_rows(entries: np.ndarray) -> pa.RecordBatch:
-        keys, lines = entries.view(np.int64).T
-        return pa.record_batch({"key": keys >> 1, "high": lines, "is_left": keys & 1 == 1})
+        (buckets, is_segment), lines = _buckets_of(entries[:, 0]), entries[:, 1].view(np.int64)
+        return pa.record_batch({"key": buckets, "high": lines, "is_left": is_segment})
 
     undecided = []
     for batch in batches:

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barflow.llm import line_dedup
 from barflow.llm.buckets import map_tiles, tile_pairs, tiled
 from barflow.llm.edit_distance import within_edits
 from barflow.llm.line_dedup import deduplicate_lines, probe_shifts
@@ -92,6 +94,19 @@ def test_a_line_and_a_template_in_every_document_need_no_broadcast(spark, as_if_
     assert as_tuples(found) == as_tuples(plain_dedup(rows, 2, 20))
 
 
+def test_a_crowded_template_is_cut_again_rather_than_compared_pair_by_pair(spark, monkeypatch):
+    draw, digits = random.Random(0), "0123456789"
+    lines = [
+        f"Order {draw.randrange(10**4)} shipped, no. {draw.randrange(10**4)}" for _ in range(160)
+    ]
+    lines += ["".join(edited(line, draw.randint(1, 3), digits, draw)) for line in lines[:80]]
+    monkeypatch.setattr(line_dedup, "tiled", tiling := Mock(wraps=tiled))
+    found = deduplicate_lines(documents(spark, enumerate(lines)), tile_rows=3)
+    assert as_tuples(found) == as_tuples(plain_dedup(enumerate(lines), 2, 20))
+    segments = Counter(as_tuples(tiling.call_args.args[0].where("is_left").select("key")))
+    assert max(segments.values()) <= 12
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 20_000)
     changed = {
