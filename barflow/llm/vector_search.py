@@ -32,6 +32,8 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.tasks import numbers, record_array, served, sliced_udf, with_fields
 from barflow.llm.vectors import pair_products, sample_of, unit_rows, usable_vectors, usual_dimension
+from barflow.operators.ranking import top_rows
+from barflow.operators.skew import Lookup
 from barflow.session import checkpointed, measured, sized_for, staged
 
 _SAMPLE_ROWS_PER_LIST, _CLUSTERING_PASSES = 16, 8
@@ -68,11 +70,13 @@ class VectorIndex:
     rows: DataFrame
     layout: Broadcast
     segments_per_list: np.ndarray
+    max_k: int
 
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
+        max_k: int = 100,
         sample_rows: int = 32_768,
         block_dimensions: int = 16,
         segment_rows: int = 8192,
@@ -81,7 +85,9 @@ class VectorIndex:
         """Index all vectors that ``usable_vectors`` accepts. Other columns are ignored.
 
         The lists, about the square root of the row count in number, are fitted by spherical k-means
-        on at most ``sample_rows`` vectors.
+        on at most ``sample_rows`` vectors. Searches may ask for up to ``max_k`` neighbours. Ties go
+        to the lesser id, so of equal vectors only the first ``max_k`` + 1 can ever be an answer.
+        The others are indexed too, but a scan passes them by.
         """
         dimension = max(usual_dimension(embeddings), 1)
         vectors, total = measured(usable_vectors(embeddings, dimension), F.count("*"))
@@ -94,13 +100,21 @@ class VectorIndex:
 
         schema = ", ".join(["list long", *(f"{name} binary" for name in fitted.block_names)])
         entry = sliced_udf(partial(_index_entries, layout), schema, _VALUES_PER_SLICE)("vector")
-        rows = staged(with_fields(vectors, entry, ["list", *fitted.block_names]), "vector-index")
+        copies = top_rows(vectors, ["vector"], ["vec_id"], max_k + 2, "copy")
+        outranked = copies.where(F.col("copy") == max_k + 2).select("vector", "vec_id")
+        rows = staged(
+            Lookup.of(outranked.toDF("vector", "first_outranked"))
+            .join(with_fields(vectors, entry, ["list", *fitted.block_names]), ["vector"], "left")
+            .withColumn("can_win", F.expr("(vec_id >= first_outranked) IS NOT TRUE"))
+            .drop("first_outranked"),
+            "vector-index",
+        )
         segments = np.zeros(len(fitted.centroids), np.int64)
-        for number, size in rows.groupBy("list").count().collect():
+        for number, size in rows.where("can_win").groupBy("list").count().collect():
             segments[number] = ceil(size / segment_rows)
         first, width = (F.lit(table)[F.col("list")] for table in (offsets_of(segments), segments))
-        segment = first + F.pmod(F.xxhash64("vec_id"), width)
-        return cls(rows.withColumn("segment", segment), layout, segments)
+        segment = F.when(F.col("can_win"), first + F.pmod(F.xxhash64("vec_id"), width))
+        return cls(rows.withColumn("segment", segment), layout, segments, max_k)
 
     def search(
         self, queries: DataFrame, k: int, probes: int, significance: float = 2.1
@@ -111,20 +125,17 @@ class VectorIndex:
         lesser ``vec_id``. Queries that ``usable_vectors`` leaves out get no rows, and so does every
         query of an empty index. A greater ``significance`` abandons candidates later.
         """
+        if not 1 <= k <= self.max_k:
+            raise ValueError(f"This index finds 1 to {self.max_k} neighbours")
         asking = self._queries(queries)
+        held = self.rows.where("can_win").withColumnRenamed("vector", "stored")
         scanner = partial(_SegmentScan, self.layout, k, significance)
 
         def scanned(requests: DataFrame, nearness: slice) -> DataFrame:
             choose = partial(_segments_to_probe, self.layout, self.segments_per_list, nearness)
             segments = sliced_udf(choose, "array<long>", _VALUES_PER_SLICE)("vector")
             routed = requests.withColumn("segment", F.explode(segments))
-            return served(
-                self.rows.withColumnRenamed("vector", "stored"),
-                routed,
-                "segment",
-                scanner,
-                _MATCHES,
-            )
+            return served(held, routed, "segment", scanner, _MATCHES)
 
         # The nearest list goes first. Its k-th score lets the scans of all others abandon early.
         first = checkpointed(_best(scanned(asking.withColumn("bar", F.lit(-1.0)), slice(1)), k))
@@ -186,7 +197,7 @@ def nearest_neighbours(
     doubled for as long as a brute-force audit of a sample of the queries falls short.
     """
     with sized_for(embeddings.sparkSession, embeddings.count() + queries.count()):
-        index = VectorIndex.build(embeddings)
+        index = VectorIndex.build(embeddings, max_k=k)
         probes = index.probes_for(k, 1 - (1 - least_recall) / 3)
         while True:
             found = checkpointed(index.search(queries, k, probes))

@@ -105,9 +105,10 @@ def test_the_scan_abandons_far_candidates_on_their_first_block():
 
 def test_probing_all_lists_is_exact_even_in_a_crowded_one_with_ties(spark):
     random = np.random.default_rng(3)
-    vectors = random.permutation(np.vstack([random.normal(size=(300, 40)), np.ones((150, 40))]))
+    vectors = random.permutation(np.vstack([random.normal(size=(300, 40)), np.ones((200, 40))]))
     table = embeddings(spark, enumerate(vectors))
-    index = VectorIndex.build(table, segment_rows=40)
+    index = VectorIndex.build(table, max_k=149, segment_rows=40)
+    assert index.rows.where("NOT can_win").count() == 50
     assert index.segments_per_list.max() > 3 and index.rows.count() == len(vectors)
     cosines = cosines_of(vectors)
     found = index.search(table, 5, probes=1000, significance=99).collect()
