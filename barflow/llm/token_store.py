@@ -36,7 +36,6 @@ from barflow.llm.tasks import (
     numbers,
     runs,
     shuffle_tasks,
-    whole_groups,
     whole_text,
 )
 from barflow.llm.tokenizer import CHUNKED_SLICE_BYTES, ChunkCache, library_tokenizer
@@ -53,7 +52,7 @@ _LOCATED = "doc_id long, " + ", ".join(f"{name} long" for name in _PLACE)
 _LAYOUT = "id_bytes int, index_parts int"
 _SLOT = np.dtype([("fingerprint", "<u8"), *((name, "<i8") for name in _PLACE)])
 _FINGERPRINT_SEED = 1000
-_SHARDS_PER_TASK = 1000
+_DOCUMENTS_PER_TASK, _SHARDS_PER_TASK = 100_000, 1000
 # Slots at most this far apart are fetched in one read.
 _SLOT_GAP = 256
 
@@ -101,26 +100,27 @@ class TokenStore:
             F.spark_partition_id().alias("origin"),
             "text",
         )
+        total = documents.count()
+        tasks = max(shuffle_tasks(spark), ceil(total / _DOCUMENTS_PER_TASK))
         written = staged(
-            keyed.repartitionByRange(shuffle_tasks(spark), *order)
+            keyed.repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
             .select("doc_id", whole_text().alias("text"))
             .mapInArrow(
                 lambda batches: _write_shards(files, tokens_per_shard, encode(batches)),
                 "doc_id long, shard long, offset long, n_tokens long",
-            ),
+            )
+            .repartition(total // _DOCUMENTS_PER_TASK + 1),
             "token-places",
         )
         _with_starts(written).write.parquet(f"{location}/catalog")
 
         catalog = spark.read.schema(_LOCATED).parquet(f"{location}/catalog")
-        parts = max(ceil(catalog.count() / keys_per_part), 1)
+        parts = max(ceil(total / keys_per_part), 1)
         indexed = (
             _first_places(catalog)
-            .withColumn("part", _index_part(parts))
-            .repartition("part")
-            .sortWithinPartitions("part")
-            .mapInArrow(partial(_write_index_parts, files), "part long")
+            .repartitionById(parts, _index_part(parts).cast("int"))
+            .mapInArrow(partial(_write_index_part, files), "keys long")
         )
         indexed.write.format("noop").mode("append").save()
         layout = spark.range(1, numPartitions=1).select(
@@ -249,28 +249,26 @@ def _write_shards(
                 yield pa.record_batch(places)
 
 
-def _write_index_parts(
+def _write_index_part(
     files: ObjectStore, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "part"):
-        for part, rows in runs(batch, "part"):
-            keys = rows["doc_id"].to_numpy().view(np.uint64)
-            function = PerfectHash.build(keys)
-            slots, chosen = np.empty(len(keys), _SLOT), function.slots(keys)
-            slots["fingerprint"][chosen] = mix(keys, _FINGERPRINT_SEED)
-            for name in _PLACE:
-                slots[name][chosen] = rows[name].to_numpy()
-            encoded = function.to_bytes()
-            with _published(files, _part_path(files, part)) as stream:
-                stream.write(len(encoded).to_bytes(8, "little") + encoded + slots.tobytes())
-            yield pa.record_batch({"part": [part]})
+    """Write the task's part, even without keys, so that a missing file is always an error."""
+    columns = [np.empty((1 + len(_PLACE), 0), np.int64)]
+    ids, *places = np.hstack(columns + [numbers(batch, "doc_id", *_PLACE) for batch in batches])
+    keys = ids.view(np.uint64)
+    function = PerfectHash.build(keys)
+    slots, chosen = np.empty(len(keys), _SLOT), function.slots(keys)
+    for name, values in zip(_SLOT.names, [mix(keys, _FINGERPRINT_SEED), *places]):
+        slots[name][chosen] = values
+    encoded = function.to_bytes()
+    with _published(files, _part_path(files, TaskContext.get().partitionId())) as stream:
+        stream.write(len(encoded).to_bytes(8, "little") + encoded + slots.tobytes())
+    yield pa.record_batch({"keys": [len(keys)]})
 
 
 def _look_up(files: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, rows in runs(batch, "part"):
-            if not files.file_system.get_file_info(_part_path(files, part)).is_file:
-                continue
             keys = rows["doc_id"].to_numpy().view(np.uint64)
             with files.file_system.open_input_file(_part_path(files, part)) as file:
                 size = int.from_bytes(file.read(8), "little")
