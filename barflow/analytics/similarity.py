@@ -85,7 +85,7 @@ def _trend_vectors(bars: DataFrame, min_moves: int) -> DataFrame:
         .groupBy("ticker")
         .agg(days(UPTREND).alias("ups"), days(DOWNTREND).alias("downs"))
         .where(F.size("ups") + F.size("downs") >= max(min_moves, 1))
-        .withColumn("shape", F.md5(F.to_json(F.struct("ups", "downs"))))
+        .withColumn("shape", F.xxhash64(F.to_json(F.struct("ups", "downs"))))
     )
 
 
@@ -131,7 +131,7 @@ def _hashed(shapes: DataFrame, band_count: int, band_bits: int) -> DataFrame:
                 {"shape": batch["shape"], "sketch": list(sketch), "buckets": list(buckets)}
             )
 
-    return shapes.mapInArrow(hash_batches, "shape string, sketch array<long>, buckets array<long>")
+    return shapes.mapInArrow(hash_batches, "shape long, sketch array<long>, buckets array<long>")
 
 
 def _hyperplane_sides(batch: pa.RecordBatch) -> np.ndarray:
