@@ -18,15 +18,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barflow.llm.arrays import binary_array, bytes_of, is_space, row_sums
+from barflow.llm.arrays import binary_array, bounded_slices, bytes_of, is_space, row_sums
 from barflow.llm.tasks import PerWorker, sliced_udf, whole_text
 
 ID_BYTES = 4
 CHUNKED_SLICE_BYTES = 8 * 1024 * 1024
 
-_CACHE_BYTES = 128 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 120
-_CHUNKS_PER_CALL = 4096
+_CACHE_BYTES = 64 * 1024 * 1024
+_NEW_BYTES_PER_CALL = 256 * 1024
 
 # First bytes of the UTF-8 sequences among which the white space beyond ASCII lies.
 _TWO_BYTE_SPACE_LEAD, _THREE_BYTE_SPACE_LEADS = 0xC2, (0xE1, 0xE3)
@@ -104,41 +103,52 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkCache:
-    """Applies a function of chunks to texts, and remembers its results within a memory bound."""
+    """Applies a function of chunks to texts, and remembers its results within a memory bound.
+
+    Results are kept as Arrow columns, which take a quarter of the room that a dictionary would.
+    """
 
     def __init__(self, compute: Callable[[list[str]], list], cut: bool = True):
         self._compute, self._cut = compute, cut
-        self._known: dict[bytes, bytes | int] = {}
-        self._size = 0
+        self._known: pa.Table | None = None
 
     def concatenated(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For a function that gives packed ids: a ragged array of each text's ids."""
-        results, choice, offsets = self._results(texts)
-        data, chunk_offsets = bytes_of(pa.array(results, pa.large_binary()).take(choice))
+        results, offsets = self._per_chunk(texts, pa.large_binary())
+        data, chunk_offsets = bytes_of(results)
         return data.view("<u4"), chunk_offsets[offsets] // ID_BYTES
 
     def summed(self, texts: pa.Array) -> np.ndarray:
         """For a function that gives counts: each text's total."""
-        results, choice, offsets = self._results(texts)
-        return row_sums(np.array(results, np.int64)[choice], offsets)
+        results, offsets = self._per_chunk(texts, pa.int32())
+        return row_sums(results.to_numpy(), offsets)
 
-    def _results(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+    def _per_chunk(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
         if self._cut:
             chunks, offsets = cut_chunks(texts)
         else:
             chunks, offsets = texts.cast(pa.binary()), np.arange(len(texts) + 1)
         encoded = pc.dictionary_encode(chunks)
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        new = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(new, self._compute([distinct[index].decode() for index in new])):
-            results[index] = result
-        if self._size > _CACHE_BYTES:
-            # Start over from the chunks at hand, among which the frequent ones are sure to be.
-            self._known, self._size, new = {}, 0, range(len(distinct))
-        self._known.update((distinct[index], results[index]) for index in new)
-        self._size += sum(_CACHE_ENTRY_BYTES + ID_BYTES * len(distinct[index]) for index in new)
-        return results, encoded.indices.to_numpy(), offsets
+        distinct = encoded.dictionary
+        known = self._computed(distinct[:0], kind) if self._known is None else self._known
+        found_at = pc.index_in(known["chunk"], value_set=distinct)
+        is_new, old_places = np.ones(len(distinct), bool), found_at.drop_null().to_numpy()
+        is_new[old_places] = False
+
+        new = self._computed(distinct.filter(is_new), kind)
+        at_hand = pa.concat_tables([known.filter(found_at.is_valid()), new])
+        # A full cache starts over from the chunks at hand, which include the frequent ones.
+        self._known = at_hand if known.nbytes > _CACHE_BYTES else pa.concat_tables([known, new])
+        rows = np.argsort(np.append(old_places, np.flatnonzero(is_new)))
+        return at_hand["result"].combine_chunks().take(rows).take(encoded.indices), offsets
+
+    def _computed(self, chunks: pa.Array, kind: pa.DataType) -> pa.Table:
+        calls = bounded_slices(bytes_of(chunks)[1], _NEW_BYTES_PER_CALL)
+        texts = chunks.cast(pa.string())
+        results = [pa.array(self._compute(texts[rows].to_pylist()), kind) for rows in calls]
+        return pa.table(
+            {"chunk": chunks, "result": pa.chunked_array(results, kind).combine_chunks()}
+        )
 
 
 def library_tokenizer(spark: SparkSession, tokenizer_file: str) -> PerWorker[ChunkCache]:
@@ -171,12 +181,7 @@ def _library_encoder(source: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.no_padding()
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [
-            packed_ids(encoding.ids)
-            for start in range(0, len(chunks), _CHUNKS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                chunks[start : start + _CHUNKS_PER_CALL], add_special_tokens=False
-            )
-        ]
+        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [packed_ids(encoding.ids) for encoding in encodings]
 
     return encode
