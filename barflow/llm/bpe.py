@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from barflow.llm.arrays import bytes_of, list_array, offsets_of
-from barflow.llm.tasks import PerWorker, record_array, sliced_udf, whole_text, with_fields
+from barflow.llm.tasks import (
+    PerWorker,
+    bound_batches,
+    record_array,
+    sliced_udf,
+    whole_text,
+    with_fields,
+)
 from barflow.llm.tokenizer import (
     BYTE_LEVEL_WORDS,
     CHUNKED_SLICE_BYTES,
@@ -170,6 +177,7 @@ class BytePairTokenizer:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
+        bound_batches(spark)
         model = BytePairModel.load(tokenizer_file)
         self._codec = PerWorker(spark, lambda: _Codec(model))
 

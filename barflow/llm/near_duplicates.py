@@ -41,6 +41,7 @@ from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled
 from barflow.llm.edit_distance import within_edits
 from barflow.llm.tasks import (
     SLICE_BYTES,
+    bound_batches,
     document_id,
     fingerprint,
     numbers,
@@ -162,6 +163,7 @@ def _with_keepers(
 ) -> tuple[DataFrame, str]:
     """Add the rank of the document kept for each row that is not alone, and name that column."""
     digest, keeper = spare_name(documents, "digest"), spare_name(documents, "keeper")
+    bound_batches(documents.sparkSession)
     with sized_for(documents.sparkSession, documents.count()):
         keepers = Lookup.of(_keepers(documents, method, tile_rows).toDF(digest, keeper))
     keyed = documents.withColumn(digest, fingerprint(whole_text()))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.arrays import binary_array, bytes_of, offsets_of, ranges
-from barflow.llm.tasks import document_id, sliced_udf, whole_text
+from barflow.llm.tasks import bound_batches, document_id, sliced_udf, whole_text
 
 CHUNK_BYTES, FILTER_BYTES, FILTERS, HIDDEN_UNITS = 67, 4, 32, 32
 
@@ -158,11 +158,13 @@ def score_quality(documents: DataFrame, model: ByteNetwork) -> DataFrame:
     covered whole. Every row gets its own score, so repeated rows stay repeated and an empty table
     stays empty. Other columns pass through whatever they hold, but one named ``score`` is replaced.
     """
+    bound_batches(documents.sparkSession)
     return documents.withColumn("score", quality_score(model))
 
 
 def keep_good_documents(documents: DataFrame, model: ByteNetwork, threshold: float) -> DataFrame:
     """The rows, unchanged, to which ``score_quality`` gives ``threshold`` or more."""
+    bound_batches(documents.sparkSession)
     return documents.where(quality_score(model) >= threshold)
 
 

@@ -16,6 +16,17 @@ from barflow.llm.arrays import bounded_slices, offsets_of, run_offsets
 
 # The working arrays of an operator are a small multiple of the text that it takes at once.
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 10,000 rows is tens of megabytes of documents, of which each task holds several
+    copies outside the heap. Plans run after they are returned, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
 def whole_text() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import BytePairModel
-from barflow.llm.tasks import PerWorker, sliced_udf, whole_text
+from barflow.llm.tasks import PerWorker, bound_batches, sliced_udf, whole_text
 from barflow.llm.tokenizer import CHUNKED_SLICE_BYTES, ChunkCache
 
 
@@ -36,6 +36,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     row gets its own result, so repeated rows stay repeated and an empty table stays empty. Other
     columns pass through whatever they hold, but one with the name of a result is replaced.
     """
+    bound_batches(documents.sparkSession)
     model = BytePairModel.load(tokenizer_file)
     count = partial(count_chunks, model, whole_tokens(model))
     cache = PerWorker(documents.sparkSession, lambda: ChunkCache(count))

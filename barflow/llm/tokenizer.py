@@ -9,6 +9,7 @@ import json
 import os
 import struct
 from collections.abc import Callable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.arrays import binary_array, bounded_slices, bytes_of, is_space, row_sums
-from barflow.llm.tasks import PerWorker, sliced_udf, whole_text
+from barflow.llm.tasks import PerWorker, bound_batches, sliced_udf, whole_text
 
 ID_BYTES = 4
 CHUNKED_SLICE_BYTES = 8 * 1024 * 1024
 
 _CACHE_BYTES = 64 * 1024 * 1024
 _NEW_BYTES_PER_CALL = 256 * 1024
+_ENCODINGS_AT_ONCE = 1024
 
 # First bytes of the UTF-8 sequences among which the white space beyond ASCII lies.
 _TWO_BYTE_SPACE_LEAD, _THREE_BYTE_SPACE_LEADS = 0xC2, (0xE1, 0xE3)
@@ -124,6 +126,7 @@ class ChunkCache:
         return row_sums(results.to_numpy(), offsets)
 
     def _per_chunk(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+        pa.default_memory_pool().release_unused()
         if self._cut:
             chunks, offsets = cut_chunks(texts)
         else:
@@ -156,6 +159,7 @@ def library_tokenizer(spark: SparkSession, tokenizer_file: str) -> PerWorker[Chu
 
     Any file of the ``tokenizers`` library will do; its truncation and padding are not used.
     """
+    bound_batches(spark)
     source = Path(tokenizer_file).read_text(encoding="utf-8")
     chunkwise = works_chunkwise(json.loads(source))
     return PerWorker(spark, lambda: ChunkCache(_library_encoder(source), chunkwise))
@@ -181,7 +185,10 @@ def _library_encoder(source: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.no_padding()
 
     def encode(chunks: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [packed_ids(encoding.ids) for encoding in encodings]
+        return [
+            packed_ids(encoding.ids)
+            for some in batched(chunks, _ENCODINGS_AT_ONCE)
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     return encode
