@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
 }
 
 _OBSERVATION_SECONDS = 5
-_INPUT_ROWS_PER_FILE = 5_000
+_INPUT_ROWS_PER_FILE = 15_000
 _MOST_FILES: ContextVar[int | None] = ContextVar("most_files", default=None)
 
 
@@ -92,10 +92,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def sized_for(spark: SparkSession, input_rows: int) -> Iterator[None]:
-    """Within a ``with`` block, keep intermediate results in no more files than the input calls for.
+    """Within a ``with`` block, keep intermediate results in about as few files as the input needs.
 
-    Otherwise each has a file per shuffle partition, nearly empty or not, and a job of many steps
-    leaves thousands. There is always a file per core. Tasks there must not rely on their number.
+    Otherwise each may have a file per shuffle partition, however empty, and a job of many steps
+    leaves thousands. There is always a file per core.
     """
     files = max(spark.sparkContext.defaultParallelism, ceil(input_rows / _INPUT_ROWS_PER_FILE))
     previous = _MOST_FILES.set(files)
@@ -136,4 +136,8 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:
-    return rows.coalesce(files) if (files := _MOST_FILES.get()) else rows
+    # Coalescing would save this shuffle, but a task keeps the buffers of all partitions it runs.
+    files = _MOST_FILES.get()
+    if files and int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > 4 * files:
+        return rows.repartition(files)
+    return rows
