@@ -34,13 +34,13 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled
 from barflow.llm.edit_distance import within_edits
-from barflow.llm.tasks import fingerprint, numbers, spare_name, whole_text
+from barflow.llm.tasks import fingerprint, numbers, release_memory, spare_name, whole_text
 from barflow.operators.skew import Lookup
 from barflow.session import checkpointed, sized_for, staged
 
 _SPACES = " \t\r\x0b\x0c"
 _SLICE_BYTES = 256 * 1024
-_ENTRIES_PER_TASK, _ENTRIES_PER_FLUSH = 2_000_000, 500_000
+_ENTRIES_PER_TASK, _ENTRIES_PER_FLUSH = 1_000_000, 500_000
 # Beyond so many tiles of lines with one segment, cutting them again is cheaper than comparing them.
 _CROWD_TILES = 4
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
@@ -317,6 +317,8 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_rows(unpacked(batch, batch["is_hit"]))
     if undecided:
         yield as_rows(_by_key(np.concatenate(undecided))[0])
+    undecided.clear()
+    release_memory()
 
 
 def _verified_later_lines(max_edits: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

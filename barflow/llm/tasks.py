@@ -1,6 +1,8 @@
 """Running NumPy code inside Spark tasks with bounded memory."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -29,6 +31,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker would keep its greatest need for all its life."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text() -> Column:
     """The ``text`` column as operators read it: null is empty, and invalid UTF-8 is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
@@ -61,6 +70,7 @@ def sliced_udf(
             measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
             for rows in bounded_slices(offsets_of(measure(batch).to_numpy()), limit):
                 yield pa.array(compute(batch[rows]))
+        release_memory()
 
     return F.arrow_udf(run, return_type)
 
@@ -149,6 +159,7 @@ class PerWorker[T]:
         slot = self._slot.value
         if "built" not in slot:
             slot["built"] = pickle.loads(slot["recipe"])()
+            release_memory()
         return slot["built"]
 
 

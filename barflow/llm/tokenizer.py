@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.arrays import binary_array, bounded_slices, bytes_of, is_space, row_sums
-from barflow.llm.tasks import PerWorker, bound_batches, sliced_udf, whole_text
+from barflow.llm.tasks import PerWorker, bound_batches, release_memory, sliced_udf, whole_text
 
 ID_BYTES = 4
 CHUNKED_SLICE_BYTES = 8 * 1024 * 1024
 
-_CACHE_BYTES = 64 * 1024 * 1024
+_CACHE_BYTES = 40 * 1024 * 1024
 _NEW_BYTES_PER_CALL = 256 * 1024
 _ENCODINGS_AT_ONCE = 1024
 
@@ -116,7 +116,7 @@ class ChunkCache:
 
     def concatenated(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For a function that gives packed ids: a ragged array of each text's ids."""
-        results, offsets = self._per_chunk(texts, pa.large_binary())
+        results, offsets = self._per_chunk(texts, pa.binary())
         data, chunk_offsets = bytes_of(results)
         return data.view("<u4"), chunk_offsets[offsets] // ID_BYTES
 
@@ -126,7 +126,7 @@ class ChunkCache:
         return row_sums(results.to_numpy(), offsets)
 
     def _per_chunk(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         if self._cut:
             chunks, offsets = cut_chunks(texts)
         else:
