@@ -1,12 +1,13 @@
 """Tokenizing each distinct word once, and token ids as the ``tokenizers`` library gives them.
 
-Pre-tokenizers that work word by word never join a character to the white space after it. A text can
-be cut at those places into chunks that are tokenized on their own, and a corpus repeats its chunks
-so often that most of the work becomes a lookup.
+Pre-tokenizers that work word by word never join a character to the white space after it, nor a
+letter to a full stop or comma. A text can be cut at those places into chunks that are tokenized on
+their own, and a corpus repeats its chunks so often that most of the work becomes a lookup.
 """
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Sequence
 from itertools import batched
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.arrays import binary_array, bounded_slices, bytes_of, is_space, row_sums
-from barflow.llm.tasks import PerWorker, bound_batches, release_memory, sliced_udf, whole_text
+from barflow.llm.tasks import PerWorker, bound_batches, sliced_udf, whole_text
 
 ID_BYTES = 4
 CHUNKED_SLICE_BYTES = 8 * 1024 * 1024
 
-_CACHE_BYTES = 40 * 1024 * 1024
+_CACHE_BYTES = 48 * 1024 * 1024
 _NEW_BYTES_PER_CALL = 256 * 1024
 _ENCODINGS_AT_ONCE = 1024
 
@@ -43,7 +44,6 @@ BYTE_LEVEL_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex":
 _CHUNKWISE_PRE_TOKENIZERS = (
     BYTE_LEVEL_WORDS,
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -80,7 +80,7 @@ def works_chunkwise(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in later)
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -89,8 +89,8 @@ def works_chunkwise(definition: dict) -> bool:
 def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets of each text's chunks.
 
-    A cut lies before ASCII white space, provided that the character before it cannot be white space
-    of any kind. Leaving out a doubtful cut only makes a chunk longer.
+    A cut lies between an ASCII letter and a full stop or comma, and before ASCII white space unless
+    the character before it may be white space too. Leaving out a cut only makes a chunk longer.
     """
     data, offsets = bytes_of(texts)
     space = is_space(data)
@@ -99,6 +99,8 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[2:-1] &= data[:-2] != _TWO_BYTE_SPACE_LEAD
     lowest, highest = _THREE_BYTE_SPACE_LEADS
     is_cut[3:-1] &= (data[:-3] < lowest) | (data[:-3] > highest)
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
@@ -126,7 +128,6 @@ class ChunkCache:
         return row_sums(results.to_numpy(), offsets)
 
     def _per_chunk(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        release_memory()
         if self._cut:
             chunks, offsets = cut_chunks(texts)
         else:
