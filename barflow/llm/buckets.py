@@ -28,22 +28,22 @@ def tiled(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFram
     that tells members apart. Buckets without a pair are dropped. ``members`` is read more than
     once.
     """
-    lefts, size = F.count_if("is_left"), F.count("*")
-    shapes = Lookup.of(
-        members.groupBy("key")
-        .agg(lefts.alias("lefts"), size.alias("rights"))
-        .where((F.col("lefts") > 0) & (F.col("rights") > 1))
-        .withColumns({name: F.ceil(F.col(name) / tile_rows) for name in ("lefts", "rights")})
-    )
-    lefts, rights, copy = F.col("lefts"), F.col("rights"), F.col("copy")
+    sizes = members.groupBy("key").agg(F.count_if("is_left"), F.count("*"))
+    with_pairs = Lookup.of(sizes.toDF("key", "lefts", "size").where("lefts > 0 AND size > 1"))
+    return tiled_by_size(with_pairs.join(members, ["key"]), item, tile_rows)
+
+
+def tiled_by_size(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """:func:`tiled` for members that carry their bucket's ``size`` and number of ``lefts``."""
+    lefts, rights = (F.ceil(F.col(name) / tile_rows) for name in ("lefts", "size"))
+    copy = F.col("copy")
     own_left, own_right = F.pmod(F.xxhash64(item), lefts), F.pmod(F.hash(item), rights)
     # A member is on the right in one tile of each left group. If it is a left member, it is also on
     # the left in every tile of its own group, one of which it is in already.
     copies = lefts + F.when(F.col("is_left"), rights - 1).otherwise(0)
     is_right = copy < lefts
     return (
-        shapes.join(members, ["key"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        members.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         .withColumns(
             {
                 "left_group": F.when(is_right, copy).otherwise(own_left),
@@ -52,7 +52,7 @@ def tiled(members: DataFrame, item: str, tile_rows: int = TILE_ROWS) -> DataFram
                 "is_right": is_right,
             }
         )
-        .drop("lefts", "rights", "copy")
+        .drop("lefts", "size", "copy")
     )
 
 

@@ -37,7 +37,7 @@ from barflow.llm.arrays import (
     scaled,
     word_hashes,
 )
-from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled
+from barflow.llm.buckets import TILE_ROWS, map_tiles, tile_pairs, tiled_by_size
 from barflow.llm.edit_distance import within_edits
 from barflow.llm.tasks import (
     SLICE_BYTES,
@@ -201,23 +201,24 @@ def _link(
         entries.groupBy("key")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
-        .drop("size")
     )
     is_leader = (F.col("node") == F.col("leader")).alias("is_left")
-    members = checkpointed(leaders.join(entries, ["key"]).select("key", "node", is_leader))
+    members = checkpointed(leaders.join(entries, ["key"]).select("key", "node", "size", is_leader))
     texts = _candidate_texts(documents, nodes, members, method)
 
     def proposals(classed: DataFrame, partners: int | None) -> tuple[DataFrame, int, int]:
         # Every pair with a leader is wanted in that bucket, so the first pass needs no band keys.
         sketches = texts.drop("text") if partners else texts.drop("text", "keys")
-        tiles = tiled(classed, "node", tile_rows).join(sketches, "node")
+        tiles = tiled_by_size(classed, "node", tile_rows).join(sketches, "node")
         schema = "key long, node long, partner long, has_more boolean"
         proposed = map_tiles(tiles, "node", partial(_propose, method, partners), schema)
         return measured(proposed, F.count("*"), F.count_if("has_more"))
 
-    tried = _pairs(proposals(members.withColumn("hub", F.col("node")), None)[0])
+    unlinked = members.withColumns({"hub": F.col("node"), "lefts": F.lit(1)})
+    tried = _pairs(proposals(unlinked, None)[0])
     hubs = connected_components(_aligned(tried, texts, method))
-    members, partners = members.where(~F.col("is_left")).drop("is_left"), _FIRST_PARTNERS
+    members = members.where("NOT is_left AND size > 2").select("key", "node")
+    partners = _FIRST_PARTNERS
     while True:
         proposed, count, unfinished = proposals(_with_outsiders(members, hubs), partners)
         if count:
@@ -227,7 +228,8 @@ def _link(
         if not unfinished:
             return hubs
         open_buckets = Lookup.of(proposed.where("has_more").select("key").distinct())
-        members, partners = open_buckets.join(members, ["key"]), partners * _PARTNER_GROWTH
+        members = open_buckets.join(members, ["key"], "left_semi")
+        partners *= _PARTNER_GROWTH
 
 
 def _candidate_texts(
@@ -252,11 +254,15 @@ def _with_outsiders(members: DataFrame, hubs: DataFrame) -> DataFrame:
         classed.groupBy("key", "hub")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "hub"))["hub"].alias("largest"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
+        .agg(
+            F.max(F.struct("count", "hub"))["hub"].alias("largest"),
+            F.sum("count").alias("size"),
+            (F.sum("count") - F.max("count")).alias("lefts"),
+        )
+        .where(F.col("lefts") > 0)
     )
-    is_outside = (F.col("hub") != F.col("largest")).alias("is_left")
-    return largest.join(classed, ["key"]).select("key", "node", "hub", is_outside)
+    is_outside = F.col("hub") != F.col("largest")
+    return largest.join(classed, ["key"]).withColumn("is_left", is_outside).drop("largest")
 
 
 def _pairs(proposals: DataFrame) -> DataFrame:
