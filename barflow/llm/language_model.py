@@ -38,6 +38,7 @@ from barflow.llm.arrays import (
 )
 from barflow.llm.tasks import (
     SLICE_BYTES,
+    bound_batches,
     record_array,
     runs,
     served,
@@ -49,11 +50,11 @@ from barflow.llm.tasks import (
 from barflow.session import staged
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# A shard takes the n-grams of one order in this much text, at most some four million.
-TEXT_BYTES_PER_SHARD = 24 * 1024 * 1024
+# A shard takes the n-grams of one order in this much text, some two million.
+TEXT_BYTES_PER_SHARD = 12 * 1024 * 1024
 
 _MAX_BROADCAST_SHARDS = 512
-_KEYS_PER_FLUSH, _KEYS_PER_BATCH = 3_000_000, 250_000
+_KEYS_PER_FLUSH, _KEYS_PER_BATCH = 2_000_000, 250_000
 _BLOCK_BYTES = 8 * 1024 * 1024
 _ADDED_COUNT = 0.1
 
@@ -152,7 +153,7 @@ class LanguageModel:
         A null text is empty and adds one end token, and a repeated row counts each time. Tasks add
         up their counts before the shuffle, so a frequent word is no more rows than a rare one.
         """
-        spark = documents.sparkSession
+        bound_batches(documents.sparkSession)
         text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         shard_count = ceil(text_bytes * max(order - 1, 1) / text_bytes_per_shard)
         shards = staged(
@@ -191,7 +192,7 @@ class LanguageModel:
         parts = self.shards.select("shard", "filter", "words", "counts").toLocalIterator()
         shards = {shard: context.broadcast(arrays) for shard, *arrays in parts}
         answer = partial(_ask_broadcast_shards, shards)
-        scores = sliced_udf(partial(scorer.scores, answer=answer), _SCORES)
+        scores = sliced_udf(partial(scorer.scores, answer=answer), _SCORES, SLICE_BYTES // 2)
         return with_fields(documents, scores(whole_text()), _SCORE_NAMES)
 
     def _score_by_shuffle(self, documents: DataFrame, scorer: _Scorer) -> DataFrame:
@@ -258,7 +259,11 @@ def _build_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Add up the counts of the task's shard, holding little more than its distinct keys."""
     keys = counts = np.empty(0, np.uint64)
-    parts = (np.column_stack([from_planes(b["keys"]), from_planes(b["counts"])]) for b in batches)
+    parts = (
+        np.column_stack([from_planes(batch[name][rows]) for name in ("keys", "counts")])
+        for batch in batches
+        for rows in bounded_slices(bytes_of(batch["keys"])[1], SLICE_BYTES)
+    )
     for gathered in gathered_up(parts, _KEYS_PER_FLUSH // 2):
         keys, counts = np.append(keys, gathered[:, 0]), np.append(counts, gathered[:, 1])
         order = np.argsort(keys)
