@@ -8,7 +8,7 @@ Baum-Welch iteration runs on all blocks in parallel and sums nine numbers, from
 follows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 from math import ceil, lgamma, log, pi
 from typing import NamedTuple
@@ -37,6 +37,9 @@ DEGREES_OF_FREEDOM = 8
 _PRIOR_SPREADS, _MIN_SPREAD = (2.0, 12.0), 0.05
 _IDENTITY = [1.0, 0.0, 0.0, 1.0]
 
+# Inference takes about 200 bytes a bar, padding included, so it is given this many at a time.
+_BARS_AT_ONCE = 250_000
+
 _STATISTICS = (
     "log_likelihood",
     *(f"{old}_to_{new}" for old in (CALM, TURBULENT) for new in (CALM, TURBULENT)),
@@ -138,7 +141,7 @@ def label_regimes(
     model = model or fit_regimes(blocks)
 
     def with_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             moves, in_block = _padded_moves(batch["daily_return"], batch["typical_move"])
             phases, _ = model.infer(moves, in_block, *_neighbours(batch))
             turbulent = phases[..., 1].T[in_block.T].clip(0, 1)
@@ -199,7 +202,7 @@ def fit_regimes(
 
 def _expected_statistics(blocks: ReturnBlocks, model: RegimeModel) -> np.ndarray:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             moves = _padded_moves(batch["daily_return"], batch["typical_move"])
             statistics = model.infer(*moves, *_neighbours(batch))[1]
             yield pa.record_batch(list(statistics[:, None]), names=_STATISTICS)
@@ -217,7 +220,9 @@ def _chained(blocks: ReturnBlocks, model: RegimeModel) -> DataFrame:
         return alone
 
     def transfers(returns: pa.Array, typical_moves: pa.Array) -> pa.Array:
-        cells = model.transfers(_padded_moves(returns, typical_moves)[0]).ravel()
+        batch = pa.record_batch({"daily_return": returns, "typical_move": typical_moves})
+        moves = (_padded_moves(*part.columns)[0] for part in _in_slices([batch]))
+        cells = np.concatenate([model.transfers(part) for part in moves]).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, 4), cells)
 
     cut, block, last = blocks.rows.where(F.col("last") > 0), F.col("block"), F.col("last")
@@ -248,6 +253,15 @@ def _matrix_product(matrices: Column) -> Column:
     return F.aggregate(matrices, F.lit(_IDENTITY), times)
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All blocks, in batches that are bounded in bars. Spark's own batches count only blocks."""
+    for batch in batches:
+        longest = int(batch["daily_return"].value_lengths().to_numpy().max(initial=1))
+        blocks = max(_BARS_AT_ONCE // longest, 1)
+        for start in range(0, len(batch), blocks):
+            yield batch.slice(start, blocks)
+
+
 def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     earlier, later = (batch[name].flatten().to_numpy() for name in ("earlier", "later"))
     return earlier.reshape(-1, 2, 2), later.reshape(-1, 2, 2).mT

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from barflow.functions.trends import LABELS
-from barflow.models import queries, tuning
+from barflow.models import queries, regimes, tuning
 from barflow.models.clusters import SHARES, risk_clusters
 from barflow.models.next_trend import Windows, predict_next_trend, trend_examples
 from barflow.models.queries import SCORING_FROM
@@ -204,3 +204,19 @@ def test_planted_phases_are_found_in_tickers_of_any_volatility(spark):
 def test_every_awkward_bar_gets_a_phase(spark, awkward_dir):
     labelled = queries.volatility_regimes(spark, awkward_dir).where("p_turbulent BETWEEN 0 AND 1")
     assert_same_rows(labelled.select(*BAR_KEY), stored_bars(spark, awkward_dir).select(*BAR_KEY))
+
+
+def test_inference_takes_a_bounded_number_of_bars_at_a_time(spark):
+    class Frugal(regimes.RegimeModel):
+        def infer(self, moves, *others):
+            if moves.size > 250_000:
+                raise MemoryError(f"{moves.size} bars at once")
+            return super().infer(moves, *others)
+
+    short = [bar for number in range(1500) for bar in daily_bars([4, 5, 3], f"T{number}")]
+    bars = frame(spark, short + daily_bars(range(1, 513), "LONG"))
+    labelled = records(label_regimes(bars, Frugal(*FIRST_GUESS)), "ticker", "date")
+    alone = records(label_regimes(frame(spark, short[:3]), FIRST_GUESS), "date")
+    assert [row["p_turbulent"] for row in labelled[512:]] == pytest.approx(
+        [row["p_turbulent"] for row in alone] * 1500, abs=1e-12
+    )
