@@ -15,8 +15,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import Month, in_months, month_number
+from barflow.functions.dates import Month, in_months
 from barflow.schemas import INT, LONG, PERIOD, TEXT, TIMESTAMP, schema_of
+from barflow.session import overridden
 from barflow.sources import paths
 from barflow.warehouse.journal import Journal
 from barflow.warehouse.table import Table
@@ -87,7 +88,10 @@ class MonthStore:
         return files.groupBy(*PERIOD).agg(*sizes)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[Month]:
-        """Rewrite the months that have more files than their size calls for, and return them."""
+        """Rewrite the months that have more files than their size calls for, and return them.
+
+        Each task merges about ``target_bytes`` of one month's files, so no row is shuffled.
+        """
         self.recover()
         allowed = {
             Month(year, month): ceil(size / target_bytes)
@@ -95,11 +99,11 @@ class MonthStore:
             if files > ceil(size / target_bytes)
         }
         if allowed:
-            numbers = F.lit([month.number for month in allowed])
-            files = F.map_from_arrays(numbers, F.lit(list(allowed.values())))[month_number()]
-            file = F.pmod(F.xxhash64("ticker", "date"), files)
-            rows = self.table.read().where(in_months(allowed))
-            self.replace(rows.repartition(sum(allowed.values()), *PERIOD, file), [*allowed], False)
+            rows = self.table.read()
+            merged = [rows.where(in_months([at])).coalesce(files) for at, files in allowed.items()]
+            # Spark would otherwise run all months of one file each in a single task.
+            with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+                self.replace(_united(merged), [*allowed], rebalance=False)
         return sorted(allowed)
 
     def _begin(self, months: Sequence[Month]) -> None:
@@ -128,6 +132,12 @@ class MonthStore:
         )
 
 
+def _united(tables: Sequence[DataFrame]) -> DataFrame:
+    """A union built by halves, which stays quick to analyse with hundreds of tables."""
+    half = len(tables) // 2
+    return _united(tables[:half]).union(_united(tables[half:])) if half else tables[0]
+
+
 def _counted(rows: DataFrame) -> DataFrame:
     sizes = F.count("*").alias("row_count"), F.max("date").alias("last_date")
     return rows.groupBy("ticker", "source_file", *PERIOD).agg(*sizes)

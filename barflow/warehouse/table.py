@@ -14,8 +14,14 @@ from barflow.session import fresh_attempt, measured, overridden
 from barflow.sources import paths
 from barflow.warehouse.journal import Journal
 
-# Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Unlike Spark's default encoding of timestamps, this one lets date filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A task that copies stored rows sorts them, at several times their size on disk.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 _ROWS_PER_FILE = 1_000_000
 
 

@@ -44,6 +44,20 @@ def assert_index_is_exact(warehouse) -> None:
     assert_same_rows(indexed, warehouse.features.read().groupBy(*cell).count())
 
 
+@pytest.fixture
+def written(warehouse, monkeypatch) -> list[str]:
+    """The plan of each write to the feature table."""
+    plans, arranged = [], warehouse.features.table._arranged
+
+    def noting(rows, rebalance):
+        rows = arranged(rows, rebalance)
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(warehouse.features.table, "_arranged", noting)
+    return plans
+
+
 def test_set_up_creates_empty_tables_that_sql_can_read(spark, warehouse):
     features, months, files = (spark.table(name) for name in warehouse.set_up())
     assert features.columns == FEATURE_ROW.names
@@ -233,3 +247,14 @@ def test_compaction_merges_small_files_and_leaves_compact_months_alone(spark, wa
     assert rewritten_months(warehouse, before) == {"month=2"}
     assert [row.files for row in store.file_sizes().collect()] == [1, 1]
     assert_equals_one_pass(warehouse, bars)
+
+
+def test_compaction_shuffles_no_row_and_gives_each_month_its_own_task(spark, warehouse, written):
+    bars = [daily_bars(range(1, 92), ticker) for ticker in "AB"]
+    for piece in bars:
+        warehouse.features.merge(frame(spark, piece))
+    assert len(warehouse.features.store.compact()) == 3
+    assert "Exchange" not in written[-1]
+    files = list(local_path(warehouse.features.table.location).rglob("*.parquet"))
+    assert len(files) == len({file.name.split("-")[1] for file in files}) == 3
+    assert_equals_one_pass(warehouse, bars[0] + bars[1])
