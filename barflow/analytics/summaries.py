@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.features.history import latest_rows, with_tail_features
-from barflow.features.trend import with_features, with_returns
-from barflow.functions.dates import month_number, months_of, period_key, with_period
+from barflow.features.trend import STANDARD, add_features, with_returns
+from barflow.functions.dates import month_number, months_of, period_key, utc_day, with_period
 from barflow.functions.numbers import finite, is_finite
 from barflow.functions.trends import DOWNTREND, UPTREND
+from barflow.operators.series import Series
 from barflow.schemas import FEATURE_ROW, PERIOD, SERIES_ORDER
 
 _MONTH_END_COLUMNS = ("date", "close", "trend_label", "ma10", "ma20", "volatility_10d")
@@ -96,10 +97,12 @@ def month_ends(bars: DataFrame) -> DataFrame:
     ``carried`` marks the months in which the ticker itself had no bar.
     """
     market_months = F.lit([month.number for month in months_of(with_period(bars))])
+    series = Series(bars, before=STANDARD.lookback, after=1)
+    followed = series.rows.withColumn("next_date", F.lead("date").over(series.window))
+    features = with_period(series.finish(add_features(followed, series.window)))
     last_bars = (
-        with_features(bars)
-        .groupBy("ticker", month_number().alias("own"))
-        .agg(F.max_by(F.struct(*_MONTH_END_COLUMNS), F.struct(*SERIES_ORDER)).alias("bar"))
+        features.where(F.isnull("next_date") | (utc_day("next_date") > F.last_day(utc_day("date"))))
+        .select("ticker", month_number().alias("own"), F.struct(*_MONTH_END_COLUMNS).alias("bar"))
         .withColumn("next", F.lead("own").over(Window.partitionBy("ticker").orderBy("own")))
     )
     covered = F.filter(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.folds import Fold, Scope, Span
-from barflow.operators.skew import KeyLoad
+from barflow.operators.skew import KeyLoad, sorting_tasks
 from barflow.schemas import SERIES_ORDER
 from barflow.session import checkpointed, measured
 
@@ -61,6 +61,8 @@ class Series:
         else:
             self.rows = rows.withColumn(SEGMENT, F.lit(0))
             self._partition = self.keys
+        if tasks := sorting_tasks(rows.sparkSession, load.total):
+            self.rows = self.rows.repartition(tasks, *self._partition)
         self.window = Window.partitionBy(*self._partition).orderBy(*order)
 
     def finish(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from barflow.session import checkpointed, measured
 
 TASK_ROWS_SETTING = "spark.barflow.taskRows"
+SORT_ROWS_SETTING = "spark.barflow.sortRows"
 BROADCAST_BYTES_SETTING = "spark.barflow.broadcastBytes"
 
 # A key is hot beyond its even share of the cluster's tasks, within these bounds. One that holds
@@ -35,6 +36,16 @@ def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     return max(wanted, ceil(total_rows / MAX_SHARES), 1)
 
 
+def sorting_tasks(spark: SparkSession, total_rows: int) -> int | None:
+    """How many tasks, in full waves, sort these rows in bounded memory; None if any number does.
+
+    Adaptive execution sizes tasks by compressed bytes, of which a bar may take only a dozen.
+    """
+    task_rows = int(spark.conf.get(SORT_ROWS_SETTING, str(MAX_TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * ceil(total_rows / (cores * task_rows)) if total_rows > task_rows else None
+
+
 class KeyLoad(NamedTuple):
     """The rows of all keys and of the largest, beside the rows that one task should take."""
 

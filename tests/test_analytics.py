@@ -1,6 +1,7 @@
 """Swings, sketches and similar tickers against brute force."""
 
 import math
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations
@@ -12,11 +13,14 @@ from hypothesis import strategies as st
 
 from barflow.analytics import queries
 from barflow.analytics.similarity import band_layout, similar_pairs
+from barflow.analytics.summaries import month_ends
 from barflow.analytics.swings import TurningPoints
 from barflow.operators.recurrence import Closes
+from barflow.operators.skew import SORT_ROWS_SETTING
+from barflow.session import overridden
 from barflow.sources.dataset import stored_bars
 from barflow.sql import DAY_RETURNS, STORED_FEATURES
-from tests.builders import daily_bars, frame, records, series_of
+from tests.builders import AS_IF_HUGE, daily_bars, frame, plan_of, records, series_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -133,3 +137,14 @@ def test_similar_tickers_among_copies_near_copies_and_opposites(spark):
 def test_chance_meetings_per_vector_and_band_stay_rare_as_the_market_grows():
     for vectors in (10**3, 10**6, 10**9):
         assert vectors / 2 ** band_layout(vectors, 0.8)[1] <= 0.25
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_month_ends_sort_the_bars_once_in_tasks_of_bounded_size(spark, settings):
+    bars = frame(spark, daily_bars(range(1, 391)) + daily_bars(range(1, 11), "B", step_days=45))
+    expected = records(month_ends(bars), "ticker", "year", "month")
+    with overridden(spark, {**settings, SORT_ROWS_SETTING: "50"}):
+        ends = month_ends(bars)
+        assert re.search(r"hashpartitioning\(ticker[^)]*, 8\)", plan_of(ends))
+        assert "SortAggregate" not in plan_of(ends)
+        assert records(ends, "ticker", "year", "month") == expected
