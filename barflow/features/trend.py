@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions import trends
 from barflow.functions.dates import with_period
 from barflow.operators.series import Series
+from barflow.operators.skew import KeyLoad
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,12 @@ def with_returns(bars: DataFrame) -> DataFrame:
     return with_period(series.finish(add_returns(series.rows, series.window)))
 
 
-def with_features(bars: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+def with_features(
+    bars: DataFrame, spec: FeatureSpec = STANDARD, load: KeyLoad | None = None
+) -> DataFrame:
     """The bars with all trend features, year and month, at the cost of one shuffle.
 
     A ticker's bars are ordered by ``date``, then ``source_file``; there must be one row per key.
     """
-    series = Series(bars, before=spec.lookback)
+    series = Series(bars, before=spec.lookback, load=load)
     return with_period(series.finish(add_features(series.rows, series.window, spec)))

@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.features.history import CELL, within_reach
@@ -11,11 +11,14 @@ from barflow.features.incremental import merged_features
 from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
 from barflow.operators.columns import conform, no_rows, stacked
-from barflow.operators.skew import KeyLoad, Lookup, row_bytes
-from barflow.schemas import BAR_KEY, FEATURE_ROW, STORED_BAR
+from barflow.operators.skew import KeyLoad, Lookup, row_bytes, sorting_tasks
+from barflow.schemas import BAR_KEY, FEATURE_ROW, PERIOD, STORED_BAR
 from barflow.session import measured
 from barflow.warehouse.month_store import MonthStore
 
+# Features are shuffled by month only where their files would otherwise average fewer rows.
+MIN_FILE_ROWS = 10_000
+
 
 class _Reach(NamedTuple):
     """What a load touches, worked out from the index alone."""
@@ -87,7 +90,7 @@ class FeatureTable:
             replacing = Lookup.of_stored(replacing)
         self.store.recover()
         if not self.store.is_filled():
-            self.store.fill(with_features(bars))
+            self._fill(bars)
         elif (reach := self._reach_of(bars, replacing)).only_continues:
             self._append(bars, reach)
         else:
@@ -103,6 +106,12 @@ class FeatureTable:
         """Remove the rows of the given ``source_file`` values, as if they had never been loaded."""
         self.merge(no_rows(files.sparkSession, STORED_BAR), replacing=files)
 
+    def _fill(self, bars: DataFrame) -> None:
+        load = KeyLoad.measure(bars, ["ticker"])
+        features = with_features(bars, load=load)
+        most = _months_worth_a_file(bars.sparkSession, load)
+        self.store.fill(features, rebalance=not most or len(months_of(with_period(bars))) > most)
+
     def _reach_of(self, bars: DataFrame, replacing: Lookup | None = None) -> _Reach:
         index = self.store.index.read()
         if replacing is None:
@@ -161,5 +170,13 @@ class FeatureTable:
         )
         stale_cells = reach.cells._replace(rows=reach.cells.rows.where("is_stale"))
         kept = stale_cells.join(stored.where(in_months(reach.stale)), CELL, "left_anti")
-        rows = recomputed.where("is_stale").select(FEATURE_ROW.names).unionByName(kept)
-        self.store.replace(rows, reach.stale)
+        repaired = recomputed.where("is_stale").select(FEATURE_ROW.names)
+        if len(reach.stale) > _months_worth_a_file(bars.sparkSession, reach.load):
+            repaired = repaired.hint("rebalance", *PERIOD)
+        self.store.replace(repaired.unionByName(kept), reach.stale, rebalance=False)
+
+
+def _months_worth_a_file(spark: SparkSession, load: KeyLoad) -> int:
+    """Over how many months a task that computes features can spread them in files of fair size."""
+    tasks = sorting_tasks(spark, load.total)
+    return load.total // (tasks * MIN_FILE_ROWS) if tasks else 0

@@ -58,10 +58,10 @@ class MonthStore:
         """The months that have files, found without reading any."""
         return self._months_at(self.table.location)
 
-    def fill(self, rows: DataFrame) -> None:
+    def fill(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Write the first rows of an empty table."""
         self._begin([])
-        self.table.replace_partitions(rows)
+        self.table.replace_partitions(rows, rebalance)
         self._recount(self.months())
 
     def append(self, rows: DataFrame, months: Sequence[Month], keys: DataFrame) -> None:

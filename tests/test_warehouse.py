@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month
+from barflow.operators.skew import SORT_ROWS_SETTING
 from barflow.plans.transform import transform_pending
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
+from barflow.session import overridden
 from barflow.sources import paths
+from barflow.warehouse import feature_table
 from barflow.warehouse.catalog import Warehouse
 from barflow.warehouse.ledger import pending
 from tests.builders import (
@@ -258,3 +261,14 @@ def test_compaction_shuffles_no_row_and_gives_each_month_its_own_task(spark, war
     files = list(local_path(warehouse.features.table.location).rglob("*.parquet"))
     assert len(files) == len({file.name.split("-")[1] for file in files}) == 3
     assert_equals_one_pass(warehouse, bars[0] + bars[1])
+
+
+def test_a_large_load_shuffles_its_bars_once_and_no_feature(spark, warehouse, written, monkeypatch):
+    monkeypatch.setattr(feature_table, "MIN_FILE_ROWS", 10)
+    bars = [bar for ticker in "ABCD" for bar in daily_bars(range(1, 92), ticker)]
+    with overridden(spark, {SORT_ROWS_SETTING: "100"}):
+        for piece in (bars[::2], bars[1::2]):
+            warehouse.features.merge(frame(spark, piece))
+    assert [plan.count("Exchange hashpartitioning") for plan in written] == [1, 1]
+    assert_equals_one_pass(warehouse, bars)
+    assert_index_is_exact(warehouse)
