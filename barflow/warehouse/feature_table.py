@@ -11,9 +11,10 @@ from barflow.features.incremental import merged_features
 from barflow.features.trend import STANDARD, with_features
 from barflow.functions.dates import Month, as_utc, in_months, month_number, months_of, with_period
 from barflow.operators.columns import conform, no_rows, stacked
-from barflow.operators.skew import KeyLoad, Lookup, row_bytes, sorting_tasks
-from barflow.schemas import BAR_KEY, FEATURE_ROW, PERIOD, STORED_BAR
+from barflow.operators.skew import KeyLoad, Lookup, sorting_tasks
+from barflow.schemas import BAR_KEY, BAR_VALUES, FEATURE_ROW, PERIOD, STORED_BAR
 from barflow.session import measured
+from barflow.warehouse.cell_flags import CellFlags
 from barflow.warehouse.month_store import MonthStore
 
 # Features are shuffled by month only where their files would otherwise average fewer rows.
@@ -23,7 +24,7 @@ MIN_FILE_ROWS = 10_000
 class _Reach(NamedTuple):
     """What a load touches, worked out from the index alone."""
 
-    cells: Lookup
+    cells: CellFlags
     load: KeyLoad
     needed: list[Month]
     stale: list[Month]
@@ -135,41 +136,45 @@ class FeatureTable:
             .withColumn("rows", F.col("size") + F.col("added"))
         )
         reached = within_reach(census, STANDARD.lookback)
-        reached, cell_bytes, total, largest, needed, stale, disturbed = measured(
+        reached, total, largest, needed, stale, disturbed = measured(
             reached.withColumn("ticker_rows", F.sum("rows").over(along_ticker)),
-            F.zeroifnull(F.sum(row_bytes(reached.select(*CELL, "is_stale")))),
             F.zeroifnull(F.sum("rows")),
             F.zeroifnull(F.max("ticker_rows")),
             F.collect_set(month_number()),
             F.collect_set(F.when(F.col("is_stale"), month_number())),
             F.count_if(F.col("loses_rows") | F.col("is_late")),
         )
+        needed, stale = ([Month(*divmod(at, 100)) for at in months] for months in (needed, stale))
         return _Reach(
-            Lookup(reached.select(*CELL, "is_stale"), cell_bytes),
+            CellFlags(reached.withColumn("is_read", F.col("size") > 0), needed),
             KeyLoad.of(bars.sparkSession, total, largest),
-            *([Month(*divmod(number, 100)) for number in months] for months in (needed, stale)),
+            needed,
+            stale,
             only_continues=not disturbed,
         )
 
     def _append(self, bars: DataFrame, reach: _Reach) -> None:
         if reach.stale:
-            history = reach.cells.join(self.read().where(in_months(reach.needed)), CELL)
+            history = reach.cells.mark(self.read().where(in_months(reach.needed))).where("is_read")
             merged = merged_features(history.select(*BAR_KEY, "close"), bars, load=reach.load)
             added = merged.where(F.col("rows_since_batch") == 0).select(FEATURE_ROW.names)
             self.store.append(added, reach.stale, with_period(bars))
 
     def _rewrite(self, bars: DataFrame, replacing: Lookup | None, reach: _Reach) -> None:
         stored = self.read()
-        nearby = reach.cells.join(stored.where(in_months(reach.needed)), CELL)
+        nearby = reach.cells.mark(stored.where(in_months(reach.needed))).where("is_read")
         if replacing is not None:
             nearby = replacing.join(nearby, ["source_file"], "left_anti")
+        # Of the rows that only serve as history, nothing but the close needs to be shuffled.
+        unused = [name for name in BAR_VALUES if name != "close"]
+        values = {name: F.when(F.col("is_stale"), F.col(name)) for name in unused}
         recomputed = merged_features(
-            nearby.select(*STORED_BAR.names, "is_stale"),
+            nearby.withColumns(values).select(*STORED_BAR.names, "is_stale"),
             bars.withColumn("is_stale", F.lit(True)),
             load=reach.load,
         )
-        stale_cells = reach.cells._replace(rows=reach.cells.rows.where("is_stale"))
-        kept = stale_cells.join(stored.where(in_months(reach.stale)), CELL, "left_anti")
+        in_stale_months = reach.cells.mark(stored.where(in_months(reach.stale)))
+        kept = in_stale_months.where(~F.col("is_stale")).select(FEATURE_ROW.names)
         repaired = recomputed.where("is_stale").select(FEATURE_ROW.names)
         if len(reach.stale) > _months_worth_a_file(bars.sparkSession, reach.load):
             repaired = repaired.hint("rebalance", *PERIOD)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month
-from barflow.operators.skew import SORT_ROWS_SETTING
+from barflow.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from barflow.plans.transform import transform_pending
 from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
 from barflow.session import overridden
@@ -272,3 +272,14 @@ def test_a_large_load_shuffles_its_bars_once_and_no_feature(spark, warehouse, wr
     assert [plan.count("Exchange hashpartitioning") for plan in written] == [1, 1]
     assert_equals_one_pass(warehouse, bars)
     assert_index_is_exact(warehouse)
+
+
+def test_a_load_into_many_months_finds_their_rows_without_a_shuffle(spark, warehouse, written):
+    bars = daily_bars(range(1, 100), step_days=11) + daily_bars(range(1, 20), "B", step_days=50)
+    late = bars[1:99:3]
+    warehouse.features.merge(frame(spark, [bar for bar in bars if bar not in late]))
+    tight = {BROADCAST_BYTES_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, tight):
+        warehouse.features.merge(frame(spark, late))
+    assert "SortMergeJoin" not in written[-1]
+    assert_equals_one_pass(warehouse, bars)
