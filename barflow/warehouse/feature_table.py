@@ -29,6 +29,8 @@ class _Reach(NamedTuple):
     needed: list[Month]
     stale: list[Month]
     only_continues: bool
+    # The replaced files that share a cell with rows that stay. Those of other cells are not read.
+    mixed_in: Lookup | None
 
 
 class FeatureTable:
@@ -95,7 +97,7 @@ class FeatureTable:
         elif (reach := self._reach_of(bars, replacing)).only_continues:
             self._append(bars, reach)
         else:
-            self._rewrite(bars, replacing, reach)
+            self._rewrite(bars, reach)
 
     def append(self, bars: DataFrame) -> None:
         """Add bars with new keys, of any age, and leave the features of stored rows as they are."""
@@ -129,28 +131,33 @@ class FeatureTable:
                 F.count("date").alias("added"),
                 (loses_rows | (F.count("date") > 0)).alias("changed"),
                 loses_rows.alias("loses_rows"),
+                (F.count("row_count") > F.count_if("loses_rows")).alias("is_read"),
                 F.min("date").alias("first_added"),
                 F.max("last_date").alias("last_stored"),
             )
             .withColumn("is_late", F.col("first_added") <= F.max("last_stored").over(along_ticker))
-            .withColumn("rows", F.col("size") + F.col("added"))
+            .withColumn("rows", F.col("size") * F.col("is_read").cast("long") + F.col("added"))
         )
         reached = within_reach(census, STANDARD.lookback)
-        reached, total, largest, needed, stale, disturbed = measured(
+        is_mixed = F.col("loses_rows") & F.col("is_read")
+        reached, total, largest, needed, stale, disturbed, mixed = measured(
             reached.withColumn("ticker_rows", F.sum("rows").over(along_ticker)),
             F.zeroifnull(F.sum("rows")),
             F.zeroifnull(F.max("ticker_rows")),
             F.collect_set(month_number()),
             F.collect_set(F.when(F.col("is_stale"), month_number())),
             F.count_if(F.col("loses_rows") | F.col("is_late")),
+            F.count_if(is_mixed),
         )
+        mixed_in = index.where("loses_rows").join(reached.where(is_mixed), list(CELL), "left_semi")
         needed, stale = ([Month(*divmod(at, 100)) for at in months] for months in (needed, stale))
         return _Reach(
-            CellFlags(reached.withColumn("is_read", F.col("size") > 0), needed),
+            CellFlags(reached, needed),
             KeyLoad.of(bars.sparkSession, total, largest),
             needed,
             stale,
             only_continues=not disturbed,
+            mixed_in=Lookup.of(mixed_in.select("source_file").distinct()) if mixed else None,
         )
 
     def _append(self, bars: DataFrame, reach: _Reach) -> None:
@@ -160,11 +167,11 @@ class FeatureTable:
             added = merged.where(F.col("rows_since_batch") == 0).select(FEATURE_ROW.names)
             self.store.append(added, reach.stale, with_period(bars))
 
-    def _rewrite(self, bars: DataFrame, replacing: Lookup | None, reach: _Reach) -> None:
+    def _rewrite(self, bars: DataFrame, reach: _Reach) -> None:
         stored = self.read()
         nearby = reach.cells.mark(stored.where(in_months(reach.needed))).where("is_read")
-        if replacing is not None:
-            nearby = replacing.join(nearby, ["source_file"], "left_anti")
+        if reach.mixed_in is not None:
+            nearby = reach.mixed_in.join(nearby, ["source_file"], "left_anti")
         # Of the rows that only serve as history, nothing but the close needs to be shuffled.
         unused = [name for name in BAR_VALUES if name != "close"]
         values = {name: F.when(F.col("is_stale"), F.col(name)) for name in unused}

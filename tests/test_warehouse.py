@@ -283,3 +283,16 @@ def test_a_load_into_many_months_finds_their_rows_without_a_shuffle(spark, wareh
         warehouse.features.merge(frame(spark, late))
     assert "SortMergeJoin" not in written[-1]
     assert_equals_one_pass(warehouse, bars)
+
+
+def test_loading_many_files_again_joins_no_stored_row_with_their_names(spark, warehouse, written):
+    staying = daily_bars([7, 8], source_file="staying.csv")
+    bars = daily_bars(range(1, 60), step_days=10)
+    warehouse.features.merge(frame(spark, bars + staying))
+    files = frame(spark, bars).select("source_file").distinct()
+    tight = {BROADCAST_BYTES_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, tight):
+        warehouse.features.merge(frame(spark, bars[1::2]), replacing=files)
+    assert "SortMergeJoin" not in written[-1]
+    assert_equals_one_pass(warehouse, bars[1::2] + staying)
+    assert_index_is_exact(warehouse)
