@@ -38,6 +38,12 @@ def parse_integer(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Like :func:`parse_integer`, but also takes whole values written as ``100.0`` or ``1e2``."""
+    # A lambda keeps the rare spellings out of the generated code, which would otherwise be too long
+    # for the JVM to compile, and slow for every row.
+    return F.coalesce(parse_integer(text), F.transform(F.array(text), _spelled_out)[0])
+
+
+def _spelled_out(text: Column) -> Column:
     # The digits are rearranged as text. Arithmetic on "1e-999999999" would exhaust time or memory.
     digits = F.regexp_replace(text, r"[eE].*|\D", "")
     significant = F.btrim(digits, F.lit("0"))
@@ -51,7 +57,7 @@ def parse_whole_number(text: Column) -> Column:
     is_zero = (significant == "") & (digits != "")
     is_whole = (significant != "") & zeros.between(0, _LONG_DIGITS)
     spelled_out = F.when(is_zero, F.lit(0)).when(is_whole, plain.try_cast("long"))
-    return F.coalesce(parse_integer(text), F.when(text.rlike(_NUMBER), spelled_out))
+    return F.when(text.rlike(_NUMBER), spelled_out)
 
 
 # How each numeric column of a bar is read from text.

@@ -2,6 +2,7 @@
 
 import csv
 import hashlib
+import re
 from itertools import product
 
 import pytest
@@ -15,7 +16,7 @@ from barflow.sources import chunks
 from barflow.sources.export import export_sorted
 from barflow.sources.lake import Lake
 from barflow.sources.object_store import ObjectStore
-from barflow.sources.raw_files import read_raw
+from barflow.sources.raw_files import parse_lines, read_raw
 from barflow.sources.snapshot import land_snapshot, read_snapshot, read_source
 from tests.awkward_tables import HANDMADE_FILES, NAMES
 from tests.builders import (
@@ -219,3 +220,11 @@ def test_exported_files_in_name_order_hold_the_sorted_rows(spark, tmp_path):
     parts = sorted((tmp_path / "export").glob("*.csv"))
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 5 and [float(line["close"]) for line in lines] == list(range(300))
+
+
+def test_the_code_that_parses_lines_is_short_enough_for_the_jvm_to_compile(spark, lake):
+    upload(lake, {"a.csv": as_csv(daily_bars([1, 2]))})
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = parse_lines(lake.blocks(lake.parts()))._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
