@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.columns import conform
+from barflow.schemas import DOUBLE
 from barflow.session import fresh_attempt, measured, overridden
 from barflow.sources import paths
 from barflow.warehouse.journal import Journal
@@ -43,6 +44,12 @@ class Table:
     ):
         self.spark, self.name, self.location, self.schema = spark, name, location, schema
         self._partition_by, self._sort_by = list(partition_by), list(sort_by)
+        # Doubles repeat too rarely to repay the time that Parquet spends on a dictionary of them.
+        self._settings = _WRITE_SETTINGS | {
+            f"parquet.enable.dictionary#{field.name}": "false"
+            for field in schema
+            if field.dataType == DOUBLE
+        }
         if spark.catalog.tableExists(name):
             self._check_location()
             self._add_missing_columns()
@@ -74,7 +81,7 @@ class Table:
     def write_copy(self, rows: DataFrame, location: str, rebalance: bool = True) -> None:
         """Make ``rows`` the content of another folder, laid out as the table would be."""
         writer = self._arranged(rows, rebalance).write.option("partitionOverwriteMode", "static")
-        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        with overridden(rows.sparkSession, self._settings):
             writer.partitionBy(self._partition_by).mode("overwrite").parquet(location)
 
     def replace_from_copy(self, location: str) -> None:
@@ -143,7 +150,7 @@ class Table:
         return rows
 
     def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
-        with overridden(rows.sparkSession, _WRITE_SETTINGS | fresh_attempt()):
+        with overridden(rows.sparkSession, self._settings | fresh_attempt()):
             self._arranged(rows, rebalance).write.insertInto(self.name, overwrite=overwrite)
 
     def _register(self) -> None:

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -296,3 +297,13 @@ def test_loading_many_files_again_joins_no_stored_row_with_their_names(spark, wa
     assert "SortMergeJoin" not in written[-1]
     assert_equals_one_pass(warehouse, bars[1::2] + staying)
     assert_index_is_exact(warehouse)
+
+
+def test_stored_files_have_dictionaries_for_text_but_not_for_doubles(spark, warehouse):
+    bars = daily_bars([1, 2] * 15)
+    warehouse.features.merge(frame(spark, bars))
+    (file,) = local_path(warehouse.features.table.location).rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    kinds = {at["physical_type"] for at in columns if "DICTIONARY" in "".join(at["encodings"])}
+    assert "BYTE_ARRAY" in kinds and "DOUBLE" not in kinds
+    assert_equals_one_pass(warehouse, bars)
