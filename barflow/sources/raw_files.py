@@ -43,8 +43,9 @@ def read_raw(blocks: DataFrame, one_per_key: bool = False) -> RawFiles:
     """
     lines = parse_lines(blocks)
     if one_per_key:
+        # Grouping sorts by the first bytes of the first column, which most file names share.
         lines = (
-            lines.groupBy("file_name", "date", "ticker")
+            lines.groupBy("ticker", "date", "file_name")
             .agg(
                 F.sum("line_count").alias("line_count"),
                 F.min("fault").alias("fault"),

@@ -228,3 +228,12 @@ def test_the_code_that_parses_lines_is_short_enough_for_the_jvm_to_compile(spark
         execution = parse_lines(lake.blocks(lake.parts()))._jdf.queryExecution()
         code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_bars_of_many_files_are_staged_in_the_order_of_their_series(spark, lake):
+    both = daily_bars([1, 2], "B") + daily_bars([3, 4], "A")
+    upload(lake, {"one.csv": as_csv(both), "two.csv": as_csv(both * 2)})
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        bars = read_raw(lake.blocks(lake.parts()), one_per_key=True).bars
+    keys = bars.select("ticker", "date", "source_file").collect()
+    assert len(keys) == 8 and keys == sorted(keys)
