@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.schemas import BAR_KEY, BAR_VALUES
+from barflow.schemas import BAR_KEY, BAR_VALUES, SERIES_ORDER
 
 NULL_KEY, REPEATED_IN_BATCH, ALREADY_STORED = "null_key", "repeated_in_batch", "already_stored"
 
@@ -23,9 +23,10 @@ def version(bars: DataFrame) -> Column:
 
 def winning_bars(bars: DataFrame) -> DataFrame:
     """The winning row of each complete key, with the key's number of ``deliveries``."""
+    # Grouping sorts. In the order of their series, bars compress well in this and later shuffles.
     return (
         bars.where(has_key())
-        .groupBy(*BAR_KEY)
+        .groupBy("ticker", *SERIES_ORDER)
         .agg(F.max(version(bars)).alias("winner"), F.count("*").alias("deliveries"))
         .select(*BAR_KEY, "winner.*", "deliveries")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import Month
 from barflow.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
+from barflow.plans.batches import merge_batch
 from barflow.plans.transform import transform_pending
-from barflow.schemas import FEATURE_ROW, FILE_ENTRY, MONTH_ENTRY
+from barflow.schemas import FEATURE_ROW, FILE_ENTRY, INCOMING_BAR, MONTH_ENTRY
 from barflow.session import overridden
 from barflow.sources import paths
 from barflow.warehouse import feature_table
@@ -307,3 +308,12 @@ def test_stored_files_have_dictionaries_for_text_but_not_for_doubles(spark, ware
     kinds = {at["physical_type"] for at in columns if "DICTIONARY" in "".join(at["encodings"])}
     assert "BYTE_ARRAY" in kinds and "DOUBLE" not in kinds
     assert_equals_one_pass(warehouse, bars)
+
+
+def test_a_late_bar_does_not_shuffle_the_other_tickers_of_its_month(spark, warehouse, written):
+    bars = daily_bars(range(1, 20)) + daily_bars(range(1, 20), "B")
+    warehouse.features.merge(frame(spark, bars[1:]))
+    merge_batch(warehouse, frame(spark, [bars[0] | {"arrived_at": FIRST}], INCOMING_BAR))
+    shared_steps, union, _ = written[-1].partition("Union")
+    assert union and "Exchange" not in shared_steps
+    assert_equals_one_pass(warehouse, bars)
