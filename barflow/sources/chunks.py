@@ -82,6 +82,8 @@ def _top_level_parts(lake: Lake) -> DataFrame:
 
 def _rows_of(lake: Lake, parts: DataFrame) -> DataFrame:
     lines = parse_lines(lake.blocks(parts)).where("line_count > 0")
+    # Spark cannot move a filter below a generator, so none on the month repeats the parsing.
+    lines = lines.withColumn("date", F.explode(F.array("date")))
     return with_period(lines).select(CHUNK_ROW.names)
 
 

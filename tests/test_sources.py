@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import with_period
+from barflow.functions.dates import Month, in_months, with_period
 from barflow.schemas import BAR, LAKE_FILE, SOURCE_ROW
 from barflow.session import overridden
 from barflow.sources import chunks
@@ -237,3 +237,12 @@ def test_bars_of_many_files_are_staged_in_the_order_of_their_series(spark, lake)
         bars = read_raw(lake.blocks(lake.parts()), one_per_key=True).bars
     keys = bars.select("ticker", "date", "source_file").collect()
     assert len(keys) == 8 and keys == sorted(keys)
+
+
+def test_a_filter_on_the_month_does_not_parse_a_plain_file_again(spark, lake):
+    upload(lake, {"2020-01.csv": as_csv(daily_bars(range(1, 40)))})
+    months = [Month(2020, 1)]
+    rows = chunks.read_chunks(lake, months)
+    january = rows.where(in_months(months))
+    assert plan_of(january).count("RLIKE") == plan_of(rows).count("RLIKE") > 0
+    assert (rows.count(), january.count()) == (39, 31)
