@@ -18,13 +18,14 @@ from barflow.session import checkpointed
 from barflow.sources.database import DatabaseLedger, DatabaseTable
 from barflow.sources.lake import Lake
 from barflow.sources.raw_files import OK
+from barflow.sources.sqlite import SQLITE_SCHEME, SqliteLedger, SqliteTable
 
 
 class RelationalWarehouse(NamedTuple):
     """The two tables that a load needs."""
 
-    features: DatabaseTable
-    ledger: DatabaseLedger
+    features: DatabaseTable | SqliteTable
+    ledger: DatabaseLedger | SqliteLedger
 
     @classmethod
     def at(
@@ -35,7 +36,12 @@ class RelationalWarehouse(NamedTuple):
         ledger: str = "processed_files",
         **settings,
     ) -> "RelationalWarehouse":
-        """The named tables behind a JDBC URL. ``settings`` are those of ``DatabaseTable``."""
+        """The named tables behind a JDBC or ``sqlite:`` URL, both with the given ``settings``."""
+        if url.startswith(SQLITE_SCHEME):
+            return cls(
+                SqliteTable(spark, url, features, **settings),
+                SqliteLedger(spark, url, ledger, **settings),
+            )
         return cls(
             DatabaseTable(spark, url, features, **settings),
             DatabaseLedger(spark, url, ledger, **settings),

@@ -9,9 +9,9 @@ from barflow.plans.database_load import RelationalWarehouse
 from barflow.plans.ingest import dated_bars
 from barflow.plans.scheduled import RAW
 from barflow.session import work_folder
-from barflow.sources.database import embedded_database
 from barflow.sources.dataset import read_table
 from barflow.sources.lake import Lake
+from barflow.sources.sqlite import sqlite_database
 from barflow.warehouse.catalog import Warehouse
 
 JDBC_URL_SETTING = "spark.barflow.jdbcUrl"
@@ -56,8 +56,8 @@ class Workspace:
 
     @cached_property
     def database(self) -> RelationalWarehouse:
-        """Unused tables in the database that the session names, or else in an embedded one."""
-        url = self.spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(self.spark)
+        """Unused tables in the database that the session names, or else in a new SQLite file."""
+        url = self.spark.conf.get(JDBC_URL_SETTING, None) or sqlite_database(self.spark, self.root)
         own = self.root[-12:]
         return RelationalWarehouse.at(
             self.spark, url, f"stock_data_{own}", f"processed_files_{own}"
