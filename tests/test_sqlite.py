@@ -9,9 +9,9 @@ import pytest
 
 from barflow.plans.database_load import RelationalWarehouse
 from barflow.schemas import FEATURE_ROW, STORED_BAR
-from barflow.sources.sqlite import SQLITE_SCHEME, sqlite_database
-from barflow.warehouse.queries import database_append_features
-from barflow.warehouse.sql import DATABASE_APPEND_FEATURES
+from barflow.sources.sqlite import SQLITE_SCHEME, SqliteTable, sqlite_database
+from barflow.warehouse.queries import database_append_features, database_lookback_read
+from barflow.warehouse.sql import DATABASE_APPEND_FEATURES, DATABASE_LOOKBACK_READ
 from tests.builders import daily_bars, frame, plan_of, records, utc
 from tests.comparison import assert_same_rows, run_sql
 
@@ -68,3 +68,33 @@ def test_a_table_is_not_broadcast_on_trust(spark, database):
     table = database.features
     table.append(frame(spark, daily_bars(range(10))))
     assert "Broadcast" not in plan_of(table.read().join(table.read(), "date"))
+
+
+def test_a_cluster_looks_back_without_a_database_server(spark, awkward_dir, as_if_on_a_cluster):
+    found = database_lookback_read(spark, awkward_dir)
+    assert_same_rows(found, run_sql(DATABASE_LOOKBACK_READ, awkward_dir))
+
+
+def test_the_lookback_matches_tickers_exactly_and_counts_retried_rows_once(spark, database):
+    table, batch = database.features, frame(spark, [{"ticker": "O'A"}, {"ticker": None}])
+    assert table.lookback(batch).collect() == []
+    others = daily_bars([99] * 90, "O'A ") + daily_bars([99] * 90, "o'a")
+    table.insert(frame(spark, daily_bars(range(30), "O'A") * 3 + others))
+    closes = [row["close"] for row in records(table.lookback(batch), "recency")]
+    assert closes == list(range(29, 9, -1))
+
+
+def test_only_the_history_near_a_span_is_fetched(spark, database):
+    bars = daily_bars(range(200))
+    database.features.insert(frame(spark, bars))
+    spans = frame(spark, [bars[100], bars[101]]).selectExpr("ticker", "date first", "date last")
+    closes = [row["close"] for row in records(database.features.history(spans), "date")]
+    assert closes == list(range(80, 102))
+
+
+def test_a_missing_or_broken_file_is_not_a_cold_start(spark, tmp_path):
+    (tmp_path / "broken.db").write_text("no database " * 100)
+    for name in ("missing.db", "broken.db"):
+        table = SqliteTable(spark, f"{SQLITE_SCHEME}{tmp_path / name}", "stock_data")
+        with pytest.raises(sqlite3.DatabaseError):
+            table.lookback(frame(spark, [{"ticker": "A"}]))
