@@ -7,12 +7,15 @@ from contextlib import closing
 
 import pytest
 
-from barflow.plans.database_load import RelationalWarehouse
+from barflow.features.trend import with_features
+from barflow.plans.database_load import RelationalWarehouse, load_into_database
+from barflow.plans.queries import load_lake_into_database
+from barflow.plans.sql import LOAD_LAKE_INTO_DATABASE
 from barflow.schemas import FEATURE_ROW, STORED_BAR
 from barflow.sources.sqlite import SQLITE_SCHEME, SqliteTable, sqlite_database
 from barflow.warehouse.queries import database_append_features, database_lookback_read
 from barflow.warehouse.sql import DATABASE_APPEND_FEATURES, DATABASE_LOOKBACK_READ
-from tests.builders import daily_bars, frame, plan_of, records, utc
+from tests.builders import as_csv, daily_bars, frame, plan_of, records, upload, utc
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -98,3 +101,22 @@ def test_a_missing_or_broken_file_is_not_a_cold_start(spark, tmp_path):
         table = SqliteTable(spark, f"{SQLITE_SCHEME}{tmp_path / name}", "stock_data")
         with pytest.raises(sqlite3.DatabaseError):
             table.lookback(frame(spark, [{"ticker": "A"}]))
+
+
+def test_a_cluster_loads_the_lake_without_a_database_server(spark, awkward_dir, as_if_on_a_cluster):
+    loaded = load_lake_into_database(spark, awkward_dir)
+    assert_same_rows(loaded, run_sql(LOAD_LAKE_INTO_DATABASE, awkward_dir))
+
+
+def test_loads_continue_history_refuse_stored_keys_and_upsert_the_ledger(spark, lake, database):
+    bars, first, second = daily_bars(range(1, 61)), utc(2021, 1, 1), utc(2021, 1, 2)
+    upload(lake, {"A_2020-01.csv": as_csv(bars[:31]), "A_2020-02.csv": as_csv([])})
+    load_into_database(lake, database, first)
+    upload(lake, {"A_2020-01.csv": as_csv(bars[:5]), "A_2020-02.csv": as_csv(bars[31:])})
+    for at, statuses in ((second, ["already_stored", "ok"]), (utc(2022, 1, 1), ["already_stored"])):
+        report = records(load_into_database(lake, database, at), "file_name")
+        assert [row["status"] for row in report] == statuses
+        entries = records(database.ledger.read(), "file_name")
+        assert [entry["processed_date"] for entry in entries] == [first, second]
+    expected = with_features(frame(spark, bars)).select(FEATURE_ROW.names)
+    assert_same_rows(database.features.read(), expected)
