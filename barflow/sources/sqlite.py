@@ -5,6 +5,7 @@ Tasks read at the same time and take turns to commit.
 
 Timestamps are stored as microseconds since 1970 in UTC. Columns of doubles declare no type, since
 REAL drops the sign of -0.0, and NaN, which SQLite turns into null, is stored as the text ``NaN``.
+Spark does not check that text is valid UTF-8, so it is stored, matched and fetched byte for byte.
 """
 
 import sqlite3
@@ -126,9 +127,7 @@ class _Relation:
         # In key order a commit touches one stretch of the index, rather than pages all over it.
         ordered = conform(rows, self.SCHEMA).orderBy(*self.KEY)
         self._create()
-        store = partial(
-            _store, self.url, self._table, self.SCHEMA.names, on_conflict, self.batch_rows
-        )
+        store = partial(_store, self.url, self._table, self.SCHEMA, on_conflict, self.batch_rows)
         ordered.mapInArrow(store, "unused int").collect()
 
 
@@ -155,11 +154,13 @@ class SqliteTable(_Relation):
             for name in ("first", "last")
         )
         tasks = self.spark.sparkContext.defaultParallelism
-        wanted = spans.select("ticker", *ends).repartition(tasks, "ticker", "first")
+        ticker = F.col("ticker").cast("binary")
+        wanted = spans.select(ticker, *ends).repartition(tasks, "ticker", "first")
+        of_ticker = "ticker = CAST(:ticker AS TEXT)"
         query = f"""
             SELECT {_listed(schema.names, "bars.")} FROM {self._table} AS bars
-            WHERE ticker = :ticker AND date <= :last AND date >= COALESCE((
-                SELECT date FROM {self._table} WHERE ticker = :ticker AND date < :first
+            WHERE {of_ticker} AND date <= :last AND date >= COALESCE((
+                SELECT date FROM {self._table} WHERE {of_ticker} AND date < :first
                 ORDER BY date DESC LIMIT 1 OFFSET {count - 1}), {-_END_OF_TIME})"""
         near = self._select(query, wanted.sortWithinPartitions("ticker", "first"), schema)
         return staged(near.distinct(), "history")
@@ -193,20 +194,21 @@ def _connect(url: str, mode: str = "rw") -> sqlite3.Connection:
 def _store(
     url: str,
     table: str,
-    names: Sequence[str],
+    schema: StructType,
     on_conflict: str,
     batch_rows: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Gather rows in the connection's own memory, so that the file is locked only to copy them."""
     rows = chain.from_iterable(zip(*map(_as_values, batch.columns)) for batch in batches)
-    gather = f"INSERT INTO own.batch VALUES ({', '.join('?' * len(names))})"
+    marks = ("CAST(? AS TEXT)" if one.dataType == TEXT else "?" for one in schema)
+    gather = f"INSERT INTO own.batch VALUES ({', '.join(marks)})"
     copy = f"""
-        INSERT INTO main.{table} ({_listed(names)})
+        INSERT INTO main.{table} ({_listed(schema.names)})
         SELECT * FROM own.batch WHERE true ON CONFLICT {on_conflict}"""
     with closing(_connect(url)) as connection:
         connection.execute("ATTACH ':memory:' AS own")
-        connection.execute(f"CREATE TABLE own.batch ({_listed(names)})")
+        connection.execute(f"CREATE TABLE own.batch ({_listed(schema.names)})")
         for first in rows:
             connection.execute("BEGIN")
             connection.execute("DELETE FROM own.batch")
@@ -220,6 +222,7 @@ def _fetch(
     url: str, query: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with closing(_connect(url)) as connection:
+        connection.text_factory = bytes
         results = (connection.execute(query, one) for batch in batches for one in batch.to_pylist())
         for rows in batched(chain.from_iterable(results), _FETCH_ROWS):
             yield pa.record_batch(list(map(_as_array, zip(*rows), schema.types)), schema)
@@ -233,12 +236,18 @@ def _as_values(column: pa.Array) -> list:
         values[pc.indices_nonzero(pc.is_nan(column))] = "NaN"
         values[pc.indices_nonzero(column.is_null())] = None
         return values.tolist()
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        column = column.cast(pa.large_binary())
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
-    if pa.types.is_floating(kind) and "NaN" in values:
-        values = [float(value) if value == "NaN" else value for value in values]
+    if pa.types.is_string(kind):
+        return pa.array(values, pa.binary()).view(kind)
+    if pa.types.is_floating(kind) and b"NaN" in values:
+        values = [float(value) if value == b"NaN" else value for value in values]
     return pa.array(values, kind)
 
 

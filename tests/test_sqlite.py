@@ -6,6 +6,7 @@ import sys
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.features.trend import with_features
 from barflow.plans.database_load import RelationalWarehouse, load_into_database
@@ -87,6 +88,26 @@ def test_the_lookback_matches_tickers_exactly_and_counts_retried_rows_once(spark
     assert closes == list(range(29, 9, -1))
 
 
+def test_a_garbled_ticker_in_the_batch_does_not_stop_the_lookback(spark, database):
+    bars = frame(spark, daily_bars([1, 2]))
+    database.features.insert(bars)
+    # Made up for the test: a ticker that is not valid UTF-8.
+    batch = bars.union(bars.withColumn("ticker", F.lit(b"A\xff").cast("string")))
+    assert [row["close"] for row in records(database.features.lookback(batch), "recency")] == [2, 1]
+
+
+def test_garbled_text_is_stored_and_looked_up_byte_for_byte(spark, database):
+    # Made up for the test: two tickers in Latin-1, and what lossy decoding would turn them into.
+    tickers = [b"A\xe8", b"A\xe9", "A\ufffd".encode(), b"A\0", b"A", b""]
+    bars = spark.createDataFrame(enumerate(tickers), "close int, ticker binary").select(
+        "close", F.col("ticker").cast("string"), F.lit(utc(2020, 1, 1)).alias("date")
+    )
+    database.features.insert(bars)
+    for rows in (database.features.lookback(bars), database.features.read()):
+        found = rows.select("close", F.col("ticker").cast("binary")).collect()
+        assert sorted(found) == list(enumerate(tickers))
+
+
 def test_only_the_history_near_a_span_is_fetched(spark, database):
     bars = daily_bars(range(200))
     database.features.insert(frame(spark, bars))
