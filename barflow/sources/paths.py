@@ -70,6 +70,13 @@ def as_pattern(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def new_file_mode(spark: SparkSession) -> int:
+    """The permission bits of the files that Spark writes, under ``fs.permissions.umask-mode``."""
+    permission = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
+    umask = permission.getUMask(spark._jsparkSession.sessionState().newHadoopConf())
+    return permission.getFileDefault().applyUMask(umask).toShort()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)

@@ -10,7 +10,7 @@ Spark does not check that text is valid UTF-8, so it is stored, matched and fetc
 
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -41,14 +41,20 @@ _END_OF_TIME = 2**63 - 1
 
 
 def sqlite_database(spark: SparkSession, folder: str) -> str:
-    """The URL of the SQLite database in ``folder``, which is created if it is absent."""
+    """The URL of the SQLite database in ``folder``, which is created if it is absent.
+
+    A new file gets the permissions of Spark's own files. SQLite would let only its owner write,
+    and executors may run as another user.
+    """
     scheme, _, mounted = paths.qualified(spark, folder).partition(":")
     if scheme != "file":
         raise ValueError("A SQLite database needs a folder that all machines mount; name a server")
     paths.make_folder(spark, folder)
-    url = f"{SQLITE_SCHEME}{mounted}/warehouse.db"
-    _connect(url, "rwc").close()
-    return url
+    file = Path(mounted, "warehouse.db")
+    with suppress(FileExistsError):
+        file.touch(0o600, exist_ok=False)
+        file.chmod(paths.new_file_mode(spark))
+    return f"{SQLITE_SCHEME}{file}"
 
 
 @dataclass(frozen=True)
@@ -186,8 +192,8 @@ class SqliteLedger(_Relation):
         )
 
 
-def _connect(url: str, mode: str = "rw") -> sqlite3.Connection:
-    location = f"{Path(url.removeprefix(SQLITE_SCHEME)).as_uri()}?mode={mode}"
+def _connect(url: str) -> sqlite3.Connection:
+    location = f"{Path(url.removeprefix(SQLITE_SCHEME)).as_uri()}?mode=rw"
     return sqlite3.connect(location, timeout=_LOCK_WAIT_SECONDS, isolation_level=None, uri=True)
 
 

@@ -4,6 +4,7 @@ import math
 import sqlite3
 import sys
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from barflow.plans.database_load import RelationalWarehouse, load_into_database
 from barflow.plans.queries import load_lake_into_database
 from barflow.plans.sql import LOAD_LAKE_INTO_DATABASE
 from barflow.schemas import FEATURE_ROW, STORED_BAR
-from barflow.session import checkpointed
+from barflow.session import checkpointed, overridden
 from barflow.sources.sqlite import SQLITE_SCHEME, SqliteTable, sqlite_database
 from barflow.warehouse.queries import database_append_features, database_lookback_read
 from barflow.warehouse.sql import DATABASE_APPEND_FEATURES, DATABASE_LOOKBACK_READ
 from tests.builders import as_csv, daily_bars, frame, plan_of, records, upload, utc
 from tests.comparison import assert_same_rows, run_sql
 
+UMASK_SETTING = "fs.permissions.umask-mode"
+
 
 @pytest.fixture
 def url(spark, tmp_path) -> str:
@@ -125,6 +128,23 @@ def test_a_missing_or_broken_file_is_not_a_cold_start(spark, tmp_path):
             table.lookback(frame(spark, [{"ticker": "A"}]))
 
 
+@pytest.mark.parametrize(("umask", "mode"), [("002", 0o664), ("077", 0o600)])
+def test_a_new_database_is_open_to_the_same_users_as_other_files(spark, tmp_path, umask, mode):
+    with overridden(spark, {UMASK_SETTING: umask}):
+        file = Path(sqlite_database(spark, str(tmp_path)).removeprefix(SQLITE_SCHEME))
+    assert file.stat().st_mode & 0o777 == mode
+
+
+def test_an_existing_database_keeps_its_permissions_and_rows(spark, url, database):
+    file = Path(url.removeprefix(SQLITE_SCHEME))
+    database.features.insert(frame(spark, daily_bars([1, 2])))
+    file.chmod(0o600)
+    with overridden(spark, {UMASK_SETTING: "002"}):
+        assert sqlite_database(spark, str(file.parent)) == url
+    assert file.stat().st_mode & 0o777 == 0o600
+    assert [row["close"] for row in records(database.features.read(), "date")] == [1, 2]
+
+
 def test_a_cluster_loads_the_lake_without_a_database_server(spark, awkward_dir, as_if_on_a_cluster):
     loaded = load_lake_into_database(spark, awkward_dir)
     assert_same_rows(loaded, run_sql(LOAD_LAKE_INTO_DATABASE, awkward_dir))
