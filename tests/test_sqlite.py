@@ -18,6 +18,7 @@ from barflow.session import checkpointed, overridden
 from barflow.sources.sqlite import SQLITE_SCHEME, SqliteTable, sqlite_database
 from barflow.warehouse.queries import database_append_features, database_lookback_read
 from barflow.warehouse.sql import DATABASE_APPEND_FEATURES, DATABASE_LOOKBACK_READ
+from barflow.workspace import Workspace
 from tests.builders import as_csv, daily_bars, frame, plan_of, records, upload, utc
 from tests.comparison import assert_same_rows, run_sql
 
@@ -150,6 +151,16 @@ def test_a_cluster_loads_the_lake_without_a_database_server(spark, awkward_dir,
     assert_same_rows(loaded, run_sql(LOAD_LAKE_INTO_DATABASE, awkward_dir))
 
 
+def test_filling_the_lake_first_does_not_close_the_database_to_other_users(spark, tmp_path):
+    space = Workspace(spark, str(tmp_path))
+    # A cached file system would keep the umask that the session started with.
+    with overridden(spark, {UMASK_SETTING: "007", "fs.file.impl.disable.cache": "true"}):
+        upload(space.lake, {"A_2020-01.csv": as_csv(daily_bars([1]))})
+        file = Path(space.database.features.url.removeprefix(SQLITE_SCHEME))
+    assert file.parent.stat().st_mode & 0o777 == 0o770
+    assert file.stat().st_mode & 0o777 == 0o660
+
+
 def test_loads_continue_history_refuse_stored_keys_and_upsert_the_ledger(spark, lake, database):
     bars, first, second = daily_bars(range(1, 61)), utc(2021, 1, 1), utc(2021, 1, 2)
     upload(lake, {"A_2020-01.csv": as_csv(bars[:31]), "A_2020-02.csv": as_csv([])})
